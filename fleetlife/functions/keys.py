@@ -3,13 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlife.functions.readings import quoted
-
-
-def block_of(column: str, size: int) -> Column:
-    """Number the runs of `size` consecutive integers, in order. Run 0 lies on both sides of 0."""
-    return F.expr(f"{quoted(column)} div {size}")
-
 
 def seeded_hash(seed: int, *columns: str) -> Column:
     """The hex MD5 of 'seed:value:...': a shuffled order that no partitioning can change."""

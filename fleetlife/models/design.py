@@ -7,9 +7,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlife.functions.readings import min_max_scaled
+from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.moments import Group, Moments, column_moments
 from fleetlife.operators.sampling import SEED, split_cycles
-from fleetlife.operators.scaling import Ranges, Scaler, range_table
+from fleetlife.operators.scaling import Ranges
 from fleetlife.runtime import cached, local_table
 from fleetlife.schema import CYCLE_KEY, DATASET, SPLIT, reading_columns, role_of
 
@@ -64,10 +66,20 @@ class FeatureSpace:
         return local_table(spark, rows, "dataset string, feature_no int, feature string")
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
-        """Replace the readings by `features`. An invalid value leaves the vector too short."""
-        scaler = Scaler(range_table(rows.sparkSession, self.ranges, self.readings))
-        vector = F.array_compact(F.array(*self.readings))
-        return scaler.transform(rows).withColumn("features", vector).drop(*self.readings)
+        """Replace the readings by the array `features`, which is null for an unknown dataset."""
+        scales = [
+            (dataset, [(self.readings.index(name), *bounds) for name, bounds in ranges.items()])
+            for dataset, ranges in self.ranges.items()
+        ]
+        schema = "dataset string, scales array<struct<place: int, lo: double, hi: double>>"
+        feature = min_max_scaled("readings[scale.place]", "scale.lo", "scale.hi")
+        packed = rows.withColumn("readings", F.array(*self.readings)).drop(*self.readings)
+        return (
+            Lookup.of_rows(rows.sparkSession, scales, schema, [DATASET])
+            .join(packed, "left")
+            .withColumn("features", F.expr(f"transform(scales, scale -> {feature})"))
+            .drop("readings", "scales")
+        )
 
 
 @dataclass(frozen=True)

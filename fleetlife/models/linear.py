@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlife.functions.readings import rewrite, valid_or_null
 from fleetlife.models.design import TARGET, Design
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.moments import Group, Moments
@@ -169,7 +170,7 @@ def weight_table(spark: SparkSession, models: Mapping[str, LinearModel]) -> Data
 
 
 def predict(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
-    """Add `predicted` from `features`; null without a model or if the vector is incomplete."""
+    """Add `predicted` from `features`; null without a model or if a feature is invalid."""
     return predict_by(rows, [DATASET], {(dataset,): model for dataset, model in models.items()})
 
 
@@ -179,15 +180,13 @@ def predict_by(
     """Like `predict`, with one model for each group of the string columns `by`."""
     parameters = [(*group, model.weights, model.intercept) for group, model in models.items()]
     schema = "".join(f"{name} string, " for name in by) + "weights array<double>, intercept double"
-    estimate = (
-        "if(size(features) = size(weights), "
-        "aggregate(zip_with(features, weights, (x, w) -> x * w), intercept, (a, b) -> a + b), null)"
-    )
-    return (
+    estimate = "aggregate(zip_with(features, weights, (x, w) -> x * w), intercept, (a, b) -> a + b)"
+    scored = (
         Lookup.of_rows(rows.sparkSession, parameters, schema, by)
         .join(rows, "left")
         .select(*rows.columns, F.expr(estimate).alias("predicted"))
     )
+    return rewrite(scored, ["predicted"], valid_or_null)
 
 
 def _fit(

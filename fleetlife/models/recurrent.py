@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from fleetlife.functions.life import RUL_CAP
 from fleetlife.models import linear
 from fleetlife.models.design import PREDICTION_COLUMNS, TARGET
+from fleetlife.operators.chunks import Layout, chunks, segmented
 from fleetlife.operators.moments import Group, reduce_moments, split_by_group
 from fleetlife.operators.sampling import SEED, split_cycles
 from fleetlife.operators.scaling import Scaler, fit_ranges
-from fleetlife.operators.segments import Layout, chunks, segmented
 from fleetlife.operators.series import Series
 from fleetlife.runtime import checkpoint
 from fleetlife.schema import CYCLE_KEY, DATASET, SPLIT, reading_columns

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.models.newton import solve_by_group
-from fleetlife.operators.engines import engine_spans
+from fleetlife.operators.engines import engine_ends
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import running_sums, sliced
 from fleetlife.runtime import checkpoint
@@ -25,7 +25,7 @@ def engine_ages(failed: DataFrame, running: DataFrame) -> DataFrame:
     """One row per engine of either table, with its `age` and whether it `has_failed`."""
 
     def ages(cycles: DataFrame, has_failed: bool) -> DataFrame:
-        return engine_spans(cycles).select(
+        return engine_ends(cycles).select(
             *ENGINE_KEY, F.col("last_cycle").alias("age"), F.lit(has_failed).alias("has_failed")
         )
 

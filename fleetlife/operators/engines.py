@@ -1,19 +1,29 @@
 """Going from cycles to engines and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.functions.keys import block_of
-from fleetlife.operators.ordering import numbered, top_rows
-from fleetlife.runtime import SEGMENT_CYCLES, SLICE_ROWS
+from fleetlife.functions.readings import quoted
+from fleetlife.operators.ordering import numbered
+from fleetlife.operators.segments import (
+    SEGMENT,
+    SEGMENT_KEY,
+    annotate,
+    engine_segments,
+    pack,
+    unpack,
+    with_segment,
+)
 from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE, ENGINE_KEY
 
-_MAX_SALTS = 4096
-
 
 def distinct_cycles(cycles: DataFrame) -> DataFrame:
-    """One row per engine and cycle. Rows with equal keys are taken to be copies."""
-    return cycles.dropDuplicates(CYCLE_KEY)
+    """One row per engine and cycle. Rows with equal keys are taken to be copies.
+
+    For wide rows, packing costs less than half of what `dropDuplicates` does. It hides the columns
+    from the optimizer, though, so select the needed ones first.
+    """
+    return unpack(pack(cycles)).selectExpr(*map(quoted, cycles.columns))
 
 
 def dataset_names(rows: DataFrame) -> list[str]:
@@ -21,32 +31,26 @@ def dataset_names(rows: DataFrame) -> list[str]:
     return sorted(row[DATASET] for row in rows.select(DATASET).distinct().collect())
 
 
-def engine_spans(cycles: DataFrame) -> DataFrame:
-    """One row per engine with its `first_cycle` and `last_cycle`. Repeated rows don't matter."""
-    return cycles.groupBy(*ENGINE_KEY).agg(
-        F.min(CYCLE).alias("first_cycle"), F.max(CYCLE).alias("last_cycle")
-    )
+def engine_ends(cycles: DataFrame) -> DataFrame:
+    """One row per engine with its `last_cycle`. Repeated rows don't matter."""
+    return cycles.groupBy(*ENGINE_KEY).agg(F.max(CYCLE).alias("last_cycle"))
 
 
 def join_engines(cycles: DataFrame, engines: DataFrame) -> DataFrame:
-    """Give every cycle the columns of its engine in `engines`, which extends `engine_spans`.
+    """Give every cycle the columns of its engine in `engines`.
 
     The engine table grows with the data, so Spark decides from its size whether to broadcast it.
-    For a shuffle join the key is salted with the segment of the engine's life: an ordinary engine
-    keeps its single row, and a very long history is spread over thousands of tasks.
+    If not, joining by segment spreads a long history over many tasks.
     """
-    size = SEGMENT_CYCLES.of(cycles.sparkSession)
-    first, last = block_of("first_cycle", size), block_of("last_cycle", size)
-    segments = F.explode(F.sequence(first, F.least(last, first + (_MAX_SALTS - 1))))
-    copies = engines.withColumn("_salt", segments).withColumn("_salt", F.pmod("_salt", _MAX_SALTS))
-    salted = cycles.withColumn("_salt", F.pmod(block_of(CYCLE, size), _MAX_SALTS))
-    return salted.join(copies, [*ENGINE_KEY, "_salt"]).drop("_salt", "first_cycle")
+    rows = with_segment(cycles)
+    notes = rows.select(*SEGMENT_KEY).distinct().join(engines, ENGINE_KEY)
+    return rows.join(notes, SEGMENT_KEY).drop(SEGMENT)
 
 
 def lifetimes(cycles: DataFrame) -> DataFrame:
     """Every engine with its place in its fleet, its last cycle and its number of cycles."""
     engines = (
-        distinct_cycles(cycles)
+        distinct_cycles(cycles.select(*CYCLE_KEY))
         .groupBy(*ENGINE_KEY)
         .agg(F.max(CYCLE).alias("lifetime"), F.count("*").alias("n_cycles"))
     )
@@ -56,58 +60,44 @@ def lifetimes(cycles: DataFrame) -> DataFrame:
 
 
 def final_cycles(cycles: DataFrame, n_rows: int = 100) -> DataFrame:
-    """The last `n_rows` recorded cycles of every engine. `recency` is 1 for the very last."""
-    return top_rows(distinct_cycles(cycles), [ENGINE, DATASET], [F.desc(CYCLE)], n_rows, "recency")
+    """The last `n_rows` distinct cycles of every engine. `recency` is 1 for the very last."""
+    later = engine_segments().orderBy(F.desc(SEGMENT)).rowsBetween(Window.unboundedPreceding, -1)
+    last_segments = (
+        pack(cycles.select(*CYCLE_KEY))
+        .select(*SEGMENT_KEY, F.zeroifnull(F.sum(F.size("rows")).over(later)).alias("rows_after"))
+        .where(F.col("rows_after") < n_rows)
+    )
+    return (
+        annotate(pack(cycles), last_segments)
+        .selectExpr("*", f"posexplode(slice(reverse(rows), 1, int({n_rows} - rows_after)))")
+        .selectExpr(*ENGINE_KEY, "col.*", "int(rows_after + pos + 1) AS recency")
+    )
 
 
 def audit_sequences(cycles: DataFrame) -> DataFrame:
-    """Count each engine's repeated rows and lost cycles, and find its longest run of lost ones.
-
-    Cycles are merged into segments, segments into runs of segments, and those into engines, so
-    no array is longer than a limit allows.
-    """
-    spark = cycles.sparkSession
-    stretches = (
-        cycles.groupBy(ENGINE, DATASET, block_of(CYCLE, SEGMENT_CYCLES.of(spark)).alias("block"))
+    """Count each engine's repeated rows and lost cycles, and find its longest run of lost ones."""
+    gaps = "transform(seen, (cycle, i) -> if(i = 0, 0, cycle - seen[i - 1] - 1))"
+    previous_end = F.lag("end_cycle").over(engine_segments().orderBy(SEGMENT))
+    return (
+        with_segment(cycles)
+        .groupBy(*SEGMENT_KEY)
         .agg(F.sort_array(F.collect_set(CYCLE)).alias("seen"), F.count("*").alias("n_rows"))
         .selectExpr(
-            *ENGINE_KEY,
-            "block",
+            *SEGMENT_KEY,
             "n_rows",
-            "size(seen) AS n_cycles",
-            "array_min(seen) AS first_cycle",
-            "array_max(seen) AS last_cycle",
-            f"{_widest_gap('seen', 'seen')} AS longest_gap",
+            "size(seen) AS n_seen",
+            "element_at(seen, 1) AS start_cycle",
+            "element_at(seen, -1) AS end_cycle",
+            f"array_max({gaps}) AS gap_inside",
         )
-    )
-    for parent in (block_of("block", SLICE_ROWS.of(spark)), F.lit(0)):
-        stretches = (
-            stretches.withColumn("block", parent)
-            .groupBy(ENGINE, DATASET, "block")
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.sum("n_cycles").alias("n_cycles"),
-                F.min("first_cycle").alias("first_cycle"),
-                F.max("last_cycle").alias("last_cycle"),
-                F.max("longest_gap").alias("inner_gap"),
-                F.sort_array(F.collect_list("first_cycle")).alias("starts"),
-                F.sort_array(F.collect_list("last_cycle")).alias("ends"),
-            )
-            .withColumn(
-                "longest_gap", F.greatest("inner_gap", F.expr(_widest_gap("starts", "ends")))
-            )
+        .withColumn("gap_before", F.col("start_cycle") - previous_end - 1)
+        .groupBy(*ENGINE_KEY)
+        .agg(
+            F.expr("min(start_cycle) AS first_cycle"),
+            F.expr("max(end_cycle) AS last_cycle"),
+            F.expr("sum(n_seen) AS n_cycles"),
+            F.expr("sum(n_rows - n_seen) AS n_repeats"),
+            F.expr("max(end_cycle) - min(start_cycle) - sum(n_seen) + 1 AS n_lost"),
+            F.expr("max(greatest(gap_inside, gap_before)) AS longest_gap"),
         )
-    return stretches.selectExpr(
-        *ENGINE_KEY,
-        "first_cycle",
-        "last_cycle",
-        "n_cycles",
-        "n_rows - n_cycles AS n_repeats",
-        "last_cycle - first_cycle + 1 - n_cycles AS n_lost",
-        "longest_gap",
     )
-
-
-def _widest_gap(starts: str, ends: str) -> str:
-    """SQL for the most cycles between neighbouring stretches, given their sorted bounds."""
-    return f"array_max(transform({starts}, (start, i) -> if(i = 0, 0, start - {ends}[i - 1] - 1)))"

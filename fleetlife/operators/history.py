@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from fleetlife.operators.chunks import Chunk, Layout, as_matrix, chunks, segmented
 from fleetlife.operators.moments import Group, Moments, reduce_moments, split_by_group
-from fleetlife.operators.segments import Chunk, Layout, chunks, segmented
 from fleetlife.operators.series import Series
-from fleetlife.schema import CYCLE_KEY, DATASET, ENGINE_KEY
+from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE_KEY
 
 # Default sizes, in rows.
 WINDOWS = (5, 10, 20)
@@ -134,9 +134,7 @@ def feature_moments(
 
     def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
         for chunk in chunks(batches, layout):
-            plain = [chunk.column(name).to_numpy(zero_copy_only=False) for name in passengers]
-            values = np.array([*plain, *_picked(chunk, layout, wanted)], dtype=float)
-            values = values.reshape(len(names), len(chunk.cycles))
+            values = np.vstack([as_matrix(chunk.rows, passengers), *_picked(chunk, layout, wanted)])
             yield from split_by_group(values, [chunk.column(DATASET)])
 
     moments = reduce_moments(segmented(cycles, layout), matrices, names)
@@ -157,10 +155,10 @@ def _by_sensor(
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sensor_names = pa.array(layout.sensors, pa.string())
         for chunk in chunks(batches, layout):
-            rows = np.arange(len(chunk.cycles))
+            rows = np.arange(chunk.rows.num_rows)
             values = _evaluate(chunk.series, features).values()
             if latest_only:
-                rows = rows[chunk.cycles == chunk.last_cycles[chunk.series.owner]]
+                rows = rows[np.equal(chunk.column(CYCLE), chunk.column("last_cycle"))]
                 values = [matrix[:, rows] for matrix in values]
             repeated_rows = pa.array(np.tile(rows, len(sensor_names)))
             columns = [

@@ -4,22 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.life import RUL_CAP, clipped
-from fleetlife.operators.engines import distinct_cycles, engine_spans, join_engines
+from fleetlife.functions.readings import quoted
+from fleetlife.operators.engines import engine_ends
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import numbered
+from fleetlife.operators.segments import (
+    SEGMENT_KEY,
+    annotate,
+    engine_segments,
+    pack,
+    unpack,
+    with_segment,
+)
 from fleetlife.schema import CYCLE, DATASET, ENGINE, ENGINE_KEY
 
 
 def label_failed(cycles: DataFrame, engines: DataFrame | None = None) -> DataFrame:
     """The distinct cycles of engines that ran until failure, with `rul`: 0 at the last cycle.
 
-    `engines` may extend `engine_spans` by columns that the cycles should get in the same join.
+    One shuffle of the readings serves both to drop copies and to label. `engines` may be a table
+    with one row per engine, whose columns the cycles get on the same way.
     """
-    engines = engine_spans(cycles) if engines is None else engines
-    return (
-        join_engines(distinct_cycles(cycles), engines)
-        .withColumn("rul", F.col("last_cycle") - F.col(CYCLE))
-        .drop("last_cycle")
+    notes = (
+        with_segment(cycles)
+        .groupBy(*SEGMENT_KEY)
+        .agg(F.max(F.max(CYCLE)).over(engine_segments()).alias("last_cycle"))
+    )
+    added = []
+    if engines is not None:
+        notes, added = notes.join(engines, ENGINE_KEY), engines.drop(*ENGINE_KEY).columns
+    return unpack(annotate(pack(cycles), notes)).selectExpr(
+        *map(quoted, cycles.columns + added), f"last_cycle - {CYCLE} AS rul"
     )
 
 
@@ -28,7 +43,7 @@ def label_running(cycles: DataFrame, truth: DataFrame) -> DataFrame:
 
     An engine's truth is the life it had left after its own last recorded cycle.
     """
-    engines = with_truth(engine_spans(cycles), truth).drop("position_no")
+    engines = with_truth(engine_ends(cycles), truth).select(*ENGINE_KEY, "truth_rul")
     return (
         label_failed(cycles, engines)
         .withColumn("rul", F.col("rul") + F.col("truth_rul"))
@@ -55,7 +70,7 @@ def truth_alignment(cycles: DataFrame, truth: DataFrame) -> DataFrame:
         .when(F.isnull("truth_rul"), "unreadable")
         .otherwise("matched")
     )
-    return with_truth(engine_spans(cycles), entries, "full").select(
+    return with_truth(engine_ends(cycles), entries, "full").select(
         DATASET, "position_no", ENGINE, "last_cycle", "truth_rul", status.alias("status")
     )
 

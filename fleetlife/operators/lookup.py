@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from fleetlife.runtime import BROADCAST_ROWS, checkpoint, local_table
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
-_SALTS = 64
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with a row or a few per group, computed once and measured before it is joined.
 
-    A small table is broadcast. A large one is joined by a shuffle in which every group is salted,
-    since a single group, such as one dataset, may hold much of the other side.
+    A small table is broadcast. A large one is joined by a shuffle, in which adaptive execution
+    splits the partitions of any group that holds much of the other side.
     """
 
     table: DataFrame
@@ -44,8 +43,4 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table onto `rows`, the left side of an inner, left, semi or anti join."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        salted = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {_SALTS})"))
-        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(self.table) if self.is_small else self.table, self.keys, how)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import quoted
+from fleetlife.operators.chunks import as_matrix
 
 # Partial summaries per group that are left when the executors have finished merging.
 _MERGE_LANES = 32
@@ -165,10 +166,7 @@ def column_moments(
 
     def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
         for batch in batches:
-            values = np.empty((len(columns), batch.num_rows))
-            for index, column in enumerate(columns):
-                values[index] = batch.column(column).to_numpy(zero_copy_only=False)
-            yield from split_by_group(values, [batch.column(name) for name in by])
+            yield from split_by_group(as_matrix(batch, columns), [batch[name] for name in by])
 
     return reduce_moments(rows.selectExpr(*map(quoted, by + columns)), matrices, columns, kind)
 

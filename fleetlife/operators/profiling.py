@@ -14,7 +14,7 @@ from fleetlife.functions.life import RUL_CAP, clipped, horizon
 from fleetlife.functions.readings import nan_as_null, one_row_each, quoted, rewrite, valid_or_null
 from fleetlife.operators import history
 from fleetlife.operators.distributions import QUARTILES, SKETCH_ACCURACY, Distribution, histogram
-from fleetlife.operators.engines import distinct_cycles, engine_spans
+from fleetlife.operators.engines import distinct_cycles, engine_ends
 from fleetlife.operators.labels import label_failed, with_clipped_rul, with_life_share
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.moments import PairMoments, column_moments
@@ -111,7 +111,7 @@ def label_histograms(
 
 def lifetime_histogram(cycles: DataFrame, bins: int = 20) -> DataFrame:
     """A histogram of each fleet's engine lifetimes. The input may contain repeated rows."""
-    lives = engine_spans(cycles).groupBy(DATASET, F.col("last_cycle").alias("value"))
+    lives = engine_ends(cycles).groupBy(DATASET, F.col("last_cycle").alias("value"))
     counts = checkpoint(lives.agg(F.count("*").alias("weight")))
     return histogram(counts, [DATASET], bins).withColumnRenamed("n_rows", "n_engines")
 
@@ -253,9 +253,9 @@ def readings_against_life(cycles: DataFrame, size: int = 2000, seed: int = SEED)
 
     The input may contain repeated rows.
     """
-    sample = label_failed(sample_cycles(cycles, size, seed), engine_spans(cycles))
-    return sensor_values(sample, [*CYCLE_KEY, "rul"]).selectExpr(
-        *CYCLE_KEY, "sensor", "rul", "value AS reading"
+    sample = sample_cycles(cycles, size, seed).join(engine_ends(cycles), ENGINE_KEY)
+    return sensor_values(sample, [*CYCLE_KEY, "last_cycle"]).selectExpr(
+        *CYCLE_KEY, "sensor", f"last_cycle - {CYCLE} AS rul", "value AS reading"
     )
 
 

@@ -35,7 +35,7 @@ def first_rows(cycles: DataFrame, n_rows: int = 5) -> DataFrame:
     They are chosen from the key columns alone; readings are fetched for the winners only.
     """
     readings = reading_columns(cycles.columns)
-    keys = cycles.select(*CYCLE_KEY).distinct()
+    keys = distinct_cycles(cycles.select(*CYCLE_KEY))
     first = Lookup.of(top_rows(keys, [DATASET], [ENGINE, CYCLE], n_rows, "row_no"), CYCLE_KEY)
     rows = distinct_cycles(first.join(cycles)).select(DATASET, "row_no", ENGINE, CYCLE, *readings)
     return rewrite(rows, readings, nan_as_null)
@@ -106,7 +106,7 @@ def distinct_estimates(cycles: DataFrame) -> DataFrame:
 
 
 def _sizes(cycles: DataFrame) -> DataFrame:
-    engines = distinct_cycles(cycles).groupBy(*ENGINE_KEY).count()
+    engines = distinct_cycles(cycles.select(*CYCLE_KEY)).groupBy(*ENGINE_KEY).count()
     return engines.groupBy(DATASET).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_engines")
     )

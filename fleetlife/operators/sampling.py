@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.keys import hash_fraction, seeded_hash
 from fleetlife.functions.life import RUL_CAP, clipped
-from fleetlife.operators.engines import distinct_cycles, engine_spans
+from fleetlife.operators.engines import distinct_cycles
 from fleetlife.operators.labels import label_failed
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import SLICE, running_sums, top_rows
@@ -42,15 +42,17 @@ def sample_cycles(
 
 
 def assign_splits(
-    engines: DataFrame, seed: int = SEED, bounds: tuple[float, float] = SPLIT_BOUNDS
+    cycles: DataFrame, seed: int = SEED, bounds: tuple[float, float] = SPLIT_BOUNDS
 ) -> DataFrame:
     """Shuffle each dataset's engines and cut them into train, validation and test.
 
-    Adds `shuffle_no` and `split_name`. Whole engines are assigned, because neighbouring cycles
-    are so alike that splitting by row would leak. The first digits of the hash serve as slices.
+    Gives one row per engine with its `shuffle_no` and `split_name`. Whole engines are assigned,
+    because neighbouring cycles are so alike that splitting by row would leak. The first digits of
+    the hash spread the ranking of a large fleet over many tasks.
     """
     if not 0 <= bounds[0] <= bounds[1] <= 1:
         raise ValueError(f"Split bounds must rise from 0 to 1, not {bounds}")
+    engines = cycles.select(*ENGINE_KEY).distinct()
     shuffled = engines.withColumn("_hash", seeded_hash(seed, ENGINE)).withColumn(
         SLICE, F.substring("_hash", 1, 3)
     )
@@ -61,12 +63,12 @@ def assign_splits(
         .when(F.col("shuffle_no") <= validation_end, "validation")
         .otherwise("test")
     )
-    return ranked.select(*engines.columns, "shuffle_no", split.alias(SPLIT))
+    return ranked.select(*ENGINE_KEY, "shuffle_no", split.alias(SPLIT))
 
 
 def split_cycles(cycles: DataFrame, cap: int = RUL_CAP, seed: int = SEED) -> DataFrame:
     """The distinct cycles of failed engines with their `split_name`, `rul` and capped `target`."""
-    engines = assign_splits(engine_spans(cycles), seed).drop("shuffle_no")
+    engines = assign_splits(cycles, seed).drop("shuffle_no")
     return label_failed(cycles, engines).withColumn("target", clipped(F.col("rul"), cap))
 
 

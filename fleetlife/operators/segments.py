@@ -2,189 +2,66 @@
 
 A window partitioned by engine sends a whole history through one task, and a single endurance rig
 may hold a third of all rows. Histories are therefore cut into segments of a bounded number of
-cycles. Most engines fit in one. For the others, every segment is summarised, the summaries are
-accumulated along the engine in a tree of bounded groups, and every segment is joined with the
-summary of its past. Results equal those of one pass along the whole history.
+cycles. Most engines fit in one. Whatever concerns a whole engine is worked out on a small table
+with one row per segment, and joined back on the key that the readings are already shuffled by.
 """
 
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import accumulate, pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetlife.functions.keys import block_of
 from fleetlife.functions.readings import quoted
-from fleetlife.operators.series import Series, Stretch
-from fleetlife.runtime import SEGMENT_CYCLES, SEGMENT_FAN_IN, checkpoint
-from fleetlife.schema import CYCLE, DATASET, ENGINE, ENGINE_KEY
+from fleetlife.runtime import SEGMENT_CYCLES
+from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE
 
+SEGMENT = "_segment"
 # The engine comes first because Spark's sorter compares a prefix of the first column.
-_SEGMENT_KEY = [ENGINE, DATASET, "segment"]
-_SUMMARY_SCHEMA = f"{ENGINE} long, {DATASET} string, segment long, summary binary"
-# Rows that are processed at once; few enough for the working arrays to stay in the CPU cache.
-_CHUNK_ROWS = 2048
-
+SEGMENT_KEY = [ENGINE, DATASET, SEGMENT]
 
-@dataclass(frozen=True)
-class Layout:
-    """What segments hold, and how much of their past they need.
-
-    `reach` is the furthest that a window or lag looks back, and `spans` are those of the
-    exponential averages. `passengers` are columns that travel along unchanged.
-    """
 
-    sensors: Sequence[str]
-    passengers: Sequence[str] = ()
-    reach: int = 1
-    spans: Sequence[int] = ()
-
-
-class Chunk:
-    """A few whole segments inside a task, unpacked into rows in cycle order."""
-
-    def __init__(self, segments: pa.RecordBatch, layout: Layout):
-        self.segments = segments
-        packed = segments.column("rows")
-        rows = pa.RecordBatch.from_struct_array(packed.flatten())
-        owner = np.repeat(np.arange(len(packed)), packed.value_lengths().to_numpy())
-        cycles = rows.column(CYCLE).to_numpy()
-        order = np.lexsort((cycles, owner))
-        is_new = (np.diff(owner[order]) != 0) | (np.diff(cycles[order]) != 0)
-        order = order[np.concatenate([[True], is_new])]
-        self.rows = rows.take(order)
-        self.cycles = cycles[order]
-
-        values = np.empty((len(layout.sensors), len(order)))
-        for index, sensor in enumerate(layout.sensors):
-            values[index] = self.rows.column(sensor).to_numpy(zero_copy_only=False)
-        values[np.isinf(values)] = np.nan
-        encoded = segments.column("past").to_pylist()
-        pasts = {index: _decode(past) for index, past in enumerate(encoded) if past is not None}
-        self.series = Series(values, np.bincount(owner[order]), pasts, layout.reach)
-
-    @cached_property
-    def last_cycles(self) -> np.ndarray:
-        """For every segment, the last cycle of its engine."""
-        last = self.cycles[self.series.starts + self.series.lengths - 1]
-        for segment, past in self.series.pasts.items():
-            last[segment] = past.last_cycle
-        return last
-
-    @cached_property
-    def row_numbers(self) -> np.ndarray:
-        """For every row, its place in the history of its engine, from 1."""
-        offsets = 1 - self.series.starts
-        for segment, past in self.series.pasts.items():
-            offsets[segment] += past.n_rows
-        return np.arange(len(self.cycles)) + offsets[self.series.owner]
-
-    def column(self, name: str) -> pa.Array:
-        """A key, sensor or passenger for every row; or the derived `last_cycle` or `row_no`."""
-        if name in ENGINE_KEY:
-            return self.segments.column(name).take(self.series.owner)
-        if name == "last_cycle":
-            return pa.array(self.last_cycles[self.series.owner])
-        if name == "row_no":
-            return pa.array(self.row_numbers)
-        return self.rows.column(name)
-
-
-def chunks(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[Chunk]:
-    """Unpack the batches that `mapInArrow` delivers from `segmented`."""
-    for batch in batches:
-        sizes = batch.column("rows").value_lengths().to_numpy() + layout.reach
-        chunk_numbers = np.cumsum(sizes) // _CHUNK_ROWS
-        starts = np.flatnonzero(np.diff(chunk_numbers, prepend=-1))
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield Chunk(batch.slice(start, end - start), layout)
-
-
-def segmented(cycles: DataFrame, layout: Layout) -> DataFrame:
-    """One row per segment, with its distinct `rows` and the summary of its `past`.
-
-    Packing is an aggregation, so repeated rows collapse before the shuffle. One small job first
-    reads the range of the cycle numbers, which tells how deep the tree of summaries has to be.
-    """
+def with_segment(cycles: DataFrame) -> DataFrame:
+    """Number the segments in cycle order. Segment 0 lies on both sides of cycle 0."""
     size = SEGMENT_CYCLES.of(cycles.sparkSession)
-    fields = ", ".join(map(quoted, [*layout.passengers, *layout.sensors, CYCLE]))
-    rows = cycles.withColumn(CYCLE, F.col(CYCLE).cast("long")).select(
-        F.col(ENGINE).cast("long"),
-        DATASET,
-        block_of(CYCLE, size).alias("segment"),
-        F.expr(f"struct({fields})").alias("row"),
-    )
-    later_rows = cycles.where(~F.col(CYCLE).between(1 - size, size - 1))
-    furthest = later_rows.agg(F.max(F.abs(block_of(CYCLE, size)))).first()[0]
-    if furthest is None:
-        return _packed(rows)
-
-    long_engines = later_rows.select(*ENGINE_KEY).distinct()
-    summaries = _summarised(_packed(rows).join(long_engines, ENGINE_KEY, "left_semi"), layout)
-    pasts = _pasts(summaries, furthest, layout.reach)
-    return _packed(rows).drop("past").join(pasts, _SEGMENT_KEY, "left")
-
+    return cycles.withColumn(SEGMENT, F.expr(f"{CYCLE} div {size}"))
 
-def _packed(rows: DataFrame) -> DataFrame:
-    segments = rows.groupBy(*_SEGMENT_KEY).agg(F.collect_set("row").alias("rows"))
-    return segments.withColumn("past", F.lit(None).cast("binary"))
 
+def engine_segments(*more_keys: str) -> WindowSpec:
+    """A window over the segments of one engine, for tables with one row per segment."""
+    return Window.partitionBy(ENGINE, DATASET, *more_keys)
 
-def _summarised(segments: DataFrame, layout: Layout) -> DataFrame:
-    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, layout):
-            summaries = chunk.series.summaries(chunk.last_cycles, layout.spans)
-            yield chunk.segments.select(_SEGMENT_KEY).append_column("summary", _encode(summaries))
 
-    return segments.mapInArrow(summarise, _SUMMARY_SCHEMA)
+def pack(cycles: DataFrame) -> DataFrame:
+    """One row per segment, whose array `rows` holds its cycles in order, each of them once.
 
-
-def _pasts(summaries: DataFrame, furthest: int, reach: int) -> DataFrame:
-    """For every summary, the merger of all earlier ones of its engine, in column `past`.
-
-    `furthest` bounds the segment numbers. If it allows more than one task should merge, runs of
-    neighbours are merged first, and the past of each run seeds the pass along its members.
+    Packing is an aggregation, so copies of a row collapse before the shuffle. All columns are
+    packed: select the needed ones first.
     """
-    fan_in = max(SEGMENT_FAN_IN.of(summaries.sparkSession), 2)
-
-    def merge(earlier: Stretch, later: Stretch) -> Stretch:
-        return earlier.followed_by(later, reach)
-
-    def in_order(group: pa.Table) -> list[Stretch]:
-        return [_decode(summary) for summary in group.sort_by("segment")["summary"].to_pylist()]
+    fields = ", ".join([CYCLE, *(quoted(c) for c in cycles.columns if c not in CYCLE_KEY)])
+    is_new_cycle = f"(row, i) -> i = 0 OR row.{CYCLE} > seen[i - 1].{CYCLE}"
+    return (
+        with_segment(cycles)
+        .where(" AND ".join(f"{key} IS NOT NULL" for key in SEGMENT_KEY))
+        .selectExpr(*SEGMENT_KEY, f"struct({fields}) AS row")
+        .groupBy(*SEGMENT_KEY)
+        .agg(F.sort_array(F.collect_set("row")).alias("seen"))
+        .selectExpr(*SEGMENT_KEY, f"filter(seen, {is_new_cycle}) AS rows")
+    )
 
-    def merge_run(group: pa.Table) -> pa.Table:
-        key = group.select([ENGINE, DATASET, "run"]).slice(0, 1).rename_columns(_SEGMENT_KEY)
-        return key.append_column("summary", _encode([reduce(merge, in_order(group))]))
 
-    def pass_along(group: pa.Table) -> pa.Table:
-        stretches = in_order(group)
-        if "past" in group.column_names:
-            seed = _decode(group["past"][0].as_py())
-        else:
-            seed = reduce(merge, stretches).beginning()
-        pasts = _encode(accumulate(stretches[:-1], merge, initial=seed))
-        return group.select(_SEGMENT_KEY).sort_by("segment").append_column("summary", pasts)
+def unpack(segments: DataFrame) -> DataFrame:
+    """One row per cycle again, with any columns that were added to its segment."""
+    return segments.selectExpr("*", "inline(rows)").drop("rows", SEGMENT)
 
-    if furthest < fan_in:
-        groups = summaries.groupBy(*ENGINE_KEY)
-    else:
-        run_key = [*ENGINE_KEY, "run"]
-        members = checkpoint(summaries.withColumn("run", block_of("segment", fan_in)))
-        runs = members.groupBy(*run_key).applyInArrow(merge_run, _SUMMARY_SCHEMA)
-        seeds = _pasts(runs, furthest // fan_in, reach).withColumnRenamed("segment", "run")
-        groups = members.join(seeds, run_key).groupBy(*run_key)
-    return groups.applyInArrow(pass_along, _SUMMARY_SCHEMA).withColumnRenamed("summary", "past")
 
+def annotate(segments: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table with one row per segment onto packed segments, without moving or sorting them."""
+    return segments.join(notes.hint("shuffle_hash"), SEGMENT_KEY, how)
 
-def _encode(stretches: Iterable[Stretch]) -> pa.Array:
-    return pa.array([pickle.dumps(tuple(stretch)) for stretch in stretches], pa.binary())
 
+def split_histories(cycles: DataFrame) -> DataFrame:
+    """The segment keys of all engines that reach beyond segment 0.
 
-def _decode(encoded: bytes) -> Stretch:
-    return Stretch(*pickle.loads(encoded))
+    The filter reaches the scan, so this reads next to nothing if no engine does.
+    """
+    size = SEGMENT_CYCLES.of(cycles.sparkSession)
+    beyond = with_segment(cycles.where(~F.col(CYCLE).between(1 - size, size - 1)))
+    return beyond.selectExpr(ENGINE, DATASET, f"explode(array(0, {SEGMENT})) AS {SEGMENT}").distinct()

@@ -4,9 +4,8 @@ Arrays have one row per sensor and one column per cycle, with NaN for an invalid
 reading takes up its place in a window but contributes no value.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 
@@ -16,90 +15,43 @@ def retention(span: int) -> float:
     return 1 - 2 / (span + 1)
 
 
-class Stretch(NamedTuple):
-    """All that later cycles need to know about consecutive cycles of one engine.
-
-    Its size does not depend on the number of cycles, and neighbours merge exactly. That is what
-    lets many tasks share one long history.
-    """
-
-    n_rows: int
-    last_cycle: int
-    n_valid: np.ndarray
-    first_valid: np.ndarray
-    valid_before_tail: np.ndarray
-    tail: np.ndarray
-    averages: dict[int, np.ndarray]
-
-    def followed_by(self, later: "Stretch", reach: int) -> "Stretch":
-        """The summary of both stretches, keeping a tail of at most `reach` rows."""
-        rows = np.hstack([self.tail, later.tail])
-        cut = max(rows.shape[1] - reach, 0)
-        before = self.valid_before_tail
-        for reading in (*rows[:, :cut].T, later.valid_before_tail):
-            before = _coalesce(reading, before)
-        # The later average began at its own first reading. Beginning at the earlier average
-        # instead leaves a difference that every valid reading shrinks.
-        averages = {
-            span: _coalesce(
-                average
-                + retention(span) ** later.n_valid * (self.averages[span] - later.first_valid),
-                _coalesce(average, self.averages[span]),
-            )
-            for span, average in later.averages.items()
-        }
-        return Stretch(
-            self.n_rows + later.n_rows,
-            max(self.last_cycle, later.last_cycle),
-            self.n_valid + later.n_valid,
-            _coalesce(self.first_valid, later.first_valid),
-            before,
-            rows[:, cut:],
-            averages,
-        )
-
-    def beginning(self) -> "Stretch":
-        """The empty past of this whole history. It knows the first reading and the last cycle."""
-        nothing = np.full_like(self.first_valid, np.nan)
-        return self._replace(
-            n_rows=0,
-            n_valid=np.zeros_like(self.n_valid),
-            valid_before_tail=nothing,
-            tail=self.tail[:, :0],
-            averages=dict.fromkeys(self.averages, nothing),
-        )
-
-
 class Series:
-    """Segments of many engines laid end to end, so that one array operation serves them all.
+    """Segments of several engines laid end to end, so that one array operation serves them all.
 
-    Each segment is preceded by `reach` lead-in columns, which hold the tail of its past and keep
-    windows away from its neighbour, and by an anchor column from which missing lags are filled.
-    `pasts` maps the number of a segment to the stretch before it; a segment that is absent there
-    is a whole history.
+    Each segment is preceded by an anchor column, from which missing lags are filled, and by
+    `reach` lead-in columns, which keep windows away from its neighbour. `pasts` gives their
+    content, as `carry.pasts` describes it, for the segments that are not a whole history.
     """
 
     def __init__(
-        self, values: np.ndarray, lengths: np.ndarray, pasts: dict[int, Stretch], reach: int
+        self,
+        values: np.ndarray,
+        lengths: np.ndarray,
+        pasts: Mapping[int, np.ndarray],
+        reach: int,
+        spans: Sequence[int],
     ):
-        self.values, self.lengths, self.pasts, self.reach = values, lengths, pasts, reach
-        self.valid = ~np.isnan(values)
+        n_sensors, n_rows = values.shape
+        lead = reach + 1
+        self.values, self.lengths = values, lengths
         self.starts = np.cumsum(lengths) - lengths
         self.owner = np.repeat(np.arange(len(lengths)), lengths)
-        n_sensors, n_rows = values.shape
-        self._anchors = self.starts + np.arange(len(lengths)) * (reach + 1)
-        self._places = np.arange(n_rows) + (self.owner + 1) * (reach + 1)
+        self._reach, self._spans = reach, list(spans)
+        self._valid = ~np.isnan(values)
+        self._anchors = self.starts + np.arange(len(lengths)) * lead
+        self._places = np.arange(n_rows) + (self.owner + 1) * lead
 
-        self._padded = np.full((n_sensors, n_rows + len(lengths) * (reach + 1)), np.nan)
-        self._padded[:, self._places] = values
         last_rows = (self.starts + lengths - 1)[self.owner]
-        candidates = np.where(self.valid, np.arange(n_rows), last_rows)
-        first_rows = np.minimum.reduceat(candidates, self.starts, axis=1)
-        self._padded[:, self._anchors] = np.take_along_axis(values, first_rows, axis=1)
+        valid_rows = np.where(self._valid, np.arange(n_rows), last_rows)
+        first_valid_rows = np.minimum.reduceat(valid_rows, self.starts, axis=1)
+        self._padded = np.full((n_sensors, n_rows + len(lengths) * lead), np.nan)
+        self._padded[:, self._places] = values
+        self._padded[:, self._anchors] = np.take_along_axis(values, first_valid_rows, axis=1)
+        self._averages = np.full((len(spans), n_sensors, len(lengths)), np.nan)
         for segment, past in pasts.items():
-            anchor, start = self._anchors[segment], self._anchors[segment] + reach + 1
-            self._padded[:, anchor] = _coalesce(past.valid_before_tail, past.first_valid)
-            self._padded[:, start - past.tail.shape[1] : start] = past.tail
+            anchor = self._anchors[segment]
+            self._padded[:, anchor : anchor + lead] = past[:, :lead]
+            self._averages[:, :, segment] = past[:, lead:].T
 
     def lag(self, rows: int) -> np.ndarray:
         """The latest valid reading at least `rows` earlier, or else the engine's first one."""
@@ -111,39 +63,38 @@ class Series:
 
     def rolling(self, sizes: Iterable[int]) -> dict[tuple[str, int], np.ndarray]:
         """Mean, sample deviation, minimum and maximum of trailing windows, by kind and size."""
-        sizes = set(sizes)
-        pivot = self._back(self._filled, 0)
-        count, total, squares = np.zeros((3, *pivot.shape))
-        lo, hi = np.full((2, *pivot.shape), np.nan)
+        if not (sizes := set(sizes)):
+            return {}
+        latest = self._back(self._filled, 0)
+        count, total, squares = np.zeros((3, *latest.shape))
+        lo, hi = np.full((2, *latest.shape), np.nan)
         results = {}
-        for back in range(max(sizes, default=0)):
-            present, deviation = self._deviation(back)
+        for back, (present, distance) in enumerate(self._frame(max(sizes))):
             count += present
-            total += deviation
-            squares += deviation * deviation
+            total += distance
+            squares += distance * distance
             np.fmin(lo, self._back(self._padded, back), out=lo)
             np.fmax(hi, self._back(self._padded, back), out=hi)
             if (size := back + 1) in sizes:
                 shift = total / np.maximum(count, 1)
                 variance = np.maximum(squares - total * shift, 0) / np.maximum(count - 1, 1)
-                results["rolling_mean", size] = np.where(count > 0, pivot + shift, np.nan)
-                results["rolling_std", size] = np.sqrt(variance)
-                results["rolling_min", size] = lo.copy()
-                results["rolling_max", size] = hi.copy()
-        return {name: self._without_lead_in(result) for name, result in results.items()}
+                results["rolling_mean", size] = self._own(np.where(count, latest + shift, np.nan))
+                results["rolling_std", size] = self._own(np.sqrt(variance))
+                results["rolling_min", size] = self._own(lo)
+                results["rolling_max", size] = self._own(hi)
+        return results
 
     def slope(self, size: int) -> np.ndarray:
         """The least-squares slope of a trailing window against row position; 0 below two values."""
         count, sum_x, sum_xx, sum_y, sum_xy = np.zeros((5, *self._back(self._padded, 0).shape))
-        for back in range(size):
-            present, deviation = self._deviation(back)
+        for back, (present, distance) in enumerate(self._frame(size)):
             count += present
             sum_x -= back * present
             sum_xx += back * back * present
-            sum_y += deviation
-            sum_xy -= back * deviation
+            sum_y += distance
+            sum_xy -= back * distance
         spread = np.maximum(count * sum_xx - sum_x * sum_x, 1)
-        return self._without_lead_in((count * sum_xy - sum_x * sum_y) / spread)
+        return self._own((count * sum_xy - sum_x * sum_y) / spread)
 
     def exponential_average(self, span: int) -> np.ndarray:
         """The recursive average that starts at the first valid reading and skips invalid ones.
@@ -151,42 +102,19 @@ class Series:
         The recursion tracks the distance to the latest reading, which is exactly 0 for a flat
         series. It is solved by doubling, in about log2(segment length) array operations.
         """
+        carried = self._averages[self._spans.index(span)]
         latest, previous = self.lag(0), self.lag(1)
-        started = self._source.take(self._places, axis=1) > self._anchors[self.owner]
-        for segment, past in self.pasts.items():
-            start = self.starts[segment]
-            previous[:, start] = _coalesce(past.averages[span], previous[:, start])
-            started[past.n_valid > 0, start : start + self.lengths[segment]] = True
-        kept = np.where(self.valid, retention(span), 1.0)
-        distance = kept * np.nan_to_num(previous - latest)
+        previous[:, self.starts] = _coalesce(carried, previous[:, self.starts])
+        kept = np.where(self._valid, retention(span), 1.0)
+        distance = kept * _coalesce(previous - latest, 0.0)
         kept[:, self.starts] = 0
         step = 1
         while step < self.lengths.max():
             distance[:, step:] += kept[:, step:] * distance[:, :-step]
             kept[:, step:] = kept[:, step:] * kept[:, :-step]
             step *= 2
-        return np.where(started, latest + distance, np.nan)
-
-    def summaries(self, last_cycles: np.ndarray, spans: Iterable[int]) -> list[Stretch]:
-        """Summarise every segment by itself. The series must have been built without pasts."""
-        averages = {span: self.exponential_average(span) for span in spans}
-        summaries = []
-        for segment, (start, length) in enumerate(zip(self.starts, self.lengths, strict=True)):
-            end = start + length
-            cut = max(end - self.reach, start)
-            any_before = self.valid[:, start:cut].any(axis=1)
-            summaries.append(
-                Stretch(
-                    int(length),
-                    int(last_cycles[segment]),
-                    self.valid[:, start:end].sum(axis=1),
-                    self._padded[:, self._anchors[segment]],
-                    np.where(any_before, self._filled[:, self._places[cut - 1]], np.nan),
-                    self.values[:, cut:end],
-                    {span: average[:, end - 1] for span, average in averages.items()},
-                )
-            )
-        return summaries
+        has_reading = self._source.take(self._places, axis=1) > self._anchors[self.owner]
+        return np.where(has_reading | ~np.isnan(carried)[:, self.owner], latest + distance, np.nan)
 
     @cached_property
     def _source(self) -> np.ndarray:
@@ -199,26 +127,24 @@ class Series:
     def _filled(self) -> np.ndarray:
         return np.take_along_axis(self._padded, self._source, axis=1)
 
-    @cached_property
-    def _masked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Validity as 0 or 1, the readings and the filled readings, all free of NaN."""
-        present = (~np.isnan(self._padded)).astype(float)
-        return present, _coalesce(self._padded, 0.0), _coalesce(self._filled, 0.0)
-
-    def _deviation(self, back: int) -> tuple[np.ndarray, np.ndarray]:
-        """Whether the reading `back` rows ago is valid, and its distance to the latest valid one.
+    def _frame(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Going back row by row: 1 where a reading is valid, and its distance to the latest one.
 
         Sums of such distances keep their precision however large the readings are.
         """
-        present, readings, latest = self._masked
-        present = self._back(present, back)
-        return present, (self._back(readings, back) - self._back(latest, 0)) * present
+        validity = (~np.isnan(self._padded)).astype(float)
+        readings = _coalesce(self._padded, 0.0)
+        latest = self._back(_coalesce(self._filled, 0.0), 0)
+        for back in range(size):
+            present = self._back(validity, back)
+            yield present, (self._back(readings, back) - latest) * present
 
     def _back(self, padded: np.ndarray, rows: int) -> np.ndarray:
-        return padded[:, self.reach - rows : padded.shape[1] - rows]
+        return padded[:, self._reach - rows : padded.shape[1] - rows]
 
-    def _without_lead_in(self, shifted: np.ndarray) -> np.ndarray:
-        return shifted.take(self._places - self.reach, axis=1)
+    def _own(self, shifted: np.ndarray) -> np.ndarray:
+        """Drop the anchors and lead-ins from a result that is aligned like `_back`."""
+        return shifted.take(self._places - self._reach, axis=1)
 
 
 def _coalesce(preferred: np.ndarray, fallback: np.ndarray | float) -> np.ndarray:

@@ -13,7 +13,7 @@ from fleetlife.sources.tables import failed_engines, running_engines
 
 def rul_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every cycle of a failed engine with its remaining life, target, horizon and life share."""
-    labelled = labels.with_clipped_rul(labels.label_failed(failed_engines(spark, folder)))
+    labelled = labels.with_clipped_rul(_labels(spark, folder))
     return labels.with_life_share(labelled).select(
         *CYCLE_KEY, *LABELS, horizon(F.col("rul_clipped")).alias("horizon"), "cycle_norm"
     )
@@ -21,12 +21,12 @@ def rul_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def clip_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each dataset the cap on the training target changes."""
-    return labels.clipping_summary(labels.label_failed(failed_engines(spark, folder)))
+    return labels.clipping_summary(_labels(spark, folder))
 
 
 def rul_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """How training cycles spread over remaining life, before and after clipping."""
-    return profiling.label_histograms(labels.label_failed(failed_engines(spark, folder)))
+    return profiling.label_histograms(_labels(spark, folder))
 
 
 def engine_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,5 +71,9 @@ def cox_sensor_hazards(spark: SparkSession, folder: str) -> DataFrame:
     return cox.sensor_hazards(first)
 
 
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.label_failed(failed_engines(spark, folder).select(*CYCLE_KEY))
+
+
 def _ages(spark: SparkSession, folder: str) -> DataFrame:
     return survival.engine_ages(failed_engines(spark, folder), running_engines(spark, folder))

@@ -7,6 +7,7 @@ from fleetlife.operators.engines import distinct_cycles
 from fleetlife.operators.labels import label_failed
 from fleetlife.plans.exploration import explore
 from fleetlife.runtime import scratch_path
+from fleetlife.schema import CYCLE_KEY, SENSORS
 from fleetlife.sources.tables import failed_engines
 
 
@@ -18,22 +19,22 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact descriptive statistics and skewness of every sensor."""
-    return profiling.sensor_distribution(distinct_cycles(failed_engines(spark, folder))).describe()
+    return profiling.sensor_distribution(distinct_cycles(_sensors(spark, folder))).describe()
 
 
 def sensor_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The box plot of every sensor: quartiles, whiskers and counts of outliers."""
-    return profiling.sensor_distribution(distinct_cycles(failed_engines(spark, folder))).box_plot()
+    return profiling.sensor_distribution(distinct_cycles(_sensors(spark, folder))).box_plot()
 
 
 def sensor_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading beyond the box plot fences, to trace sensor faults to engines and cycles."""
-    return profiling.outlying_readings(failed_engines(spark, folder))
+    return profiling.outlying_readings(_sensors(spark, folder))
 
 
 def approx_sensor_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every sensor's quartiles to within 0.1 percent in rank, in bounded memory."""
-    return profiling.sensor_quartile_estimates(distinct_cycles(failed_engines(spark, folder)))
+    return profiling.sensor_quartile_estimates(distinct_cycles(_sensors(spark, folder)))
 
 
 def reading_histograms(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,7 @@ def reading_histograms(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The signed correlation of every pair of sensors, which shows the redundant ones."""
-    return profiling.sensor_correlations(distinct_cycles(failed_engines(spark, folder)))
+    return profiling.sensor_correlations(distinct_cycles(_sensors(spark, folder)))
 
 
 def sensor_by_setting(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,14 +54,18 @@ def sensor_by_setting(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_rul_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of 2,000 cycles per dataset, pairing readings with remaining life."""
-    return profiling.readings_against_life(failed_engines(spark, folder))
+    return profiling.readings_against_life(_sensors(spark, folder))
 
 
 def lifecycle_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet means by share of life used, which lines up engines of different lifetimes."""
-    return profiling.lifecycle_means(label_failed(failed_engines(spark, folder)))
+    return profiling.lifecycle_means(label_failed(_sensors(spark, folder)))
 
 
 def degradation_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """How each sensor's smoothed level and trend change as engines approach failure."""
     return profiling.degradation(failed_engines(spark, folder))
+
+
+def _sensors(spark: SparkSession, folder: str) -> DataFrame:
+    return failed_engines(spark, folder).select(*CYCLE_KEY, *SENSORS)

@@ -4,7 +4,6 @@ The target is remaining life capped at 125 cycles. Unless gold is mentioned, the
 readings that are valid throughout a dataset, with sensors scaled to [0, 1].
 """
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.models import diagnostics, intervals, linear, recurrent, trees
@@ -14,7 +13,7 @@ from fleetlife.operators.distributions import histogram, value_counts
 from fleetlife.plans import scoring, study
 from fleetlife.queries.layers import gold_layer
 from fleetlife.runtime import checkpoint, scratch_path
-from fleetlife.schema import CYCLE_KEY, DATASET, ENGINE_KEY, SPLIT
+from fleetlife.schema import CYCLE_KEY, DATASET, SPLIT
 from fleetlife.sources.raw_format import parse_truth
 from fleetlife.sources.store import StoredTable
 from fleetlife.sources.tables import failed_engines, read_table, running_engines
@@ -22,17 +21,17 @@ from fleetlife.sources.tables import failed_engines, read_table, running_engines
 
 def split_engines(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable 70/15/15 split of every fleet by engine."""
-    return sampling.assign_splits(failed_engines(spark, folder).select(*ENGINE_KEY).distinct())
+    return sampling.assign_splits(failed_engines(spark, folder))
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The size and the target statistics of each split."""
-    return sampling.summarise_splits(sampling.split_cycles(failed_engines(spark, folder)))
+    return sampling.summarise_splits(_targets(spark, folder))
 
 
 def split_target_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """A 30-bin histogram of the target in each split."""
-    targets = sampling.split_cycles(failed_engines(spark, folder)).withColumnRenamed(TARGET, "value")
+    targets = _targets(spark, folder).withColumnRenamed(TARGET, "value")
     return histogram(checkpoint(value_counts(targets, [DATASET, SPLIT])), [DATASET, SPLIT], 30)
 
 
@@ -88,18 +87,18 @@ def lasso_alpha_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_forest_rul(spark: SparkSession, folder: str) -> DataFrame:
     """A random forest's estimates for the train and validation cycles, stored with metrics."""
-    return _tree_predictions(spark, folder, trees.random_forest())
+    return _tree_predictions(spark, folder, trees.RandomForest())
 
 
 def gradient_boosting_rul(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees' estimates for the train and validation cycles, stored with metrics."""
-    return _tree_predictions(spark, folder, trees.gradient_boosting())
+    return _tree_predictions(spark, folder, trees.GradientBoosting())
 
 
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 features that matter most to each dataset's random forest."""
     with _design(spark, folder).cached() as design:
-        return trees.top_features(spark, trees.fit(design, trees.random_forest()))
+        return trees.top_features(spark, trees.fit(design, trees.RandomForest()))
 
 
 def ensemble_prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +126,10 @@ def score_test_engines(spark: SparkSession, folder: str) -> DataFrame:
     return tables["estimates"].read()
 
 
+def _targets(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.split_cycles(failed_engines(spark, folder).select(*CYCLE_KEY))
+
+
 def _design(spark: SparkSession, folder: str) -> Design:
     return Design.of_readings(failed_engines(spark, folder))
 
@@ -138,9 +141,7 @@ def _search(spark: SparkSession, folder: str, fit: linear.PenalisedFit) -> DataF
     return linear.trial_table(spark, searches)
 
 
-def _tree_predictions(
-    spark: SparkSession, folder: str, learner: RandomForestRegressor | GBTRegressor
-) -> DataFrame:
+def _tree_predictions(spark: SparkSession, folder: str, learner: trees.Learner) -> DataFrame:
     with _design(spark, folder).cached() as design:
         predictions = trees.predict(design.development_rows(), trees.fit(design, learner))
         tables = study.store_predictions(predictions, scratch_path(spark, "trees"))

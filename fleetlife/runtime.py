@@ -34,8 +34,6 @@ class Limit:
 
 # Cycles of one engine that are handled together. Longer histories are spread over tasks.
 SEGMENT_CYCLES = Limit("spark.fleetlife.segmentCycles", 4096)
-# Summaries of one engine's segments that a task merges. More are merged in several levels.
-SEGMENT_FAN_IN = Limit("spark.fleetlife.segmentFanIn", 1024)
 # Rows that one task ranks or accumulates. Larger tables are cut into ranges first.
 SLICE_ROWS = Limit("spark.fleetlife.sliceRows", 1_000_000)
 # Rows of a table of per-group statistics that may be broadcast. Larger ones are shuffled.
