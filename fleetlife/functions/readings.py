@@ -21,13 +21,13 @@ def text(value: str) -> str:
 
 
 def is_valid(column: str) -> str:
-    """True for a finite value. Spark orders NaN above infinity, so one test excludes both."""
-    return f"coalesce(abs({quoted(column)}) < double('inf'), false)"
+    """True for a finite value, and false otherwise."""
+    return f"coalesce({_is_finite(column)}, false)"
 
 
 def valid_or_null(column: str) -> str:
     """The value if it is finite, else null."""
-    return f"if({is_valid(column)}, {quoted(column)}, null)"
+    return f"if({_is_finite(column)}, {quoted(column)}, null)"
 
 
 def nan_as_null(column: str) -> str:
@@ -35,9 +35,14 @@ def nan_as_null(column: str) -> str:
     return f"if(isnan({quoted(column)}), null, {quoted(column)})"
 
 
+def range_width(lo: str, hi: str) -> str:
+    """The divisor of min-max scaling. It is 1 for a constant, which is then only shifted."""
+    return f"if({hi} = {lo}, 1D, {hi} - {lo})"
+
+
 def min_max_scaled(value: str, lo: str, hi: str) -> str:
-    """`value` on a scale from 0 at `lo` to 1 at `hi`. If the two are equal it is only shifted."""
-    return f"({value} - {lo}) / if({hi} = {lo}, 1D, {hi} - {lo})"
+    """`value` on a scale from 0 at `lo` to 1 at `hi`."""
+    return f"({value} - {lo}) / {range_width(lo, hi)}"
 
 
 def rewrite(rows: DataFrame, columns: Iterable[str], expression: Callable[[str], str]) -> DataFrame:
@@ -60,3 +65,8 @@ def one_row_each(label: str, fields_by_name: Mapping[str, Mapping[str, str]]) ->
     return (
         f"stack({len(fields_by_name)}, {', '.join(cells)}) AS ({', '.join(map(quoted, headers))})"
     )
+
+
+def _is_finite(column: str) -> str:
+    # Spark orders NaN above infinity, so one comparison excludes both.
+    return f"abs({quoted(column)}) < double('inf')"

@@ -112,8 +112,9 @@ def _score(terms: DataFrame, age_key: list[str]) -> DataFrame:
     log_risk = F.greatest(beta * z, beta * F.col("lowest"))
     overlap = F.when(F.col("n") > 0, _LEVEL_OVERLAP).otherwise(0)
     risk = F.col("n") * F.exp(log_risk - F.col("level") * _LEVEL_SPAN)
+    levels = F.sequence(_level(log_risk), _level(log_risk + overlap))
     ages = (
-        terms.withColumn("level", F.explode(F.sequence(_level(log_risk), _level(log_risk + overlap))))
+        terms.withColumn("level", F.explode(levels))
         .groupBy(*age_key, "guess", "level")
         .agg(
             F.sum("failures").alias("failures"),

@@ -1,5 +1,6 @@
 """The design matrix: every cycle with its split, its target and its feature vector."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -7,12 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.functions.readings import min_max_scaled
+from fleetlife.functions.readings import quoted
 from fleetlife.operators.lookup import Lookup
-from fleetlife.operators.moments import Group, Moments, column_moments
+from fleetlife.operators.moments import Group, Moments, Ranges, column_moments
 from fleetlife.operators.sampling import SEED, split_cycles
-from fleetlife.operators.scaling import Ranges
-from fleetlife.runtime import cached, local_table
+from fleetlife.runtime import cached
 from fleetlife.schema import CYCLE_KEY, DATASET, SPLIT, reading_columns, role_of
 
 TARGET = "target"
@@ -35,7 +35,20 @@ class FeatureSpace:
     def fit(cls, cycles: DataFrame) -> "FeatureSpace":
         """Learn the features in one scan. Repeated rows don't matter."""
         readings = reading_columns(cycles.columns)
-        return cls.of(readings, column_moments(cycles, [DATASET], readings))
+        bounds = (
+            f"if(count({c}) = count(*), array(min({c}), max({c})), array())"
+            for c in map(quoted, readings)
+        )
+        fitted = cycles.groupBy(DATASET).agg(F.expr(f"array({', '.join(bounds)})")).collect()
+        ranges = {
+            dataset: {
+                name: tuple(ends)
+                for name, ends in zip(readings, extremes, strict=True)
+                if ends and all(map(math.isfinite, ends))
+            }
+            for dataset, extremes in sorted(fitted)
+        }
+        return cls._scaling_sensors(readings, ranges)
 
     @classmethod
     def of(cls, readings: list[str], moments: Mapping[Group, Moments]) -> "FeatureSpace":
@@ -43,36 +56,32 @@ class FeatureSpace:
         whole = {}
         for (dataset, *_), part in moments.items():
             whole[dataset] = whole[dataset].merge(part) if dataset in whole else part
-        ranges = {}
-        for dataset, summary in whole.items():
-            complete = summary.select(summary.select(readings).complete_columns())
-            ranges[dataset] = {
-                name: bounds if role_of(name) == "sensor" else _UNSCALED
-                for name, bounds in complete.ranges().items()
-            }
-        return cls(readings, ranges)
+        ranges = {
+            dataset: summary.select(summary.select(readings).complete_columns()).ranges()
+            for dataset, summary in whole.items()
+        }
+        return cls._scaling_sensors(readings, ranges)
+
+    @classmethod
+    def _scaling_sensors(cls, readings: list[str], ranges: dict[str, Ranges]) -> "FeatureSpace":
+        def applied(own: Ranges) -> Ranges:
+            return {name: own[name] if role_of(name) == "sensor" else _UNSCALED for name in own}
+
+        return cls(readings, {dataset: applied(own) for dataset, own in ranges.items()})
 
     def names(self) -> dict[str, list[str]]:
         """Each dataset's features, in vector order."""
         return {dataset: list(ranges) for dataset, ranges in self.ranges.items()}
 
-    def name_table(self, spark: SparkSession) -> DataFrame:
-        """The same as a table, with places in the vector counted from 1."""
-        rows = [
-            (dataset, number, name)
-            for dataset, names in self.names().items()
-            for number, name in enumerate(names, start=1)
-        ]
-        return local_table(spark, rows, "dataset string, feature_no int, feature string")
-
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Replace the readings by the array `features`, which is null for an unknown dataset."""
+        place = self.readings.index
         scales = [
-            (dataset, [(self.readings.index(name), *bounds) for name, bounds in ranges.items()])
+            (dataset, [(place(name), lo, hi - lo or 1.0) for name, (lo, hi) in ranges.items()])
             for dataset, ranges in self.ranges.items()
         ]
-        schema = "dataset string, scales array<struct<place: int, lo: double, hi: double>>"
-        feature = min_max_scaled("readings[scale.place]", "scale.lo", "scale.hi")
+        schema = "dataset string, scales array<struct<place: int, lo: double, width: double>>"
+        feature = "(readings[scale.place] - scale.lo) / scale.width"
         packed = rows.withColumn("readings", F.array(*self.readings)).drop(*self.readings)
         return (
             Lookup.of_rows(rows.sparkSession, scales, schema, [DATASET])
@@ -87,12 +96,14 @@ class Design:
     """The rows to learn from, and what is known about them.
 
     `matrix` has the key of the cycle, `split_name`, `target` and `features`. `moments` summarises
-    the features, `rul` and `target` by dataset and split; linear models need nothing else.
+    the features, `rul` and `target` by dataset and split; linear models need nothing else. If the
+    features are plain readings, `space` turns new rows into the same vectors.
     """
 
     matrix: DataFrame
     features: dict[str, list[str]]
     moments: dict[Group, Moments]
+    space: FeatureSpace | None = None
 
     @classmethod
     def of_readings(cls, cycles: DataFrame, seed: int = SEED) -> "Design":
@@ -103,7 +114,7 @@ class Design:
         space = FeatureSpace.of(readings, raw)
         scaled = {group: moments.scaled(space.ranges[group[0]]) for group, moments in raw.items()}
         matrix = space.vectorize(rows).select(*CYCLE_KEY, SPLIT, TARGET, "features")
-        return cls(matrix, space.names(), scaled)
+        return cls(matrix, space.names(), scaled, space)
 
     @property
     def spark(self) -> SparkSession:

@@ -6,7 +6,7 @@ far off in a fleet with several operating conditions. Second, the index is smoot
 engine's history at several speeds, and a quadratic in those averages gives the estimate.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -20,17 +20,17 @@ from fleetlife.functions.life import RUL_CAP, clipped
 from fleetlife.models import linear
 from fleetlife.models.design import TARGET
 from fleetlife.operators import history
+from fleetlife.operators.chunks import as_matrix
 from fleetlife.operators.labels import label_failed
-from fleetlife.operators.lookup import Lookup
-from fleetlife.operators.moments import Moments, column_moments
-from fleetlife.schema import (
-    CYCLE,
-    CYCLE_KEY,
-    DATASET,
-    ENGINE_KEY,
-    reading_columns,
-    require_columns,
+from fleetlife.operators.moments import (
+    Group,
+    Moments,
+    column_moments,
+    reduce_moments,
+    split_by_group,
 )
+from fleetlife.runtime import checkpoint
+from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE_KEY, reading_columns, require_columns
 
 _AVERAGES = [("health", feature) for feature in history.smoothed((5, 20, 60, 200))]
 _LINEAR_TERMS = [feature.column_for(name) for name, feature in _AVERAGES]
@@ -138,20 +138,22 @@ def _fit_indices(cycles: DataFrame) -> dict[str, HealthIndex]:
     for (dataset,), moments in column_moments(cycles, [DATASET], readings).items():
         best_first = np.argsort(moments.n_invalid, kind="stable")
         complete_share = np.cumprod(1 - moments.n_invalid[best_first] / moments.n)
-        dependable[dataset] = sorted(best_first[complete_share >= _MIN_COMPLETE_SHARE].tolist())
-
-    needs = Lookup.of_rows(
-        cycles.sparkSession, list(dependable.items()), "dataset string, needed array<int>", [DATASET]
-    )
-    values = F.array(*readings)
-    complete = (
-        needs.join(label_failed(cycles))
-        .where(F.forall("needed", lambda place: F.abs(values[place]) < float("inf")))
-        .withColumn(TARGET, clipped(F.col("rul")))
-    )
+        kept = sorted(best_first[complete_share >= _MIN_COMPLETE_SHARE])
+        dependable[dataset] = [readings[place] for place in kept]
+
+    columns = [*readings, TARGET]
+
+    def complete_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
+        for batch in batches:
+            for (dataset,), values in split_by_group(as_matrix(batch, columns), [batch[DATASET]]):
+                complete = np.isfinite(values[np.isin(columns, dependable[dataset])]).all(axis=0)
+                if complete.any():
+                    yield (dataset,), values[:, complete]
+
+    labelled = label_failed(cycles).select(DATASET, *readings, clipped(F.col("rul")).alias(TARGET))
     indices = {
-        dataset: HealthIndex.of(moments.select([readings[i] for i in dependable[dataset]] + [TARGET]))
-        for (dataset,), moments in column_moments(complete, [DATASET], [*readings, TARGET]).items()
+        dataset: HealthIndex.of(moments.select([*dependable[dataset], TARGET]))
+        for (dataset,), moments in reduce_moments(labelled, complete_rows, columns).items()
     }
     return {dataset: index for dataset, index in indices.items() if index.columns}
 
@@ -173,5 +175,5 @@ def _terms(cycles: DataFrame, indices: Mapping[str, HealthIndex]) -> DataFrame:
         return pa.array(result)
 
     fused = cycles.select(*CYCLE_KEY, health(F.struct(DATASET, *readings)).alias("health"))
-    averages = history.feature_table(fused, _AVERAGES).fillna(1.0, _LINEAR_TERMS)
+    averages = history.feature_table(checkpoint(fused), _AVERAGES).fillna(1.0, _LINEAR_TERMS)
     return averages.selectExpr(*CYCLE_KEY, "last_cycle", *(f"{t} AS `{t}`" for t in _TERMS))

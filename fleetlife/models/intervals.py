@@ -7,6 +7,7 @@ healthy engines, and wide where wear has only begun.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -17,10 +18,8 @@ from fleetlife.functions.life import RUL_CAP
 from fleetlife.models import linear
 from fleetlife.models.design import TARGET, FeatureSpace
 from fleetlife.operators.lookup import Lookup
-from fleetlife.operators.moments import Moments, column_moments
-from fleetlife.operators.sampling import split_cycles
-from fleetlife.runtime import checkpoint
-from fleetlife.schema import CYCLE_KEY, DATASET, ENGINE, SPLIT, reading_columns
+from fleetlife.operators.moments import Group, Moments, column_moments
+from fleetlife.schema import DATASET, ENGINE, SPLIT, reading_columns
 
 # The fold of the engines that no member trains on; they get the mean of all members.
 _HELD_OUT = "held_out"
@@ -31,48 +30,63 @@ _BAND_CYCLES = 5
 _MIN_BAND_ROWS = 20
 
 
-def validation_intervals(cycles: DataFrame, coverage: float = 0.9, n_folds: int = 10) -> DataFrame:
-    """Estimate every validation cycle, with bounds meant to hold `coverage` of the targets."""
-    readings = reading_columns(cycles.columns)
-    fold = F.when(F.col(SPLIT) == "train", F.pmod(F.xxhash64(ENGINE), n_folds).cast("string"))
-    rows = checkpoint(split_cycles(cycles).withColumn("fold", fold.otherwise(_HELD_OUT)))
-    moments = column_moments(rows, [DATASET, "fold"], [*readings, TARGET])
-    space = FeatureSpace.of(readings, moments)
-
-    ensemble = {}
-    for dataset, ranges in space.ranges.items():
-        folds = {
-            name: part.scaled(ranges)
-            for (owner, name), part in moments.items()
-            if owner == dataset and name != _HELD_OUT
-        }
-        ensemble |= {(dataset, name): model for name, model in _members(folds, list(ranges)).items()}
-
-    estimate = F.greatest(F.least("predicted", F.lit(RUL_CAP)), F.lit(0))
-    scored = (
-        linear.predict_by(space.vectorize(rows), [DATASET, "fold"], ensemble)
-        .withColumn("predicted", estimate)
-        .withColumn("band", F.floor(F.col("predicted") / _BAND_CYCLES))
-    )
-    # Targets are whole numbers up to the cap, so the exact percentile holds few values.
-    tail = (1 - coverage) / 2
-    bands = (
-        scored.where(F.col(SPLIT) == "train")
-        .groupBy(DATASET, "band")
-        .agg(F.percentile(TARGET, [tail, 1 - tail]).alias("bounds"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") >= _MIN_BAND_ROWS)
-    )
-    validation = scored.where(F.col(SPLIT) == "validation")
-    return (
-        Lookup.of(bands, [DATASET, "band"])
-        .join(validation, "left")
-        .selectExpr(
-            *CYCLE_KEY,
-            TARGET,
+@dataclass(frozen=True)
+class IntervalEnsemble:
+    """The members by dataset and fold, and the bounds that belong to each band of estimates."""
+
+    space: FeatureSpace
+    members: dict[Group, linear.LinearModel]
+    bands: Lookup
+
+    @classmethod
+    def fit(cls, rows: DataFrame, coverage: float = 0.9, n_folds: int = 10) -> "IntervalEnsemble":
+        """Fit on the train rows of `sampling.split_cycles`, to hold `coverage` of the targets."""
+        readings = reading_columns(rows.columns)
+        is_train = F.col(SPLIT) == "train"
+        fold = F.when(is_train, F.pmod(F.xxhash64(ENGINE), n_folds).cast("string"))
+        folded = rows.withColumn("fold", fold.otherwise(_HELD_OUT))
+        moments = column_moments(folded, [DATASET, "fold"], [*readings, TARGET])
+        space = FeatureSpace.of(readings, moments)
+
+        members = {}
+        for dataset, ranges in space.ranges.items():
+            folds = {
+                name: part.scaled(ranges)
+                for (owner, name), part in moments.items()
+                if owner == dataset and name != _HELD_OUT
+            }
+            members |= {(dataset, name): m for name, m in _members(folds, list(ranges)).items()}
+
+        # Targets are whole numbers up to the cap, so the exact percentile holds few values.
+        tail = (1 - coverage) / 2
+        bands = (
+            _estimates(folded.where(is_train), space, members)
+            .groupBy(DATASET, "band")
+            .agg(F.percentile(TARGET, [tail, 1 - tail]).alias("bounds"), F.count("*").alias("n"))
+            .where(F.col("n") >= _MIN_BAND_ROWS)
+        )
+        return cls(space, members, Lookup.of(bands.drop("n"), [DATASET, "band"]))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Replace the readings by `predicted`, `lower_bound` and `upper_bound`."""
+        scored = _estimates(rows.withColumn("fold", F.lit(_HELD_OUT)), self.space, self.members)
+        return self.bands.join(scored, "left").select(
+            *rows.drop(*self.space.readings).columns,
             "predicted",
-            "least(predicted, coalesce(bounds[0], 0)) AS lower_bound",
-            f"greatest(predicted, coalesce(bounds[1], {RUL_CAP})) AS upper_bound",
+            F.expr("least(predicted, coalesce(bounds[0], 0)) AS lower_bound"),
+            F.expr(f"greatest(predicted, coalesce(bounds[1], {RUL_CAP})) AS upper_bound"),
         )
+
+
+def _estimates(
+    rows: DataFrame, space: FeatureSpace, members: Mapping[Group, linear.LinearModel]
+) -> DataFrame:
+    estimate = F.col("predicted")
+    possible = F.when(estimate < 0, 0).when(estimate > RUL_CAP, RUL_CAP).otherwise(estimate)
+    return (
+        linear.predict_by(space.vectorize(rows), [DATASET, "fold"], members)
+        .withColumn("predicted", possible)
+        .withColumn("band", F.floor(estimate / _BAND_CYCLES))
     )
 
 

@@ -52,6 +52,22 @@ class Trial(NamedTuple):
     validation_rmse: float
 
 
+class Baselines(NamedTuple):
+    """Least squares with tuned ridge and lasso, by model name and then by dataset."""
+
+    models: dict[str, dict[str, LinearModel]]
+    searches: dict[str, dict[str, list[Trial]]]
+
+    @classmethod
+    def fit(cls, design: Design, alphas: Sequence[float] = ALPHAS) -> "Baselines":
+        searches = {
+            "ridge": search_alpha(design, ridge, alphas),
+            "lasso": search_alpha(design, lasso, alphas),
+        }
+        tuned = {name: chosen_models(search) for name, search in searches.items()}
+        return cls({"linear_regression": fit_least_squares(design), **tuned}, searches)
+
+
 def least_squares(moments: Moments, features: Sequence[str]) -> LinearModel:
     """Minimise the squared error. Of equally good weights, take those with the smallest norm."""
 
@@ -90,7 +106,8 @@ def lasso(moments: Moments, features: Sequence[str], alpha: float) -> LinearMode
                 weights[j] = (pull - min(max(pull, -alpha), alpha)) / row[j]
             signs, used = np.sign(weights), weights != 0
             exact = np.zeros_like(weights)
-            exact[used] = np.linalg.lstsq(gram[np.ix_(used, used)], (cross - alpha * signs)[used])[0]
+            system = gram[np.ix_(used, used)]
+            exact[used] = np.linalg.lstsq(system, (cross - alpha * signs)[used])[0]
             pulls = cross - gram @ exact
             excess = np.where(used, np.abs(pulls - alpha * signs), np.abs(pulls) - alpha)
             if (np.sign(exact) == signs).all() and (excess <= 1e-9 * alpha).all():

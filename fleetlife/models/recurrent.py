@@ -5,7 +5,7 @@ the linear readout is trained. Training is then one exact, distributed aggregati
 where gradient descent would need many passes whose result depends on the partitioning.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.life import RUL_CAP
 from fleetlife.models import linear
-from fleetlife.models.design import PREDICTION_COLUMNS, TARGET
-from fleetlife.operators.chunks import Layout, chunks, segmented
+from fleetlife.models.design import TARGET
+from fleetlife.operators.chunks import Layout, chunks, result_schema, segmented
 from fleetlife.operators.moments import Group, reduce_moments, split_by_group
-from fleetlife.operators.sampling import SEED, split_cycles
+from fleetlife.operators.sampling import SEED
 from fleetlife.operators.scaling import Scaler, fit_ranges
 from fleetlife.operators.series import Series
-from fleetlife.runtime import checkpoint
-from fleetlife.schema import CYCLE_KEY, DATASET, SPLIT, reading_columns
+from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, reading_columns
 
+# The ridge penalty of the readout, per row.
 _READOUT_PENALTY = 1e-8
 
 
@@ -52,41 +52,56 @@ class EchoStateNetwork:
 
         state = np.zeros((self.units, series.values.shape[1]))
         for back in reversed(range(self.steps)):
-            signal = np.nan_to_num(series.lag(back) - 0.5, copy=False)
+            signal = series.lag(back) - 0.5
+            signal[np.isnan(signal)] = 0
             state += leak * (np.tanh(inward @ signal + recurrent @ state + bias) - state)
         return state
 
 
-def fit_and_predict(cycles: DataFrame, network: EchoStateNetwork = EchoStateNetwork()) -> DataFrame:
-    """Train on each dataset's train engines, and estimate every train and validation cycle."""
-    readings = reading_columns(cycles.columns)
-    rows = checkpoint(split_cycles(cycles).where(F.col(SPLIT) != "test"))
-    scaler = Scaler(fit_ranges(rows.where(F.col(SPLIT) == "train"), readings))
-    layout = Layout(readings, [SPLIT, TARGET], reach=network.steps)
-    segments = checkpoint(segmented(scaler.transform(rows), layout))
-    units = [f"unit_{number}" for number in range(network.units)]
-
-    def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
-        for chunk in chunks(batches, layout):
-            values = np.vstack([network.states(chunk.series), chunk.column(TARGET).to_numpy()])
-            yield from split_by_group(values, [chunk.column(DATASET), chunk.column(SPLIT)])
-
-    readouts = {
-        dataset: linear.ridge(moments, units, _READOUT_PENALTY * moments.n)
-        for (dataset, split), moments in reduce_moments(segments, examples, [*units, TARGET]).items()
-        if split == "train"
-    }
-
-    def estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, layout):
-            models = [readouts[dataset] for dataset in chunk.segments.column(DATASET).to_pylist()]
-            weights = np.array([[*m.weights, m.intercept] for m in models])[chunk.series.owner].T
-            predicted = (weights[:-1] * network.states(chunk.series)).sum(axis=0) + weights[-1]
-            columns = [*map(chunk.column, [*CYCLE_KEY, SPLIT, TARGET]), predicted.clip(0, RUL_CAP)]
-            yield pa.record_batch(columns, names=PREDICTION_COLUMNS)
-
-    return segments.mapInArrow(
-        estimate,
-        "dataset string, engine_id bigint, time_cycles bigint, split_name string, "
-        "target bigint, predicted double",
-    )
+@dataclass(frozen=True)
+class SequenceModel:
+    """The network with each dataset's input scaling and trained readout."""
+
+    network: EchoStateNetwork
+    scaler: Scaler
+    readouts: dict[str, linear.LinearModel]
+
+    @classmethod
+    def fit(
+        cls, cycles: DataFrame, network: EchoStateNetwork = EchoStateNetwork()
+    ) -> "SequenceModel":
+        """Learn capped remaining life from engines that ran until failure."""
+        scaler = Scaler(fit_ranges(cycles, reading_columns(cycles.columns)))
+        layout = Layout(scaler.columns, reach=network.steps)
+        units = [f"unit_{number}" for number in range(network.units)]
+
+        def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
+            for chunk in chunks(batches, layout):
+                rul = np.subtract(chunk.column("last_cycle"), chunk.column(CYCLE))
+                values = np.vstack([network.states(chunk.series), np.minimum(rul, RUL_CAP)])
+                yield from split_by_group(values, [chunk.column(DATASET)])
+
+        segments = segmented(scaler.transform(cycles), layout)
+        readouts = {
+            dataset: linear.ridge(moments, units, _READOUT_PENALTY * moments.n)
+            for (dataset,), moments in reduce_moments(segments, examples, [*units, TARGET]).items()
+        }
+        return cls(network, scaler, readouts)
+
+    def predict(self, cycles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Every distinct cycle of a known dataset with `last_cycle`, `keep` and `predicted`."""
+        network, readouts = self.network, self.readouts
+        layout = Layout(self.scaler.columns, list(keep), reach=network.steps)
+        kept = [*CYCLE_KEY, "last_cycle", *keep]
+
+        def estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, layout):
+                models = [readouts[dataset] for dataset in chunk.segments[DATASET].to_pylist()]
+                terms = np.array([[*m.weights, m.intercept] for m in models])[chunk.series.owner].T
+                predicted = (terms[:-1] * network.states(chunk.series)).sum(axis=0) + terms[-1]
+                columns = [*map(chunk.column, kept), predicted.clip(0, RUL_CAP)]
+                yield pa.record_batch(columns, names=[*kept, "predicted"])
+
+        known = self.scaler.transform(cycles.where(F.col(DATASET).isin(list(readouts))))
+        schema = result_schema(known, layout, kept, ["predicted"])
+        return segmented(known, layout).mapInArrow(estimate, schema)

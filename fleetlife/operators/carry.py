@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.functions.readings import quoted, valid_or_null
+from fleetlife.functions.readings import is_valid, quoted, valid_or_null
 from fleetlife.operators.segments import SEGMENT, SEGMENT_KEY, engine_segments
 from fleetlife.operators.series import retention
 from fleetlife.schema import CYCLE
@@ -42,7 +42,8 @@ def pasts(
         }
     )
     known = f"concat(array(origin, distant_valid), array_repeat(double(null), {reach}), tails)"
-    past = F.expr(_tail(known, reach))
+    anchor = f"try_element_at(array_compact(slice({known}, 1, size(tails) + 2)), -1)"
+    past = F.expr(f"concat(array({anchor}), slice({known}, -{reach}, {reach}))")
     if spans:
         carried = _with_averages(carried, spans)
         not_started = F.array_repeat(F.lit(None).cast("double"), len(spans))
@@ -62,21 +63,25 @@ def pasts(
 def _summaries(
     segments: DataFrame, sensors: Sequence[str], reach: int, spans: Sequence[int]
 ) -> DataFrame:
-    """One row per segment and sensor. `gains` are its exponential averages, started from 0."""
+    """One row per segment and sensor.
+
+    `tail` holds the last `reach` readings, preceded in a longer segment by the latest valid one
+    before them. `gains` are the exponential averages of the segment alone, started from 0.
+    """
     columns = ", ".join(f"rows.{quoted(sensor)}" for sensor in sensors) or "array(0D)"
     gains = ", ".join(
         f"aggregate(valid, 0D, (average, x) -> x + {retention(span)}D * (average - x))"
         for span in spans
     )
+    last_rows = f"slice(readings, -least(n_rows, {reach}), {reach})"
+    tail = f"transform({last_rows}, x -> {valid_or_null('x')})"
+    before_tail = "get(valid, size(valid) - size(array_compact(tail)) - 1)"
     return (
         segments.selectExpr(
-            *SEGMENT_KEY,
-            "size(rows) AS n_rows",
-            f"element_at(rows, -1).{CYCLE} AS end_cycle",
-            f"posexplode(array({columns})) AS (sensor_no, raw)",
+            "*", "size(rows) AS n_rows", f"element_at(rows, -1).{CYCLE} AS end_cycle"
         )
-        .withColumn("readings", F.expr(f"transform(raw, x -> {valid_or_null('x')})"))
-        .withColumn("valid", F.array_compact("readings"))
+        .selectExpr("*", f"posexplode(array({columns})) AS (sensor_no, readings)")
+        .selectExpr("*", f"filter(readings, x -> {is_valid('x')}) AS valid", f"{tail} AS tail")
         .selectExpr(
             *SEGMENT_KEY,
             "sensor_no",
@@ -85,7 +90,7 @@ def _summaries(
             "size(valid) AS n_valid",
             "try_element_at(valid, 1) AS first_valid",
             "try_element_at(valid, -1) AS last_valid",
-            f"{_tail('readings', reach)} AS tail",
+            f"if(n_rows > {reach}, concat(array({before_tail}), tail), tail) AS tail",
             f"array({gains}) AS gains",
         )
     )
@@ -112,10 +117,3 @@ def _with_averages(carried: DataFrame, spans: Sequence[int]) -> DataFrame:
         .withColumn("sources", F.collect_list(source).over(unforgotten.rangeBetween(-memory, 0)))
         .withColumn("averages", F.expr(f"if(n_valid > 0, array({averages}), null)"))
     )
-
-
-def _tail(readings: str, reach: int) -> str:
-    """SQL for an array in which all but the last `reach` readings shrink to their last valid one."""
-    head = f"array_compact(slice({readings}, 1, size({readings}) - {reach}))"
-    shortened = f"concat(array(try_element_at({head}, -1)), slice({readings}, -{reach}, {reach}))"
-    return f"if(size({readings}) > {reach}, {shortened}, {readings})"

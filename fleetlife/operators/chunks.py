@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from fleetlife.functions.readings import quoted
 from fleetlife.operators import carry
@@ -38,15 +39,21 @@ def segmented(cycles: DataFrame, layout: Layout) -> DataFrame:
 
     The readings are shuffled once. Summarising and joining both read that same shuffle.
     """
-    needed = cycles.selectExpr(
-        DATASET,
-        *(f"bigint({key}) AS {key}" for key in (ENGINE, CYCLE)),
-        *map(quoted, layout.passengers),
-        *(f"double({name}) AS {name}" for name in map(quoted, layout.sensors)),
-    )
+    needed = _typed(cycles, layout)
     segments = pack(needed)
     split = annotate(segments, split_histories(needed))
-    return annotate(segments, carry.pasts(split, layout.sensors, layout.reach, layout.spans), "left")
+    pasts = carry.pasts(split, layout.sensors, layout.reach, layout.spans)
+    return annotate(segments, pasts, "left")
+
+
+def result_schema(
+    cycles: DataFrame, layout: Layout, kept: Sequence[str], features: Sequence[str]
+) -> StructType:
+    """The types of columns that are `kept` from a `Chunk` or name a sensor, then the features."""
+    types = {"sensor": StringType(), "last_cycle": LongType(), "row_no": LongType()}
+    types |= {field.name: field.dataType for field in _typed(cycles, layout).schema}
+    types |= dict.fromkeys(features, DoubleType())
+    return StructType([StructField(name, types[name]) for name in [*kept, *features]])
 
 
 class Chunk:
@@ -95,3 +102,12 @@ def as_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     for index, column in enumerate(columns):
         values[index] = batch[column].to_numpy(zero_copy_only=False)
     return values
+
+
+def _typed(cycles: DataFrame, layout: Layout) -> DataFrame:
+    return cycles.selectExpr(
+        DATASET,
+        *(f"bigint({key}) AS {key}" for key in (ENGINE, CYCLE)),
+        *(quoted(name) for name in layout.passengers if name not in layout.sensors),
+        *(f"double({name}) AS {name}" for name in map(quoted, layout.sensors)),
+    )

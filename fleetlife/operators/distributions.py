@@ -1,4 +1,4 @@
-"""Quartiles, box plots and histograms of a `value` column, per group.
+"""Exact quartiles and box plots of a `value` column, per group.
 
 Spark's exact `percentile` gathers all distinct values of a group in one task. Here equal values
 are counted first, which for quantised sensor readings removes nearly all rows before the shuffle,
@@ -109,47 +109,6 @@ def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by, "value").agg(F.count("value").alias("weight"))
 
 
-def histogram(
-    values: DataFrame, by: Sequence[str], bins: int | str, extremes: DataFrame | None = None
-) -> DataFrame:
-    """Count each group's values in equal bins over its own range, keeping empty bins.
-
-    `bins` is a number, or the one of the `by` columns that holds it. The last bin includes the
-    maximum, and a constant gets a range of width 1 around it. Rows count by their `weight` if
-    they have one. `extremes` may offer a cheaper table with the same ranges as `values`.
-    """
-    n_bins = F.col(bins) if isinstance(bins, str) else F.lit(bins)
-    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = Lookup.of(
-        (values if extremes is None else extremes)
-        .groupBy(*by)
-        .agg((F.min("value") - margin).alias("lo"), (F.max("value") + margin).alias("hi"))
-        .where("lo IS NOT NULL"),
-        by,
-    )
-    lo, width = F.col("lo"), F.col("hi") - F.col("lo")
-    bin_no = F.least(n_bins - 1, F.floor(F.try_divide(n_bins * (F.col("value") - lo), width)))
-    weight = F.col("weight") if "weight" in values.columns else F.lit(1)
-    hits = ranges.join(values.where("value IS NOT NULL")).select(
-        *by, bin_no.cast("int").alias("bin_no"), "lo", "hi", weight.cast("long").alias("weight")
-    )
-    all_bins = ranges.table.select(
-        *by, F.explode(F.sequence(F.lit(0), n_bins - 1)), "lo", "hi", F.lit(0)
-    )
-    return (
-        hits.union(all_bins)
-        .groupBy(*by, "bin_no")
-        .agg(F.max("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("weight").alias("n_rows"))
-        .select(
-            *by,
-            "bin_no",
-            (lo + width * F.col("bin_no") / n_bins).alias("bin_lo"),
-            (lo + width * (F.col("bin_no") + 1) / n_bins).alias("bin_hi"),
-            "n_rows",
-        )
-    )
-
-
 def _fences() -> tuple[Column, Column]:
     reach = FENCE_DISTANCE * (F.col("q3") - F.col("q1"))
     return F.col("q1") - reach, F.col("q3") + reach

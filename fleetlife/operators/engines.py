@@ -3,29 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.functions.readings import quoted
-from fleetlife.operators.ordering import numbered
+from fleetlife.operators.lookup import Lookup
+from fleetlife.operators.ordering import numbered, top_rows
 from fleetlife.operators.segments import (
     SEGMENT,
     SEGMENT_KEY,
     annotate,
+    distinct_cycles,
     engine_segments,
     pack,
-    unpack,
     with_segment,
 )
 from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE, ENGINE_KEY
 
 
-def distinct_cycles(cycles: DataFrame) -> DataFrame:
-    """One row per engine and cycle. Rows with equal keys are taken to be copies.
-
-    For wide rows, packing costs less than half of what `dropDuplicates` does. It hides the columns
-    from the optimizer, though, so select the needed ones first.
-    """
-    return unpack(pack(cycles)).selectExpr(*map(quoted, cycles.columns))
-
-
 def dataset_names(rows: DataFrame) -> list[str]:
     """The datasets that have rows, sorted."""
     return sorted(row[DATASET] for row in rows.select(DATASET).distinct().collect())
@@ -36,6 +27,18 @@ def engine_ends(cycles: DataFrame) -> DataFrame:
     return cycles.groupBy(*ENGINE_KEY).agg(F.max(CYCLE).alias("last_cycle"))
 
 
+def first_engines(cycles: DataFrame, n_engines: int) -> DataFrame:
+    """The rows of the engines with the smallest numbers in each dataset.
+
+    The engines are found from the key columns, and a bound on their numbers lets the second scan
+    skip the row groups of all others.
+    """
+    engines = cycles.select(*ENGINE_KEY).distinct()
+    chosen = Lookup.of(top_rows(engines, [DATASET], [ENGINE], n_engines, "_rank"), ENGINE_KEY)
+    (largest,) = chosen.table.agg(F.max(ENGINE)).first()
+    return chosen.join(cycles.where(F.col(ENGINE) <= largest), "left_semi")
+
+
 def join_engines(cycles: DataFrame, engines: DataFrame) -> DataFrame:
     """Give every cycle the columns of its engine in `engines`.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.life import horizon, horizon_names, penalty
 from fleetlife.functions.readings import is_valid
-from fleetlife.operators.distributions import SKETCH_ACCURACY, Distribution, histogram
+from fleetlife.operators.distributions import SKETCH_ACCURACY, Distribution
+from fleetlife.operators.histograms import histogram
 from fleetlife.operators.ordering import top_rows
 from fleetlife.schema import DATASET, ENGINE, SPLIT
 

@@ -2,6 +2,10 @@
 
 Rows are ordered by cycle and counted by position, so lost cycles leave no hole in a window.
 Repeated rows count once, and engines never affect each other.
+
+Spark groups the cycles into bounded segments and links those of long histories (`segments`,
+`carry`). The arithmetic runs on Arrow batches (`series`): SQL has no recursive average, and its
+sliding frames aggregate the whole frame anew for every row, which takes several times as long.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -10,12 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from fleetlife.operators.chunks import Chunk, Layout, as_matrix, chunks, segmented
+from fleetlife.operators.chunks import Chunk, Layout, as_matrix, chunks, result_schema, segmented
 from fleetlife.operators.moments import Group, Moments, reduce_moments, split_by_group
 from fleetlife.operators.series import Series
-from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE_KEY
+from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE_KEY, sensor_columns
 
 # Default sizes, in rows.
 WINDOWS = (5, 10, 20)
@@ -90,6 +93,15 @@ def smoothed(spans: Iterable[int] = SPANS) -> list[Feature]:
     return [Feature("ewma", size) for size in spans]
 
 
+def with_features(cycles: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """The distinct cycles with a new column `{sensor}_{feature}` for every sensor and feature."""
+    sensors = sensor_columns(cycles.columns)
+    wanted = [(sensor, feature) for sensor in sensors for feature in features]
+    replaced = {*CYCLE_KEY, *(feature.column_for(sensor) for sensor, feature in wanted)}
+    passengers = [column for column in cycles.columns if column not in replaced]
+    return feature_table(cycles, wanted, passengers).drop("last_cycle")
+
+
 def feature_rows(
     cycles: DataFrame, sensors: Sequence[str], features: Sequence[Feature]
 ) -> DataFrame:
@@ -119,7 +131,7 @@ def feature_table(
             features = map(_nullable, _picked(chunk, layout, wanted))
             yield pa.record_batch([*map(chunk.column, kept), *features], names=kept + names)
 
-    return segmented(cycles, layout).mapInArrow(compute, _schema(cycles, kept, names, passengers))
+    return segmented(cycles, layout).mapInArrow(compute, result_schema(cycles, layout, kept, names))
 
 
 def feature_moments(
@@ -149,7 +161,7 @@ def _by_sensor(
     latest_only: bool,
 ) -> DataFrame:
     layout = _layout([(sensor, feature) for sensor in sensors for feature in features])
-    schema = _schema(cycles, [*keys, "sensor"], [feature.name for feature in features])
+    schema = result_schema(cycles, layout, [*keys, "sensor"], [f.name for f in features])
     names = schema.names
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,17 +193,6 @@ def _layout(wanted: Sequence[SensorFeature], passengers: Sequence[str] = ()) ->
     )
 
 
-def _schema(
-    cycles: DataFrame, kept: Sequence[str], features: Sequence[str], passengers: Sequence[str] = ()
-) -> StructType:
-    types = {DATASET: StringType(), "sensor": StringType()}
-    types |= {name: cycles.schema[name].dataType for name in passengers}
-    return StructType(
-        [StructField(name, types.get(name, LongType())) for name in kept]
-        + [StructField(name, DoubleType()) for name in features]
-    )
-
-
 def _evaluate(series: Series, features: Sequence[Feature]) -> dict[Feature, np.ndarray]:
     rolled = series.rolling(f.size for f in features if f.kind in _ROLLING_KINDS)
     return {

@@ -4,18 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.life import RUL_CAP, clipped
-from fleetlife.functions.readings import quoted
 from fleetlife.operators.engines import engine_ends
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import numbered
-from fleetlife.operators.segments import (
-    SEGMENT_KEY,
-    annotate,
-    engine_segments,
-    pack,
-    unpack,
-    with_segment,
-)
+from fleetlife.operators.segments import SEGMENT_KEY, distinct_cycles, engine_segments, with_segment
 from fleetlife.schema import CYCLE, DATASET, ENGINE, ENGINE_KEY
 
 
@@ -30,12 +22,10 @@ def label_failed(cycles: DataFrame, engines: DataFrame | None = None) -> DataFra
         .groupBy(*SEGMENT_KEY)
         .agg(F.max(F.max(CYCLE)).over(engine_segments()).alias("last_cycle"))
     )
-    added = []
     if engines is not None:
-        notes, added = notes.join(engines, ENGINE_KEY), engines.drop(*ENGINE_KEY).columns
-    return unpack(annotate(pack(cycles), notes)).selectExpr(
-        *map(quoted, cycles.columns + added), f"last_cycle - {CYCLE} AS rul"
-    )
+        notes = notes.join(engines, ENGINE_KEY)
+    rul = F.col("last_cycle") - F.col(CYCLE)
+    return distinct_cycles(cycles, notes).withColumn("rul", rul).drop("last_cycle")
 
 
 def label_running(cycles: DataFrame, truth: DataFrame) -> DataFrame:

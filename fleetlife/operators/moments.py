@@ -21,6 +21,7 @@ from fleetlife.operators.chunks import as_matrix
 _MERGE_LANES = 32
 
 Group = tuple[str, ...]
+Ranges = dict[str, tuple[float, float]]
 Matrices = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[Group, np.ndarray]]]
 
 
@@ -74,12 +75,12 @@ class Moments(NamedTuple):
         scatter = self.scatter[np.ix_(picked, picked)]
         return Moments(list(columns), self.n, *(vector[picked] for vector in vectors), scatter)
 
-    def ranges(self) -> dict[str, tuple[float, float]]:
+    def ranges(self) -> Ranges:
         """The smallest and largest value of every column."""
         bounds = zip(self.lo.tolist(), self.hi.tolist(), strict=True)
         return dict(zip(self.columns, bounds, strict=True))
 
-    def scaled(self, ranges: dict[str, tuple[float, float]]) -> "Moments":
+    def scaled(self, ranges: Ranges) -> "Moments":
         """The summary that the rows would have if the columns in `ranges` were min-max scaled."""
         lo, hi = np.array([ranges.get(column, (0.0, 1.0)) for column in self.columns]).T
         width = np.where(hi == lo, 1.0, hi - lo)

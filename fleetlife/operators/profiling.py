@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from fleetlife.functions.life import RUL_CAP, clipped, horizon
 from fleetlife.functions.readings import nan_as_null, one_row_each, quoted, rewrite, valid_or_null
 from fleetlife.operators import history
-from fleetlife.operators.distributions import QUARTILES, SKETCH_ACCURACY, Distribution, histogram
-from fleetlife.operators.engines import distinct_cycles, engine_ends
+from fleetlife.operators.distributions import QUARTILES, SKETCH_ACCURACY, Distribution
+from fleetlife.operators.engines import engine_ends, first_engines
+from fleetlife.operators.histograms import histogram
 from fleetlife.operators.labels import label_failed, with_clipped_rul, with_life_share
-from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.moments import PairMoments, column_moments
 from fleetlife.operators.sampling import SEED, sample_cycles
+from fleetlife.operators.segments import distinct_cycles
 from fleetlife.runtime import checkpoint, local_table
 from fleetlife.schema import (
     CYCLE,
@@ -78,20 +79,6 @@ def sensor_quartile_estimates(cycles: DataFrame) -> DataFrame:
     )
 
 
-def reading_histograms(cycles: DataFrame, bins: int = 30) -> DataFrame:
-    """A histogram of every setting and sensor. The input may contain repeated rows."""
-    readings = reading_columns(cycles.columns)
-    valid = _valid_only(cycles)
-    ends = {c: {"ends": f"array(min({quoted(c)}), max({quoted(c)}))"} for c in readings}
-    extremes = (
-        valid.groupBy(DATASET)
-        .agg(F.expr(one_row_each("column_name", ends)))
-        .withColumn("value", F.explode("ends"))
-    )
-    values = distinct_cycles(valid).unpivot([DATASET], readings, "column_name", "value")
-    return histogram(values, [DATASET, "column_name"], bins, extremes)
-
-
 def label_histograms(
     labelled: DataFrame, wanted: Sequence[tuple[str, int]] = LABEL_HISTOGRAMS, cap: int = RUL_CAP
 ) -> DataFrame:
@@ -240,8 +227,7 @@ def trajectory(cycles: DataFrame, engine_id: int | None = None) -> DataFrame:
     The input may contain repeated rows.
     """
     if engine_id is None:
-        smallest = cycles.groupBy(DATASET).agg(F.min(ENGINE).alias(ENGINE))
-        chosen = Lookup.of(smallest, ENGINE_KEY).join(cycles)
+        chosen = first_engines(cycles, 1)
     else:
         chosen = cycles.where(F.col(ENGINE) == engine_id)
     labelled = with_clipped_rul(label_failed(chosen))

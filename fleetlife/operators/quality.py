@@ -3,17 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.functions.readings import (
-    is_valid,
-    nan_as_null,
-    one_row_each,
-    quoted,
-    rewrite,
-    valid_or_null,
-)
-from fleetlife.operators.engines import distinct_cycles
-from fleetlife.operators.lookup import Lookup
+from fleetlife.functions.readings import is_valid, nan_as_null, one_row_each, quoted, rewrite
+from fleetlife.operators.engines import first_engines
 from fleetlife.operators.ordering import top_rows
+from fleetlife.operators.segments import distinct_cycles
 from fleetlife.schema import (
     CYCLE,
     CYCLE_KEY,
@@ -30,15 +23,11 @@ _SKETCH_BITS = 14
 
 
 def first_rows(cycles: DataFrame, n_rows: int = 5) -> DataFrame:
-    """The first distinct rows of each dataset by engine and cycle, numbered in `row_no`.
-
-    They are chosen from the key columns alone; readings are fetched for the winners only.
-    """
+    """The first distinct rows of each dataset by engine and cycle, numbered in `row_no`."""
     readings = reading_columns(cycles.columns)
-    keys = distinct_cycles(cycles.select(*CYCLE_KEY))
-    first = Lookup.of(top_rows(keys, [DATASET], [ENGINE, CYCLE], n_rows, "row_no"), CYCLE_KEY)
-    rows = distinct_cycles(first.join(cycles)).select(DATASET, "row_no", ENGINE, CYCLE, *readings)
-    return rewrite(rows, readings, nan_as_null)
+    candidates = distinct_cycles(first_engines(cycles, n_rows))
+    first = top_rows(candidates, [DATASET], [ENGINE, CYCLE], n_rows, "row_no")
+    return rewrite(first.select(DATASET, "row_no", ENGINE, CYCLE, *readings), readings, nan_as_null)
 
 
 def dataset_shapes(cycles: DataFrame) -> DataFrame:
@@ -91,18 +80,21 @@ def distinct_estimates(cycles: DataFrame) -> DataFrame:
 
     `is_constant` is exact. Sketches ignore repeats, so no row is shuffled.
     """
-    # Adding 0 turns -0.0 into 0.0.
-    values = {ENGINE: quoted(ENGINE)}
-    values |= {c: f"({valid_or_null(c)} + 0D)" for c in reading_columns(cycles.columns)}
+
+    def hashed(column: str) -> str:
+        # XXH64 maps values of 8 bytes one to one. Adding 0 turns -0.0 into 0.0.
+        return f"if({is_valid(column)}, xxhash64({quoted(column)} + 0D), null)"
+
+    readings = reading_columns(cycles.columns)
+    hashes = rewrite(cycles, readings, hashed)
     fields = {
         column: {
-            "n_distinct": "hll_sketch_estimate("
-            f"hll_sketch_agg(if({value} IS NULL, null, xxhash64({value})), {_SKETCH_BITS}))",
-            "is_constant": f"coalesce(min({value}) = max({value}), false)",
+            "n_distinct": f"hll_sketch_estimate(hll_sketch_agg({quoted(column)}, {_SKETCH_BITS}))",
+            "is_constant": f"coalesce(min({quoted(column)}) = max({quoted(column)}), false)",
         }
-        for column, value in values.items()
+        for column in [ENGINE, *readings]
     }
-    return cycles.groupBy(DATASET).agg(F.expr(one_row_each("column_name", fields)))
+    return hashes.groupBy(DATASET).agg(F.expr(one_row_each("column_name", fields)))
 
 
 def _sizes(cycles: DataFrame) -> DataFrame:

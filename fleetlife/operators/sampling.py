@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.keys import hash_fraction, seeded_hash
 from fleetlife.functions.life import RUL_CAP, clipped
-from fleetlife.operators.engines import distinct_cycles
 from fleetlife.operators.labels import label_failed
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import SLICE, running_sums, top_rows
+from fleetlife.operators.segments import distinct_cycles
 from fleetlife.runtime import checkpoint
 from fleetlife.schema import CYCLE, DATASET, ENGINE, ENGINE_KEY, SPLIT
 

@@ -4,34 +4,37 @@ Fitted ranges are a table with one row per dataset and a `{column}_range` struct
 they can be stored and joined like any other table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.functions.readings import min_max_scaled, one_row_each, quoted, rewrite, valid_or_null
+from fleetlife.functions.readings import (
+    min_max_scaled,
+    one_row_each,
+    quoted,
+    range_width,
+    rewrite,
+    valid_or_null,
+)
 from fleetlife.operators.lookup import Lookup
 from fleetlife.schema import DATASET, require_columns
 
-Ranges = Mapping[str, tuple[float, float]]
 _SUFFIX = "_range"
 
 
 def fit_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The smallest and largest valid value of every column. Repeated rows don't matter."""
     bounds = [
-        F.expr(f"struct(min({valid_or_null(c)}) AS lo, max({valid_or_null(c)}) AS hi)").alias(
-            c + _SUFFIX
-        )
+        F.expr(f"struct(min({quoted(c)}) AS lo, max({quoted(c)}) AS hi) AS {range_of(c)}")
         for c in columns
     ]
-    return rows.groupBy(DATASET).agg(*bounds)
+    return rewrite(rows, columns, valid_or_null).groupBy(DATASET).agg(*bounds)
 
 
-def range_rows(ranges: DataFrame, label: str) -> DataFrame:
-    """The ranges with one row per dataset and column: its name in `label`, then `lo` and `hi`."""
-    fields = {c: {"lo": _bound(c, "lo"), "hi": _bound(c, "hi")} for c in ranged_columns(ranges)}
-    return ranges.selectExpr(DATASET, one_row_each(label, fields)).where("lo IS NOT NULL")
+def range_of(column: str) -> str:
+    """SQL for the struct that holds a column's `lo` and `hi`."""
+    return quoted(column + _SUFFIX)
 
 
 def ranged_columns(ranges: DataFrame) -> list[str]:
@@ -39,12 +42,26 @@ def ranged_columns(ranges: DataFrame) -> list[str]:
     return [name.removesuffix(_SUFFIX) for name in ranges.columns if name.endswith(_SUFFIX)]
 
 
+def range_rows(ranges: DataFrame, label: str) -> DataFrame:
+    """The ranges with one row per dataset and column: its name in `label`, then `lo` and `hi`."""
+    fields = {
+        column: {end: f"{range_of(column)}.{end}" for end in ("lo", "hi")}
+        for column in ranged_columns(ranges)
+    }
+    return ranges.selectExpr(DATASET, one_row_each(label, fields)).where("lo IS NOT NULL")
+
+
 class Scaler:
     """Applies fitted ranges to any rows, batch or streaming, without refitting."""
 
     def __init__(self, ranges: DataFrame):
         self.columns = ranged_columns(ranges)
-        self.ranges = Lookup.of(ranges, [DATASET])
+        # Plain columns keep the code generated for `transform` short enough to be compiled.
+        terms = []
+        for place, bounds in enumerate(map(range_of, self.columns)):
+            width = range_width(f"{bounds}.lo", f"{bounds}.hi")
+            terms += [f"{bounds}.lo AS _lo_{place}", f"{width} AS _width_{place}"]
+        self._terms = Lookup.of(ranges.selectExpr(DATASET, *terms), [DATASET])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Scale the columns in place. A constant becomes 0, and new data may leave [0, 1].
@@ -54,23 +71,18 @@ class Scaler:
         require_columns(rows.columns, self.columns)
 
         def scaled(column: str) -> str:
-            return min_max_scaled(valid_or_null(column), _bound(column, "lo"), _bound(column, "hi"))
+            place = self.columns.index(column)
+            return f"({valid_or_null(column)} - _lo_{place}) / _width_{place}"
 
-        joined = self.ranges.join(rows, "left")
+        joined = self._terms.join(rows, "left")
         return rewrite(joined, self.columns, scaled).selectExpr(*map(quoted, rows.columns))
 
-    def effect_on(self, rows: DataFrame, label: str) -> DataFrame:
-        """The extremes of every column that has a valid value, before and after scaling."""
-        before = range_rows(fit_ranges(rows, self.columns), label).withColumnsRenamed(
-            {"lo": "min_before", "hi": "max_before"}
-        )
-        fitted = range_rows(self.ranges.table, label)
-        return before.join(fitted, [DATASET, label], "left").selectExpr(
-            *before.columns,
-            f"{min_max_scaled('min_before', 'lo', 'hi')} AS min_after",
-            f"{min_max_scaled('max_before', 'lo', 'hi')} AS max_after",
-        )
-
-
-def _bound(column: str, end: str) -> str:
-    return f"{quoted(column + _SUFFIX)}.{end}"
+
+def scaling_effect(own: DataFrame, fitted: DataFrame, label: str) -> DataFrame:
+    """A table's `own` ranges, and what they become when it is scaled by the `fitted` ones."""
+    before = range_rows(own, label).toDF(DATASET, label, "min_before", "max_before")
+    return before.join(range_rows(fitted, label), [DATASET, label], "left").selectExpr(
+        *before.columns,
+        f"{min_max_scaled('min_before', 'lo', 'hi')} AS min_after",
+        f"{min_max_scaled('max_before', 'lo', 'hi')} AS max_after",
+    )

@@ -19,9 +19,13 @@ SEGMENT_KEY = [ENGINE, DATASET, SEGMENT]
 
 
 def with_segment(cycles: DataFrame) -> DataFrame:
-    """Number the segments in cycle order. Segment 0 lies on both sides of cycle 0."""
+    """Number the segments in cycle order, for the rows that have a full key.
+
+    Segment 0 lies on both sides of cycle 0.
+    """
     size = SEGMENT_CYCLES.of(cycles.sparkSession)
-    return cycles.withColumn(SEGMENT, F.expr(f"{CYCLE} div {size}"))
+    numbered = cycles.withColumn(SEGMENT, F.expr(f"{CYCLE} div {size}"))
+    return numbered.where(" AND ".join(f"{key} IS NOT NULL" for key in SEGMENT_KEY))
 
 
 def engine_segments(*more_keys: str) -> WindowSpec:
@@ -39,7 +43,6 @@ def pack(cycles: DataFrame) -> DataFrame:
     is_new_cycle = f"(row, i) -> i = 0 OR row.{CYCLE} > seen[i - 1].{CYCLE}"
     return (
         with_segment(cycles)
-        .where(" AND ".join(f"{key} IS NOT NULL" for key in SEGMENT_KEY))
         .selectExpr(*SEGMENT_KEY, f"struct({fields}) AS row")
         .groupBy(*SEGMENT_KEY)
         .agg(F.sort_array(F.collect_set("row")).alias("seen"))
@@ -47,13 +50,28 @@ def pack(cycles: DataFrame) -> DataFrame:
     )
 
 
-def unpack(segments: DataFrame) -> DataFrame:
-    """One row per cycle again, with any columns that were added to its segment."""
-    return segments.selectExpr("*", "inline(rows)").drop("rows", SEGMENT)
+def distinct_cycles(cycles: DataFrame, notes: DataFrame | None = None) -> DataFrame:
+    """One row per engine and cycle. Rows with equal keys are taken to be copies.
+
+    `notes` has one row per segment, whose columns the cycles get without another shuffle. Packing
+    costs about half of what `dropDuplicates` does, but it hides the columns from the optimizer,
+    so select the needed ones first. Bare keys are cheaper still: 64 cycles share one bit mask.
+    """
+    columns = cycles.columns + ([] if notes is None else notes.drop(*SEGMENT_KEY).columns)
+
+    def noted(segments: DataFrame) -> DataFrame:
+        return segments if notes is None else annotate(segments, notes)
+
+    if set(cycles.columns) == set(CYCLE_KEY):
+        bits = noted(_bit_masks(cycles)).selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        rows = bits.where("getbit(mask, bit) = 1").selectExpr("*", f"word * 64 + bit AS {CYCLE}")
+    else:
+        rows = noted(pack(cycles)).selectExpr("*", "inline(rows)")
+    return rows.selectExpr(*map(quoted, columns))
 
 
 def annotate(segments: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a table with one row per segment onto packed segments, without moving or sorting them."""
+    """Join a table with one row per segment onto packed segments, which stay where they are."""
     return segments.join(notes.hint("shuffle_hash"), SEGMENT_KEY, how)
 
 
@@ -64,4 +82,10 @@ def split_histories(cycles: DataFrame) -> DataFrame:
     """
     size = SEGMENT_CYCLES.of(cycles.sparkSession)
     beyond = with_segment(cycles.where(~F.col(CYCLE).between(1 - size, size - 1)))
-    return beyond.selectExpr(ENGINE, DATASET, f"explode(array(0, {SEGMENT})) AS {SEGMENT}").distinct()
+    with_first = beyond.selectExpr(ENGINE, DATASET, f"explode(array(0, {SEGMENT})) AS {SEGMENT}")
+    return with_first.distinct()
+
+
+def _bit_masks(cycles: DataFrame) -> DataFrame:
+    words = with_segment(cycles).groupBy(*SEGMENT_KEY, F.shiftright(CYCLE, 6).alias("word"))
+    return words.agg(F.expr(f"bit_or(shiftleft(1L, int({CYCLE} & 63))) AS mask"))

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 
 from fleetlife.operators import profiling, quality
+from fleetlife.operators.histograms import column_histograms
 from fleetlife.operators.labels import label_failed
+from fleetlife.operators.scaling import fit_ranges
 from fleetlife.runtime import cached, concurrently
+from fleetlife.schema import reading_columns
 from fleetlife.sources.store import StoredTable
 
 
@@ -16,9 +19,10 @@ def explore(cycles: DataFrame, output: str, engine_id: int | None = None) -> dic
     spark = cycles.sparkSession
     with cached(label_failed(cycles)) as labelled:
         distribution = profiling.sensor_distribution(labelled)
+        ranges = fit_ranges(cycles, reading_columns(cycles.columns))
         charts = {
             "readings_against_life": lambda: profiling.readings_against_life(cycles),
-            "reading_histograms": lambda: profiling.reading_histograms(cycles),
+            "reading_histograms": lambda: column_histograms(labelled, ranges),
             "label_histograms": lambda: profiling.label_histograms(labelled),
             "lifetime_histogram": lambda: profiling.lifetime_histogram(cycles),
             "response_to_settings": lambda: profiling.response_to_settings(labelled),

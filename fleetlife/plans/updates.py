@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import nan_as_null, rewrite
 from fleetlife.operators import feed, history
-from fleetlife.operators.engines import distinct_cycles
 from fleetlife.operators.lookup import Lookup
+from fleetlife.operators.segments import distinct_cycles
 from fleetlife.runtime import checkpoint
 from fleetlife.schema import ENGINE_KEY, reading_columns, sensor_columns
 from fleetlife.sources.store import StoredTable

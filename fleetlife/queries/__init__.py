@@ -1,6 +1,5 @@
 """Ready-made analyses. Each takes a session and the folder of the input tables.
 
-Repeated rows count once everywhere. An analysis that stores tables on its way writes them to a
-fresh folder below `spark.checkpoint.dir`; to choose the place, call the job in `fleetlife.plans`
-or `fleetlife.streaming` directly.
+Repeated rows count once everywhere. An analysis that stores tables or models on its way also takes
+an `output` folder. Without one it uses, and logs, a fresh folder below `spark.checkpoint.dir`.
 """

@@ -1,17 +1,15 @@
 """Checks of what has been delivered, before anything is built on it."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlife.operators import engines, labels, quality
-from fleetlife.runtime import scratch_path, union_all
-from fleetlife.schema import DATASET, SPLIT
+from fleetlife.runtime import output_folder
+from fleetlife.schema import DATASET
 from fleetlife.sources import raw_format
 from fleetlife.sources.store import StoredTable
-from fleetlife.sources.tables import failed_engines, read_table, running_engines
+from fleetlife.sources.tables import failed_engines, for_both_splits, read_table, running_engines
 
 _log = logging.getLogger(__name__)
 
@@ -24,9 +22,9 @@ def check_file_delivery(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rejected_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_raw_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the raw lines that can't be parsed, each with its reason."""
-    quarantine = StoredTable(spark, scratch_path(spark, "rejected-lines"))
+    quarantine = StoredTable(spark, f"{output_folder(spark, output)}/rejected")
     quarantine.overwrite(raw_format.rejected_lines(read_table(spark, folder, "raw_lines")))
     return quarantine.read()
 
@@ -64,13 +62,3 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct values per column: is it constant, discrete or continuous?"""
     return quality.distinct_estimates(failed_engines(spark, folder))
-
-
-def for_both_splits(
-    spark: SparkSession, folder: str, report: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """One report over failed ('train') and running ('test') engines, told apart by a column."""
-    return union_all(
-        report(read_table(spark, folder, f"{split}_cycles")).select(F.lit(split).alias(SPLIT), "*")
-        for split in ("train", "test")
-    )

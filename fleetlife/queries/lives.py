@@ -8,7 +8,8 @@ from fleetlife.functions.readings import nan_as_null, rewrite
 from fleetlife.models import cox, survival
 from fleetlife.operators import engines, labels, profiling
 from fleetlife.schema import CYCLE_KEY, LABELS, READINGS
-from fleetlife.sources.tables import failed_engines, running_engines
+from fleetlife.sources.raw_format import parse_truth
+from fleetlife.sources.tables import failed_engines, read_table, running_engines
 
 
 def rul_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +20,13 @@ def rul_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def running_engine_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cycle of a running engine with the remaining life that the truth file implies."""
+    truth = parse_truth(read_table(spark, folder, "rul_lines"))
+    cycles = running_engines(spark, folder).select(*CYCLE_KEY)
+    return labels.with_clipped_rul(labels.label_running(cycles, truth))
+
+
 def clip_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each dataset the cap on the training target changes."""
     return labels.clipping_summary(_labels(spark, folder))

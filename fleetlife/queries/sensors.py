@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.operators import profiling
-from fleetlife.operators.engines import distinct_cycles
+from fleetlife.operators.histograms import column_histograms
 from fleetlife.operators.labels import label_failed
+from fleetlife.operators.scaling import fit_ranges
+from fleetlife.operators.segments import distinct_cycles
 from fleetlife.plans.exploration import explore
-from fleetlife.runtime import scratch_path
-from fleetlife.schema import CYCLE_KEY, SENSORS
+from fleetlife.runtime import output_folder
+from fleetlife.schema import CYCLE_KEY, READINGS, SENSORS
 from fleetlife.sources.tables import failed_engines
 
 
-def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+def exploration_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all tables behind the exploratory charts, and say which sensors follow wear."""
-    tables = explore(failed_engines(spark, folder), scratch_path(spark, "exploration"))
+    tables = explore(failed_engines(spark, folder), output_folder(spark, output))
     return tables["wear_trends"].read()
 
 
@@ -39,7 +41,8 @@ def approx_sensor_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """A 30-bin histogram of every setting and sensor."""
-    return profiling.reading_histograms(failed_engines(spark, folder))
+    cycles = failed_engines(spark, folder)
+    return column_histograms(distinct_cycles(cycles), fit_ranges(cycles, READINGS))
 
 
 def sensor_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,54 +1,61 @@
-"""The streaming jobs, each run over all that has arrived. They return the table they maintain."""
+"""The streaming jobs, each run over all that has arrived. They return the table they maintain.
+
+Run again with the same `output`, a job goes on where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlife.models.cycle_model import CycleModel
 from fleetlife.operators.scaling import fit_ranges
-from fleetlife.runtime import scratch_path
+from fleetlife.runtime import output_folder
 from fleetlife.schema import CYCLE_KEY, ENGINE_KEY, READINGS, SENSORS
+from fleetlife.sources.store import save_state
 from fleetlife.sources.tables import failed_engines, stream_table
 from fleetlife.streaming import features, ingest, monitoring, scoring
 
 
-def stream_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_raw_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Parse arriving raw lines into a typed table, setting bad lines aside."""
     lines = stream_table(spark, folder, "raw_lines")
-    return ingest.ingest_lines(lines, scratch_path(spark, "raw-ingest")).result()
+    return ingest.ingest_lines(lines, output_folder(spark, output)).result()
 
 
-def stream_cycle_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cycle_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The current version of every cycle, as late, repeated and corrected messages arrive."""
-    cycles = ingest.ingest_messages(_feed(spark, folder), scratch_path(spark, "cycles")).result()
+    cycles = ingest.ingest_messages(_feed(spark, folder), output_folder(spark, output)).result()
     return cycles.select(*CYCLE_KEY, "message_id", "received_at", "recorded_at", *READINGS)
 
 
-def stream_engine_features(spark: SparkSession, folder: str) -> DataFrame:
+def stream_engine_features(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Every engine's history features as of its latest cycle."""
-    live = features.track_engines(_feed(spark, folder), scratch_path(spark, "engine-features"))
+    live = features.track_engines(_feed(spark, folder), output_folder(spark, output))
     rolling = [f"rolling_{name}_10 AS {name}_10" for name in ("mean", "min", "max", "std")]
     return live.result().selectExpr(
         *ENGINE_KEY, "sensor", "last_cycle", "n_cycles", *rolling, "slope_10", "ewma_10"
     )
 
 
-def stream_sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sensor_drift(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Daily counts of readings that are invalid or outside the range seen in training."""
     ranges = fit_ranges(failed_engines(spark, folder), SENSORS)
-    live = monitoring.watch_sensors(_feed(spark, folder), ranges, scratch_path(spark, "drift"))
+    live = monitoring.watch_sensors(_feed(spark, folder), ranges, output_folder(spark, output))
     return live.result()
 
 
-def stream_rul_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rul_scoring(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train and save a ridge model, then estimate every arriving cycle with it."""
-    output = scratch_path(spark, "live-scoring")
-    scoring.train_cycle_model(failed_engines(spark, folder), f"{output}/model")
+    output = output_folder(spark, output)
+    save_state(spark, f"{output}/model", CycleModel.fit(failed_engines(spark, folder)).to_dict())
     live = scoring.score_messages(_feed(spark, folder), f"{output}/model", output)
     return live.result().drop("received_at")
 
 
-def stream_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def stream_model_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each model's accuracy per day, as its scoring log arrives."""
     log = stream_table(spark, folder, "model_predictions")
-    return monitoring.watch_models(log, scratch_path(spark, "model-metrics")).result()
+    return monitoring.watch_models(log, output_folder(spark, output)).result()
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:

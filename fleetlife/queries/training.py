@@ -5,17 +5,23 @@ readings that are valid throughout a dataset, with sensors scaled to [0, 1].
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlife.models import diagnostics, intervals, linear, recurrent, trees
+from fleetlife.functions.life import clipped
+from fleetlife.models import diagnostics, linear, trees
+from fleetlife.models.cycle_model import CycleModel
 from fleetlife.models.design import TARGET, Design, FeatureSpace
+from fleetlife.models.intervals import IntervalEnsemble
+from fleetlife.models.recurrent import SequenceModel
 from fleetlife.operators import sampling
-from fleetlife.operators.distributions import histogram, value_counts
-from fleetlife.plans import scoring, study
-from fleetlife.queries.layers import gold_layer
-from fleetlife.runtime import checkpoint, scratch_path
-from fleetlife.schema import CYCLE_KEY, DATASET, SPLIT
+from fleetlife.operators.distributions import value_counts
+from fleetlife.operators.engines import join_engines
+from fleetlife.operators.histograms import histogram
+from fleetlife.plans import gold, scoring, study
+from fleetlife.runtime import checkpoint, output_folder
+from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, SPLIT
 from fleetlife.sources.raw_format import parse_truth
-from fleetlife.sources.store import StoredTable
+from fleetlife.sources.store import save_state
 from fleetlife.sources.tables import failed_engines, read_table, running_engines
 
 
@@ -35,11 +41,11 @@ def split_target_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return histogram(checkpoint(value_counts(targets, [DATASET, SPLIT])), [DATASET, SPLIT], 30)
 
 
-def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def design_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every cycle with its split, target and feature vector. The feature names are stored."""
     cycles = failed_engines(spark, folder)
     space = FeatureSpace.fit(cycles)
-    StoredTable(spark, scratch_path(spark, "feature-names")).overwrite(space.name_table(spark))
+    save_state(spark, f"{output_folder(spark, output)}/feature_names", space.names())
     rows = space.vectorize(sampling.split_cycles(cycles))
     return rows.select(*CYCLE_KEY, SPLIT, TARGET, "features")
 
@@ -66,15 +72,15 @@ def linear_regression_rul(spark: SparkSession, folder: str) -> DataFrame:
     return linear.predict(design.development_rows(), models).drop("features")
 
 
-def ridge_alpha_search(spark: SparkSession, folder: str) -> DataFrame:
+def ridge_alpha_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ridge regression at four strengths. The one best on validation engines is stored."""
-    trials = _search(spark, folder, linear.ridge)
+    trials = _search(_design(spark, folder), linear.ridge, output_folder(spark, output))
     return trials.select(DATASET, "alpha", "train_rmse", "validation_rmse", "chosen")
 
 
-def lasso_alpha_search(spark: SparkSession, folder: str) -> DataFrame:
+def lasso_alpha_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Lasso at four strengths, with the features each keeps. The best one is stored."""
-    return _search(spark, folder, linear.lasso).selectExpr(
+    return _search(_design(spark, folder), linear.lasso, output_folder(spark, output)).selectExpr(
         DATASET,
         "alpha",
         "train_rmse * train_rmse / 2 + alpha * l1_norm AS objective",
@@ -85,14 +91,25 @@ def lasso_alpha_search(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def random_forest_rul(spark: SparkSession, folder: str) -> DataFrame:
+def linear_model_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature's weight in least squares and in the tuned ridge and lasso models."""
+    return study.baseline_weights(spark, linear.Baselines.fit(_design(spark, folder)))
+
+
+def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The linear models' accuracy on the test engines, which neither training nor tuning saw."""
+    design = _design(spark, folder)
+    return study.holdout_metrics(design, linear.Baselines.fit(design))
+
+
+def random_forest_rul(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A random forest's estimates for the train and validation cycles, stored with metrics."""
-    return _tree_predictions(spark, folder, trees.RandomForest())
+    return _tree_predictions(_design(spark, folder), trees.RandomForest(), output)
 
 
-def gradient_boosting_rul(spark: SparkSession, folder: str) -> DataFrame:
+def gradient_boosting_rul(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Boosted trees' estimates for the train and validation cycles, stored with metrics."""
-    return _tree_predictions(spark, folder, trees.GradientBoosting())
+    return _tree_predictions(_design(spark, folder), trees.GradientBoosting(), output)
 
 
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,23 +120,31 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensemble_prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate and a 90 percent interval for every validation cycle."""
-    return intervals.validation_intervals(failed_engines(spark, folder))
+    rows = checkpoint(sampling.split_cycles(failed_engines(spark, folder)))
+    validation = rows.where(F.col(SPLIT) == "validation").drop(SPLIT, "rul")
+    return IntervalEnsemble.fit(rows).predict(validation)
 
 
-def sequence_model_rul(spark: SparkSession, folder: str) -> DataFrame:
-    """A recurrent network's estimates for the train and validation cycles."""
-    return recurrent.fit_and_predict(failed_engines(spark, folder))
+def sequence_model_rul(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """A recurrent network's estimates for the train and validation cycles, stored with metrics."""
+    cycles = failed_engines(spark, folder)
+    rows = join_engines(cycles, checkpoint(sampling.assign_splits(cycles)))
+    model = SequenceModel.fit(rows.where(F.col(SPLIT) == "train"))
+    estimates = model.predict(rows.where(F.col(SPLIT) != "test"), keep=[SPLIT])
+    predictions = estimates.withColumn(TARGET, clipped(F.col("last_cycle") - F.col(CYCLE)))
+    return study.store_predictions(predictions, output_folder(spark, output))["predictions"].read()
 
 
-def baseline_model_study(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_model_study(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build gold, compare five regressors on it, and mark the best one of each dataset."""
-    design = study.gold_design(gold_layer(spark, folder))
-    return study.run_study(design, scratch_path(spark, "study"))["metrics"].read()
+    output = output_folder(spark, output)
+    design = study.gold_design(gold.build_layers(failed_engines(spark, folder), output))
+    return study.run_study(design, f"{output}/study")["metrics"].read()
 
 
-def score_test_engines(spark: SparkSession, folder: str) -> DataFrame:
+def score_test_engines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn from failed engines, then estimate each running engine and compare with its truth."""
-    output = scratch_path(spark, "scoring")
+    output = output_folder(spark, output)
     scoring.train_health_model(failed_engines(spark, folder), f"{output}/model")
     truth = parse_truth(read_table(spark, folder, "rul_lines"))
     tables = scoring.score_engines(running_engines(spark, folder), truth, f"{output}/model", output)
@@ -134,15 +159,15 @@ def _design(spark: SparkSession, folder: str) -> Design:
     return Design.of_readings(failed_engines(spark, folder))
 
 
-def _search(spark: SparkSession, folder: str, fit: linear.PenalisedFit) -> DataFrame:
-    searches = linear.search_alpha(_design(spark, folder), fit)
-    weights = linear.weight_table(spark, linear.chosen_models(searches))
-    StoredTable(spark, scratch_path(spark, "weights")).overwrite(weights)
-    return linear.trial_table(spark, searches)
+def _search(design: Design, fit: linear.PenalisedFit, output: str) -> DataFrame:
+    searches = linear.search_alpha(design, fit)
+    chosen = CycleModel(design.space, linear.chosen_models(searches))
+    save_state(design.spark, f"{output}/model", chosen.to_dict())
+    return linear.trial_table(design.spark, searches)
 
 
-def _tree_predictions(spark: SparkSession, folder: str, learner: trees.Learner) -> DataFrame:
-    with _design(spark, folder).cached() as design:
-        predictions = trees.predict(design.development_rows(), trees.fit(design, learner))
-        tables = study.store_predictions(predictions, scratch_path(spark, "trees"))
+def _tree_predictions(design: Design, learner: trees.Learner, output: str | None) -> DataFrame:
+    with design.cached() as ready:
+        predictions = trees.predict(ready.development_rows(), trees.fit(ready, learner))
+        tables = study.store_predictions(predictions, output_folder(design.spark, output))
     return tables["predictions"].read()

@@ -1,5 +1,6 @@
 """What the jobs need from the Spark session: size limits, shared scratch space and concurrency."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -56,9 +59,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, output: str | None = None) -> str:
+    """The given folder, or else a path in the shared folder that nothing has used yet."""
+    folder = output or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    _log.info("Writing to %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

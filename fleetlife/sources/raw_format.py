@@ -19,7 +19,8 @@ _TRUTH_FILE = r"(?s)^RUL_(.+)\.txt\z"
 _WHOLE_NUMBER = r"[0-9]{1,18}"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _GOOD_KEY = rf"^{_WHOLE_NUMBER} {_WHOLE_NUMBER}(?: |\z)"
-_GOOD_READINGS = rf"^[0-9]++ [0-9]++(?: (?:{_DECIMAL}|NaN|inf|-inf)?+)*+\z"
+_READING = rf" (?:{_DECIMAL}|NaN|inf|-inf)?+"
+_GOOD_LINE = rf"^{_WHOLE_NUMBER} {_WHOLE_NUMBER}(?:{_READING}){{0,{len(READINGS)}}}+\s*+\z"
 _N_FIELDS = 2 + len(READINGS)
 
 PARSED_KEY = [ENGINE, CYCLE, SPLIT, DATASET]
@@ -31,13 +32,19 @@ def rejected_lines(lines: DataFrame, order: str = "line_no") -> DataFrame:
     The reasons are 'unknown_file', 'too_many_fields', 'bad_key' and 'bad_reading'. Blank lines,
     short lines and repeated cycles are not rejected.
     """
-    judged = lines.where(_content() != "").withColumn("reason", _reason())
-    return judged.where("reason IS NOT NULL").select("file_name", order, "reason", "line_text")
+    reason = (
+        F.when(~F.col("file_name").rlike(_TELEMETRY_FILE), "unknown_file")
+        .when(F.size(F.split(_content(), " ", _N_FIELDS + 1)) > _N_FIELDS, "too_many_fields")
+        .when(~_content().rlike(_GOOD_KEY), "bad_key")
+        .otherwise("bad_reading")
+    )
+    bad = lines.where(~_is_good() & (_content() != ""))
+    return bad.select("file_name", order, reason.alias("reason"), "line_text")
 
 
 def accepted_lines(lines: DataFrame, order: str = "line_no") -> DataFrame:
     """The good lines as typed rows. A reading that is NaN, empty or absent becomes null."""
-    fields = lines.where(_reason().isNull()).select(
+    fields = lines.where(_is_good()).select(
         F.regexp_extract("file_name", _TELEMETRY_FILE, 1).alias(SPLIT),
         F.regexp_extract("file_name", _TELEMETRY_FILE, 2).alias(DATASET),
         order,
@@ -112,12 +119,5 @@ def _content() -> Column:
     return F.rtrim("line_text", F.lit(_WHITE_SPACE))
 
 
-def _reason() -> Column:
-    content = _content()
-    n_spaces = F.octet_length(content) - F.octet_length(F.replace(content, F.lit(" ")))
-    return (
-        F.when(~F.col("file_name").rlike(_TELEMETRY_FILE), "unknown_file")
-        .when(n_spaces >= _N_FIELDS, "too_many_fields")
-        .when(~content.rlike(_GOOD_KEY), "bad_key")
-        .when(~content.rlike(_GOOD_READINGS), "bad_reading")
-    )
+def _is_good() -> Column:
+    return F.col("file_name").rlike(_TELEMETRY_FILE) & F.col("line_text").rlike(_GOOD_LINE)

@@ -1,8 +1,11 @@
 """The input tables and their schemas. Each is a Parquet file or folder named `{table}.parquet`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlife.schema import READINGS
+from fleetlife.schema import READINGS, SPLIT
 
 READINGS_SCHEMA = ", ".join(f"{name} double" for name in READINGS)
 CYCLE_KEY_SCHEMA = "dataset string, engine_id bigint, time_cycles bigint"
@@ -49,6 +52,17 @@ def running_engines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "test_cycles")
 
 
+def for_both_splits(
+    spark: SparkSession, folder: str, report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One report over failed ('train') and running ('test') engines, told apart by a column."""
+    failed, running = (
+        report(read_table(spark, folder, f"{split}_cycles")).select(F.lit(split).alias(SPLIT), "*")
+        for split in ("train", "test")
+    )
+    return failed.union(running)
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

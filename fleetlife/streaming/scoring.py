@@ -1,46 +1,22 @@
 """Estimating remaining life for cycles as they arrive."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetlife.functions.life import clipped
-from fleetlife.models import linear
-from fleetlife.models.design import TARGET, FeatureSpace
+from fleetlife.models.cycle_model import CycleModel
 from fleetlife.operators import feed
-from fleetlife.operators.labels import label_failed
-from fleetlife.operators.moments import column_moments
-from fleetlife.schema import CYCLE_KEY, DATASET, reading_columns
-from fleetlife.sources.store import KeyedTable, load_state, save_state
+from fleetlife.schema import CYCLE_KEY
+from fleetlife.sources.store import KeyedTable, load_state
 from fleetlife.streaming.sinks import LiveTable, start
 
 
-def train_cycle_model(failed: DataFrame, model_path: str, alpha: float = 1.0) -> None:
-    """Fit ridge regression on single cycles of all failed engines, and save it with its ranges."""
-    readings = reading_columns(failed.columns)
-    rows = label_failed(failed).withColumn(TARGET, clipped(F.col("rul")))
-    moments = column_moments(rows, [DATASET], [*readings, TARGET])
-    space = FeatureSpace.of(readings, moments)
-    models = {
-        dataset: linear.ridge(moments[dataset,].scaled(ranges), list(ranges), alpha)._asdict()
-        for dataset, ranges in space.ranges.items()
-    }
-    save_state(failed.sparkSession, model_path, {"space": asdict(space), "models": models})
-
-
 def score_messages(
     messages: DataFrame, model_path: str, output: str, every: str | None = None
 ) -> LiveTable:
-    """Keep the estimate for the winning message of every cycle in `{output}/estimates`.
-
-    It is null if the dataset has no model, or if a reading that the model uses is invalid.
-    """
+    """Score each cycle's winning message with a saved `CycleModel`, into `{output}/estimates`."""
     spark = messages.sparkSession
-    state = load_state(spark, model_path)
-    models = {dataset: linear.LinearModel(**model) for dataset, model in state["models"].items()}
-    vectors = FeatureSpace(**state["space"]).vectorize(feed.addressed(messages))
-    estimates = linear.predict(vectors, models).select(*CYCLE_KEY, *feed.PRECEDENCE, "predicted")
+    model = CycleModel.from_dict(load_state(spark, model_path))
+    scored = model.predict(feed.addressed(messages))
+    estimates = scored.select(*CYCLE_KEY, *feed.PRECEDENCE, "predicted")
     table = KeyedTable(spark, f"{output}/estimates", CYCLE_KEY, feed.PRECEDENCE)
     query = start(estimates, output, lambda batch, batch_id: table.upsert(batch), every)
     return LiveTable(query, table)

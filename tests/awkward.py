@@ -95,7 +95,8 @@ def _readings(random: np.random.Generator, wear: float) -> dict:
 def _cycles(random: np.random.Generator, fleets: dict) -> list[dict]:
     return [
         {"dataset": dataset, "engine_id": engine, "time_cycles": cycle}
-        | (dict.fromkeys(READINGS, nan) if dataset == "void" else _readings(random, n / len(cycles)))
+        | _readings(random, n / len(cycles))
+        | (dict.fromkeys(READINGS, nan) if dataset == "void" else {})
         for dataset, engines in fleets.items()
         for engine, cycles in engines.items()
         for n, cycle in enumerate(cycles, start=1)
@@ -160,12 +161,12 @@ def _telemetry_files(random: np.random.Generator) -> dict[str, list[str]]:
         "7\t8 1.0",
         "-1 2 3",
         "1234567890123456789 1",
-        "﻿1 1 1",
-        "١ 2 3",
+        "\ufeff1 1 1",
+        "\u0661 2 3",
         "1 2" + " 0.5" * 25,
-        *(f"1 2 {word} 4" for word in ("nan", "Inf", "+inf", "1,5", "2.0f", "1d", "0x1F", ".", "1e")),
+        *(f"1 2 {word} 4" for word in "nan Inf +inf 1,5 2.0f 1d 0x1F . 1e".split()),
         "1 2 3\r4",
-        "1 2 3 ",
+        "1 2 3\u00a0",
     ]
     unusual = ["", " \t\r", "003 0099 +1.5E+2  .5 5. -inf NaN 1e999\r", "3 100", "1 2 9.5 \t"]
     return {
