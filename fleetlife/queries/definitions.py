@@ -17,5 +17,9 @@ def defined_analyses() -> list[str]:
 
 def definition(analysis: str) -> str:
     """One self-contained statement."""
-    steps, body = ((_FOLDER / f"{name}.sql").read_text() for name in ("_steps", analysis))
-    return f"{steps}\nSELECT * FROM (\n{body})"
+    return with_steps((_FOLDER / f"{analysis}.sql").read_text())
+
+
+def with_steps(statement: str) -> str:
+    """Put the common steps in front of a statement that uses them."""
+    return f"{(_FOLDER / '_steps.sql').read_text()}\nSELECT * FROM (\n{statement})"
