@@ -9,12 +9,12 @@ from fleetlife.operators.segments import (
     SEGMENT,
     SEGMENT_KEY,
     annotate,
-    distinct_cycles,
     engine_segments,
     pack,
+    segment_sizes,
     with_segment,
 )
-from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE, ENGINE_KEY
+from fleetlife.schema import CYCLE, DATASET, ENGINE, ENGINE_KEY
 
 
 def dataset_names(rows: DataFrame) -> list[str]:
@@ -27,6 +27,15 @@ def engine_ends(cycles: DataFrame) -> DataFrame:
     return cycles.groupBy(*ENGINE_KEY).agg(F.max(CYCLE).alias("last_cycle"))
 
 
+def engine_sizes(cycles: DataFrame) -> DataFrame:
+    """One row per engine with its last cycle as `lifetime`, and its number of distinct cycles."""
+    return (
+        segment_sizes(cycles)
+        .groupBy(*ENGINE_KEY)
+        .agg(F.max("end_cycle").alias("lifetime"), F.sum("n_cycles").alias("n_cycles"))
+    )
+
+
 def first_engines(cycles: DataFrame, n_engines: int) -> DataFrame:
     """The rows of the engines with the smallest numbers in each dataset.
 
@@ -52,12 +61,7 @@ def join_engines(cycles: DataFrame, engines: DataFrame) -> DataFrame:
 
 def lifetimes(cycles: DataFrame) -> DataFrame:
     """Every engine with its place in its fleet, its last cycle and its number of cycles."""
-    engines = (
-        distinct_cycles(cycles.select(*CYCLE_KEY))
-        .groupBy(*ENGINE_KEY)
-        .agg(F.max(CYCLE).alias("lifetime"), F.count("*").alias("n_cycles"))
-    )
-    return numbered(engines, [DATASET], [ENGINE], "engine_no").select(
+    return numbered(engine_sizes(cycles), [DATASET], [ENGINE], "engine_no").select(
         *ENGINE_KEY, "engine_no", "lifetime", "n_cycles"
     )
 
@@ -66,8 +70,8 @@ def final_cycles(cycles: DataFrame, n_rows: int = 100) -> DataFrame:
     """The last `n_rows` distinct cycles of every engine. `recency` is 1 for the very last."""
     later = engine_segments().orderBy(F.desc(SEGMENT)).rowsBetween(Window.unboundedPreceding, -1)
     last_segments = (
-        pack(cycles.select(*CYCLE_KEY))
-        .select(*SEGMENT_KEY, F.zeroifnull(F.sum(F.size("rows")).over(later)).alias("rows_after"))
+        segment_sizes(cycles)
+        .select(*SEGMENT_KEY, F.zeroifnull(F.sum("n_cycles").over(later)).alias("rows_after"))
         .where(F.col("rows_after") < n_rows)
     )
     return (

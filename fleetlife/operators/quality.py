@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import is_valid, nan_as_null, one_row_each, quoted, rewrite
-from fleetlife.operators.engines import first_engines
+from fleetlife.operators.engines import engine_sizes, first_engines
 from fleetlife.operators.ordering import top_rows
 from fleetlife.operators.segments import distinct_cycles
 from fleetlife.schema import (
@@ -12,7 +12,6 @@ from fleetlife.schema import (
     CYCLE_KEY,
     DATASET,
     ENGINE,
-    ENGINE_KEY,
     reading_columns,
     sensor_columns,
     setting_columns,
@@ -98,7 +97,5 @@ def distinct_estimates(cycles: DataFrame) -> DataFrame:
 
 
 def _sizes(cycles: DataFrame) -> DataFrame:
-    engines = distinct_cycles(cycles.select(*CYCLE_KEY)).groupBy(*ENGINE_KEY).count()
-    return engines.groupBy(DATASET).agg(
-        F.sum("count").alias("n_rows"), F.count("*").alias("n_engines")
-    )
+    sizes = [F.sum("n_cycles").alias("n_rows"), F.count("*").alias("n_engines")]
+    return engine_sizes(cycles).groupBy(DATASET).agg(*sizes)

@@ -56,12 +56,11 @@ class Scaler:
 
     def __init__(self, ranges: DataFrame):
         self.columns = ranged_columns(ranges)
-        # Plain columns keep the code generated for `transform` short enough to be compiled.
-        terms = []
-        for place, bounds in enumerate(map(range_of, self.columns)):
-            width = range_width(f"{bounds}.lo", f"{bounds}.hi")
-            terms += [f"{bounds}.lo AS _lo_{place}", f"{width} AS _width_{place}"]
-        self._terms = Lookup.of(ranges.selectExpr(DATASET, *terms), [DATASET])
+        bounds = [range_of(column) for column in self.columns]
+        lows = ", ".join(f"{own}.lo" for own in bounds)
+        widths = ", ".join(range_width(f"{own}.lo", f"{own}.hi") for own in bounds)
+        terms = ranges.selectExpr(DATASET, f"array({lows}) AS _lo", f"array({widths}) AS _width")
+        self._terms = Lookup.of(terms, [DATASET])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Scale the columns in place. A constant becomes 0, and new data may leave [0, 1].
@@ -72,7 +71,10 @@ class Scaler:
 
         def scaled(column: str) -> str:
             place = self.columns.index(column)
-            return f"({valid_or_null(column)} - _lo_{place}) / _width_{place}"
+            value = f"(({quoted(column)} - _lo[{place}]) / _width[{place}])"
+            # 0 times infinity is NaN. Using the value twice also makes Spark generate a small
+            # method per column, which runs several times as fast as one long method for all.
+            return f"nanvl({value} + 0 * {value}, null)"
 
         joined = self._terms.join(rows, "left")
         return rewrite(joined, self.columns, scaled).selectExpr(*map(quoted, rows.columns))

@@ -58,16 +58,20 @@ def distinct_cycles(cycles: DataFrame, notes: DataFrame | None = None) -> DataFr
     so select the needed ones first. Bare keys are cheaper still: 64 cycles share one bit mask.
     """
     columns = cycles.columns + ([] if notes is None else notes.drop(*SEGMENT_KEY).columns)
-
-    def noted(segments: DataFrame) -> DataFrame:
-        return segments if notes is None else annotate(segments, notes)
-
     if set(cycles.columns) == set(CYCLE_KEY):
-        bits = noted(_bit_masks(cycles)).selectExpr("*", "explode(sequence(0, 63)) AS bit")
-        rows = bits.where("getbit(mask, bit) = 1").selectExpr("*", f"word * 64 + bit AS {CYCLE}")
+        # Adaptive execution would take the masks for little work, and give all to one task.
+        n_tasks = int(cycles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        packed, unpack = _bit_masks(cycles).repartition(n_tasks, *SEGMENT_KEY), _unpack_masks
     else:
-        rows = noted(pack(cycles)).selectExpr("*", "inline(rows)")
-    return rows.selectExpr(*map(quoted, columns))
+        packed, unpack = pack(cycles), _unpack_rows
+    noted = packed if notes is None else annotate(packed, notes)
+    return unpack(noted).selectExpr(*map(quoted, columns))
+
+
+def segment_sizes(cycles: DataFrame) -> DataFrame:
+    """One row per segment, with its number of distinct cycles `n_cycles` and its `end_cycle`."""
+    sizes = [F.sum(F.bit_count("mask")).alias("n_cycles"), F.max("end_cycle").alias("end_cycle")]
+    return _bit_masks(cycles).groupBy(*SEGMENT_KEY).agg(*sizes)
 
 
 def annotate(segments: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
@@ -86,6 +90,21 @@ def split_histories(cycles: DataFrame) -> DataFrame:
     return with_first.distinct()
 
 
+def _unpack_rows(segments: DataFrame) -> DataFrame:
+    return segments.selectExpr("*", "inline(rows)")
+
+
 def _bit_masks(cycles: DataFrame) -> DataFrame:
-    words = with_segment(cycles).groupBy(*SEGMENT_KEY, F.shiftright(CYCLE, 6).alias("word"))
-    return words.agg(F.expr(f"bit_or(shiftleft(1L, int({CYCLE} & 63))) AS mask"))
+    return (
+        with_segment(cycles)
+        .groupBy(*SEGMENT_KEY, F.shiftright(CYCLE, 6).alias("word"))
+        .agg(
+            F.expr(f"bit_or(shiftleft(1L, int({CYCLE} & 63))) AS mask"),
+            F.max(CYCLE).alias("end_cycle"),
+        )
+    )
+
+
+def _unpack_masks(masks: DataFrame) -> DataFrame:
+    bits = masks.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("getbit(mask, bit) = 1")
+    return bits.selectExpr("*", f"word * 64 + bit AS {CYCLE}")

@@ -17,7 +17,7 @@ from tests import brute_force
 from tests.brute_force import rmse
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
-SMALL_FOREST = trees.RandomForest(n_trees=12, depth=7)
+SMALL_FOREST = trees.RandomForest(n_trees=30, depth=7)
 SMALL_BOOSTING = trees.GradientBoosting(n_trees=8, depth=4, learning_rate=0.3)
 
 
@@ -59,7 +59,7 @@ def test_a_forest_does_not_depend_on_the_input_partitions(spark, awkward):
         trees.fit(Design.of_readings(cycles.repartition(n)), SMALL_FOREST)["main"] for n in (1, 5)
     )
     assert first.importances() == pytest.approx(second.importances())
-    assert [grove.getNumTrees for grove in first.groves] == [10, 2]
+    assert [grove.getNumTrees for grove in first.groves] == [25, 5]
 
 
 def test_sequence_model(spark, folder, fleets):
