@@ -10,7 +10,7 @@ from fleetlife.functions.readings import is_valid
 from fleetlife.operators.distributions import SKETCH_ACCURACY, Distribution
 from fleetlife.operators.histograms import histogram
 from fleetlife.operators.ordering import top_rows
-from fleetlife.schema import DATASET, ENGINE, SPLIT
+from fleetlife.schema import CYCLE, DATASET, ENGINE, SPLIT
 
 MODEL = "model_name"
 # One model's predictions for one split of one dataset.
@@ -19,6 +19,8 @@ RUN_KEY = [DATASET, MODEL, SPLIT]
 MODEL_NAMES = ("linear_regression", "ridge", "lasso", "random_forest", "gradient_boosting")
 # A model overfits if its R2 is higher on train than on validation by more than this.
 OVERFIT_GAP = 0.1
+# Estimates of remaining life at which an engine might be called in for maintenance.
+ALERT_THRESHOLDS = (10, 25, 50)
 
 
 def usable_log(log: DataFrame) -> DataFrame:
@@ -42,11 +44,13 @@ def with_errors(predictions: DataFrame) -> DataFrame:
 def metrics(predictions: DataFrame, by: Sequence[str] = RUN_KEY) -> DataFrame:
     """Per group: MAE, RMSE, R2 (null for a constant target) and the summed asymmetric penalty."""
     mean_square = F.avg(_residual() * _residual())
+    # Merging partitions can leave the variance of a constant slightly above 0.
+    variance = F.when(F.min("actual") < F.max("actual"), F.var_pop("actual"))
     return predictions.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         F.avg(F.abs(_residual())).alias("mae"),
         F.sqrt(mean_square).alias("rmse"),
-        (1 - F.try_divide(mean_square, F.var_pop("actual"))).alias("r2"),
+        (1 - F.try_divide(mean_square, variance)).alias("r2"),
         F.sum(penalty(_residual())).alias("score"),
     )
 
@@ -135,5 +139,30 @@ def worst_engines(predictions: DataFrame, k: int = 10) -> DataFrame:
     return worst.select(*RUN_KEY, "rank_no", ENGINE, *figures)
 
 
+def alert_outcomes(
+    predictions: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS
+) -> DataFrame:
+    """What would have come of calling engines in when their estimate first fell to a threshold.
+
+    An engine's lead is the life that it really had left then. It is missed if its real life fell
+    to the threshold but no estimate did.
+    """
+    threshold = F.col("threshold")
+    alert = F.when(F.col("predicted") <= threshold, F.struct(CYCLE, "actual"))
+    return (
+        predictions.withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .groupBy(*RUN_KEY, "threshold", ENGINE)
+        .agg(F.min(alert)["actual"].alias("lead"), F.min("actual").alias("least_life"))
+        .groupBy(*RUN_KEY, "threshold")
+        .agg(
+            F.count("*").alias("n_engines"),
+            F.count("lead").alias("n_alerted"),
+            F.count_if(F.isnull("lead") & (F.col("least_life") <= threshold)).alias("n_missed"),
+            F.avg("lead").alias("mean_lead"),
+            F.min("lead").alias("min_lead"),
+        )
+    )
+
+
 def _residual() -> Column:
     return F.col("predicted") - F.col("actual")

@@ -26,7 +26,8 @@ LAGS = (1, 3, 5)
 SPANS = (5, 10, 20)
 TREND_WINDOW = 10
 
-_ROLLING_KINDS = ("rolling_mean", "rolling_std", "rolling_min", "rolling_max")
+_STATISTICS = ("rolling_mean", "rolling_std", "rolling_min", "rolling_max")
+_ROLLING_KINDS = (*_STATISTICS, "rolling_count")
 _OTHER_KINDS = {
     "reading": lambda series, size: series.values,
     "diff": lambda series, size: series.difference(),
@@ -43,7 +44,8 @@ class Feature:
 
     - `reading`: the row's own value, null if invalid.
     - `rolling_mean`, `rolling_min`, `rolling_max`: over the valid readings of the last `size`
-      rows, null without any. `rolling_std` is their sample deviation, 0 below two.
+      rows, null without any. `rolling_std` is their sample deviation, 0 below two, and
+      `rolling_count` their number.
     - `lag`: the latest valid reading at least `size` rows back, or else the engine's first.
     - `delta`: the reading minus that lag.
     - `diff`: the change since the previous row, 0 unless both readings are valid.
@@ -75,7 +77,7 @@ SensorFeature = tuple[str, Feature]
 
 def rolling(windows: Iterable[int] = WINDOWS) -> list[Feature]:
     """Mean, deviation, minimum and maximum for each window."""
-    return [Feature(kind, size) for size in windows for kind in _ROLLING_KINDS]
+    return [Feature(kind, size) for size in windows for kind in _STATISTICS]
 
 
 def lagged(lags: Iterable[int] = LAGS) -> list[Feature]:

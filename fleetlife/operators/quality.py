@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import is_valid, nan_as_null, one_row_each, quoted, rewrite
+from fleetlife.operators import history
 from fleetlife.operators.engines import engine_sizes, first_engines
+from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import top_rows
 from fleetlife.operators.segments import distinct_cycles
+from fleetlife.runtime import checkpoint
 from fleetlife.schema import (
     CYCLE,
     CYCLE_KEY,
     DATASET,
     ENGINE,
+    ENGINE_KEY,
     reading_columns,
     sensor_columns,
     setting_columns,
@@ -96,6 +100,26 @@ def distinct_estimates(cycles: DataFrame) -> DataFrame:
     return hashes.groupBy(DATASET).agg(F.expr(one_row_each("column_name", fields)))
 
 
+def frozen_sensors(cycles: DataFrame, n_rows: int = 10, steady_share: float = 0.1) -> DataFrame:
+    """Per engine and sensor, the cycles that end a run of `n_rows` equal, valid readings.
+
+    Gives their number, the first and the last. A sensor that is frozen on `steady_share` of its
+    dataset's rows is constant or coarse by nature, and is not reported.
+    """
+    frame = [history.Feature(f"rolling_{kind}", n_rows) for kind in ("count", "min", "max")]
+    count, lo, hi = (F.col(feature.name) for feature in frame)
+    frozen_at = F.when((count == n_rows) & (lo == hi), F.col(CYCLE))
+    figures = {"n_frozen": F.count, "first_frozen": F.min, "last_frozen": F.max}
+    engines = checkpoint(
+        history.feature_rows(cycles, sensor_columns(cycles.columns), frame)
+        .groupBy(*ENGINE_KEY, "sensor")
+        .agg(F.count("*").alias("n"), *(f(frozen_at).alias(name) for name, f in figures.items()))
+    )
+    shares = engines.groupBy(DATASET, "sensor").agg(F.expr("sum(n_frozen) / sum(n) AS share"))
+    lively = Lookup.of(shares.where(F.col("share") < steady_share), [DATASET, "sensor"])
+    return lively.join(engines.where("n_frozen > 0")).select(*ENGINE_KEY, "sensor", *figures)
+
+
 def _sizes(cycles: DataFrame) -> DataFrame:
     sizes = [F.sum("n_cycles").alias("n_rows"), F.count("*").alias("n_engines")]
     return engine_sizes(cycles).groupBy(DATASET).agg(*sizes)

@@ -62,7 +62,7 @@ class Series:
         return _coalesce(self.values - self._padded.take(self._places - 1, axis=1), 0.0)
 
     def rolling(self, sizes: Iterable[int]) -> dict[tuple[str, int], np.ndarray]:
-        """Mean, sample deviation, minimum and maximum of trailing windows, by kind and size."""
+        """Count, mean, sample deviation and extremes of trailing windows, by kind and size."""
         if not (sizes := set(sizes)):
             return {}
         latest = self._back(self._filled, 0)
@@ -79,6 +79,7 @@ class Series:
                 shift = total / np.maximum(count, 1)
                 variance = np.maximum(squares - total * shift, 0) / np.maximum(count - 1, 1)
                 results["rolling_mean", size] = self._own(np.where(count, latest + shift, np.nan))
+                results["rolling_count", size] = self._own(count)
                 results["rolling_std", size] = self._own(np.sqrt(variance))
                 results["rolling_min", size] = self._own(lo)
                 results["rolling_max", size] = self._own(hi)

@@ -1,6 +1,7 @@
 """Keeping the stored telemetry and features of engines in service current, in batches."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,8 @@ def merge_feed(table: StoredTable, messages: DataFrame, quarantine: StoredTable)
 def store_features(
     table: StoredTable, cycles: DataFrame, features: Sequence[history.Feature] = TRACKED_FEATURES
 ) -> None:
-    """Start a feature table with one row per cycle and sensor."""
-    rows = history.feature_rows(cycles, sensor_columns(cycles.columns), features)
-    table.overwrite(rows.withColumn("refreshed", F.lit(False)))
+    """Start a feature table with one row per cycle, and a column per sensor and feature."""
+    table.overwrite(_feature_columns(cycles, features).withColumn("refreshed", F.lit(False)))
 
 
 def refresh_features(
@@ -49,6 +49,11 @@ def refresh_features(
     """
     changed = Lookup.of(feed.addressed(messages).select(*ENGINE_KEY).distinct(), ENGINE_KEY)
     histories = feed.apply_messages(distinct_cycles(changed.join(cycles)), messages)
-    fresh = history.feature_rows(checkpoint(histories), sensor_columns(cycles.columns), features)
+    fresh = _feature_columns(checkpoint(histories), features)
     unchanged = changed.join(table.read(), "left_anti").withColumn("refreshed", F.lit(False))
     table.overwrite(unchanged.unionByName(fresh.withColumn("refreshed", F.lit(True))))
+
+
+def _feature_columns(cycles: DataFrame, features: Sequence[history.Feature]) -> DataFrame:
+    wanted = list(product(sensor_columns(cycles.columns), features))
+    return history.feature_table(cycles, wanted).drop("last_cycle")

@@ -54,5 +54,10 @@ def worst_predicted_engines(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.worst_engines(_log(spark, folder))
 
 
+def alert_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How much warning each model gives, and how many engines it misses, per alert threshold."""
+    return evaluation.alert_outcomes(_log(spark, folder))
+
+
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.usable_log(read_table(spark, folder, "model_predictions"))

@@ -62,3 +62,8 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct values per column: is it constant, discrete or continuous?"""
     return quality.distinct_estimates(failed_engines(spark, folder))
+
+
+def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensors of each engine that froze for ten rows or more while still looking valid."""
+    return for_both_splits(spark, folder, quality.frozen_sensors)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlife.models import regimes
 from fleetlife.operators import profiling
 from fleetlife.operators.histograms import column_histograms
 from fleetlife.operators.labels import label_failed
@@ -9,8 +10,8 @@ from fleetlife.operators.scaling import fit_ranges
 from fleetlife.operators.segments import distinct_cycles
 from fleetlife.plans.exploration import explore
 from fleetlife.runtime import output_folder
-from fleetlife.schema import CYCLE_KEY, READINGS, SENSORS
-from fleetlife.sources.tables import failed_engines
+from fleetlife.schema import CYCLE_KEY, DATASET, READINGS, SENSORS, SETTINGS
+from fleetlife.sources.tables import failed_engines, read_table
 
 
 def exploration_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -70,5 +71,20 @@ def degradation_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.degradation(failed_engines(spark, folder))
 
 
+def operating_regimes(spark: SparkSession, folder: str) -> DataFrame:
+    """The operating conditions of each fleet: their settings, and how many cycles ran in them."""
+    return regimes.describe_regimes(_in_regimes(spark, folder).drop(*SENSORS))
+
+
+def regime_adjusted_wear(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sensors follow wear once the effect of the operating conditions is taken out."""
+    return regimes.wear_within_regimes(label_failed(_in_regimes(spark, folder).drop(*SETTINGS)))
+
+
+def _in_regimes(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = read_table(spark, folder, "dataset_catalog").select(DATASET, "operating_conditions")
+    return regimes.with_regimes(failed_engines(spark, folder), dict(catalog.collect()))
+
+
 def _sensors(spark: SparkSession, folder: str) -> DataFrame:
     return failed_engines(spark, folder).select(*CYCLE_KEY, *SENSORS)

@@ -21,7 +21,7 @@ SETTINGS = [f"operational_setting_{number}" for number in range(1, 4)]
 SENSORS = [f"sensor_{number}" for number in range(1, 22)]
 READINGS = SETTINGS + SENSORS
 
-_DERIVED_SUFFIX = re.compile(r"_(diff|(rolling_(mean|std|min|max)|lag|delta|slope|ewma)_\d+)$")
+_DERIVED_SUFFIX = re.compile(r"_(diff|(rolling_[a-z]+|lag|delta|slope|ewma)_\d+)$")
 
 
 def role_of(column: str) -> str:

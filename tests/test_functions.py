@@ -41,6 +41,11 @@ def test_metrics_by_hand(spark):
     assert tuple(scores.first()) == pytest.approx((4, 9, 10.464225, 0.952488, 3 * (math.e - 1)))
 
 
+def test_a_constant_target_has_no_r2_however_it_is_partitioned(spark):
+    rows = spark.range(0, 40_000, 1, 997).selectExpr("int(sqrt(id)) AS actual", "1D AS predicted")
+    assert evaluation.metrics(rows, by=["actual"]).where("r2 IS NOT NULL").count() == 0
+
+
 @pytest.mark.parametrize("n_engines, sizes", [(100, [70, 15, 15]), (90, [62, 14, 14])])
 def test_split_sizes(spark, n_engines, sizes):
     engines = spark.range(n_engines).selectExpr("'a' AS dataset", "id AS engine_id")
