@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.life import RUL_CAP, clipped
+from fleetlife.functions.readings import is_valid
 from fleetlife.models import linear
 from fleetlife.models.design import TARGET
 from fleetlife.operators import history
@@ -134,12 +135,12 @@ class HealthModel:
 def _fit_indices(cycles: DataFrame) -> dict[str, HealthIndex]:
     """Fit on the rows in which all of the dataset's dependable readings are valid."""
     readings = reading_columns(cycles.columns)
+    shares = ", ".join(f"avg(int({is_valid(name)}))" for name in readings)
     dependable = {}
-    for (dataset,), moments in column_moments(cycles, [DATASET], readings).items():
-        best_first = np.argsort(moments.n_invalid, kind="stable")
-        complete_share = np.cumprod(1 - moments.n_invalid[best_first] / moments.n)
-        kept = sorted(best_first[complete_share >= _MIN_COMPLETE_SHARE])
-        dependable[dataset] = [readings[place] for place in kept]
+    for dataset, valid_share in cycles.groupBy(DATASET).agg(F.expr(f"array({shares})")).collect():
+        best_first = np.argsort(np.negative(valid_share), kind="stable")
+        kept = best_first[np.cumprod(np.take(valid_share, best_first)) >= _MIN_COMPLETE_SHARE]
+        dependable[dataset] = [readings[place] for place in sorted(kept)]
 
     columns = [*readings, TARGET]
 

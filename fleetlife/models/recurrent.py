@@ -50,11 +50,19 @@ class EchoStateNetwork:
         # Fast and slow neurons together let the readout see level as well as trend.
         leak = np.geomspace(1 / self.steps, 0.5, self.units)[:, None]
 
-        state = np.zeros((self.units, series.values.shape[1]))
+        # The state, the readings and a constant share one buffer, so a step is one product.
+        weights = np.hstack([recurrent, inward, bias])
+        inputs = np.ones((weights.shape[1], series.values.shape[1]))
+        state, signal = inputs[: self.units], inputs[self.units : -1]
+        state[:] = 0
+        change = np.empty_like(state)
         for back in reversed(range(self.steps)):
-            signal = series.lag(back) - 0.5
+            np.subtract(series.lag(back), 0.5, out=signal)
             signal[np.isnan(signal)] = 0
-            state += leak * (np.tanh(inward @ signal + recurrent @ state + bias) - state)
+            np.tanh(np.matmul(weights, inputs, out=change), out=change)
+            change -= state
+            change *= leak
+            state += change
         return state
 
 

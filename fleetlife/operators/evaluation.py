@@ -21,6 +21,8 @@ MODEL_NAMES = ("linear_regression", "ridge", "lasso", "random_forest", "gradient
 OVERFIT_GAP = 0.1
 # Estimates of remaining life at which an engine might be called in for maintenance.
 ALERT_THRESHOLDS = (10, 25, 50)
+# Errors this close differ only by the order in which they were summed.
+_TIE_TOLERANCE = 1e-12
 
 
 def usable_log(log: DataFrame) -> DataFrame:
@@ -58,10 +60,12 @@ def metrics(predictions: DataFrame, by: Sequence[str] = RUN_KEY) -> DataFrame:
 def mark_best(scores: DataFrame) -> DataFrame:
     """Add `is_best` to `metrics`: true for each dataset's model with the least validation RMSE."""
     listed = F.array_position(F.lit(list(MODEL_NAMES)), F.col(MODEL))
-    ranking = Window.partitionBy(DATASET).orderBy(
-        F.col(SPLIT) != "validation", "rmse", listed == 0, listed, MODEL
-    )
-    return scores.withColumn("is_best", F.col(MODEL) == F.first(MODEL).over(ranking))
+    error = F.when(F.col(SPLIT) == "validation", F.col("rmse"))
+    fleet = Window.partitionBy(DATASET)
+    is_least = error <= F.min(error).over(fleet) * (1 + _TIE_TOLERANCE)
+    ranking = fleet.orderBy(F.desc("is_best"), listed == 0, listed, MODEL)
+    tied = scores.withColumn("is_best", is_least)
+    return tied.withColumn("is_best", F.col(MODEL) == F.first(MODEL).over(ranking))
 
 
 def overfitting(scores: DataFrame, gap: float = OVERFIT_GAP) -> DataFrame:

@@ -47,15 +47,20 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Create a new document. It appears under its name only once it is complete."""
-    file_system, location = _resolve(spark, path)
-    draft = location.suffix(".draft")
+    file_system, draft = _resolve(spark, f"{path}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(document, indent=1).encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"Could not publish {path}")
+    rename(spark, f"{path}.draft", path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def _resolve(spark: SparkSession, path: str):
