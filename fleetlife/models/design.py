@@ -1,16 +1,26 @@
 """The design matrix: every cycle with its split, its target and its feature vector."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import quoted
 from fleetlife.operators.lookup import Lookup
-from fleetlife.operators.moments import Group, Moments, Ranges, column_moments
+from fleetlife.operators.moments import (
+    Group,
+    Moments,
+    Ranges,
+    column_moments,
+    reduce_moments,
+    split_by_group,
+)
 from fleetlife.operators.sampling import SEED, split_cycles
 from fleetlife.runtime import cached
 from fleetlife.schema import CYCLE_KEY, DATASET, SPLIT, reading_columns, role_of
@@ -116,6 +126,25 @@ class Design:
         matrix = space.vectorize(rows).select(*CYCLE_KEY, SPLIT, TARGET, "features")
         return cls(matrix, space.names(), scaled, space)
 
+    @classmethod
+    def of_vectors(cls, matrix: DataFrame, features: dict[str, list[str]]) -> "Design":
+        """The design of a finished matrix with `rul`, given the names in each dataset's vectors."""
+
+        def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
+            for batch in batches:
+                for dataset in batch[DATASET].unique():
+                    own = batch.filter(pc.equal(batch[DATASET], dataset))
+                    values = own["values"].flatten().to_numpy().reshape(own.num_rows, -1).T
+                    yield from split_by_group(values, [own[DATASET], own[SPLIT]])
+
+        labels = f"array(double(rul), double({TARGET}))"
+        rows = matrix.selectExpr(DATASET, SPLIT, f"concat(features, {labels}) AS values")
+        moments = {
+            (dataset, split): unnamed._replace(columns=[*features[dataset], "rul", TARGET])
+            for (dataset, split), unnamed in reduce_moments(rows, matrices, columns=[]).items()
+        }
+        return cls(matrix, features, moments)
+
     @property
     def spark(self) -> SparkSession:
         return self.matrix.sparkSession

@@ -41,6 +41,7 @@ def pasts(
             "tails": F.flatten(F.collect_list("tail").over(recent)),
         }
     )
+    # All that is known of the past, oldest first. The nulls pad a past shorter than `reach`.
     known = f"concat(array(origin, distant_valid), array_repeat(double(null), {reach}), tails)"
     anchor = f"try_element_at(array_compact(slice({known}, 1, size(tails) + 2)), -1)"
     past = F.expr(f"concat(array({anchor}), slice({known}, -{reach}, {reach}))")
@@ -68,6 +69,7 @@ def _summaries(
     `tail` holds the last `reach` readings, preceded in a longer segment by the latest valid one
     before them. `gains` are the exponential averages of the segment alone, started from 0.
     """
+    # Without any sensor, a stand-in still carries the row counts and the last cycle.
     columns = ", ".join(f"rows.{quoted(sensor)}" for sensor in sensors) or "array(0D)"
     gains = ", ".join(
         f"aggregate(valid, 0D, (average, x) -> x + {retention(span)}D * (average - x))"

@@ -1,4 +1,4 @@
-"""Going from cycles to engines and back."""
+"""Facts about whole engines. The input may contain repeated rows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,17 +48,6 @@ def first_engines(cycles: DataFrame, n_engines: int) -> DataFrame:
     return chosen.join(cycles.where(F.col(ENGINE) <= largest), "left_semi")
 
 
-def join_engines(cycles: DataFrame, engines: DataFrame) -> DataFrame:
-    """Give every cycle the columns of its engine in `engines`.
-
-    The engine table grows with the data, so Spark decides from its size whether to broadcast it.
-    If not, joining by segment spreads a long history over many tasks.
-    """
-    rows = with_segment(cycles)
-    notes = rows.select(*SEGMENT_KEY).distinct().join(engines, ENGINE_KEY)
-    return rows.join(notes, SEGMENT_KEY).drop(SEGMENT)
-
-
 def lifetimes(cycles: DataFrame) -> DataFrame:
     """Every engine with its place in its fleet, its last cycle and its number of cycles."""
     return numbered(engine_sizes(cycles), [DATASET], [ENGINE], "engine_no").select(

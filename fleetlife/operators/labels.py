@@ -15,7 +15,7 @@ def label_failed(cycles: DataFrame, engines: DataFrame | None = None) -> DataFra
     """The distinct cycles of engines that ran until failure, with `rul`: 0 at the last cycle.
 
     One shuffle of the readings serves both to drop copies and to label. `engines` may be a table
-    with one row per engine, whose columns the cycles get on the same way.
+    with one row per engine, whose columns the cycles get as well.
     """
     notes = (
         with_segment(cycles)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.runtime import SLICE_ROWS, checkpoint
+from fleetlife.runtime import SLICE_ROWS, checkpoint, shuffle_tasks
 
 SLICE = "_slice"
 
@@ -22,11 +22,11 @@ def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFram
     Rows that are equal in `by` and `order` share a slice. The second checkpoint pins the sampled
     range bounds, so that every later stage and every retried task sees the same slices.
     """
-    table = checkpoint(rows)
-    n_slices = math.ceil(table.count() / SLICE_ROWS.of(rows.sparkSession))
+    spark, table = rows.sparkSession, checkpoint(rows)
+    n_slices = math.ceil(table.count() / SLICE_ROWS.of(spark))
     if n_slices <= 1:
         return table
-    ranges = table.repartitionByRange(n_slices, *by, *order)
+    ranges = table.repartitionByRange(max(n_slices, shuffle_tasks(spark)), *by, *order)
     return checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 

@@ -66,6 +66,22 @@ def assign_splits(
     return ranked.select(*ENGINE_KEY, "shuffle_no", split.alias(SPLIT))
 
 
+def with_split(cycles: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add the `split_name` of `assign_splits` to every row, without shuffling the rows.
+
+    It is enough to know where in its shuffled order each dataset's splits begin.
+    """
+    place = seeded_hash(seed, ENGINE)
+    starts = [F.min(F.when(F.col(SPLIT) == name, place)).alias(f"_{name}") for name in SPLITS[1:]]
+    split = (
+        F.when(place >= F.col("_test"), "test")
+        .when(place >= F.col("_validation"), "validation")
+        .otherwise("train")
+    )
+    bounds = Lookup.of(assign_splits(cycles, seed).groupBy(DATASET).agg(*starts), [DATASET])
+    return bounds.join(cycles).withColumn(SPLIT, split).drop("_validation", "_test")
+
+
 def split_cycles(cycles: DataFrame, cap: int = RUL_CAP, seed: int = SEED) -> DataFrame:
     """The distinct cycles of failed engines with their `split_name`, `rul` and capped `target`."""
     engines = assign_splits(cycles, seed).drop("shuffle_no")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import quoted
-from fleetlife.runtime import SEGMENT_CYCLES
+from fleetlife.runtime import SEGMENT_CYCLES, shuffle_tasks
 from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE
 
 SEGMENT = "_segment"
@@ -60,7 +60,7 @@ def distinct_cycles(cycles: DataFrame, notes: DataFrame | None = None) -> DataFr
     columns = cycles.columns + ([] if notes is None else notes.drop(*SEGMENT_KEY).columns)
     if set(cycles.columns) == set(CYCLE_KEY):
         # Adaptive execution would take the masks for little work, and give all to one task.
-        n_tasks = int(cycles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = shuffle_tasks(cycles.sparkSession)
         packed, unpack = _bit_masks(cycles).repartition(n_tasks, *SEGMENT_KEY), _unpack_masks
     else:
         packed, unpack = pack(cycles), _unpack_rows
@@ -91,7 +91,8 @@ def split_histories(cycles: DataFrame) -> DataFrame:
 
 
 def _unpack_rows(segments: DataFrame) -> DataFrame:
-    return segments.selectExpr("*", "inline(rows)")
+    # No segment is empty. Plain `inline` would build every array again just to check that.
+    return segments.selectExpr("*", "inline_outer(rows)")
 
 
 def _bit_masks(cycles: DataFrame) -> DataFrame:

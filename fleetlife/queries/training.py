@@ -15,7 +15,6 @@ from fleetlife.models.intervals import IntervalEnsemble
 from fleetlife.models.recurrent import SequenceModel
 from fleetlife.operators import sampling
 from fleetlife.operators.distributions import value_counts
-from fleetlife.operators.engines import join_engines
 from fleetlife.operators.histograms import histogram
 from fleetlife.plans import gold, scoring, study
 from fleetlife.runtime import checkpoint, output_folder
@@ -127,8 +126,7 @@ def ensemble_prediction_intervals(spark: SparkSession, folder: str) -> DataFrame
 
 def sequence_model_rul(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A recurrent network's estimates for the train and validation cycles, stored with metrics."""
-    cycles = failed_engines(spark, folder)
-    rows = join_engines(cycles, checkpoint(sampling.assign_splits(cycles)))
+    rows = sampling.with_split(failed_engines(spark, folder))
     model = SequenceModel.fit(rows.where(F.col(SPLIT) == "train"))
     estimates = model.predict(rows.where(F.col(SPLIT) != "test"), keep=[SPLIT])
     predictions = estimates.withColumn(TARGET, clipped(F.col("last_cycle") - F.col(CYCLE)))

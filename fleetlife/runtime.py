@@ -45,6 +45,11 @@ BROADCAST_ROWS = Limit("spark.fleetlife.broadcastRows", 50_000)
 CONCURRENT_JOBS = Limit("spark.fleetlife.concurrentJobs", 8)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`, which every executor can reach.
 

@@ -6,9 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetlife.runtime import BROADCAST_ROWS, SEGMENT_CYCLES, SLICE_ROWS
 from tests.awkward import write_tables
-from tests.settings import configured
+from tests.settings import LIMITS, configured
 
 
 @pytest.fixture(scope="session")
@@ -40,9 +39,8 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["awkward", "fleets"])
+@pytest.fixture(params=LIMITS)
 def folder(request, spark) -> Iterator[str]:
-    """Both sets of tables. For the tiny one, the limits force the plans meant for huge inputs."""
-    limits = {SEGMENT_CYCLES.setting: 8, SLICE_ROWS.setting: 40, BROADCAST_ROWS.setting: 1}
-    with configured(spark, limits if request.param == "awkward" else {}):
+    """Both sets of tables in turn, each with its limits."""
+    with configured(spark, LIMITS[request.param]):
         yield request.getfixturevalue(request.param)

@@ -5,6 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from fleetlife.runtime import BROADCAST_ROWS, SEGMENT_CYCLES, SLICE_ROWS
+
+# The limits for each set of tables. For the tiny one, they force the plans meant for huge inputs.
+LIMITS = {
+    "awkward": {SEGMENT_CYCLES.setting: 8, SLICE_ROWS.setting: 40, BROADCAST_ROWS.setting: 1},
+    "fleets": {},
+}
+
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:

@@ -1,12 +1,29 @@
 """Every analysis that SQL can state returns exactly what its SQL does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from fleetlife.queries.catalog import analyses
 from fleetlife.queries.definitions import defined_analyses, definition
 from tests.comparing import assert_same_rows, run_sql
+from tests.settings import LIMITS, configured
+
+
+@pytest.fixture(scope="module", params=LIMITS)
+def comparisons(request, spark) -> dict[str, Future]:
+    """Compare the selected analyses side by side, since one alone leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = (test for test in request.session.items if test.module is request.module)
+    names = sorted({test.callspec.params["name"] for test in selected})
+
+    def compare(name: str) -> None:
+        assert_same_rows(analyses()[name](spark, folder), run_sql(definition(name), folder))
+
+    with configured(spark, LIMITS[request.param]), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", defined_analyses())
-def test_analysis_matches_its_definition(spark, folder, name):
-    assert_same_rows(analyses()[name](spark, folder), run_sql(definition(name), folder))
+def test_analysis_matches_its_definition(comparisons, name):
+    comparisons[name].result()

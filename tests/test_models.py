@@ -38,19 +38,32 @@ def assert_sound(predictions, folder: str, shows_wear: bool) -> None:
             assert rmse(unseen.predicted - unseen.target) < 0.7 * naive
 
 
-@pytest.mark.parametrize("learner", [SMALL_FOREST, SMALL_BOOSTING], ids=["forest", "boosting"])
-def test_trees(spark, folder, fleets, learner):
-    with Design.of_readings(failed_engines(spark, folder)).cached() as design:
-        models = trees.fit(design, learner)
-        predictions = trees.predict(design.development_rows(), models).drop("features")
-        assert_sound(predictions, folder, shows_wear=folder == fleets)
+@pytest.fixture
+def few_trees(monkeypatch) -> None:
+    """Let the analyses train small ensembles, which take seconds instead of minutes."""
+    monkeypatch.setattr(trees, "RandomForest", lambda: SMALL_FOREST)
+    monkeypatch.setattr(trees, "GradientBoosting", lambda: SMALL_BOOSTING)
 
+
+@pytest.mark.parametrize("analysis", [training.random_forest_rul, training.gradient_boosting_rul])
+def test_trees(spark, folder, fleets, few_trees, tmp_path, analysis):
+    predictions = analysis(spark, folder, str(tmp_path))
+    assert_sound(predictions, folder, shows_wear=folder == fleets)
+    rows = predictions.toPandas()
+    errors = (rows.predicted - rows.target).groupby([rows.dataset, rows.split_name]).apply(rmse)
+    stored = StoredTable(spark, f"{tmp_path}/metrics").read().select(*errors.index.names, "rmse")
+    assert_same_rows(stored, errors.reset_index(name="rmse"))
+
+
+def test_feature_importance(spark, folder, fleets, few_trees):
     cycles = brute_force.cycles_of(folder)
-    for dataset, ranking in trees.top_features(spark, models, k=24).toPandas().groupby("dataset"):
+    rankings = training.forest_feature_importance(spark, folder).toPandas().sort_values("rank_no")
+    for dataset, ranking in rankings.groupby("dataset"):
         own = cycles[cycles.dataset == dataset]
-        assert ranking.importance.sum() == pytest.approx(1) or len(own) < 30
-        assert ranking.sort_values("rank_no").importance.is_monotonic_decreasing
-        assert not ranking.importance[own[ranking.feature].nunique().to_numpy() == 1].any()
+        assert len(ranking) == min(15, len(brute_force.complete_columns(own)))
+        assert ranking.importance.is_monotonic_decreasing and ranking.importance.min() >= 0
+        if folder == fleets:
+            assert abs(own[ranking.feature.iloc[0]].corr(own.rul.clip(upper=125))) > 0.1
 
 
 def test_a_forest_does_not_depend_on_the_input_partitions(spark, awkward):
@@ -59,6 +72,8 @@ def test_a_forest_does_not_depend_on_the_input_partitions(spark, awkward):
         trees.fit(Design.of_readings(cycles.repartition(n)), SMALL_FOREST)["main"] for n in (1, 5)
     )
     assert first.importances() == pytest.approx(second.importances())
+    assert sum(first.importances().values()) == pytest.approx(1)
+    assert first.importances()["sensor_1"] == first.importances()["operational_setting_3"] == 0
     assert [grove.getNumTrees for grove in first.groves] == [25, 5]
 
 
