@@ -17,8 +17,7 @@ from fleetlife.sources.text_files import FILE_SPLITS
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, analysis in analyses().items():
-            print(f"{name:31}{analysis.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:31}{analysis.__doc__}" for name, analysis in analyses().items()))
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fleetlife").setLevel(logging.INFO)
