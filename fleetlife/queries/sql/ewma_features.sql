@@ -1,3 +1,4 @@
+-- Folds the whole past for every row, so it suits histories of a few thousand cycles at most.
 SELECT dataset, engine_id, time_cycles, sensor,
     list_reduce(so_far, lambda average, y: average + (y - average) * 2 / 6) AS ewma_5,
     list_reduce(so_far, lambda average, y: average + (y - average) * 2 / 11) AS ewma_10,

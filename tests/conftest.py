@@ -34,7 +34,7 @@ def fleets() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> str:
+def awkward(spark, tmp_path_factory) -> str:
     """Tiny tables full of corner cases."""
     return write_tables(tmp_path_factory.mktemp("awkward"))
 
