@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm import arrays
-from fleetlife.llm.frames import annotated, let, rewritten, splice, text_of, wrapped
+from fleetlife.llm.frames import annotated, let, rewritten, splice, text_of, unwrapped, wrapped
 from fleetlife.llm.text import ALPHANUMERIC, Texts, Words
 from fleetlife.runtime import Limit, checkpoint, union_all
 
@@ -174,7 +174,7 @@ def _with_hits_of(found: DataFrame, scans: list[DataFrame]) -> DataFrame:
     joined = wrapped(found).select("doc", digest).join(more, "digest", "left")
     spans, items = (F.array_union(f"doc.{c}", F.coalesce(c, f"doc.{c}")) for c in lists)
     doc = F.col("doc").withField("spans", _united(spans)).withField("item_ids", F.sort_array(items))
-    return joined.select(F.inline(F.array(doc)))
+    return unwrapped(joined, doc)
 
 
 def _united(spans: Column) -> Column:

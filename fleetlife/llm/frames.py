@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from fleetlife.llm.text import byte_lengths, pieces
+from fleetlife.runtime import checkpoint
 
 # A word is a longest run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -43,8 +44,10 @@ def annotated(
         parts = (function(texts[piece]) for piece in pieces(byte_lengths(texts), piece_bytes))
         return pa.concat_arrays([part.cast(arrow_type) for part in parts])
 
-    results = F.inline(F.array(annotate(F.col(text).cast("string"))))
-    return rows.select(*columns_except(rows, *fields.names), results)
+    kept, name = columns_except(rows, *fields.names), fields.names[0]
+    # The optimizer would copy a deterministic function into every filter on its results.
+    results = annotate.asNondeterministic()(F.col(text).cast("string"))
+    return rows.select(*kept, results.alias(name)).select(*kept, f"{name}.*")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -74,6 +77,11 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), "text")
 
 
+def unwrapped(rows: DataFrame, doc: Column) -> DataFrame:
+    """The fields of a struct as the columns of a table."""
+    return rows.select(doc.alias("doc")).select("doc.*")
+
+
 def rewritten(rows: DataFrame, text: Column) -> DataFrame:
     """Unwrap `doc` with a new text. Its `n_chars`, if it has one, follows a text that changes."""
     fields = rows.schema["doc"].dataType
@@ -82,4 +90,18 @@ def rewritten(rows: DataFrame, text: Column) -> DataFrame:
         length = F.length("new_text").cast(fields["n_chars"].dataType)
         is_changed = F.col("new_text") != F.col("doc.text")
         doc = doc.withField("n_chars", F.when(is_changed, length).otherwise(F.col("doc.n_chars")))
-    return rows.select("doc", text.alias("new_text")).select(F.inline(F.array(doc)))
+    return unwrapped(rows.select("doc", text.alias("new_text")), doc)
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows, and have Spark release the shuffle files behind them straight away.
+
+    Otherwise those of every step stay on disk until the next garbage collection.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return checkpoint(rows)
+    finally:
+        conf.set(setting, before)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.frames import WORD_PATTERN, text_of
+from fleetlife.llm.frames import WORD_PATTERN, text_of, unwrapped
 from fleetlife.operators.ordering import SLICE, numbered, running_sums, sliced
 from fleetlife.runtime import SLICE_ROWS, checkpoint, shuffle_tasks
 
@@ -107,7 +107,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     doc = F.col("doc")
     for name in ("position", "epoch", "taken"):
         doc = doc.withField(name, F.col(name))
-    return _joined(mix.schedule, whole, keys).select(F.inline(F.array(doc)))
+    return unwrapped(_joined(mix.schedule, whole, keys), doc)
 
 
 def _measured(docs: DataFrame, *others) -> DataFrame:
