@@ -45,6 +45,7 @@ _IDENTIFIER = (
     r"(?<![\w-])(?:[A-Za-z]{2,16}+(?:[_-][A-Za-z]{2,16}+){1,7}+"
     r"|[A-Z]?[a-z]{2,16}+(?:[A-Z][a-z]{2,16}+){1,7}+)(?![\w-])"
 )
+_CONSTANT = re.compile("[A-Z]+(?:_[A-Z]+)+")
 # Words from which programs commonly build names and placeholders.
 _CODE_WORDS = """
     access account address admin application authentication authorization bearer bucket cache
@@ -57,6 +58,9 @@ _CODE_WORDS = """
     test timeout token update user username validate value variable version your
 """.split()
 
+# A very short input is stored uncompressed, so a candidate on its own is put behind this one.
+_PREAMBLE = "an_ordinary_local_constant_or_instance_attribute_"
+
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _SECRETS = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -75,8 +79,8 @@ class NoveltyRule:
 
     # Characters that a candidate has at least.
     min_length: int = 16
-    # Compressed bytes per character that it adds at least. Random hexadecimal digits add 0.5.
-    min_novelty: float = 0.7
+    # Compressed bytes per character that it adds at least. Names add about 0.5, and keys about 1.
+    min_novelty: float = 0.72
     # Characters before it on its line in which a sensitive word makes its context sensitive.
     cue_distance: int = 40
     # Characters on each side of it that it is compressed with.
@@ -92,24 +96,22 @@ class Scanner:
         self._rule = rule
         self._shapes = [(kind, re.compile(p, re.ASCII), n) for kind, (p, n) in SHAPES.items()]
         self._candidate = re.compile(rf"(?<![\w+/-])[\w+/-]{{{rule.min_length},}}=*", re.ASCII)
-        spellings = (f"{word}_ {word.upper()}_ {word.title()}" for word in _CODE_WORDS)
-        # Nearer matches are cheaper, so the most common identifiers come last.
-        content = " ".join([*spellings, *reversed(identifiers)]).encode()
-        primer = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        # The optimal parser, with the shortest matches, finds the pieces of short names.
-        tuning = zstandard.ZstdCompressionParameters.from_level(
-            16, source_size=4 * rule.context, dict_size=len(content), min_match=3
-        )
-        primer.precompute_compress(compression_params=tuning)
-        self._compressor = zstandard.ZstdCompressor(dict_data=primer, write_content_size=False)
+        self._with_names = _compressor(_literal_dictionary(identifiers))
+        self._with_spelling = _compressor(_trained_dictionary(identifiers))
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes per character that `text[start:end]` adds to its surroundings."""
-        reach = self._rule.context
+        """The compressed bytes per character that `text[start:end]` adds, by the kinder measure.
+
+        One measure knows the surrounding text and the common identifiers, and the other how
+        identifiers are spelled. Other copies of the string are left out of its surroundings, so
+        that a secret can't hide behind itself.
+        """
+        reach, candidate = self._rule.context, text[start:end]
         around = f"{text[end : end + reach]}\n{text[max(start - reach, 0) : start]}"
-        without = len(self._compressor.compress(f"{around}\n".encode()))
-        including = len(self._compressor.compress(f"{around}{text[start:end]}\n".encode()))
-        return (including - without) / (end - start)
+        in_place = _added_bytes(self._with_names, around.replace(candidate, ""), candidate)
+        spelling = candidate.lower() if _CONSTANT.fullmatch(candidate) else candidate
+        alone = _added_bytes(self._with_spelling, _PREAMBLE, spelling)
+        return min(in_place, alone) / len(candidate)
 
     def scan(self, text: str) -> list[Secret]:
         """All findings, by start and then by the order of `KINDS`."""
@@ -170,6 +172,36 @@ def mask_secrets(
     return rewritten(found, F.coalesce("masked", "text"))
 
 
+def _literal_dictionary(identifiers: Sequence[str]) -> zstandard.ZstdCompressionDict:
+    """Every code word and identifier. Nearer matches are cheaper, so the most common come last."""
+    spellings = (f"{word}_ {word.upper()}_ {word.title()}" for word in _CODE_WORDS)
+    content = " ".join([*spellings, *reversed(identifiers)]).encode()
+    return zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _trained_dictionary(identifiers: Sequence[str]) -> zstandard.ZstdCompressionDict:
+    """A dictionary so small that it holds few of the names, but learns their letter frequencies."""
+    triples = list(zip(_CODE_WORDS, _CODE_WORDS[1:], reversed(_CODE_WORDS)))
+    snakes = ["_".join(words) for words in triples]
+    camels = [first + second.title() + third.title() for first, second, third in triples]
+    names = [*snakes, *camels, *identifiers]
+    return zstandard.train_dictionary(512, [name.encode() for name in names], k=32, d=6)
+
+
+def _compressor(dictionary: zstandard.ZstdCompressionDict) -> zstandard.ZstdCompressor:
+    # The optimal parser, with the shortest matches, finds the pieces of short names.
+    tuning = zstandard.ZstdCompressionParameters.from_level(
+        16, source_size=2048, dict_size=len(dictionary), min_match=3
+    )
+    dictionary.precompute_compress(compression_params=tuning)
+    return zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+
+
+def _added_bytes(compressor: zstandard.ZstdCompressor, before: str, candidate: str) -> int:
+    including, without = (f"{before}{part}\n".encode() for part in (candidate, ""))
+    return len(compressor.compress(including)) - len(compressor.compress(without))
+
+
 def _masked(text: str, secrets: list[Secret], mask: str) -> str | None:
     if not secrets:
         return None
