@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm import decontamination, mixing, secrets
+from fleetlife.llm.html_extraction import BlockLabeller
+from fleetlife.llm.jaccard_join import JaccardJoin
+from fleetlife.llm.substring_dedup import remove_repeated_words
+from fleetlife.llm.suffix_dedup import remove_repeated_bytes
 from fleetlife.llm.tables import read_corpus_table
+from fleetlife.llm.toxicity import ToxicityModel, ToxicityTrainer
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +27,52 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def is_held_out() -> Column:
+    """Whether a `doc_id` belongs to the fifth of all ids whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The standard toxicity model, which never sees a held-out label."""
+    return ToxicityTrainer().fit(docs, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether training was kept from its label."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity_model(docs, read_corpus_table(spark, folder, "labels")).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_corpus_table(spark, folder, "pages")
+    return BlockLabeller.fit(pages).extract(pages).select("page_id", "url", "text", "n_chars")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when the 50-byte strings of earlier documents are removed."""
+    return remove_repeated_bytes(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _count(F.col("spans")).alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when 20-word sequences that occur earlier are removed."""
+    return remove_repeated_words(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies to which each document belongs."""
+    return JaccardJoin().components(read_corpus_table(spark, folder, "documents"))
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the known shapes, and all spans."""
 
