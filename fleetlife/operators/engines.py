@@ -14,9 +14,24 @@ from fleetlife.operators.segments import (
     segment_sizes,
     with_segment,
 )
+from fleetlife.runtime import staged
 from fleetlife.schema import CYCLE, DATASET, ENGINE, ENGINE_KEY
 
 
+class ByDataset:
+    """Rows that are written once with a folder per dataset, so that each reads only its own."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = staged(rows.withColumn("_folder", F.xxhash64(DATASET)), "_folder")
+
+    def all(self) -> DataFrame:
+        return self._rows.drop("_folder")
+
+    def __getitem__(self, dataset: str) -> DataFrame:
+        own = self._rows.where(F.col("_folder") == F.xxhash64(F.lit(dataset)))
+        return own.where(F.col(DATASET) == dataset).drop("_folder")
+
+
 def dataset_names(rows: DataFrame) -> list[str]:
     """The datasets that have rows, sorted."""
     return sorted(row[DATASET] for row in rows.select(DATASET).distinct().collect())

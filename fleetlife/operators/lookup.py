@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.runtime import BROADCAST_ROWS, checkpoint, local_table
+from fleetlife.runtime import BROADCAST_ROWS, arrow_table, checkpoint
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -25,22 +26,25 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute the table now. One that proves too large to broadcast is checkpointed."""
-        spark = table.sparkSession
-        limit = BROADCAST_ROWS.of(spark)
-        head = table.limit(limit + 1).toArrow()
-        if head.num_rows <= limit and head.nbytes <= _BROADCAST_BYTES:
+        """Checkpoint the table, and fetch it if it proves small enough to broadcast."""
+        spark, table = table.sparkSession, checkpoint(table)
+        head = table.limit(BROADCAST_ROWS.of(spark) + 1).toArrow()
+        if _fits(spark, head):
             return cls(spark.createDataFrame(head, table.schema), list(keys), is_small=True)
-        return cls(checkpoint(table), list(keys), is_small=False)
+        return cls(table, list(keys), is_small=False)
 
     @classmethod
     def of_rows(
         cls, spark: SparkSession, rows: Sequence[Sequence], schema: str, keys: Sequence[str]
     ) -> "Lookup":
         """A lookup of fitted parameters, whose size is known without a job."""
-        is_small = len(rows) <= BROADCAST_ROWS.of(spark)
-        return cls(local_table(spark, rows, schema), list(keys), is_small)
+        table = arrow_table(rows, schema)
+        return cls(spark.createDataFrame(table, schema), list(keys), _fits(spark, table))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table onto `rows`, the left side of an inner, left, semi or anti join."""
         return rows.join(F.broadcast(self.table) if self.is_small else self.table, self.keys, how)
+
+
+def _fits(spark: SparkSession, table: pa.Table) -> bool:
+    return table.num_rows <= BROADCAST_ROWS.of(spark) and table.nbytes <= _BROADCAST_BYTES

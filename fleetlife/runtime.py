@@ -41,6 +41,8 @@ SEGMENT_CYCLES = Limit("spark.fleetlife.segmentCycles", 4096)
 SLICE_ROWS = Limit("spark.fleetlife.sliceRows", 1_000_000)
 # Rows of a table of per-group statistics that may be broadcast. Larger ones are shuffled.
 BROADCAST_ROWS = Limit("spark.fleetlife.broadcastRows", 50_000)
+# Buckets of a new table that is updated in parts. An update rewrites whole buckets.
+TABLE_BUCKETS = Limit("spark.fleetlife.tableBuckets", 8)
 # Independent jobs, usually one per dataset, that are submitted at the same time.
 CONCURRENT_JOBS = Limit("spark.fleetlife.concurrentJobs", 8)
 
@@ -77,6 +79,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `checkpoint`, but in Parquet, so that readers of a wide table skip what they don't need."""
+    folder = f"{shared_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost partitions are recomputed from lineage."""
@@ -96,11 +105,16 @@ def concurrently(
     return {item: future.result() for item, future in futures.items()}
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of fitted statistics. It goes through Arrow, so reading it starts no Python."""
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """Fitted statistics as an Arrow table with the given SQL schema."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of fitted statistics. It goes through Arrow, so reading it starts no Python."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
