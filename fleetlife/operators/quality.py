@@ -100,11 +100,13 @@ def distinct_estimates(cycles: DataFrame) -> DataFrame:
     return hashes.groupBy(DATASET).agg(F.expr(one_row_each("column_name", fields)))
 
 
-def frozen_sensors(cycles: DataFrame, n_rows: int = 10, steady_share: float = 0.1) -> DataFrame:
+def frozen_sensors(cycles: DataFrame, n_rows: int = 10, steady_share: float = 0.5) -> DataFrame:
     """Per engine and sensor, the cycles that end a run of `n_rows` equal, valid readings.
 
-    Gives their number, the first and the last. A sensor that is frozen on `steady_share` of its
-    dataset's rows is constant or coarse by nature, and is not reported.
+    Gives their number, the first and the last, for every engine that has any. `frozen_share` is
+    the share of the dataset's rows on which the sensor is frozen. `steady_by_nature` marks sensors
+    that freeze in more than `steady_share` of the engines, and so are constant or coarse rather
+    than faulty.
     """
     frame = [history.Feature(f"rolling_{kind}", n_rows) for kind in ("count", "min", "max")]
     count, lo, hi = (F.col(feature.name) for feature in frame)
@@ -115,9 +117,12 @@ def frozen_sensors(cycles: DataFrame, n_rows: int = 10, steady_share: float = 0.
         .groupBy(*ENGINE_KEY, "sensor")
         .agg(F.count("*").alias("n"), *(f(frozen_at).alias(name) for name, f in figures.items()))
     )
-    shares = engines.groupBy(DATASET, "sensor").agg(F.expr("sum(n_frozen) / sum(n) AS share"))
-    lively = Lookup.of(shares.where(F.col("share") < steady_share), [DATASET, "sensor"])
-    return lively.join(engines.where("n_frozen > 0")).select(*ENGINE_KEY, "sensor", *figures)
+    shares = engines.groupBy(DATASET, "sensor").agg(
+        F.expr("sum(n_frozen) / sum(n) AS frozen_share"),
+        (F.expr("count_if(n_frozen > 0) / count(*)") > steady_share).alias("steady_by_nature"),
+    )
+    found = Lookup.of(shares, [DATASET, "sensor"]).join(engines.where("n_frozen > 0"))
+    return found.select(*ENGINE_KEY, "sensor", *figures, "frozen_share", "steady_by_nature")
 
 
 def _sizes(cycles: DataFrame) -> DataFrame:

@@ -1,18 +1,14 @@
 """Checks of what has been delivered, before anything is built on it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.operators import engines, labels, quality
-from fleetlife.runtime import output_folder
+from fleetlife.runtime import local_table, output_folder
 from fleetlife.schema import DATASET
 from fleetlife.sources import raw_format
 from fleetlife.sources.store import StoredTable
 from fleetlife.sources.tables import failed_engines, for_both_splits, read_table, running_engines
 
-_log = logging.getLogger(__name__)
-
 
 def check_file_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Which datasets expected as files lack one, or have truth for the wrong number of engines."""
@@ -52,10 +48,11 @@ def missing_counts(spark: SparkSession, folder: str) -> DataFrame:
     return for_both_splits(spark, folder, quality.invalid_readings)
 
 
-def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The first five rows of every training dataset. Column names and types go to the log."""
+def preview_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The first five rows of every training dataset. The column names and types are stored."""
     cycles = failed_engines(spark, folder)
-    _log.info("Columns: %s", ", ".join(f"{name} {kind}" for name, kind in cycles.dtypes))
+    columns = local_table(spark, cycles.dtypes, "column_name string, data_type string")
+    StoredTable(spark, f"{output_folder(spark, output)}/columns").overwrite(columns)
     return quality.first_rows(cycles)
 
 

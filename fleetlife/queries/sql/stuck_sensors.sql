@@ -5,12 +5,17 @@ WITH frames AS (
     WINDOW frame AS (
         PARTITION BY split_name, dataset, engine_id, column_name ORDER BY time_cycles ROWS 9 PRECEDING
     )
-)
-SELECT split_name, dataset, engine_id, column_name AS sensor, count(*) AS n_frozen,
-    min(time_cycles) AS first_frozen, max(time_cycles) AS last_frozen
-FROM (
+), engines AS (
+    SELECT split_name, dataset, engine_id, column_name AS sensor,
+        count(*) FILTER (is_frozen) AS n_frozen,
+        min(time_cycles) FILTER (is_frozen) AS first_frozen,
+        max(time_cycles) FILTER (is_frozen) AS last_frozen,
+        count(*) AS n_rows
     FROM frames
-    QUALIFY avg(is_frozen::INT) OVER (PARTITION BY split_name, dataset, column_name) < 0.1
+    GROUP BY ALL
 )
-WHERE is_frozen
-GROUP BY ALL
+SELECT * EXCLUDE (n_rows), sum(n_frozen) OVER fleet / sum(n_rows) OVER fleet AS frozen_share,
+    avg((n_frozen > 0)::INT) OVER fleet > 0.5 AS steady_by_nature
+FROM engines
+WINDOW fleet AS (PARTITION BY split_name, dataset, sensor)
+QUALIFY n_frozen > 0
