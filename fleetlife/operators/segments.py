@@ -19,12 +19,14 @@ SEGMENT_KEY = [ENGINE, DATASET, SEGMENT]
 
 
 def with_segment(cycles: DataFrame) -> DataFrame:
-    """Number the segments in cycle order, for the rows that have a full key.
+    """Number the segments in cycle order. Segment 0 lies on both sides of cycle 0.
 
-    Segment 0 lies on both sides of cycle 0.
+    A row without its dataset, engine or cycle has no place in any history, and fails the job.
     """
     size = SEGMENT_CYCLES.of(cycles.sparkSession)
-    numbered = cycles.withColumn(SEGMENT, F.expr(f"{CYCLE} div {size}"))
+    keys = {key: F.coalesce(key, F.raise_error(f"A cycle has a null {key}")) for key in CYCLE_KEY}
+    numbered = cycles.withColumns(keys).withColumn(SEGMENT, F.expr(f"{CYCLE} div {size}"))
+    # Joins imply this filter. With it on every branch of a plan, all can share one shuffle.
     return numbered.where(" AND ".join(f"{key} IS NOT NULL" for key in SEGMENT_KEY))
 
 
