@@ -17,20 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.life import RUL_CAP, clipped
-from fleetlife.functions.readings import is_valid
 from fleetlife.models import linear
 from fleetlife.models.design import TARGET
+from fleetlife.models.gaps import Gaussian, distinct_patterns
 from fleetlife.operators import history
 from fleetlife.operators.chunks import as_matrix
 from fleetlife.operators.labels import label_failed
 from fleetlife.operators.moments import (
     Group,
     Moments,
+    PairMoments,
     column_moments,
     reduce_moments,
     split_by_group,
 )
-from fleetlife.runtime import checkpoint
+from fleetlife.runtime import cached, checkpoint
 from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE_KEY, reading_columns, require_columns
 
 _AVERAGES = [("health", feature) for feature in history.smoothed((5, 20, 60, 200))]
@@ -39,8 +40,8 @@ _TERMS = _LINEAR_TERMS + [" * ".join(p) for p in combinations_with_replacement(_
 # Ridge penalties per row, on standardised readings and on the terms above.
 _INDEX_PENALTY = 1e-4
 _TERM_PENALTY = 1e-5
-# Readings are given up, the least complete first, until about this share of rows has all others.
-_MIN_COMPLETE_SHARE = 0.25
+# Passes of expectation-maximisation after the first, pairwise estimate of the correlations.
+_REFINEMENTS = 2
 
 
 class HealthIndex(NamedTuple):
@@ -69,16 +70,17 @@ class HealthIndex(NamedTuple):
             float(chosen.mean[-1]),
         )
 
+    def importances(self) -> dict[str, float]:
+        """For each reading, how much the index's mean squared error would rise without it."""
+        inverse = np.linalg.inv(self.correlation + _INDEX_PENALTY * np.eye(len(self.columns)))
+        rises = (inverse @ self.target_covariance) ** 2 / np.diag(inverse)
+        return dict(zip(self.columns, rises.tolist(), strict=True))
+
     def evaluate(self, readings: np.ndarray) -> np.ndarray:
         """The index of each row as a share of the cap; NaN if none of its readings is valid."""
         standard = (readings - self.mean) / self.spread
         valid = np.isfinite(standard)
-        gaps = ~valid.all(axis=1)
-        partial, members = np.unique(valid[gaps], axis=0, return_inverse=True)
-        patterns = np.vstack([partial, np.ones(len(self.columns), dtype=bool)])
-        pattern_of_row = np.full(len(readings), len(partial))
-        pattern_of_row[gaps] = members
-
+        patterns, pattern_of_row = distinct_patterns(valid)
         systems = np.array(self.correlation) * (patterns[:, :, None] & patterns[:, None, :])
         systems += _INDEX_PENALTY * np.eye(len(self.columns))
         weights = np.linalg.solve(systems, (patterns * self.target_covariance)[:, :, None])[:, :, 0]
@@ -98,10 +100,10 @@ class HealthModel:
     @classmethod
     def fit(cls, cycles: DataFrame) -> "HealthModel":
         """Learn capped remaining life from engines that ran until failure."""
-        indices = _fit_indices(cycles)
-        rows = _terms(cycles, indices).withColumn(
-            TARGET, clipped(F.col("last_cycle") - F.col(CYCLE))
-        )
+        with cached(label_failed(cycles)) as labelled:
+            indices = _fit_indices(labelled.withColumn(TARGET, clipped(F.col("rul"))))
+            terms = _terms(labelled, indices)
+        rows = terms.withColumn(TARGET, clipped(F.col("last_cycle") - F.col(CYCLE)))
         regressions = {
             dataset: linear.ridge(moments, _TERMS, _TERM_PENALTY * moments.n)
             for (dataset,), moments in column_moments(rows, [DATASET], [*_TERMS, TARGET]).items()
@@ -110,11 +112,15 @@ class HealthModel:
 
     def estimate(self, cycles: DataFrame) -> DataFrame:
         """Every engine of a known dataset, with the life `predicted` at its `last_cycle`."""
+        return self.trajectories(cycles).where(F.col(CYCLE) == F.col("last_cycle")).drop(CYCLE)
+
+    def trajectories(self, cycles: DataFrame) -> DataFrame:
+        """Every distinct cycle of a known dataset, with the life `predicted` from its past alone."""
         known = cycles.where(F.col(DATASET).isin(list(self.regressions)))
-        latest = _terms(known, self.indices).where(F.col(CYCLE) == F.col("last_cycle"))
-        vectors = latest.select(*ENGINE_KEY, "last_cycle", F.array(*_TERMS).alias("features"))
+        keys = [*CYCLE_KEY, "last_cycle"]
+        vectors = _terms(known, self.indices).select(*keys, F.array(*_TERMS).alias("features"))
         return linear.predict(vectors, self.regressions).selectExpr(
-            *ENGINE_KEY, "last_cycle", f"greatest(least(predicted, {RUL_CAP}), 0) AS predicted"
+            *keys, f"greatest(least(predicted, {RUL_CAP}), 0) AS predicted"
         )
 
     def to_dict(self) -> dict:
@@ -132,31 +138,37 @@ class HealthModel:
         )
 
 
-def _fit_indices(cycles: DataFrame) -> dict[str, HealthIndex]:
-    """Fit on the rows in which all of the dataset's dependable readings are valid."""
-    readings = reading_columns(cycles.columns)
-    shares = ", ".join(f"avg(int({is_valid(name)}))" for name in readings)
-    dependable = {}
-    for dataset, valid_share in cycles.groupBy(DATASET).agg(F.expr(f"array({shares})")).collect():
-        best_first = np.argsort(np.negative(valid_share), kind="stable")
-        kept = best_first[np.cumprod(np.take(valid_share, best_first)) >= _MIN_COMPLETE_SHARE]
-        dependable[dataset] = [readings[place] for place in sorted(kept)]
+def _fit_indices(labelled: DataFrame) -> dict[str, HealthIndex]:
+    """Fit on every valid reading of every row. `labelled` has one row per cycle."""
+    columns = [*reading_columns(labelled.columns), TARGET]
+    pairwise = column_moments(labelled, [DATASET], columns, PairMoments)
+    models = {name: Gaussian.of_pairs(pairs, TARGET) for (name,), pairs in pairwise.items()}
+    for _ in range(_REFINEMENTS):
+        moments = _expected_moments(labelled, columns, models)
+        models = {name: Gaussian.of(summary) for name, summary in moments.items()}
+    indices = {name: HealthIndex.of(summary) for name, summary in moments.items()}
+    return {name: index for name, index in indices.items() if index.columns}
+
 
-    columns = [*readings, TARGET]
+def _expected_moments(
+    rows: DataFrame, columns: list[str], models: Mapping[str, Gaussian]
+) -> dict[str, Moments]:
+    """The moments that each dataset would have without gaps, as far as its model can tell."""
 
-    def complete_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
+    def completed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
         for batch in batches:
-            for (dataset,), values in split_by_group(as_matrix(batch, columns), [batch[DATASET]]):
-                complete = np.isfinite(values[np.isin(columns, dependable[dataset])]).all(axis=0)
-                if complete.any():
-                    yield (dataset,), values[:, complete]
-
-    labelled = label_failed(cycles).select(DATASET, *readings, clipped(F.col("rul")).alias(TARGET))
-    indices = {
-        dataset: HealthIndex.of(moments.select([*dependable[dataset], TARGET]))
-        for (dataset,), moments in reduce_moments(labelled, complete_rows, columns).items()
+            for (name,), values in split_by_group(as_matrix(batch, columns), [batch[DATASET]]):
+                filled, doubt = models[name].complete(values[np.isin(columns, models[name].columns)])
+                yield from (((name, "filled"), filled), ((name, "doubt"), doubt))
+
+    parts = reduce_moments(rows.select(DATASET, *columns), completed, columns=[])
+    return {
+        name: parts[name, "filled"]._replace(
+            columns=model.columns,
+            scatter=parts[name, "filled"].scatter + parts[name, "doubt"].scatter,
+        )
+        for name, model in models.items()
     }
-    return {dataset: index for dataset, index in indices.items() if index.columns}
 
 
 def _terms(cycles: DataFrame, indices: Mapping[str, HealthIndex]) -> DataFrame:
