@@ -19,15 +19,60 @@ from fleetlife.models import linear
 from fleetlife.models.design import TARGET, FeatureSpace
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.moments import Group, Moments, column_moments
-from fleetlife.schema import DATASET, ENGINE, SPLIT, reading_columns
+from fleetlife.runtime import checkpoint
+from fleetlife.schema import CYCLE, DATASET, ENGINE, SPLIT, reading_columns
 
 # The fold of the engines that no member trains on; they get the mean of all members.
 _HELD_OUT = "held_out"
 _RIDGE_ALPHA = 0.01
 # Estimates within the same band of this many cycles share an interval.
 _BAND_CYCLES = 5
-# A band with fewer train cycles than this says too little, and gets the whole range of targets.
-_MIN_BAND_ROWS = 20
+# The errors of the whole dataset count in each band as much as this many of the band's own rows.
+_POOLED_ROWS = 20
+# What every engine's rows weigh together, so that a long-running one doesn't set all bounds.
+_ENGINE_WEIGHT = 1_000_000_000
+
+
+@dataclass(frozen=True)
+class Bands:
+    """For each dataset and band of estimates, the bounds between which the target is expected."""
+
+    bounds: Lookup
+
+    @classmethod
+    def fit(cls, estimates: DataFrame, coverage: float = 0.9) -> "Bands":
+        """Calibrate on cycles with `target`, their engine's `last_cycle` and a capped `predicted`.
+
+        A band's quantiles of the error are shrunk towards those of all bands, and the more so the
+        fewer rows it has.
+        """
+        centre = (F.col("band") + 0.5) * _BAND_CYCLES
+        weight = F.ceil(_ENGINE_WEIGHT / F.greatest("last_cycle", F.lit(RUL_CAP)))
+        # Targets are whole numbers up to the cap, so a dataset has few distinct errors.
+        errors = checkpoint(
+            _banded(estimates)
+            .groupBy(DATASET, "band", (F.col(TARGET) - centre).alias("error"))
+            .agg(F.sum(weight).alias("weight"), F.count("*").alias("n"))
+        )
+        tail = (1 - coverage) / 2
+        quantiles = F.percentile("error", [tail, 1 - tail], F.col("weight"))
+        own = errors.groupBy(DATASET, "band").agg(quantiles.alias("own"), F.sum("n").alias("n"))
+        pooled = errors.groupBy(DATASET).agg(quantiles.alias("pooled"))
+        every_band = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(RUL_CAP // _BAND_CYCLES)))
+        trust = F.col("n") / (F.col("n") + _POOLED_ROWS)
+        shrunk = F.transform(
+            "pooled", lambda q, i: centre + q + F.zeroifnull(trust * (F.col("own")[i] - q))
+        )
+        bands = pooled.withColumn("band", every_band).join(own, [DATASET, "band"], "left")
+        return cls(Lookup.of(bands.select(DATASET, "band", shrunk.alias("ends")), [DATASET, "band"]))
+
+    def bound(self, estimates: DataFrame) -> DataFrame:
+        """Add `lower_bound` and `upper_bound`, which enclose `predicted`."""
+        return self.bounds.join(_banded(estimates), "left").select(
+            *estimates.columns,
+            F.expr("least(predicted, greatest(ends[0], 0)) AS lower_bound"),
+            F.expr(f"greatest(predicted, least(ends[1], {RUL_CAP})) AS upper_bound"),
+        )
 
 
 @dataclass(frozen=True)
@@ -36,7 +81,7 @@ class IntervalEnsemble:
 
     space: FeatureSpace
     members: dict[Group, linear.LinearModel]
-    bands: Lookup
+    bands: Bands
 
     @classmethod
     def fit(cls, rows: DataFrame, coverage: float = 0.9, n_folds: int = 10) -> "IntervalEnsemble":
@@ -57,25 +102,18 @@ class IntervalEnsemble:
             }
             members |= {(dataset, name): m for name, m in _members(folds, list(ranges)).items()}
 
-        # Targets are whole numbers up to the cap, so the exact percentile holds few values.
-        tail = (1 - coverage) / 2
-        bands = (
-            _estimates(folded.where(is_train), space, members)
-            .groupBy(DATASET, "band")
-            .agg(F.percentile(TARGET, [tail, 1 - tail]).alias("bounds"), F.count("*").alias("n"))
-            .where(F.col("n") >= _MIN_BAND_ROWS)
-        )
-        return cls(space, members, Lookup.of(bands.drop("n"), [DATASET, "band"]))
+        estimates = _estimates(folded.where(is_train), space, members)
+        ended = estimates.withColumn("last_cycle", F.col(CYCLE) + F.col("rul"))
+        return cls(space, members, Bands.fit(ended, coverage))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the readings by `predicted`, `lower_bound` and `upper_bound`."""
         scored = _estimates(rows.withColumn("fold", F.lit(_HELD_OUT)), self.space, self.members)
-        return self.bands.join(scored, "left").select(
-            *rows.drop(*self.space.readings).columns,
-            "predicted",
-            F.expr("least(predicted, coalesce(bounds[0], 0)) AS lower_bound"),
-            F.expr(f"greatest(predicted, coalesce(bounds[1], {RUL_CAP})) AS upper_bound"),
-        )
+        return self.bands.bound(scored.select(*rows.drop(*self.space.readings).columns, "predicted"))
+
+
+def _banded(estimates: DataFrame) -> DataFrame:
+    return estimates.withColumn("band", F.floor(F.col("predicted") / _BAND_CYCLES))
 
 
 def _estimates(
@@ -83,11 +121,8 @@ def _estimates(
 ) -> DataFrame:
     estimate = F.col("predicted")
     possible = F.when(estimate < 0, 0).when(estimate > RUL_CAP, RUL_CAP).otherwise(estimate)
-    return (
-        linear.predict_by(space.vectorize(rows), [DATASET, "fold"], members)
-        .withColumn("predicted", possible)
-        .withColumn("band", F.floor(estimate / _BAND_CYCLES))
-    )
+    scored = linear.predict_by(space.vectorize(rows), [DATASET, "fold"], members)
+    return scored.withColumn("predicted", possible)
 
 
 def _members(folds: Mapping[str, Moments], features: list[str]) -> dict[str, linear.LinearModel]:
