@@ -1,8 +1,10 @@
-"""A recurrent network that estimates remaining life from an engine's recent readings.
+"""A recurrent network that estimates remaining life from an engine's whole history of readings.
 
-It is an echo state network (Jaeger, 2001): the recurrent layer has fixed random weights, and only
-the linear readout is trained. Training is then one exact, distributed aggregation over all rows,
-where gradient descent would need many passes whose result depends on the partitioning.
+Its recurrent layer is linear and diagonal, as in a linear recurrent unit (Orvieto et al., 2023).
+Such a state composes exactly, so it is carried along a history of any length, even one that is
+spread over many tasks. A fixed random layer adds the non-linearity, and only the readout is
+trained, as in an echo state network (Jaeger, 2001). Training is then one exact, distributed
+aggregation over all rows.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -29,41 +31,31 @@ _READOUT_PENALTY = 1e-8
 
 @dataclass(frozen=True)
 class EchoStateNetwork:
-    """`units` leaky tanh neurons read the last `steps` rows of an engine, oldest first."""
+    """A leaky integrator for every reading and each of `spans`, followed by `units` tanh neurons."""
 
-    units: int = 48
-    steps: int = 30
-    spectral_radius: float = 0.5
+    spans: tuple[int, ...] = (8, 30, 120)
+    units: int = 32
     input_scale: float = 0.1
     seed: int = SEED
 
+    def layout(self, readings: Sequence[str], keep: Sequence[str] = ()) -> Layout:
+        """What a segment needs to continue the recurrence of the segment before it."""
+        return Layout(readings, list(keep), spans=self.spans)
+
+    def n_outputs(self, n_readings: int) -> int:
+        return n_readings * len(self.spans) + self.units
+
     def states(self, series: Series) -> np.ndarray:
-        """The final state for every row, from readings scaled to about [0, 1].
+        """The outputs of both layers at every row, from readings scaled to about [0, 1].
 
-        An invalid reading repeats the one before it, and a short history its first row.
+        An integrator starts at its first valid reading, and keeps its state over invalid ones.
         """
+        memory = np.vstack([series.exponential_average(span) for span in self.spans])
+        memory = np.nan_to_num(memory - 0.5)
         random = np.random.default_rng(self.seed)
-        recurrent = random.normal(size=(self.units, self.units))
-        recurrent *= self.spectral_radius / np.abs(np.linalg.eigvals(recurrent)).max()
-        inward = random.normal(scale=self.input_scale, size=(self.units, len(series.values)))
+        weights = random.normal(scale=self.input_scale, size=(self.units, len(memory)))
         bias = random.normal(scale=0.3, size=(self.units, 1))
-        # Fast and slow neurons together let the readout see level as well as trend.
-        leak = np.geomspace(1 / self.steps, 0.5, self.units)[:, None]
-
-        # The state, the readings and a constant share one buffer, so a step is one product.
-        weights = np.hstack([recurrent, inward, bias])
-        inputs = np.ones((weights.shape[1], series.values.shape[1]))
-        state, signal = inputs[: self.units], inputs[self.units : -1]
-        state[:] = 0
-        change = np.empty_like(state)
-        for back in reversed(range(self.steps)):
-            np.subtract(series.lag(back), 0.5, out=signal)
-            signal[np.isnan(signal)] = 0
-            np.tanh(np.matmul(weights, inputs, out=change), out=change)
-            change -= state
-            change *= leak
-            state += change
-        return state
+        return np.vstack([memory, np.tanh(weights @ memory + bias)])
 
 
 @dataclass(frozen=True)
@@ -80,8 +72,8 @@ class SequenceModel:
     ) -> "SequenceModel":
         """Learn capped remaining life from engines that ran until failure."""
         scaler = Scaler(fit_ranges(cycles, reading_columns(cycles.columns)))
-        layout = Layout(scaler.columns, reach=network.steps)
-        units = [f"unit_{number}" for number in range(network.units)]
+        layout = network.layout(scaler.columns)
+        units = [f"unit_{number}" for number in range(network.n_outputs(len(scaler.columns)))]
 
         def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
             for chunk in chunks(batches, layout):
@@ -99,7 +91,7 @@ class SequenceModel:
     def predict(self, cycles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Every distinct cycle of a known dataset with `last_cycle`, `keep` and `predicted`."""
         network, readouts = self.network, self.readouts
-        layout = Layout(self.scaler.columns, list(keep), reach=network.steps)
+        layout = network.layout(self.scaler.columns, keep)
         kept = [*CYCLE_KEY, "last_cycle", *keep]
 
         def estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
