@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import nan_as_null, quoted, rewrite
 from fleetlife.operators.ordering import latest_rows
-from fleetlife.schema import CYCLE, CYCLE_KEY, ENGINE, reading_columns
+from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE, reading_columns
 
 # Of several messages about one cycle, the greatest by these columns is the current one.
 PRECEDENCE = ["received_at", "message_id"]
+# What stored cycles are bucketed by. The hash of a number depends on its type.
+ENGINE_BUCKET = [DATASET, f"bigint({ENGINE})"]
 _HAS_ADDRESS = f"{ENGINE} IS NOT NULL AND {CYCLE} IS NOT NULL"
 
 

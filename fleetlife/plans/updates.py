@@ -3,29 +3,36 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import nan_as_null, rewrite
 from fleetlife.operators import feed, history
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.segments import distinct_cycles
-from fleetlife.runtime import checkpoint
-from fleetlife.schema import ENGINE_KEY, reading_columns, sensor_columns
+from fleetlife.runtime import SEGMENT_CYCLES, checkpoint
+from fleetlife.schema import CYCLE, ENGINE_KEY, reading_columns, sensor_columns
 from fleetlife.sources.store import StoredTable
 
 TRACKED_FEATURES = (history.Feature("rolling_mean", 10), history.Feature("ewma", 10))
 
 
+def cycle_table(spark: SparkSession, path: str) -> StoredTable:
+    """A table of cycles in buckets by engine and segment, so that an update costs what it touches."""
+    return StoredTable(spark, path, [*feed.ENGINE_BUCKET, f"{CYCLE} div {SEGMENT_CYCLES.of(spark)}"])
+
+
 def store_cycles(table: StoredTable, cycles: DataFrame) -> None:
     """Start a telemetry table with one row per cycle, and NaN as null."""
     table.overwrite(rewrite(distinct_cycles(cycles), reading_columns(cycles.columns), nan_as_null))
 
 
 def merge_feed(table: StoredTable, messages: DataFrame, quarantine: StoredTable) -> None:
-    """Upsert messages into a telemetry table. Readers see the old table or the new one."""
+    """Upsert messages into their buckets of a table. Readers see the old table or the new one."""
     quarantine.overwrite(feed.unaddressed(messages).dropDuplicates(["message_id"]))
-    table.overwrite(feed.apply_messages(table.read(), messages))
+    buckets = table.buckets_of(feed.addressed(messages))
+    merged = feed.apply_messages(table.read(buckets), messages)
+    table.replace_buckets(buckets, merged, {"message_id": None, "change_kind": "untouched"})
 
 
 def store_features(
@@ -48,10 +55,11 @@ def refresh_features(
     are marked `refreshed`. Running the refresh again gives the same table.
     """
     changed = Lookup.of(feed.addressed(messages).select(*ENGINE_KEY).distinct(), ENGINE_KEY)
-    histories = feed.apply_messages(distinct_cycles(changed.join(cycles)), messages)
-    fresh = _feature_columns(checkpoint(histories), features)
-    unchanged = changed.join(table.read(), "left_anti").withColumn("refreshed", F.lit(False))
-    table.overwrite(unchanged.unionByName(fresh.withColumn("refreshed", F.lit(True))))
+    histories = checkpoint(feed.apply_messages(distinct_cycles(changed.join(cycles)), messages))
+    fresh = _feature_columns(histories, features).withColumn("refreshed", F.lit(True))
+    buckets = table.buckets_of(histories)
+    unchanged = changed.join(table.read(buckets), "left_anti").withColumn("refreshed", F.lit(False))
+    table.replace_buckets(buckets, unchanged.unionByName(fresh), {"refreshed": False})
 
 
 def _feature_columns(cycles: DataFrame, features: Sequence[history.Feature]) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import re
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,25 +38,28 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
-    file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(_read(spark, path))
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Create a new document. It appears under its name only once it is complete."""
-    file_system, draft = _resolve(spark, f"{path}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(json.dumps(document, indent=1).encode())
-    finally:
-        stream.close()
+    _write(spark, f"{path}.draft", json.dumps(document, indent=1), replace=False)
     rename(spark, f"{path}.draft", path)
 
 
+def read_hint(spark: SparkSession, path: str) -> str:
+    """The text of a hint, which may be cut short; empty if it is absent or being rewritten."""
+    try:
+        return _read(spark, path) if exists(spark, path) else ""
+    except Py4JJavaError:
+        return ""
+
+
+def write_hint(spark: SparkSession, path: str, text: str) -> None:
+    """Set the text of a file that only saves its readers time. The change is not atomic."""
+    _write(spark, path, text, replace=True)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     file_system, location = _resolve(spark, path)
@@ -63,6 +67,24 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def _read(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def _write(spark: SparkSession, path: str, text: str, replace: bool) -> None:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, replace)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,33 +6,45 @@ has been written:
 
     {table}/v000002/rows/part-*.parquet
     {table}/v000002/manifest.json
+    {table}/latest
+
+`latest` names a recent version, so that finding the current one takes the same time at any age of
+the table. A table can be divided into buckets. An update then writes only the buckets that it
+touches, and its manifest points to the others where they are.
 
 Nothing is ever deleted. `StoredTable.superseded` lists the folders that may be expired. A table
 has one writer at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import latest_rows
-from fleetlife.runtime import concurrently
+from fleetlife.runtime import TABLE_BUCKETS, concurrently, local_table
 from fleetlife.sources import files
 
 _VERSION = re.compile(r"v\d+")
 _MANIFEST = "manifest.json"
+_HINT = "latest"
+_BUCKET = "bucket"
 # Upserts of a like size that are merged into one folder once that many have piled up.
 _MERGE_FAN_IN = 8
 
 
 class StoredTable:
-    """A Parquet table, with JSON `facts` such as fitted state that are committed with its rows."""
+    """A Parquet table, with JSON `facts` such as fitted state that are committed with its rows.
+
+    `bucket_by` are SQL expressions whose hash is a row's bucket. They and the number of buckets
+    are fixed when the table is written whole; updates and readers take them from the manifest.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str] = ()):
+        self.spark, self.path, self.bucket_by = spark, path, list(bucket_by)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -44,58 +56,97 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, **facts) -> None:
         """Replace the table."""
-        self._commit([self._write(rows)], rows.schema, facts)
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't disturb the returned DataFrame."""
+        manifest = self._new_manifest(rows.schema)
+        version, parts = self._write(rows, manifest)
+        self._commit(version, manifest | {"parts": parts, "facts": facts})
+
+    def replace_buckets(
+        self, buckets: Collection[int], rows: DataFrame, elsewhere: Mapping[str, object]
+    ) -> None:
+        """Make `rows` the whole content of the buckets, and leave the files of all others alone.
+
+        `elsewhere` gives the values that some columns now have in those others, such as a flag for
+        the rows that this update changed. Such columns may be new.
+        """
         manifest = self._manifest()
-        return self._read(manifest["versions"], StructType.fromJson(manifest["schema"]))
+        kept = [part for part in manifest["parts"] if _bucket_of(part) not in buckets]
+        version, parts = self._write(rows, manifest)
+        manifest |= {"schema": rows.schema.jsonValue(), "elsewhere": dict(elsewhere)}
+        self._commit(version, manifest | {"parts": kept + parts})
+
+    def buckets_of(self, keys: DataFrame) -> set[int]:
+        """The buckets that hold, or would hold, rows with these keys. An undivided table is one."""
+        bucket = self._manifest()["bucket"] or "0"
+        return {number for (number,) in keys.selectExpr(bucket).distinct().collect()}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or some. Later writes don't disturb the DataFrame."""
+        return self._rows(self._manifest(), buckets)
 
     def facts(self) -> dict:
         return self._manifest()["facts"]
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for other tools to read."""
-        return [self._rows_folder(version) for version in self._manifest()["versions"]]
+        return [f"{self.path}/{part}" for part in self._manifest()["parts"]]
 
     def superseded(self) -> list[str]:
         """The folders of earlier and abandoned writes that the table no longer needs."""
-        live = self._manifest()["versions"]
-        earlier = _versions(self.spark, self.path)
-        earlier = earlier[: earlier.index(live[-1])]
+        manifest, earlier = self._manifest(), _all_versions(self.spark, self.path)
+        live = set(map(_version_of, manifest["parts"]))
+        earlier = earlier[: earlier.index(manifest["version"])]
         return [f"{self.path}/{name}" for name in earlier if name not in live]
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+    def _save(self, rows: DataFrame, folder: str, partition_by: list[str]) -> None:
+        rows.write.parquet(folder, partitionBy=partition_by)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame) -> str:
-        """Write the rows to a new version, which readers ignore until it is committed."""
-        version = _next_version(self.spark, self.path)
-        self._save(rows, self._rows_folder(version))
-        return version
-
-    def _read(self, versions: Sequence[str], schema: StructType) -> DataFrame:
-        return self._load([files.literal_path(self._rows_folder(v)) for v in versions], schema)
+    def _new_manifest(self, schema: StructType) -> dict:
+        bucket = f"pmod(xxhash64({', '.join(self.bucket_by)}), {TABLE_BUCKETS.of(self.spark)})"
+        layout = {"schema": schema.jsonValue(), "bucket": bucket if self.bucket_by else None}
+        return layout | {"parts": [], "elsewhere": {}, "facts": {}}
 
-    def _commit(self, versions: Sequence[str], schema: StructType, facts: dict) -> None:
-        manifest = {"versions": versions, "facts": facts, "schema": schema.jsonValue()}
-        files.write_json(self.spark, f"{self.path}/{versions[-1]}/{_MANIFEST}", manifest)
+    def _write(self, rows: DataFrame, manifest: dict) -> tuple[str, list[str]]:
+        """Write a new version, which readers ignore until it is committed, and list its folders."""
+        version = _next_version(self.spark, self.path)
+        folder = f"{self.path}/{version}/rows"
+        if not manifest["bucket"]:
+            self._save(rows, folder, [])
+            return version, [f"{version}/rows"]
+        bucketed = rows.withColumn(_BUCKET, F.expr(manifest["bucket"])).hint("rebalance", _BUCKET)
+        self._save(bucketed, folder, [_BUCKET])
+        names = (entry.name for entry in files.entries(self.spark, folder))
+        return version, [f"{version}/rows/{name}" for name in names if name.startswith(_BUCKET)]
+
+    def _rows(self, manifest: dict, buckets: Collection[int] | None) -> DataFrame:
+        parts = [p for p in manifest["parts"] if buckets is None or _bucket_of(p) in buckets]
+        if not manifest["elsewhere"]:
+            return self._read(parts, manifest)
+        newest = [part for part in parts if _version_of(part) == manifest["version"]]
+        older = self._read(sorted(set(parts) - set(newest)), manifest)
+        values = {name: F.lit(value) for name, value in manifest["elsewhere"].items()}
+        return self._read(newest, manifest).union(older.withColumns(values))
+
+    def _read(self, parts: Sequence[str], manifest: dict) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        if not parts:
+            return local_table(self.spark, [], schema.toDDL())
+        return self._load([files.literal_path(f"{self.path}/{part}") for part in parts], schema)
+
+    def _commit(self, version: str, manifest: dict) -> None:
+        _publish(self.spark, self.path, version, manifest | {"version": version})
 
     def _manifest(self) -> dict:
         return load_state(self.spark, self.path)
 
-    def _rows_folder(self, version: str) -> str:
-        return f"{self.path}/{version}/rows"
-
 
 class CsvTable(StoredTable):
     """A table in CSV with a header. It is read as other tools would: with inferred types."""
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.csv(folder, header=True)
+    def _save(self, rows: DataFrame, folder: str, partition_by: list[str]) -> None:
+        rows.write.partitionBy(*partition_by).csv(folder, header=True)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.csv(folders, header=True, inferSchema=True)
@@ -110,35 +161,45 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], precedence: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        precedence: Sequence[str],
+        bucket_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, bucket_by)
         self.key, self.precedence = list(key), list(precedence)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows; those that lose to a stored row of their key have no effect."""
-        levels = self._levels()
-        levels[self._write(self._winners(rows))] = level = 0
-        while len(run := [v for v in levels if levels[v] == level]) >= _MERGE_FAN_IN:
-            merged = self._write(self._winners(self._read(run, rows.schema)))
-            level += 1
-            levels = {v: levels[v] for v in levels if v not in run} | {merged: level}
-        self._commit(list(levels), rows.schema, {"levels": levels})
-
-    def read(self, matching: Lookup | None = None) -> DataFrame:
-        """The current rows, or only those whose part of the key is listed in `matching`."""
+        manifest = self._manifest() if self.exists() else self._new_manifest(rows.schema)
+        # The live folders, and how often the rows of each have been merged.
+        levels = manifest["facts"].get("levels") or dict.fromkeys(manifest["parts"], 0)
+        level = 0
+        while True:
+            version, parts = self._write(self._winners(rows), manifest)
+            levels |= dict.fromkeys(parts, level)
+            run = [part for part in levels if levels[part] == level]
+            if len(set(map(_version_of, run))) < _MERGE_FAN_IN:
+                break
+            levels = {part: merges for part, merges in levels.items() if merges != level}
+            rows, level = self._read(run, manifest), level + 1
+        self._commit(version, manifest | {"parts": list(levels), "facts": {"levels": levels}})
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The winning rows, of all buckets or some."""
         manifest = self._manifest()
-        rows = self._read(manifest["versions"], StructType.fromJson(manifest["schema"]))
-        if matching is not None:
-            rows = matching.join(rows, "left_semi").select(*rows.columns)
-        return self._winners(rows) if len(manifest["versions"]) > 1 else rows
-
-    def _levels(self) -> dict[str, int]:
-        """The live versions, oldest first, and how often the rows of each have been merged."""
-        if not self.exists():
-            return {}
+        return self._settled(self._rows(manifest, buckets), manifest)
+
+    def matching(self, keys: Lookup) -> DataFrame:
+        """The winning rows whose part of the key is listed. Only their buckets are read."""
         manifest = self._manifest()
-        return manifest["facts"].get("levels") or dict.fromkeys(manifest["versions"], 0)
+        rows = self._rows(manifest, self.buckets_of(keys.table))
+        return self._settled(keys.join(rows, "left_semi").select(*rows.columns), manifest)
+
+    def _settled(self, rows: DataFrame, manifest: dict) -> DataFrame:
+        return self._winners(rows) if len(set(map(_version_of, manifest["parts"]))) > 1 else rows
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.key, self.precedence)
@@ -155,7 +216,7 @@ def store_all(
 
 def save_state(spark: SparkSession, path: str, state: dict) -> None:
     """Store fitted state as the next version of the JSON document at `path`."""
-    files.write_json(spark, f"{path}/{_next_version(spark, path)}/{_MANIFEST}", state)
+    _publish(spark, path, _next_version(spark, path), state)
 
 
 def load_state(spark: SparkSession, path: str) -> dict:
@@ -165,16 +226,44 @@ def load_state(spark: SparkSession, path: str) -> dict:
     return files.read_json(spark, f"{path}/{version}/{_MANIFEST}")
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
+def _publish(spark: SparkSession, path: str, version: str, manifest: dict) -> None:
+    files.write_json(spark, f"{path}/{version}/{_MANIFEST}", manifest)
+    files.write_hint(spark, f"{path}/{_HINT}", version)
+
+
+def _version_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
+def _bucket_of(part: str) -> int:
+    return int(part.partition("=")[2] or 0)
+
+
+def _successor(version: str) -> str:
+    return f"v{int(version[1:]) + 1:06d}"
+
+
+def _all_versions(spark: SparkSession, path: str) -> list[str]:
     """All versions, finished or not, oldest first."""
     names = (entry.name for entry in files.entries(spark, path))
     return sorted(filter(_VERSION.fullmatch, names), key=lambda name: int(name[1:]))
 
 
+def _recent_versions(spark: SparkSession, path: str) -> list[str]:
+    """The versions from the hinted one on. If a stop has left no usable hint, all of them."""
+    hinted = files.read_hint(spark, f"{path}/{_HINT}")
+    if not _VERSION.fullmatch(hinted) or not files.exists(spark, f"{path}/{hinted}/{_MANIFEST}"):
+        return _all_versions(spark, path)
+    versions = [hinted]
+    while files.exists(spark, f"{path}/{_successor(versions[-1])}"):
+        versions.append(_successor(versions[-1]))
+    return versions
+
+
 def _finished_version(spark: SparkSession, path: str) -> str | None:
-    newest_first = reversed(_versions(spark, path))
+    newest_first = reversed(_recent_versions(spark, path))
     return next((v for v in newest_first if files.exists(spark, f"{path}/{v}/{_MANIFEST}")), None)
 
 
 def _next_version(spark: SparkSession, path: str) -> str:
-    return f"v{max((int(name[1:]) for name in _versions(spark, path)), default=0) + 1:06d}"
+    return _successor(["v0", *_recent_versions(spark, path)][-1])

@@ -25,18 +25,18 @@ def track_engines(
     """Keep one row of features per engine and sensor in `{output}/features`.
 
     A late or corrected cycle can change an average however far back it lies, so a fixed-size
-    state per engine can't be exact. The cycles are stored instead, and each batch recomputes the
-    engines that it mentions.
+    state per engine can't be exact. The cycles are stored instead, in buckets by engine. Each
+    batch reads the buckets of the engines that it mentions, and recomputes those engines.
     """
     spark = messages.sparkSession
     sensors = sensor_columns(messages.columns)
-    store = MessageStore(spark, output)
+    store = MessageStore(spark, output, feed.ENGINE_BUCKET)
     table = KeyedTable(spark, f"{output}/features", [*ENGINE_KEY, "sensor"], [BATCH])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         store.add(batch)
         engines = Lookup.of(feed.addressed(batch).select(*ENGINE_KEY).distinct(), ENGINE_KEY)
-        with cached(store.cycles.read(matching=engines)) as histories:
+        with cached(store.cycles.matching(engines)) as histories:
             latest = history.latest_feature_rows(histories, sensors, features)
             table.upsert(latest.withColumn(BATCH, F.lit(batch_id).cast("long")))
 

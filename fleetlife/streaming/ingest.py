@@ -1,5 +1,7 @@
 """Keeping tables of cycles current as raw lines and messages arrive, in any order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.operators import feed
@@ -32,8 +34,8 @@ def ingest_messages(messages: DataFrame, output: str, every: str | None = None)
 class MessageStore:
     """The winning message of every cycle, and a quarantine for those without engine or cycle."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.cycles = KeyedTable(spark, f"{output}/cycles", CYCLE_KEY, feed.PRECEDENCE)
+    def __init__(self, spark: SparkSession, output: str, bucket_by: Sequence[str] = ()):
+        self.cycles = KeyedTable(spark, f"{output}/cycles", CYCLE_KEY, feed.PRECEDENCE, bucket_by)
         self.rejected = KeyedTable(spark, f"{output}/rejected", ["message_id"], ["received_at"])
 
     def add(self, messages: DataFrame) -> None:

@@ -3,8 +3,11 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from fleetlife.operators.lookup import Lookup
 from fleetlife.plans import updates
+from fleetlife.plans.updates import cycle_table
 from fleetlife.runtime import local_table
+from fleetlife.sources import files
 from fleetlife.sources.store import KeyedTable, StoredTable, load_state, save_state
 from fleetlife.sources.tables import read_table, running_engines
 from tests.comparing import assert_same_rows, rows_of
@@ -42,7 +45,7 @@ def test_upserts_keep_the_winners_in_few_folders(spark, tmp_path):
 
 
 def test_merging_a_feed_again_changes_no_reading(spark, awkward, tmp_path):
-    table, quarantine = StoredTable(spark, f"{tmp_path}/a"), StoredTable(spark, f"{tmp_path}/b")
+    table, quarantine = cycle_table(spark, f"{tmp_path}/a"), StoredTable(spark, f"{tmp_path}/b")
     messages = read_table(spark, awkward, "cycle_feed")
     updates.store_cycles(table, running_engines(spark, awkward))
     updates.merge_feed(table, messages, quarantine)
@@ -54,10 +57,45 @@ def test_merging_a_feed_again_changes_no_reading(spark, awkward, tmp_path):
 
 
 def test_refreshing_features_again_changes_nothing(spark, awkward, tmp_path):
-    table, cycles = StoredTable(spark, str(tmp_path)), running_engines(spark, awkward)
+    table, cycles = cycle_table(spark, str(tmp_path)), running_engines(spark, awkward)
     messages = read_table(spark, awkward, "cycle_feed")
     updates.store_features(table, cycles)
     updates.refresh_features(table, cycles, messages)
     once = table.read()
     updates.refresh_features(table, cycles, messages)
     assert_same_rows(table.read(), once)
+
+
+def test_a_feed_for_one_engine_rewrites_one_bucket(spark, fleets, tmp_path):
+    table, quarantine = cycle_table(spark, f"{tmp_path}/a"), StoredTable(spark, f"{tmp_path}/b")
+    messages = read_table(spark, fleets, "cycle_feed")
+    updates.store_cycles(table, running_engines(spark, fleets))
+    updates.merge_feed(table, messages, quarantine)
+    before, n_rows = set(table.folders()), table.read().count()
+    one = messages.dropna(subset=["engine_id", "time_cycles"]).first().message_id
+
+    updates.merge_feed(table, messages.where(f"message_id = {one}"), quarantine)
+    assert len(before) == 8 and len(before - set(table.folders())) == 1
+    changes = table.read().groupBy("change_kind", "message_id").count()
+    assert rows_of(changes, *changes.columns) == [("untouched", None, n_rows - 1), ("updated", one, 1)]
+
+
+def test_looking_keys_up_reads_only_their_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["rank"], bucket_by=["id"])
+    for rank in range(9):
+        table.upsert(spark.range(100, numPartitions=1).selectExpr("id", f"{rank} AS rank"))
+    found = table.matching(Lookup.of(spark.range(7, 8), ["id"]))
+    assert found.collect() == [(7, 8)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 16)
+
+
+def test_old_versions_are_listed_only_if_the_hint_is_damaged(spark, tmp_path, monkeypatch):
+    for number in range(1, 1001):
+        (tmp_path / f"v{number:06d}").mkdir()
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["id"])
+    table.upsert(spark.range(1))
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "entries")
+        table.upsert(spark.range(2))
+    (tmp_path / "latest").write_text("v00")
+    assert (table.version(), table.read().count()) == ("v001002", 2)
