@@ -6,6 +6,7 @@ from fleetlife.models import regimes
 from fleetlife.operators import profiling
 from fleetlife.operators.histograms import column_histograms
 from fleetlife.operators.labels import label_failed
+from fleetlife.operators.onset import drift_onsets
 from fleetlife.operators.scaling import fit_ranges
 from fleetlife.operators.segments import distinct_cycles
 from fleetlife.plans.exploration import explore
@@ -71,6 +72,11 @@ def degradation_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.degradation(failed_engines(spark, folder))
 
 
+def degradation_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """The cycle at which each sensor of each failed engine starts to drift."""
+    return drift_onsets(failed_engines(spark, folder))
+
+
 def operating_regimes(spark: SparkSession, folder: str) -> DataFrame:
     """The operating conditions of each fleet: their settings, and how many cycles ran in them."""
     return regimes.describe_regimes(_in_regimes(spark, folder).drop(*SENSORS))
