@@ -48,32 +48,33 @@ def kaplan_meier(ages: DataFrame) -> DataFrame:
 
 
 def failure_chances(ages: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """For every running engine and horizon, the Kaplan-Meier chance of failing within it.
+    """For every running engine and horizon, the Kaplan-Meier chance of failing within it."""
+    ages = checkpoint(ages)
+    steps = _hazards(ages).where("n_failed > 0")
+    ahead = log_survival_ahead(ages.where("NOT has_failed"), steps, horizons)
+    p_failure = F.abs(F.expm1("log_survival")).alias("p_failure")
+    return ahead.select(DATASET, ENGINE, "horizon_cycles", "age", p_failure)
+
+
+def log_survival_ahead(engines: DataFrame, steps: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Per engine and horizon, `log_survival`: the sum of `log_step` over the ages it has to pass.
 
-    Each age with failures passes its factor to the ages that can reach it, which are no more than
+    Each age with failures passes its step to the ages that can reach it, which are no more than
     the longest horizon. The engines then need only a join on their own age.
     """
-    ages = checkpoint(ages)
     horizon = F.explode(F.lit(list(horizons))).alias("horizon_cycles")
     distance = F.explode(F.sequence(F.lit(1), "horizon_cycles"))
     # Adding at most `horizon` terms in age order makes a longer horizon never less likely.
-    steps = F.sort_array(F.collect_list(F.struct("distance", "log_step")))
-    log_survival = F.aggregate(steps, F.lit(0.0), lambda total, step: total + step["log_step"])
-    chances = (
-        _hazards(ages)
-        .where("n_failed > 0")
-        .select(DATASET, "age", "log_step", horizon)
+    terms = F.sort_array(F.collect_list(F.struct("distance", "log_step")))
+    log_survival = F.aggregate(terms, F.lit(0.0), lambda total, step: total + step["log_step"])
+    sums = (
+        steps.select(DATASET, "age", "log_step", horizon)
         .withColumn("distance", distance)
         .groupBy(DATASET, (F.col("age") - F.col("distance")).alias("age"), "horizon_cycles")
-        .agg((-F.expm1(log_survival)).alias("p_failure"))
-    )
-    running = ages.where("NOT has_failed").select(*ENGINE_KEY, "age", horizon)
-    return (
-        Lookup.of(chances, [DATASET, "age", "horizon_cycles"])
-        .join(running, "left")
-        .select(DATASET, ENGINE, "horizon_cycles", "age", "p_failure")
-        .fillna(0.0, ["p_failure"])
+        .agg(log_survival.alias("log_survival"))
     )
+    by_age = Lookup.of(sums, [DATASET, "age", "horizon_cycles"])
+    return by_age.join(engines.select("*", horizon), "left").fillna(0.0, ["log_survival"])
 
 
 def weibull_fit(ages: DataFrame) -> DataFrame:

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from fleetlife.functions.life import horizon
 from fleetlife.functions.readings import nan_as_null, rewrite
 from fleetlife.models import cox, survival
+from fleetlife.models.joint_cox import JointCox
+from fleetlife.models.linear import weight_table
 from fleetlife.operators import engines, labels, profiling
-from fleetlife.schema import CYCLE_KEY, LABELS, READINGS
+from fleetlife.runtime import output_folder
+from fleetlife.schema import CYCLE_KEY, DATASET, LABELS, READINGS, SENSORS
 from fleetlife.sources.raw_format import parse_truth
+from fleetlife.sources.store import store_all
 from fleetlife.sources.tables import failed_engines, read_table, running_engines
 
 
@@ -79,6 +83,16 @@ def cox_sensor_hazards(spark: SparkSession, folder: str) -> DataFrame:
     return cox.sensor_hazards(first)
 
 
+def cox_engine_survival(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each running engine's own survival curve. The weights and baseline curves are stored."""
+    first = cox.first_readings(failed_engines(spark, folder), running_engines(spark, folder))
+    model = JointCox.fit(first, SENSORS)
+    weights = weight_table(spark, model.weights).selectExpr(DATASET, "feature AS sensor", "weight")
+    tables = {"weights": weights, "baseline": model.baseline()}
+    store_all(spark, output_folder(spark, output), tables)
+    return model.outlook()
+
+
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return labels.label_failed(failed_engines(spark, folder).select(*CYCLE_KEY))
 

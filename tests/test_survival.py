@@ -8,6 +8,7 @@ from fleetlife.models import cox
 from fleetlife.queries import lives
 from fleetlife.runtime import local_table
 from fleetlife.schema import SENSORS
+from fleetlife.sources.store import StoredTable
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
@@ -80,3 +81,28 @@ def test_cox_survives_risks_beyond_the_range_of_a_double(spark):
     [(beta,)] = rows_of(cox.sensor_hazards(local_table(spark, rows, schema)), "beta")
     assert beta == pytest.approx(cox_beta(x, age, np.full(6, True)))
     assert beta < -1000
+
+
+def test_engine_curves_come_from_the_best_joint_weights(spark, folder, tmp_path):
+    actual = lives.cox_engine_survival(spark, folder, str(tmp_path))
+    weights, baselines = (
+        StoredTable(spark, f"{tmp_path}/{name}").read().toPandas() for name in ("weights", "baseline")
+    )
+    expected = []
+    for dataset, own in weights.groupby("dataset"):
+        engines = engines_of(folder).query("dataset == @dataset")
+        x, b = engines[SENSORS].astype(float), own.set_index("sensor").weight[SENSORS].to_numpy()
+        z = ((x - x.mean()) / x.std().where(x.nunique() > 1)).fillna(0).to_numpy()
+        ages, failed, risk = engines.age.to_numpy(), engines.has_failed.to_numpy(), np.exp(z @ b)
+        at_risk = (ages >= ages[failed, None]) * risk
+        steps = 1 / at_risk.sum(axis=1)
+        assert z[failed].sum(axis=0) - steps @ at_risk @ z == pytest.approx(b, abs=1e-7)
+
+        last = baselines.survival[baselines.dataset == dataset].min()
+        assert last == pytest.approx(np.exp(-steps.sum()))
+        for engine, age, r in zip(engines.engine_id[~failed], ages[~failed], risk[~failed]):
+            for horizon in range(10, 151, 10):
+                ahead = steps[(age < ages[failed]) & (ages[failed] <= age + horizon)].sum()
+                expected.append((dataset, engine, horizon, age, r, np.exp(-r * ahead)))
+    assert set(weights.dataset) == set(brute_force.cycles_of(folder).dataset)
+    assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
