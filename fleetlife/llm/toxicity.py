@@ -31,6 +31,9 @@ THRESHOLD = 0.5
 _FOLDS = range(4)
 _CALIBRATION_FOLD = 0
 _ROWS_PER_TRAINING_TASK = 2500
+# An isotonic fit is flat in places. This much of the trees' own probability still ranks the texts
+# there, and keeps scores off 0 and 1.
+_RAW_SHARE = 0.02
 # Larger pieces than usual, because the vocabulary of each is normalised once.
 _PIECE_BYTES = 4 << 20
 
@@ -53,7 +56,9 @@ class ToxicityModel:
             scored = docs.withColumn("score", F.lit(self.prior))
         else:
             margins = _margins(self.trees, _featured(wrapped(docs), self.lexicon))
-            doc = F.col("doc").withField("score", F.col("score"))
+            raw = (1 + F.tanh("margin")) / 2
+            score = (1 - _RAW_SHARE) * F.col("calibrated") + _RAW_SHARE * raw
+            doc = F.col("doc").withField("score", score)
             scored = unwrapped(self.calibration.transform(margins), doc)
         return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
@@ -187,4 +192,4 @@ def _calibration(trees: GBTClassificationModel, rows: DataFrame) -> IsotonicRegr
     """Fit probabilities to margins. A made-up row at each end defines them for any small fold."""
     ends = local_table(rows.sparkSession, [(-1.0, 0), (1.0, 1)], "margin double, label int")
     points = _margins(trees, rows).select("margin", "label").union(ends)
-    return IsotonicRegression(featuresCol="margin", predictionCol="score").fit(points)
+    return IsotonicRegression(featuresCol="margin", predictionCol="calibrated").fit(points)
