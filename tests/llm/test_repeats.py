@@ -13,30 +13,13 @@ from fleetlife.llm.blocks import BLOCK_BYTES
 from fleetlife.llm.passages import CROWDED_ANCHOR
 from fleetlife.llm.substring_dedup import ReferenceBlock, factorize, remove_repeated_words
 from fleetlife.llm.suffix_dedup import Transform, merge, remove_repeated_bytes
-from tests.llm.corpora import bag, documents, in_corpus_order, tangled_corpus
+from tests.llm.corpora import bag, covered, documents, tangled_corpus, unmarked
 from tests.settings import configured
 
 # The second forces many blocks per task, and the routes for common and crowded anchors.
 LIMITS = [{}, {BLOCK_BYTES.setting: 20_000, CROWDED_ANCHOR.setting: 40}]
 
 
-def covered(rows, split, window: int, within_documents: bool):
-    """Every row's id, its units, and whether each lies in a window that starts earlier."""
-    first_seen = {}
-    for number, (doc_id, text) in enumerate(in_corpus_order(rows)):
-        units = split((text or "").encode())
-        marks = [False] * len(units)
-        for start in range(len(units) - window + 1):
-            place = (number, start) if within_documents else doc_id
-            if first_seen.setdefault(units[start : start + window], place) != place:
-                marks[start : start + window] = [True] * window
-        yield doc_id, units, marks
-
-
-def unmarked(units, marks) -> list:
-    return [unit for unit, mark in zip(units, marks, strict=True) if not mark]
-
-
 @pytest.mark.parametrize(("limits", "length"), [(LIMITS[0], 50), (LIMITS[1], 50), (LIMITS[1], 13)])
 def test_bytes_match_brute_force(spark, limits, length):
     rows = tangled_corpus()
