@@ -6,7 +6,8 @@ then shows only among cycles of the same regime.
 
 from collections.abc import Mapping
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,31 +19,51 @@ from fleetlife.operators.sampling import SEED
 from fleetlife.operators.scaling import Scaler, fit_ranges
 from fleetlife.operators.segments import distinct_cycles
 from fleetlife.runtime import checkpoint, concurrently
-from fleetlife.schema import DATASET, setting_columns
+from fleetlife.schema import CYCLE_KEY, DATASET, setting_columns
 
 REGIME = "regime_no"
 
+# A further regime is real if it divides the scatter within regimes by at least this much.
+_SCATTER_RATIO = 8
+# Scatter below this share of the total is measurement noise.
+_NOISE_SHARE = 1e-4
+# No point weighs more than one part in this many of its dataset.
+_PARTS = 10_000
 
-def with_regimes(cycles: DataFrame, n_regimes: Mapping[str, int | None]) -> DataFrame:
+
+def with_regimes(
+    cycles: DataFrame, n_regimes: Mapping[str, int | None], max_regimes: int = 10
+) -> DataFrame:
     """Add the `regime_no` of every row; null if one of its settings is invalid.
 
-    A dataset has one regime unless `n_regimes` says otherwise. Regimes are k-means clusters of the
-    distinct, min-max scaled settings, and are numbered from 1 in the order of their centres.
+    Regimes are k-means clusters of the min-max scaled settings of the distinct cycles, and are
+    numbered from 1 in the order of their centres. Where `n_regimes` has no count, it is the one up
+    to `max_regimes` at which the scatter collapses most, or 1 if the scatter only shrinks gradually.
     """
     spark, settings = cycles.sparkSession, setting_columns(cycles.columns)
     copies = {f"_scaled_{name}": F.col(quoted(name)) for name in settings}
     rows = cycles.withColumns(copies)
-    points = checkpoint(rows.select(DATASET, *copies).distinct())
+    distinct = distinct_cycles(rows.select(*CYCLE_KEY, *copies))
+    points = checkpoint(distinct.groupBy(DATASET, *copies).count())
     scaler = Scaler(fit_ranges(points, list(copies)))
     valid_points = scaler.transform(points).dropna()
-    sizes = dict(valid_points.groupBy(DATASET).count().collect())
+    weight, axes = F.col("count"), [F.col(quoted(name)) for name in copies]
+    scatter = sum(F.sum(weight * x * x) - F.sum(weight * x) ** 2 / F.sum(weight) for x in axes)
+    summaries = valid_points.groupBy(DATASET).agg(F.count("*"), F.sum(weight), scatter)
+    sizes = {dataset: figures for dataset, *figures in summaries.collect()}
 
     def centres(dataset: str) -> list[list[float]]:
-        if (k := min(n_regimes.get(dataset) or 1, sizes[dataset])) < 2:
-            return [[0.0] * len(settings)]
+        (n_points, n_cycles, total), given = sizes[dataset], n_regimes.get(dataset)
         own = valid_points.where(F.col(DATASET) == dataset)
-        vectors = own.select(array_to_vector(F.array(*copies)).alias("features"))
-        model = KMeans(k=k, seed=SEED).fit(vectors)
+        # MLlib chooses its first centres without regard to weights, so heavy points come in parts.
+        n_parts = F.ceil(weight * (_PARTS / n_cycles)).cast("int")
+        parts = F.explode(F.array_repeat(weight / n_parts, n_parts)).alias("count")
+        vectors = own.select(array_to_vector(F.array(*copies)).alias("features"), parts)
+        most = min(given or max_regimes, n_points)
+        counts = [k for k in range(2, most + 1) if k == most or not given]
+        fits = list(concurrently(spark, lambda k: _clustering(vectors, k), counts).values())
+        if not fits or not (model := fits[0] if given else _at_collapse(fits, total)):
+            return [[0.0] * len(settings)]
         return sorted(centre.tolist() for centre in model.clusterCenters())
 
     fitted = list(concurrently(spark, centres, sizes).items())
@@ -57,6 +78,18 @@ def with_regimes(cycles: DataFrame, n_regimes: Mapping[str, int | None]) -> Data
     )
 
 
+def _clustering(vectors: DataFrame, k: int) -> KMeansModel:
+    return KMeans(k=k, weightCol="count", initSteps=4, seed=SEED).fit(vectors)
+
+
+def _at_collapse(fits: list[KMeansModel], total_scatter: float) -> KMeansModel | None:
+    """Of the fits with 2, 3, ... clusters, the one that gains most on the one before, if enough."""
+    scatters = np.array([total_scatter, *(fit.summary.trainingCost for fit in fits)])
+    scatters += _NOISE_SHARE * total_scatter
+    ratios = scatters[:-1] / scatters[1:]
+    return fits[ratios.argmax()] if ratios.max() >= _SCATTER_RATIO else None
+
+
 def describe_regimes(cycles: DataFrame) -> DataFrame:
     """For every regime of `with_regimes`, its distinct cycles and its mean settings."""
     means = [F.avg(name).alias(name) for name in setting_columns(cycles.columns)]

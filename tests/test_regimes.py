@@ -9,7 +9,7 @@ from fleetlife.operators.labels import label_failed
 from fleetlife.queries import sensors
 from fleetlife.runtime import local_table
 from fleetlife.schema import SENSORS, SETTINGS
-from fleetlife.sources.tables import CYCLE_KEY_SCHEMA
+from fleetlife.sources.tables import CYCLE_KEY_SCHEMA, failed_engines
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
@@ -28,6 +28,19 @@ def test_planted_regimes_and_wear_are_found(spark):
     assert wear[2:] == pytest.approx((60, 1, -1), abs=1e-4)
 
 
+def test_the_number_of_regimes_is_inferred_without_a_catalog(spark, fleets):
+    cycles = failed_engines(spark, fleets).where("dataset IN ('FL01', 'FL02')")
+    placed = regimes.with_regimes(cycles, {"FL02": None}).groupBy("dataset").max("regime_no")
+    assert dict(placed.collect()) == {"FL01": 1, "FL02": 6}
+
+
+def test_a_setting_weighs_as_much_as_its_distinct_cycles(spark):
+    rows = [("a", 1, cycle, float(cycle % 2)) for cycle in range(4000)] + [("a", 2, 1, 3.0)] * 9000
+    cycles = local_table(spark, rows, f"{CYCLE_KEY_SCHEMA}, setting_1 double")
+    placed = regimes.with_regimes(cycles, {"a": 2}).select("setting_1", "regime_no").distinct()
+    assert dict(placed.collect()) == {0: 1, 1: 2, 3: 2}
+
+
 def test_fleet_reports_equal_a_direct_calculation(spark, folder, fleets):
     found = sensors.operating_regimes(spark, folder).toPandas()
     if folder == fleets:
