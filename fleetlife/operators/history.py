@@ -124,35 +124,53 @@ def feature_table(
     cycles: DataFrame, wanted: Sequence[SensorFeature], passengers: Sequence[str] = ()
 ) -> DataFrame:
     """One row per cycle: its key, its engine's `last_cycle`, the passengers and the features."""
-    layout = _layout(wanted, passengers)
-    kept = [*CYCLE_KEY, "last_cycle", *passengers]
-    names = [feature.column_for(sensor) for sensor, feature in wanted]
+    return Histories.of(cycles, wanted, passengers).table(wanted, passengers)
 
-    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, layout):
-            features = map(_nullable, _picked(chunk, layout, wanted))
-            yield pa.record_batch([*map(chunk.column, kept), *features], names=kept + names)
-
-    return segmented(cycles, layout).mapInArrow(compute, result_schema(cycles, layout, kept, names))
-
-
-def feature_moments(
-    cycles: DataFrame, wanted: Sequence[SensorFeature], passengers: Sequence[str] = ()
-) -> dict[str, Moments]:
-    """Per dataset, the moments of the passengers and features of `feature_table`.
 
-    The features are reduced where they are computed, so the wide table never exists.
-    """
-    layout = _layout(wanted, passengers)
-    names = [*passengers, *(feature.column_for(sensor) for sensor, feature in wanted)]
-
-    def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
-        for chunk in chunks(batches, layout):
-            values = np.vstack([as_matrix(chunk.rows, passengers), *_picked(chunk, layout, wanted)])
-            yield from split_by_group(values, [chunk.column(DATASET)])
-
-    moments = reduce_moments(segmented(cycles, layout), matrices, names)
-    return {dataset: summary for (dataset,), summary in moments.items()}
+@dataclass(frozen=True)
+class Histories:
+    """Cycles that are packed for some features. Caching `segments` lets several passes share it."""
+
+    cycles: DataFrame
+    layout: Layout
+    segments: DataFrame
+
+    @classmethod
+    def of(
+        cls, cycles: DataFrame, wanted: Sequence[SensorFeature], passengers: Sequence[str] = ()
+    ) -> "Histories":
+        layout = _layout(wanted, passengers)
+        return cls(cycles, layout, segmented(cycles, layout))
+
+    def table(self, wanted: Sequence[SensorFeature], passengers: Sequence[str] = ()) -> DataFrame:
+        """The `feature_table` of some of the features and passengers."""
+        layout, kept = self.layout, [*CYCLE_KEY, "last_cycle", *passengers]
+        names = [feature.column_for(sensor) for sensor, feature in wanted]
+
+        def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, layout):
+                features = map(_nullable, _picked(chunk, layout, wanted))
+                yield pa.record_batch([*map(chunk.column, kept), *features], names=kept + names)
+
+        return self.segments.mapInArrow(compute, result_schema(self.cycles, layout, kept, names))
+
+    def moments(
+        self, wanted: Sequence[SensorFeature], passengers: Sequence[str] = ()
+    ) -> dict[str, Moments]:
+        """Per dataset, the moments of the passengers and features of `table`.
+
+        The features are reduced where they are computed, so the wide table never exists.
+        """
+        layout = self.layout
+        names = [*passengers, *(feature.column_for(sensor) for sensor, feature in wanted)]
+
+        def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
+            for chunk in chunks(batches, layout):
+                values = [as_matrix(chunk.rows, passengers), *_picked(chunk, layout, wanted)]
+                yield from split_by_group(np.vstack(values), [chunk.column(DATASET)])
+
+        moments = reduce_moments(self.segments, matrices, names)
+        return {dataset: summary for (dataset,), summary in moments.items()}
 
 
 def _by_sensor(

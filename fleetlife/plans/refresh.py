@@ -2,7 +2,7 @@
 
 import json
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +33,12 @@ def refresh_layers(
 
     Every table records what it was built from. It is rebuilt only if it is unfinished, or if that
     input or the parameters have changed. Rejected lines go to the layer `{silver}/_rejected`.
+    Tables whose file is gone or has no usable line stay as they are, and are not described.
     """
     silver, gold = Layer(spark, silver_path), Layer(spark, gold_path)
     quarantine = Layer(spark, f"{silver_path}/_rejected")
 
-    def refresh(dataset: str) -> None:
+    def refresh(dataset: str) -> bool:
         delivery = files.entries(spark, f"{raw_path}/{text_files.telemetry_file(dataset, 'train')}")
         origin = json.dumps([delivery, asdict(rules)])
         if not _is_built_from(silver.table(dataset), origin):
@@ -45,15 +46,18 @@ def refresh_layers(
             quarantine.table(dataset).overwrite(loaded.rejected)
             if loaded.report.n_records == 0:
                 _log.warning("%s has no usable line; its tables stay as they are", dataset)
-                return
+                return False
             build_silver(loaded.cycles, silver_path, rules, origin=origin)
 
         origin = json.dumps([origin, silver.table(dataset).version(), asdict(recipe)])
         if not _is_built_from(gold.table(dataset), origin):
             build_gold_table(silver, gold, dataset, recipe, origin=origin)
+        return True
 
-    concurrently(spark, refresh, text_files.delivered_datasets(spark, raw_path, "train"))
-    return union_all([describe_layer(silver, "silver"), describe_layer(gold, "gold")])
+    outcomes = concurrently(spark, refresh, text_files.delivered_datasets(spark, raw_path, "train"))
+    current = [dataset for dataset, is_usable in outcomes.items() if is_usable]
+    layers = {"silver": replace(silver, only=current), "gold": replace(gold, only=current)}
+    return union_all(describe_layer(layer, name) for name, layer in layers.items())
 
 
 def describe_layer(layer: Layer, name: str) -> DataFrame:

@@ -101,3 +101,11 @@ def test_refresh_redoes_only_what_is_unfinished_or_outdated(spark, raw, tmp_path
     with (raw / "train_A.txt").open("a") as file:
         file.write("\n7 3 0.1 0.2 100 7.0")
     assert refresh() == ([2, 4], {(5, 2, 5)})
+
+
+def test_refresh_does_not_report_a_dataset_that_became_junk(spark, raw, tmp_path):
+    paths = str(raw), str(tmp_path / "silver"), str(tmp_path / "gold")
+    assert refresh_layers(spark, *paths, recipe=RECIPE).count() == 2
+    # Corrupted on purpose.
+    (raw / "train_A.txt").write_text("no telemetry today")
+    assert refresh_layers(spark, *paths, recipe=RECIPE).count() == 0

@@ -4,16 +4,21 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators import history, sampling
+from fleetlife.operators.engines import ByDataset
+from fleetlife.operators.featurizer import FeatureRecipe
 from fleetlife.operators.labels import label_failed
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import SLICE, numbered, sliced
 from fleetlife.operators.segments import pack
+from fleetlife.plans.gold import featured
 from fleetlife.queries import features, intake, lives, training
 from fleetlife.runtime import BROADCAST_ROWS, SLICE_ROWS, shared_folder
+from fleetlife.schema import CYCLE_KEY
 from fleetlife.sources.layers import Layer
 from fleetlife.sources.tables import failed_engines
 from tests.comparing import assert_same_rows, rows_of
@@ -99,6 +104,34 @@ def test_only_a_measured_small_table_is_broadcast(spark):
             assert ("Broadcast" in executed_plan(joined), joined.count()) == (is_broadcast, size)
 
 
+def test_a_large_lookup_is_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    counted = spark.range(50).select(F.udf(lambda n: calls.add(1) or n, "long")("id").alias("id"))
+    with configured(spark, {BROADCAST_ROWS.setting: 10}):
+        assert Lookup.of(counted, ["id"]).join(spark.range(100)).count() == calls.value == 50
+
+
+def test_each_dataset_reads_only_its_own_files(spark, awkward):
+    own = ByDataset(failed_engines(spark, awkward))["main"]
+    assert re.search(r"PartitionFilters: \[[^\]]*_folder", executed_plan(own))
+
+
+def test_gold_reads_and_packs_silver_once(rig):
+    calls = rig.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda x: calls.add(1) or x, "double")("sensor_1")
+    cycles = rig.where("time_cycles < 50").withColumns({"sensor_1": counted, "rul": F.lit(1)})
+    with featured(cycles, FeatureRecipe()) as (rows, _):
+        assert len(rows.collect()) == calls.value == 50
+
+
+@pytest.mark.parametrize("key", CYCLE_KEY)
+@pytest.mark.parametrize("job", [label_failed, lambda c: history.with_features(c, history.lagged())])
+def test_a_null_key_fails_the_job(rig, job, key):
+    cycles = rig.limit(3).withColumn(key, F.when(F.col("sensor_1") != 0, F.col(key)))
+    with pytest.raises(PySparkException, match=f"null {key}"):
+        job(cycles).collect()
+
+
 def test_a_sample_is_complete_even_if_the_first_cut_is_too_narrow(spark, awkward):
     cycles = failed_engines(spark, awkward)
     narrow = sampling.sample_cycles(cycles, 20, oversampling=0.1)
