@@ -16,8 +16,8 @@ from fleetlife.models.recurrent import SequenceModel
 from fleetlife.operators import sampling
 from fleetlife.operators.distributions import value_counts
 from fleetlife.operators.histograms import histogram
-from fleetlife.plans import gold, scoring, study
-from fleetlife.runtime import checkpoint, output_folder
+from fleetlife.plans import dashboard, gold, scoring, study, winners
+from fleetlife.runtime import checkpoint, output_folder, staged
 from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, SPLIT
 from fleetlife.sources.raw_format import parse_truth
 from fleetlife.sources.store import save_state
@@ -119,7 +119,7 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensemble_prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate and a 90 percent interval for every validation cycle."""
-    rows = checkpoint(sampling.split_cycles(failed_engines(spark, folder)))
+    rows = staged(sampling.split_cycles(failed_engines(spark, folder)))
     validation = rows.where(F.col(SPLIT) == "validation").drop(SPLIT, "rul")
     return IntervalEnsemble.fit(rows).predict(validation)
 
@@ -133,11 +133,23 @@ def sequence_model_rul(spark: SparkSession, folder: str, output: str | None = No
     return study.store_predictions(predictions, output_folder(spark, output))["predictions"].read()
 
 
-def baseline_model_study(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def baseline_model_study(
+    spark: SparkSession, folder: str, output: str | None = None, **parameters
+) -> DataFrame:
     """Build gold, compare five regressors on it, and mark the best one of each dataset."""
     output = output_folder(spark, output)
     design = study.gold_design(gold.build_layers(failed_engines(spark, folder), output))
-    return study.run_study(design, f"{output}/study")["metrics"].read()
+    return study.run_study(design, f"{output}/study", **parameters)["metrics"].read()
+
+
+def best_model_holdout(
+    spark: SparkSession, folder: str, output: str | None = None, **parameters
+) -> DataFrame:
+    """Save the study's best regressor of each dataset, reload it, and score the test engines."""
+    output = output_folder(spark, output)
+    layer = gold.build_layers(failed_engines(spark, folder), output)
+    tables = winners.run_holdout(layer, f"{output}/holdout", **parameters)
+    return tables["predictions"].read().drop(SPLIT)
 
 
 def score_test_engines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -149,6 +161,16 @@ def score_test_engines(spark: SparkSession, folder: str, output: str | None = No
     return tables["estimates"].read()
 
 
+def engine_health_dashboard(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Write the dashboard's tables, and rank the running engines by their remaining life."""
+    failed, running = failed_engines(spark, folder), running_engines(spark, folder)
+    truth = parse_truth(read_table(spark, folder, "rul_lines"))
+    tables = dashboard.write_dashboard(failed, running, truth, output_folder(spark, output))
+    return tables["engines"].read()
+
+
 def _targets(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.split_cycles(failed_engines(spark, folder).select(*CYCLE_KEY))
 

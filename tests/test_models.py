@@ -3,22 +3,32 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlife.models import trees
 from fleetlife.models.design import Design
-from fleetlife.operators.featurizer import FeatureRecipe
-from fleetlife.plans import gold, study
+from fleetlife.models.health import HealthModel
+from fleetlife.models.recurrent import SequenceModel
+from fleetlife.operators.featurizer import FeatureRecipe, Featurizer
+from fleetlife.plans import winners
 from fleetlife.queries import training
 from fleetlife.queries.definitions import definition
+from fleetlife.runtime import SEGMENT_CYCLES, local_table
 from fleetlife.schema import CYCLE_KEY
 from fleetlife.sources.store import StoredTable
-from fleetlife.sources.tables import failed_engines
+from fleetlife.sources.tables import CYCLE_KEY_SCHEMA, failed_engines
 from tests import brute_force
 from tests.brute_force import rmse
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.settings import configured
 
 SMALL_FOREST = trees.RandomForest(n_trees=30, depth=7)
 SMALL_BOOSTING = trees.GradientBoosting(n_trees=8, depth=4, learning_rate=0.3)
+SMALL_ENSEMBLES = {"forest": SMALL_FOREST, "boosting": SMALL_BOOSTING}
+
+
+def stored(spark, path) -> pd.DataFrame:
+    return StoredTable(spark, str(path)).read().toPandas()
 
 
 def expected_rows(folder: str, *splits: str) -> pd.DataFrame:
@@ -55,6 +65,18 @@ def test_trees(spark, folder, fleets, few_trees, tmp_path, analysis):
     assert_same_rows(stored, errors.reset_index(name="rmse"))
 
 
+def test_default_ensembles_have_their_full_size(spark):
+    groves, (boosting,) = trees.RandomForest().estimators(), trees.GradientBoosting().estimators()
+    assert sum(grove.getNumTrees() for grove in groves) == boosting.getMaxIter() == 100
+    shapes = {(g.getMaxDepth(), g.getMinInstancesPerNode(), g.getSubsamplingRate()) for g in groves}
+    assert shapes == {(15, 4, 1)}
+    assert {grove.getFeatureSubsetStrategy() for grove in groves} == {"all"}
+    assert len({grove.getSeed() for grove in groves}) == len(groves)
+    assert groves[0].getSeed() == boosting.getSeed() == 42
+    assert (boosting.getMaxDepth(), boosting.getMinInstancesPerNode()) == (5, 4)
+    assert 2 * boosting.getStepSize() == 0.1
+
+
 def test_feature_importance(spark, folder, fleets, few_trees):
     cycles = brute_force.cycles_of(folder)
     rankings = training.forest_feature_importance(spark, folder).toPandas().sort_values("rank_no")
@@ -81,6 +103,39 @@ def test_sequence_model(spark, folder, fleets):
     assert_sound(training.sequence_model_rul(spark, folder), folder, shows_wear=folder == fleets)
 
 
+def test_the_sequence_model_remembers_the_whole_history(spark):
+    rows = [("a", 1, cycle, cycle / 100 + np.sin(cycle)) for cycle in range(1, 151)]
+    cycles = local_table(spark, rows, f"{CYCLE_KEY_SCHEMA}, sensor_1 double")
+    model = SequenceModel.fit(cycles)
+
+    def estimates(table) -> np.ndarray:
+        return np.array(rows_of(model.predict(table), "time_cycles", "predicted"))[:, 1]
+
+    usual = estimates(cycles)
+    changed = estimates(cycles.withColumn("sensor_1", F.expr("if(time_cycles = 5, 9, sensor_1)")))
+    assert changed[:4] == pytest.approx(usual[:4]) and abs(changed[80] - usual[80]) > 0.01
+    with configured(spark, {SEGMENT_CYCLES.setting: 16}):
+        assert estimates(cycles) == pytest.approx(usual, abs=1e-6)
+
+
+def test_the_health_index_learns_from_rows_with_gaps_but_not_from_repeats(spark):
+    # No row has both sensors, and the second is valid in a tenth of the rows only.
+    rows = [
+        ("a", engine, cycle, *((wear, None) if cycle % 10 else (None, 50 - wear)))
+        for engine in range(4)
+        for cycle in range(1, 61)
+        for wear in [cycle + 3 * np.sin(cycle * (engine + 1))]
+    ]
+    schema = f"{CYCLE_KEY_SCHEMA}, sensor_1 double, sensor_2 double"
+    once, repeated = (
+        HealthModel.fit(local_table(spark, table, schema)) for table in (rows, rows + rows[:9] * 50)
+    )
+    life = 125 * once.indices["a"].evaluate(np.array([[20, np.nan], [np.nan, 30]]))
+    assert life == pytest.approx([40, 40], abs=5)
+    cycles = local_table(spark, rows[:100], schema)
+    assert_same_rows(repeated.estimate(cycles), once.estimate(cycles), 1e-6)
+
+
 def test_intervals(spark, folder, fleets):
     intervals = training.ensemble_prediction_intervals(spark, folder)
     expected = expected_rows(folder, "validation").drop(columns="split_name")
@@ -113,19 +168,70 @@ def test_running_engines_are_scored_against_their_truth(spark, folder, fleets, t
             assert rmse(rows.residual) < 0.7 * rmse(training_mean - actual)
 
 
+def test_the_dashboard_ranks_every_running_engine(spark, folder, fleets, tmp_path):
+    ranked = training.engine_health_dashboard(spark, folder, str(tmp_path))
+    risks = f"""
+        SELECT dataset, engine_id, age AS last_cycle, p_failure AS p_failure_50
+        FROM ({definition("failure_probabilities")})
+        WHERE horizon_cycles = 50 AND dataset IN (SELECT dataset FROM train_cycles)
+    """
+    assert_same_rows(ranked.select(*ranked.columns[:3], "p_failure_50"), run_sql(risks, folder))
+    engines = ranked.toPandas().sort_values(["predicted", "engine_id"])
+    assert (engines.priority_no == engines.groupby("dataset").cumcount() + 1).all()
+
+    cycles = stored(spark, tmp_path / "cycles")
+    assert len(cycles) == brute_force.cycles_of(folder, "test_cycles").dataset.isin(engines.dataset).sum()
+    assert cycles.predicted.between(cycles.lower_bound, cycles.upper_bound).all()
+    assert all(len(stored(spark, tmp_path / name)) for name in ("sensors", "importance", "survival"))
+    if folder == fleets:
+        spread = brute_force.cycles_of(folder).rul.clip(upper=125).std()
+        accuracy = stored(spark, tmp_path / "accuracy")
+        assert accuracy.rmse.max() < 0.7 * spread and accuracy.mean_width.max() < 2 * spread
+        assert np.average(accuracy.coverage, weights=accuracy.n_rows) > 0.75
+
+
 def test_study_names_the_best_of_five_models(spark, folder, fleets, tmp_path):
-    recipe = FeatureRecipe(windows=[10], lags=[], spans=[20])
-    layer = gold.build_layers(failed_engines(spark, folder), str(tmp_path), recipe=recipe)
-    design = study.gold_design(layer)
-    tables = study.run_study(design, str(tmp_path), forest=SMALL_FOREST, boosting=SMALL_BOOSTING)
+    verdict = training.baseline_model_study(spark, folder, str(tmp_path), **SMALL_ENSEMBLES)
     rows = expected_rows(folder, "train", "validation")
     rows = rows[rows.dataset.isin(rows.dataset[rows.split_name == "validation"])]
-    assert_same_rows(tables["predictions"].read().select(*rows.columns), pd.concat([rows] * 5))
+    predictions = StoredTable(spark, f"{tmp_path}/study/predictions").read()
+    assert_same_rows(predictions.select(*rows.columns), pd.concat([rows] * 5))
 
-    for dataset, scores in tables["metrics"].read().toPandas().groupby("dataset"):
+    for dataset, scores in verdict.toPandas().groupby("dataset"):
         best = scores[scores.split_name == "validation"].nsmallest(1, "rmse", keep="all")
         assert len(scores) == 10 and scores.is_best.sum() == 2 and best.is_best.any()
         if folder == fleets:
             assert best.rmse.max() < 0.7 * rows.target[rows.dataset == dataset].std()
-    findings = set(tables) - {"collinear_pairs"}
-    assert [name for name in findings if tables[name].read().isEmpty()] == []
+    findings = """
+        overfitting horizon_errors split_summary alpha_trials weights forest_features
+        target_correlations collinear_pairs feature_spread
+    """.split()
+    empty = {name for name in findings if stored(spark, tmp_path / "study" / name).empty}
+    assert empty <= {"collinear_pairs"}
+
+
+def test_the_saved_winner_scores_the_test_engines(spark, folder, fleets, tmp_path):
+    scored = training.best_model_holdout(spark, folder, str(tmp_path), **SMALL_ENSEMBLES)
+    rows = expected_rows(folder, "test").drop(columns="split_name")
+    rows = rows[rows.dataset.isin(expected_rows(folder, "validation").dataset)]
+    assert_same_rows(scored.select(*rows.columns), rows)
+
+    comparison = stored(spark, tmp_path / "holdout/comparison").set_index(["dataset", "model_name"])
+    stated = stored(spark, tmp_path / "holdout/metrics").set_index("dataset").rmse
+    assert len(stored(spark, tmp_path / "holdout/horizon_errors")) == 3 * len(stated)
+    for dataset, own in scored.toPandas().groupby("dataset"):
+        (winner,), errors = own.model_name.unique(), comparison.rmse[dataset]
+        assert len(errors) == 5 and errors[winner] == pytest.approx(errors.min())
+        assert stated[dataset] == pytest.approx(rmse(own.predicted.to_numpy() - own.target))
+        assert folder != fleets or stated[dataset] < 0.7 * own.target.std()
+
+
+@pytest.mark.parametrize("learner", [SMALL_FOREST, SMALL_BOOSTING])
+def test_saving_trees_changes_no_estimate(spark, awkward, tmp_path, learner):
+    design = Design.of_readings(failed_engines(spark, awkward).where("dataset = 'main'"))
+    featurizer = Featurizer(FeatureRecipe([], [], []), [], ["sensor_2"], {"sensor_2": (0, 1)}, [])
+    winner = winners.Winner("trees", trees.fit(design, learner)["main"], featurizer)
+    winners.save_winners(spark, str(tmp_path), {"main": winner})
+    loaded = winners.load_winners(spark, str(tmp_path))["main"]
+    assert (loaded.featurizer, loaded.model.features) == (featurizer, design.features["main"])
+    assert_same_rows(loaded.predict(design.matrix, "main"), winner.predict(design.matrix, "main"))
