@@ -42,7 +42,7 @@ class Mix:
 def measure_documents(docs: DataFrame) -> DataFrame:
     """The distinct rows of `doc_id`, `source` and `size`, the number of words in `text`.
 
-    A null text has size 0. Repeated rows are one document. This is the only pass over the texts.
+    A null text has size 0. Repeated rows are one document.
     """
     return checkpoint(_measured(docs).distinct())
 
@@ -88,7 +88,7 @@ def source_targets(
     these exceeds the true level, and one equals it.
     """
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
-    given = weights.where(F.col("weight") > 0).groupBy("source").agg(F.max("weight").alias("weight"))
+    given = weights.where("weight > 0").groupBy("source").agg(F.max("weight").alias("weight"))
     sources = checkpoint(_joined(sizes, given, ["source"]).fillna({"weight": 0}))
     capacity, weight = max_epochs * F.col("source_size"), F.col("weight")
     order = ["full_at", "source"]
@@ -102,12 +102,12 @@ def source_targets(
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The documents of the mix, once per use, with their `position`, `epoch` and tokens `taken`."""
-    keys = ["doc_id", "source", "size"]
-    whole = _measured(docs, F.struct("*").alias("doc")).dropDuplicates(keys)
+    key = F.struct("doc_id", "source", "size").alias("key")
+    whole = _measured(docs, F.struct("*").alias("doc")).select(key, "doc").dropDuplicates(["key"])
     doc = F.col("doc")
     for name in ("position", "epoch", "taken"):
         doc = doc.withField(name, F.col(name))
-    return unwrapped(_joined(mix.schedule, whole, keys), doc)
+    return unwrapped(mix.schedule.select(key, "*").join(whole, "key"), doc)
 
 
 def _measured(docs: DataFrame, *others) -> DataFrame:
