@@ -80,8 +80,9 @@ class BiLstm:
             d_cell = d_cells[:, step] + d_states[:, step] * cell_slopes[:, step]
             d_gates[:, step] *= np.concatenate([d_cell, d_states[:, step], d_cell], axis=2)
             if before:
-                d_cells[:, _aligned(before, step)] = d_cell * forget[:, step]
-                d_states[:, _aligned(before, step)] += d_gates[:, step] @ self.weights["recurrent"].mT
+                earlier = _aligned(before, step)
+                d_cells[:, earlier] = d_cell * forget[:, step]
+                d_states[:, earlier] += d_gates[:, step] @ self.weights["recurrent"].mT
         return {
             "input": inputs[rows].mT @ d_gates,
             "recurrent": old_states.mT @ d_gates,
@@ -121,7 +122,8 @@ def train(
     moments = {name: np.zeros((2, *w.shape), w.dtype) for name, w in network.weights.items()}
     draws = np.concatenate([random.permutation(len(sequences)) for _ in range(epochs)])
     for step, first in enumerate(range(0, len(draws), batch_size), 1):
-        inputs, labels = zip(*(sequences[i] for i in draws[first : first + batch_size]), strict=True)
+        batch = [sequences[i] for i in draws[first : first + batch_size]]
+        inputs, labels = zip(*batch, strict=True)
         lengths = np.array([len(part) for part in labels])
         gradients = network.gradients(np.concatenate(inputs), lengths, np.concatenate(labels))
         pace = rate * (1 - first / len(draws)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)

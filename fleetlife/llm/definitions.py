@@ -9,8 +9,9 @@ WITH texts AS (
     FROM (FROM documents UNION ALL BY NAME FROM benchmark)
 ), windows AS (
     SELECT item_id::VARCHAR AS item, least(len(words), 10) AS width,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))])
-            AS phrase
+        unnest([
+            array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))
+        ]) AS phrase
     FROM texts
     WHERE doc_id IS NULL AND len(words) > 0
 ), runs AS (
@@ -67,9 +68,9 @@ WITH RECURSIVE texts AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-            AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))
+    ]) AS shingle
     FROM texts
     WHERE len(words) > 0
 ), sized AS (

@@ -97,7 +97,8 @@ def leaf_blocks(page: str) -> list[Block]:
             if tag == name:
                 while (inner := open_elements[-1][0]) == "p" or inner in _ENDED_BY.get(tag, ()):
                     close_innermost()
-                open_elements.append((tag, _extended(open_elements[-1][1], tag, attributes), number))
+                path = _extended(open_elements[-1][1], tag, attributes)
+                open_elements.append((tag, path, number))
                 n_open[tag] += 1
             elif n_open[name]:
                 in_link = False

@@ -15,6 +15,7 @@ _CONTAINERS = ("article", "main")
 _CLUTTER = [role for role in ROLE_WORDS if role not in _CONTAINERS]
 _CLUTTER_BITS = sum(ROLE_BITS[role] for role in _CLUTTER)
 _OWN_HEADLINE = ROLE_BITS["article"] | TAG_BITS["h1"]
+_ARTICLE_TAGS = ["p"] * 8 + ["h2", "h3", "blockquote", "pre", "div", "ul", "table"]
 
 Example = tuple[list[Block], list[bool]]
 
@@ -45,7 +46,8 @@ class LayoutGenerator:
         """The blocks of a new page, with the labels that they have by construction."""
         chance = self._random
         self._labels, self._marked_share = [], chance.choice([1.0, 1.0, 1.0, 0.5, 0.0])
-        container = chance.choice(_CONTAINERS) if chance.random() < 0.8 * self._marked_share else None
+        is_marked = chance.random() < 0.8 * self._marked_share
+        container = chance.choice(_CONTAINERS) if is_marked else None
         before = self._clutter(chance.randint(0, 4), self._marked_share)
         article = self._article(container) if chance.random() < 0.95 else ""
         after = self._clutter(chance.randint(0, 2), self._marked_share)
@@ -62,7 +64,7 @@ class LayoutGenerator:
         if parts and container == "article" and chance.random() < 0.2:
             parts = [f"<header>{parts[0]}{self._block('p', 6, False)}</header>"]
         for _ in range(chance.choice([1, 2, 4, 8, 16])):
-            kind = chance.choice(["p"] * 8 + ["h2", "h3", "blockquote", "pre", "div", "ul", "table"])
+            kind = chance.choice(_ARTICLE_TAGS)
             if kind in ("ul", "table"):
                 items = (self._block("li" if kind == "ul" else "td", 15, True) for _ in range(3))
                 parts.append(f"<{kind}>{''.join(items)}</{kind}>")

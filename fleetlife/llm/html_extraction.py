@@ -46,10 +46,13 @@ class BlockLabeller:
         return cls.of_pages([row.html for row in sample.collect()], seed=seed)
 
     @classmethod
-    def of_pages(cls, pages: Sequence[str], n_layouts: int = 700, seed: int = 42) -> "BlockLabeller":
+    def of_pages(
+        cls, pages: Sequence[str], n_layouts: int = 700, seed: int = 42
+    ) -> "BlockLabeller":
         """Train on those pages that mark their article, and on generated layouts of their texts."""
         examples = list(filter(None, map(marked_example, pages)))
-        layouts = LayoutGenerator([b.text for blocks, _ in examples for b in blocks] or _FILLER, seed)
+        texts = [block.text for blocks, _ in examples for block in blocks]
+        layouts = LayoutGenerator(texts or _FILLER, seed)
         examples += [layouts.example() for _ in range(n_layouts)]
         blocks, labels = zip(*examples, strict=True)
         _, vectors, lengths = _encoded(blocks)

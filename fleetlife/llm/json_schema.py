@@ -65,7 +65,8 @@ def _own_violations(node: Column) -> Column:
             "maximum": number > _keyword(node, "maximum", "double"),
         }
         found = F.array(*(F.when(is_so, _named(rule, node.path)) for rule, is_so in broken.items()))
-        absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_fields(node)))
+        required = _keyword(node, "required", "array<string>")
+        absent = F.array_except(required, F.map_keys(_fields(node)))
         missing = F.transform(absent, lambda key: _named("required", _below(node, key)))
         return (
             F.when(F.to_json(node["schema"]) == "false", F.array(_named("unexpected", node.path)))

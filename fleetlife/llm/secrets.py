@@ -160,7 +160,7 @@ def find_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule()) -> DataFram
 def mask_secrets(
     docs: DataFrame, rule: NoveltyRule = NoveltyRule(), mask: str = "<SECRET>"
 ) -> DataFrame:
-    """All documents, with `mask` in place of every run of findings. Other texts stay as they are."""
+    """All documents, with `mask` in place of every run of findings. Clean texts are unchanged."""
     identifiers = common_identifiers(docs, rule.n_identifiers)
 
     def scan(texts: pa.Array) -> pa.StructArray:

@@ -80,7 +80,8 @@ class Words:
         word, skipped = long[owners(n_more)], 8 * ranges(np.ones_like(n_more), n_more)
         more = octets[self.starts[word] + skipped]
         more &= _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        hashes[long] += np.add.reduceat(scrambled(more + scrambled(skipped)), bounds_of(n_more)[:-1])
+        more = scrambled(more + scrambled(skipped))
+        hashes[long] += np.add.reduceat(more, bounds_of(n_more)[:-1])
         return scrambled(hashes + GOLDEN * lengths.astype(np.uint64))
 
     def take(self, positions: np.ndarray) -> pa.Array:

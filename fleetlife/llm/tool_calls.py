@@ -20,7 +20,9 @@ _CALLS = "array<struct<id: string, name: string, arguments: string>>"
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """Link, order, validate and serialise messages, given `tools` (`name`, JSON Schema `parameters`).
+    """Link, order, validate and serialise messages.
+
+    `tools` has a `name` and, in `parameters`, the JSON Schema of its arguments.
 
     Returns a row per text, call and result: `conv_id`, `turn`, `step`, `kind`, `call_id`, the
     sorted `problems`, and `message` as canonical JSON, with sorted keys and no white space. In the
@@ -144,12 +146,13 @@ def _calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     schemas = tools.groupBy("name").agg(
         F.min(F.coalesce("parameters", F.lit("{}"))).alias("parameters")
     )
+    is_object = F.col("arguments").startswith("{")
     rows = (
         calls.select("*", caller)
         .join(links, "key", "left")
         .join(unresolved, "caller", "left")
         .join(schemas.withColumn("schema", F.try_parse_json("parameters")), "name", "left")
-        .withColumn("value", F.when(F.col("arguments").startswith("{"), F.try_parse_json("arguments")))
+        .withColumn("value", F.when(is_object, F.try_parse_json("arguments")))
     )
     problems = _problems(
         missing_id=F.col("id").isNull(),

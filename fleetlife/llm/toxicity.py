@@ -131,7 +131,7 @@ class ToxicityTrainer:
 
         def stems(length: int) -> Column:
             long = F.filter("words", lambda word: F.length(word) >= length)
-            return F.transform(long, lambda word: F.concat(word.substr(1, length), F.lit(STEM_MARK)))
+            return F.transform(long, lambda w: F.concat(w.substr(1, length), F.lit(STEM_MARK)))
 
         def evidence(left_out: int) -> Column:
             is_used = F.col("fold") != left_out

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ CLASHING = ["doc", "block", "size", "features", "spans", "Score", "key", "odd.na
 
 def prose(chance: random.Random, n_words: int) -> str:
     syllables = ["ta", "Ro", "mié", "ßu", "ken", "漢", "lo", "vi", "nd", "é"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
+    words = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def edited(chance: random.Random, text: str, n_edits: int) -> str:
@@ -28,7 +30,7 @@ def edited(chance: random.Random, text: str, n_edits: int) -> str:
 
 
 def tangled_corpus(seed: int = 0) -> Documents:
-    """Copies, near copies, shared passages and periodic texts, with null, tied and repeated rows."""
+    """Near and exact copies, passages and periodic texts, with null, tied and repeated rows."""
     chance = random.Random(seed)
     originals = [prose(chance, chance.randint(1, 150)) for _ in range(30)]
     passage, line, popular = prose(chance, 60), prose(chance, 9), prose(chance, 120)
@@ -37,7 +39,10 @@ def tangled_corpus(seed: int = 0) -> Documents:
         *chance.choices(originals, k=15),
         *(edited(chance, chance.choice(originals), chance.randint(1, 4)) for _ in range(40)),
         *(edited(chance, popular, chance.randint(0, 4)) for _ in range(70)),
-        *(f"{prose(chance, chance.randint(0, 20))}\n{passage}\t{prose(chance, 3)}" for _ in range(20)),
+        *(
+            f"{prose(chance, chance.randint(0, 20))}\n{passage}\t{prose(chance, 3)}"
+            for _ in range(20)
+        ),
         *(f"{prose(chance, 12)} {line} {prose(chance, 12)}" for _ in range(40)),
         *(None, None, "", "", " \t\n", "one", "ONE", "one two", "a" * 3000, "a" * 70, "la " * 900),
         popular.upper(),
@@ -80,6 +85,13 @@ def unmarked(units, marks) -> list:
     return [unit for unit, mark in zip(units, marks, strict=True) if not mark]
 
 
+def without_repeated_bytes(rows, length: int):
+    """Every row's id, its numbers of bytes, of removed bytes and of removed runs, and the rest."""
+    for doc_id, data, marks in covered(rows, bytes, length, within_documents=False):
+        n_runs = sum(mark for mark, _ in groupby(marks))
+        yield doc_id, len(data), sum(marks), n_runs, bytes(unmarked(data, marks))
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows without their order, but with their repeats."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

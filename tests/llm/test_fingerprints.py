@@ -27,7 +27,8 @@ def direct(text: str | None, scheme: OrderMinHash) -> str:
     words, seen, numbered = (text or "").encode().split(), Counter(), []
     kmers = [spark_hash(*words[i : i + scheme.k]) for i in range(max(len(words) - scheme.k, 0) + 1)]
     for kmer in map(upper_half, kmers):
-        numbered.append(upper_half(spark_hash(struct.pack("<q", kmer), struct.pack("<i", seen[kmer]))))
+        parts = struct.pack("<q", kmer), struct.pack("<i", seen[kmer])
+        numbered.append(upper_half(spark_hash(*parts)))
         seen[kmer] += 1
     slots = []
     for j in range(scheme.n_slots):

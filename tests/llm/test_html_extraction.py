@@ -21,9 +21,10 @@ LAYOUTS = [
     f"""<body class="has-sidebar"><header><h1>Site</h1>{LINKS}</header>
     <div id="cookieBanner">We use cookies.</div><main><article>{BODY}
     <div class="ad-slot">Buy this now</div><form><label>Your mail</label></form></article>
-    <section id="comments"><article><p>{"I disagree with all of it. " * 20}</article></section></main>
-    <aside><p>More stories</p></aside><footer>Imprint</footer>""",
-    f'<div class="menu">{LINKS}</div><div class="post">{BODY}</div><div class="footer">Imprint</div>',
+    <section id="comments"><article><p>{"I disagree with all of it. " * 20}</article></section>
+    </main><aside><p>More stories</p></aside><footer>Imprint</footer>""",
+    f'<div class="menu">{LINKS}</div><div class="post">{BODY}</div>'
+    '<div class="footer">Imprint</div>',
     f"<div>{LINKS}</div><div>{BODY}</div><div><p>All rights reserved</p>{LINKS}</div>",
 ]
 
@@ -56,7 +57,7 @@ def test_leaf_blocks(page, texts):
 def test_gradients_match_finite_differences():
     chance, lengths = np.random.default_rng(0), np.array([2, 5, 0, 3])
     inputs, labels = chance.normal(size=(10, 4)), chance.random(10) < 0.5
-    weights = {name: 5 * w.astype(float) for name, w in BiLstm.initial(4, 3, chance).weights.items()}
+    weights = {k: 5 * w.astype(float) for k, w in BiLstm.initial(4, 3, chance).weights.items()}
 
     def loss(name: str, change: np.ndarray) -> float:
         logits = BiLstm(weights | {name: weights[name] + change}).logits(inputs, lengths)

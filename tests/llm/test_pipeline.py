@@ -21,7 +21,8 @@ def run_on(spark, docs: pd.DataFrame, fleets: str, folder) -> dict[str, pd.DataF
 def test_every_stage_takes_effect(spark, fleets, tmp_path):
     docs, chance = pd.read_parquet(f"{fleets}/documents.parquet"), random.Random(0)
     leak = pd.read_parquet(f"{fleets}/benchmark.parquet").text[0]
-    clean = [" ".join(chance.choices("the of and to a in is it for with".split(), k=90)) for _ in range(4)]
+    common = "the of and to a in is it for with".split()
+    clean = [" ".join(chance.choices(common, k=90)) for _ in range(4)]
     # The insults and the password are made up for the test.
     planted = {
         -1: f"{clean[0]} idiot and moron and scum",

@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-from itertools import groupby
 
 import duckdb
 import pandas as pd
@@ -10,7 +9,7 @@ import pytest
 
 from fleetlife.llm import definitions, queries
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import bag, covered, unmarked
+from tests.llm.corpora import bag, without_repeated_bytes
 
 
 def digest(data: bytes) -> str:
@@ -39,16 +38,15 @@ def test_report_matches_its_definition(spark, fleets, report, statement):
 
 
 def test_repeated_bytes(spark, fleets, docs):
-    expected = (
-        (i, len(data), sum(marks), sum(k for k, _ in groupby(marks)), digest(bytes(unmarked(data, marks))))
-        for i, data, marks in covered(docs.text.items(), bytes, 50, within_documents=False)
-    )
+    rows = without_repeated_bytes(docs.text.items(), 50)
+    expected = ((*counts, digest(kept)) for *counts, kept in rows)
     assert bag(queries.repeated_bytes(spark, fleets)) == bag(expected)
 
 
 def test_secret_findings(spark, fleets, docs):
+    assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     shapes = [
-        ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+        ("assign", assignment, 8),
         ("access", "(AKIA[A-Z0-9]+)", 16),
         ("hex", "([0-9a-f]+)", 32),
     ]

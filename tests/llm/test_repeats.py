@@ -1,7 +1,6 @@
 """Byte and word de-duplication against brute force, and the structures that they rest on."""
 
 import os
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -13,7 +12,14 @@ from fleetlife.llm.blocks import BLOCK_BYTES
 from fleetlife.llm.passages import CROWDED_ANCHOR
 from fleetlife.llm.substring_dedup import ReferenceBlock, factorize, remove_repeated_words
 from fleetlife.llm.suffix_dedup import Transform, merge, remove_repeated_bytes
-from tests.llm.corpora import bag, covered, documents, tangled_corpus, unmarked
+from tests.llm.corpora import (
+    bag,
+    covered,
+    documents,
+    tangled_corpus,
+    unmarked,
+    without_repeated_bytes,
+)
 from tests.settings import configured
 
 # The second forces many blocks per task, and the routes for common and crowded anchors.
@@ -23,10 +29,7 @@ LIMITS = [{}, {BLOCK_BYTES.setting: 20_000, CROWDED_ANCHOR.setting: 40}]
 @pytest.mark.parametrize(("limits", "length"), [(LIMITS[0], 50), (LIMITS[1], 50), (LIMITS[1], 13)])
 def test_bytes_match_brute_force(spark, limits, length):
     rows = tangled_corpus()
-    expected = bag(
-        (doc_id, len(data), sum(marks), sum(k for k, _ in groupby(marks)), bytes(unmarked(data, marks)))
-        for doc_id, data, marks in covered(rows, bytes, length, within_documents=False)
-    )
+    expected = bag(without_repeated_bytes(rows, length))
     with configured(spark, limits):
         found = remove_repeated_bytes(documents(spark, rows), length)
         assert bag(found.withColumn("spans", F.size("spans"))) == expected
@@ -55,7 +58,8 @@ def test_tables_without_text(spark, remove):
 def test_merged_transforms_sort_all_rotations(shards, symbol_bytes):
     depth = 12
     transforms = [
-        Transform.of(np.frombuffer(shard.encode(), np.uint8), depth, symbol_bytes) for shard in shards
+        Transform.of(np.frombuffer(shard.encode(), np.uint8), depth, symbol_bytes)
+        for shard in shards
     ]
     interleave, common = merge(transforms, depth // symbol_bytes)
     starts = [iter(transform.starts) for transform in transforms]

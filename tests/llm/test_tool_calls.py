@@ -41,9 +41,10 @@ def linked(spark, rows):
 
 
 def test_calls_follow_what_they_need_and_results_follow_calls(spark):
+    listed = ("b", "f", {"n": {"$ref": "a"}}), ("a", "f", '{ "n": 2, "mode": "a" }')
     rows = [
         (1, 0, "user", 'Say "é"\n', None, None),
-        calls(1, 1, ("b", "f", {"n": {"$ref": "a"}}), ("a", "f", '{ "n": 2, "mode": "a" }'), text="Hm"),
+        calls(1, 1, *listed, text="Hm"),
         result(1, 2, "b", "B"),
         result(1, 3, "a", "A"),
         calls(1, 4, ("c", "any", {"z": {"y": 1, "x": [{"$ref": "b"}]}})),
@@ -53,7 +54,8 @@ def test_calls_follow_what_they_need_and_results_follow_calls(spark):
     assert not any(row.problems for row in found)
 
     def call(call_id, name, arguments):
-        return {"role": "assistant", "tool_calls": [dict(id=call_id, name=name, arguments=arguments)]}
+        entry = {"id": call_id, "name": name, "arguments": arguments}
+        return {"role": "assistant", "tool_calls": [entry]}
 
     expected = [
         {"role": "user", "content": 'Say "é"\n'},
@@ -83,7 +85,8 @@ def test_every_fault_is_named_and_no_row_is_lost(spark):
     found = linked(spark, rows).select("conv_id", "turn", "step", F.array_join("problems", " "))
     assert bag(found) == bag(
         [
-            *((1, 1, 1, "no_result"), (1, 1, 3, "cycle"), (1, 1, 4, "before_call"), (1, 1, 5, "cycle")),
+            *((1, 1, 1, "no_result"), (1, 1, 3, "cycle")),
+            *((1, 1, 4, "before_call"), (1, 1, 5, "cycle")),
             *[(1, 1, 6, "duplicate_result"), (3, 1, 1, "duplicate_id no_result")] * 2,
             *((2, 2, 0, "no_call"), (None, 1, 0, "no_call"), (None, None, 2, "")),
             (None, None, 1, "malformed_arguments unknown_tool"),

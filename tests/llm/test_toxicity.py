@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlife.llm.queries import is_held_out, toxicity_model
 from fleetlife.llm.tables import read_corpus_table
@@ -24,7 +23,8 @@ def model(tables):
 
 def test_features_of_a_hand_checked_text():
     texts = pa.array(["YOU are a st.u.p1d glorpish thing!", None, "idiot", "you 1234"])
-    rude, empty, aimless, _ = (dict(zip(FEATURES, r)) for r in toxic_features(texts, {"glor*": 9.0}))
+    rows = toxic_features(texts, {"glor*": 9.0})
+    rude, empty, aimless, _ = (dict(zip(FEATURES, row, strict=True)) for row in rows)
     assert (rude["fair_hits"], rude["strong_hits"], rude["obfuscated_hits"]) == (2, 1, 1)
     assert rude["second_person_proximity"] == rude["fair_density"] == pytest.approx(1 / 3)
     assert rude["shouted_rate"] == rude["obfuscation_rate"] == pytest.approx(1 / 6)
