@@ -43,8 +43,8 @@ class Gaussian(NamedTuple):
 
         The second result is a matrix whose scatter is the covariance that the filling leaves out.
         """
-        missing = ~np.isfinite(values.T)
-        standard = np.where(missing, 0, values.T - self.mean) / np.where(self.spread, self.spread, 1)
+        missing, unit = ~np.isfinite(values.T), np.where(self.spread, self.spread, 1)
+        standard = np.where(missing, 0, values.T - self.mean) / unit
         patterns, pattern_of_row = distinct_patterns(~missing)
         among_gaps = ~patterns[:, :, None] & ~patterns[:, None, :]
         systems = np.where(among_gaps, self.precision, np.eye(len(self.columns)))

@@ -32,7 +32,7 @@ from fleetlife.operators.moments import (
     split_by_group,
 )
 from fleetlife.runtime import cached, checkpoint
-from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE_KEY, reading_columns, require_columns
+from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, reading_columns, require_columns
 
 _AVERAGES = [("health", feature) for feature in history.smoothed((5, 20, 60, 200))]
 _LINEAR_TERMS = [feature.column_for(name) for name, feature in _AVERAGES]
@@ -115,7 +115,7 @@ class HealthModel:
         return self.trajectories(cycles).where(F.col(CYCLE) == F.col("last_cycle")).drop(CYCLE)
 
     def trajectories(self, cycles: DataFrame) -> DataFrame:
-        """Every distinct cycle of a known dataset, with the life `predicted` from its past alone."""
+        """Every distinct cycle of a known dataset, with the life `predicted` from its past."""
         known = cycles.where(F.col(DATASET).isin(list(self.regressions)))
         keys = [*CYCLE_KEY, "last_cycle"]
         vectors = _terms(known, self.indices).select(*keys, F.array(*_TERMS).alias("features"))
@@ -158,7 +158,8 @@ def _expected_moments(
     def completed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
         for batch in batches:
             for (name,), values in split_by_group(as_matrix(batch, columns), [batch[DATASET]]):
-                filled, doubt = models[name].complete(values[np.isin(columns, models[name].columns)])
+                model = models[name]
+                filled, doubt = model.complete(values[np.isin(columns, model.columns)])
                 yield from (((name, "filled"), filled), ((name, "doubt"), doubt))
 
     parts = reduce_moments(rows.select(DATASET, *columns), completed, columns=[])

@@ -64,7 +64,8 @@ class Bands:
             "pooled", lambda q, i: centre + q + F.zeroifnull(trust * (F.col("own")[i] - q))
         )
         bands = pooled.withColumn("band", every_band).join(own, [DATASET, "band"], "left")
-        return cls(Lookup.of(bands.select(DATASET, "band", shrunk.alias("ends")), [DATASET, "band"]))
+        bounds = bands.select(DATASET, "band", shrunk.alias("ends"))
+        return cls(Lookup.of(bounds, [DATASET, "band"]))
 
     def bound(self, estimates: DataFrame) -> DataFrame:
         """Add `lower_bound` and `upper_bound`, which enclose `predicted`."""
@@ -109,7 +110,8 @@ class IntervalEnsemble:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the readings by `predicted`, `lower_bound` and `upper_bound`."""
         scored = _estimates(rows.withColumn("fold", F.lit(_HELD_OUT)), self.space, self.members)
-        return self.bands.bound(scored.select(*rows.drop(*self.space.readings).columns, "predicted"))
+        kept = rows.drop(*self.space.readings).columns
+        return self.bands.bound(scored.select(*kept, "predicted"))
 
 
 def _banded(estimates: DataFrame) -> DataFrame:

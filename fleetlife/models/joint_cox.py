@@ -101,7 +101,8 @@ def _maximise(table: DataFrame, datasets: Sequence[str], size: int) -> dict[str,
                 continue
             best[dataset] = value, guess
             step = np.linalg.solve(terms[1:, 1:] + np.eye(size), terms[0, 1:] - guess)
-            (solved if np.abs(step).max(initial=0) < _TOLERANCE else guesses)[dataset] = guess + step
+            is_solved = np.abs(step).max(initial=0) < _TOLERANCE
+            (solved if is_solved else guesses)[dataset] = guess + step
     raise ArithmeticError(f"The fit did not converge for {sorted(guesses)}")
 
 

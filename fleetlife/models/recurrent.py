@@ -31,7 +31,7 @@ _READOUT_PENALTY = 1e-8
 
 @dataclass(frozen=True)
 class EchoStateNetwork:
-    """A leaky integrator for every reading and each of `spans`, followed by `units` tanh neurons."""
+    """A leaky integrator for every reading and each of `spans`, then `units` tanh neurons."""
 
     spans: tuple[int, ...] = (8, 30, 120)
     units: int = 32

@@ -38,7 +38,7 @@ def with_regimes(
 
     Regimes are k-means clusters of the min-max scaled settings of the distinct cycles, and are
     numbered from 1 in the order of their centres. Where `n_regimes` has no count, it is the one up
-    to `max_regimes` at which the scatter collapses most, or 1 if the scatter only shrinks gradually.
+    to `max_regimes` at which the scatter collapses most, or 1 if it only shrinks gradually.
     """
     spark, settings = cycles.sparkSession, setting_columns(cycles.columns)
     copies = {f"_scaled_{name}": F.col(quoted(name)) for name in settings}

@@ -18,8 +18,9 @@ TRACKED_FEATURES = (history.Feature("rolling_mean", 10), history.Feature("ewma",
 
 
 def cycle_table(spark: SparkSession, path: str) -> StoredTable:
-    """A table of cycles in buckets by engine and segment, so that an update costs what it touches."""
-    return StoredTable(spark, path, [*feed.ENGINE_BUCKET, f"{CYCLE} div {SEGMENT_CYCLES.of(spark)}"])
+    """A table of cycles in buckets by engine and segment, so an update costs what it touches."""
+    segment = f"{CYCLE} div {SEGMENT_CYCLES.of(spark)}"
+    return StoredTable(spark, path, [*feed.ENGINE_BUCKET, segment])
 
 
 def store_cycles(table: StoredTable, cycles: DataFrame) -> None:

@@ -80,7 +80,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like `checkpoint`, but in Parquet, so that readers of a wide table skip what they don't need."""
+    """Like `checkpoint`, but in Parquet, so that readers can skip what they don't need."""
     folder = f"{shared_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
     rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

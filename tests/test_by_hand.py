@@ -65,7 +65,8 @@ def test_the_maximum_is_in_the_last_bin_and_a_constant_in_the_middle(spark, five
 
 
 def test_correlations_use_the_rows_that_each_pair_has(spark, five_cycles):
-    found = {row[1:3]: row[3:] for row in sensors.sensor_correlation_matrix(spark, five_cycles).collect()}
+    pairs = sensors.sensor_correlation_matrix(spark, five_cycles).collect()
+    found = {row[1:3]: row[3:] for row in pairs}
     assert found["sensor_1", "sensor_3"] == pytest.approx((3, -1))
     assert found["sensor_2", "sensor_1"] == pytest.approx((4, 343 / (21 * 6835) ** 0.5))
     assert found["sensor_1", "sensor_4"] == (5, None)
@@ -85,7 +86,8 @@ def test_censored_engines_are_at_risk_until_they_leave(spark):
 def test_overfitting_and_an_empty_horizon(spark):
     train = ("train", 1, 1, 10, 10), ("train", 1, 2, 0, 0)
     validation = ("validation", 2, 1, 50, 53), ("validation", 2, 2, 40, 39)
-    (report,) = evaluation.overfitting(evaluation.metrics(predictions(spark, *train, *validation))).collect()
+    scores = evaluation.metrics(predictions(spark, *train, *validation))
+    (report,) = evaluation.overfitting(scores).collect()
     assert report[2:] == pytest.approx((1, 0.8, 0.2, True))
     errors = evaluation.horizon_errors(predictions(spark, *validation, ("validation", 2, 3, 0, 9)))
     found = rows_of(errors, "n_rows", "mean_abs_error", "std_abs_error")

@@ -180,9 +180,11 @@ def test_the_dashboard_ranks_every_running_engine(spark, folder, fleets, tmp_pat
     assert (engines.priority_no == engines.groupby("dataset").cumcount() + 1).all()
 
     cycles = stored(spark, tmp_path / "cycles")
-    assert len(cycles) == brute_force.cycles_of(folder, "test_cycles").dataset.isin(engines.dataset).sum()
+    running = brute_force.cycles_of(folder, "test_cycles")
+    assert len(cycles) == running.dataset.isin(engines.dataset).sum()
     assert cycles.predicted.between(cycles.lower_bound, cycles.upper_bound).all()
-    assert all(len(stored(spark, tmp_path / name)) for name in ("sensors", "importance", "survival"))
+    for name in ("sensors", "importance", "survival"):
+        assert not stored(spark, tmp_path / name).empty
     if folder == fleets:
         spread = brute_force.cycles_of(folder).rul.clip(upper=125).std()
         accuracy = stored(spark, tmp_path / "accuracy")

@@ -30,7 +30,8 @@ def test_onsets_match_brute_force(spark, folder):
                 assert row.n_readings == len(readings)
                 assert row.rul_at_onset == rows.time_cycles.max() - row.onset_cycle
                 assert row.explained == pytest.approx(expected[:, 2].max(), abs=1e-7)
-                assert row[-3:] == pytest.approx(expected[cycles[:-1] == row.onset_cycle][0], abs=1e-7)
+                (fit,) = expected[cycles[:-1] == row.onset_cycle]
+                assert row[-3:] == pytest.approx(fit, abs=1e-7)
     assert not found
 
 

@@ -125,7 +125,9 @@ def test_gold_reads_and_packs_silver_once(rig):
 
 
 @pytest.mark.parametrize("key", CYCLE_KEY)
-@pytest.mark.parametrize("job", [label_failed, lambda c: history.with_features(c, history.lagged())])
+@pytest.mark.parametrize(
+    "job", [label_failed, lambda cycles: history.with_features(cycles, history.lagged())]
+)
 def test_a_null_key_fails_the_job(rig, job, key):
     cycles = rig.limit(3).withColumn(key, F.when(F.col("sensor_1") != 0, F.col(key)))
     with pytest.raises(PySparkException, match=f"null {key}"):

@@ -77,7 +77,7 @@ def test_a_feed_for_one_engine_rewrites_one_bucket(spark, fleets, tmp_path):
     updates.merge_feed(table, messages.where(f"message_id = {one}"), quarantine)
     assert len(before) == 8 and len(before - set(table.folders())) == 1
     changes = table.read().groupBy("change_kind", "message_id").count()
-    assert rows_of(changes, *changes.columns) == [("untouched", None, n_rows - 1), ("updated", one, 1)]
+    assert set(changes.collect()) == {("untouched", None, n_rows - 1), ("updated", one, 1)}
 
 
 def test_looking_keys_up_reads_only_their_buckets(spark, tmp_path):

@@ -86,7 +86,8 @@ def test_cox_survives_risks_beyond_the_range_of_a_double(spark):
 def test_engine_curves_come_from_the_best_joint_weights(spark, folder, tmp_path):
     actual = lives.cox_engine_survival(spark, folder, str(tmp_path))
     weights, baselines = (
-        StoredTable(spark, f"{tmp_path}/{name}").read().toPandas() for name in ("weights", "baseline")
+        StoredTable(spark, f"{tmp_path}/{name}").read().toPandas()
+        for name in ("weights", "baseline")
     )
     expected = []
     for dataset, own in weights.groupby("dataset"):
