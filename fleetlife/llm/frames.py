@@ -98,10 +98,12 @@ def settled(rows: DataFrame) -> DataFrame:
 
     Otherwise those of every step stay on disk until the next garbage collection.
     """
-    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    conf = rows.sparkSession.conf
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(setting)
     conf.set(setting, "true")
     try:
-        return checkpoint(rows)
+        # A DataFrame reads the setting when it is made, not when it runs.
+        return checkpoint(rows.select("*"))
     finally:
         conf.set(setting, before)
