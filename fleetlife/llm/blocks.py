@@ -74,6 +74,7 @@ class Blocks:
 
     rows: DataFrame
     count: int
+    n_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Blocks":
@@ -83,7 +84,7 @@ class Blocks:
         size = rows.agg(F.sum(F.length("text") + _BYTES_PER_ROW)).first()[0] or 1
         count = math.ceil(size / BLOCK_BYTES.of(spark) / tasks) * tasks
         block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        return cls(rows.withColumn("block", block), count)
+        return cls(rows.withColumn("block", block), count, size)
 
     def repeated_keys(self, count: Callable[[pa.Table], Tally]) -> DataFrame:
         """Add up the tallies of all blocks, and tell each which of its keys occur more than once.

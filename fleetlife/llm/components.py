@@ -1,6 +1,6 @@
 """Connected components by alternating large and small stars (Kiveris et al., SoCC 2014).
 
-Every step is an aggregation to a minimum and a join back. The first is combined before its
+Every step is an aggregation to a minimum and a merge join back. The first is combined before its
 shuffle and adaptive execution splits the second, so a node may have any number of links.
 """
 
@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from fleetlife.llm.frames import settled
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_files: int) -> DataFrame:
     """From links between the ids in two columns to (`node`, `root`), the least id it can reach.
 
-    Roots themselves have no row, and links of an id with itself or with null are ignored.
+    Roots themselves have no row, and links of an id with itself or with null are ignored. The
+    links are stored after every step, in `n_files` files at most.
     """
     left, right = links.columns
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     edges = edges.where(F.col("node") > F.col("root"))
     while True:
-        edges = settled(_small_stars(settled(_large_stars(edges))))
+        for step in (_large_stars, _small_stars):
+            edges = settled(step(edges).coalesce(n_files))
         if _are_stars(edges):
             return edges
 
@@ -27,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to its least neighbour, if that is below it."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    joined = edges.join(least, "root", "left")
+    joined = edges.join(least.hint("merge"), "root", "left")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
@@ -35,7 +37,7 @@ def _small_stars(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of those."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(least, "node")
+    joined = edges.join(least.hint("merge"), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

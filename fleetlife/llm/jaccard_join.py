@@ -11,6 +11,7 @@ all of those are compared, so the components are those of the full join.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -31,6 +32,9 @@ from fleetlife.runtime import Limit
 # Members of a bucket that one task compares with as many others. Larger buckets are cut in tiles.
 TILE_MEMBERS = Limit("spark.fleetlife.llm.tileMembers", 1000)
 
+# Only documents that may link take part after the first step, so later steps store their results
+# in one file for this much of the corpus.
+_CORPUS_BYTES_PER_FILE = 64 << 20
 _PROFILES = (
     "doc_id bigint, size bigint, digest binary, "
     "signatures array<struct<bucket: bigint, reach: bigint>>, text binary"
@@ -60,22 +64,28 @@ class JaccardJoin:
         same id are one node, with the links of all their texts. A row with a null id has no links.
         Columns other than `doc_id` and `text` are ignored.
         """
-        profiles = self._profiles(docs)
+        profiles, roots = self._join(docs)
         sizes = profiles.select("doc_id", F.col("size").alias("n_shingles"))
-        return _labelled(sizes, self._roots(profiles)).withColumnRenamed("root", "component_id")
+        return _labelled(sizes, roots).withColumnRenamed("root", "component_id")
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """The rows that have the smallest id of their component, or a null id, unchanged."""
-        later = self._roots(self._profiles(docs)).select(F.col("node").alias("doc_id"))
+        _, roots = self._join(docs)
+        later = roots.select(F.col("node").alias("doc_id"))
         return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10_000)
 
-    def _profiles(self, docs: DataFrame) -> DataFrame:
+    def _join(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        blocks, n_cores = Blocks.of(docs), docs.sparkSession.sparkContext.defaultParallelism
+        n_files = max(math.ceil(blocks.n_bytes / _CORPUS_BYTES_PER_FILE), n_cores)
+        profiles = self._profiles(blocks)
+        return profiles, self._roots(profiles, n_files)
+
+    def _profiles(self, blocks: Blocks) -> DataFrame:
         """Every row's set size, and for those that may link, digest, signatures and text."""
-        blocks = Blocks.of(docs)
         n_blocks, scheme = blocks.count, PrefixScheme(self._ratio, self.class_limits)
 
         def count(documents: pa.Table) -> Tally:
@@ -99,21 +109,26 @@ class JaccardJoin:
             rows = documents[piece]
             yield rows, ShingleSets.of(Texts.of(rows["text"]), self.width)
 
-    def _roots(self, profiles: DataFrame) -> DataFrame:
+    def _roots(self, profiles: DataFrame, n_files: int) -> DataFrame:
         """(`node`, `root`) for every document that is not the first of its component."""
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return settled(rows.coalesce(n_files))
+
         signed = profiles.dropna(subset=["doc_id", "digest"])
         others = (F.first(name).alias(name) for name in ("size", "signatures", "text"))
-        sets = settled(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *others))
+        sets = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *others))
         firsts = sets.select("digest", F.col("doc_id").alias("first"))
-        copies = signed.join(firsts, "digest").select("doc_id", "first")
+        copies = signed.join(firsts.hint("merge"), "digest").select("doc_id", "first")
 
         name = F.xxhash64("digest").alias("set")
         texts = sets.select("doc_id", name, "text")
         members = sets.select("doc_id", name, "size", F.inline("signatures"))
-        links = self._verified(_pairs_with_centres(members), texts)
-        roots = connected_components(settled(links.union(copies)))
-        more = settled(self._verified(_pairs_across(_labelled(members, roots)), texts))
-        return roots if more.isEmpty() else connected_components(roots.union(more))
+        links = stored(self._verified(_pairs_with_centres(members), texts)).union(stored(copies))
+        roots = connected_components(links, n_files)
+        undecided = stored(_in_mixed_buckets(_labelled(members, roots)))
+        more = stored(self._verified(_pairs_across(undecided), texts))
+        return roots if more.isEmpty() else connected_components(roots.union(more), n_files)
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The ids of those pairs of members `a` and `b` that are similar enough."""
@@ -187,12 +202,8 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     return pairs.where((F.col("a.doc_id") != F.col("b.doc_id")) & _within_reach())
 
 
-def _pairs_across(members: DataFrame) -> DataFrame:
-    """The pairs that share a bucket but not their `root`.
-
-    One of any such two is an *outsider*, not in the bucket's largest component. Outsiders and
-    members are cut into tiles, so the work on a large bucket is spread over many tasks.
-    """
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components, of which `main` is the largest."""
     tile = TILE_MEMBERS.of(members.sparkSession)
     parts = members.groupBy("bucket", "root").count()
     buckets = parts.groupBy("bucket").agg(
@@ -200,7 +211,15 @@ def _pairs_across(members: DataFrame) -> DataFrame:
         F.ceil(F.sum("count") / tile).alias("member_tiles"),
         F.ceil((F.sum("count") - F.max("count")) / tile).alias("outsider_tiles"),
     )
-    mixed = settled(members.join(buckets.where(F.col("outsider_tiles") > 0), "bucket"))
+    return members.join(buckets.where(F.col("outsider_tiles") > 0), "bucket")
+
+
+def _pairs_across(mixed: DataFrame) -> DataFrame:
+    """The pairs that share a bucket but not their `root`.
+
+    One of any such two is an *outsider*, not in the bucket's main component. Outsiders and members
+    are cut into tiles, so the work on a large bucket is spread over many tasks.
+    """
 
     def tiled(rows: DataFrame, side: str, own: str, other: str) -> DataFrame:
         return rows.select(

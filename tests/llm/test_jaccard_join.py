@@ -49,7 +49,8 @@ def test_components_match_all_pairs(spark, join, limits):
 
 
 def test_one_of_each_group_stays_and_the_threshold_is_inclusive(spark):
-    rows = [(4, "a b c d"), (2, "A b c d e"), (3, "a b c x y"), (7, ""), (8, None), (None, "a b c d")]
+    rows = [(4, "a b c d"), (2, "A b c d e"), (3, "a b c x y"), (7, ""), (8, None)]
+    rows += [(None, "a b c d")]
     kept = JaccardJoin(width=1).drop_near_duplicates(documents(spark, rows))
     assert bag(kept) == bag((*row, *CLASHING) for row in rows[1:])
 
@@ -62,7 +63,7 @@ def test_empty_table(spark):
 def test_a_shuffled_path_is_one_component(spark):
     nodes = random.Random(0).sample(range(100), 40)
     links = local_table(spark, [*zip(nodes, nodes[1:]), (500, 500), (501, None)], "a long, b long")
-    assert bag(connected_components(links)) == bag((n, min(nodes)) for n in sorted(nodes)[1:])
+    assert bag(connected_components(links, 2)) == bag((n, min(nodes)) for n in sorted(nodes)[1:])
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
@@ -80,4 +81,5 @@ def test_similar_sets_share_a_signature_within_reach(threshold, size):
     for a, b in combinations(np.flatnonzero(sets.sizes), 2):
         if int((chosen[a] & chosen[b]).sum()) >= threshold * int((chosen[a] | chosen[b]).sum()):
             shared = reach[a].keys() & reach[b].keys()
-            assert any(reach[a][s] >= sets.sizes[b] and reach[b][s] >= sets.sizes[a] for s in shared)
+            size_a, size_b = sets.sizes[[a, b]]
+            assert any(reach[a][s] >= size_b and reach[b][s] >= size_a for s in shared)
