@@ -11,7 +11,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm import arrays, bilstm
@@ -19,6 +19,7 @@ from fleetlife.llm.frames import annotated
 from fleetlife.llm.html_blocks import PATH_BITS, Block, leaf_blocks
 from fleetlife.llm.html_examples import LayoutGenerator, marked_example
 from fleetlife.llm.text import ALPHANUMERIC, Texts
+from fleetlife.sources.store import load_state, save_state
 
 _WORD_BUCKETS = 32
 _PATH_BYTES = -(-PATH_BITS // 8)
@@ -59,6 +60,15 @@ class BlockLabeller:
         sequences = zip(np.split(vectors, np.cumsum(lengths)[:-1]), map(np.array, labels))
         return cls(bilstm.train(list(sequences), seed=seed))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the network as the next version at `path`."""
+        save_state(spark, path, {name: w.tolist() for name, w in self.network.weights.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BlockLabeller":
+        weights = {name: np.array(w, np.float32) for name, w in load_state(spark, path).items()}
+        return cls(bilstm.BiLstm(weights))
+
     def main_texts(self, pages: pa.Array) -> pa.Array:
         """The main text of each page: its accepted blocks in order, one per line."""
         texts, vectors, lengths = _encoded([leaf_blocks(page or "") for page in pages.to_pylist()])

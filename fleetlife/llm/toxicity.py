@@ -7,15 +7,17 @@ turns their output into probabilities.
 """
 
 import math
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm import arrays
@@ -25,6 +27,7 @@ from fleetlife.llm.text import Texts
 from fleetlife.llm.toxic_features import STEM_LENGTHS, STEM_MARK, TIERS, Spellings, toxic_features
 from fleetlife.operators.lookup import Lookup
 from fleetlife.runtime import local_table, union_all
+from fleetlife.sources.store import load_state, save_state
 
 THRESHOLD = 0.5
 
@@ -66,6 +69,20 @@ class ToxicityModel:
         """The documents that are not predicted to be toxic, unchanged."""
         return self.score(wrapped(docs)).where(F.col("predicted") == 0).select("doc.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the next version at `path`. A stop leaves the one before in force."""
+        folder = None
+        if self.trees is not None:
+            folder = f"{path}/stages-{uuid.uuid4().hex}"
+            PipelineModel([self.trees, self.calibration]).save(folder)
+        save_state(spark, path, {"prior": self.prior, "lexicon": self.lexicon, "stages": folder})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        state = load_state(spark, path)
+        stages = PipelineModel.load(state["stages"]).stages if state["stages"] else []
+        return cls(state["prior"], state["lexicon"], *stages)
+
 
 @dataclass(frozen=True)
 class ToxicityTrainer:

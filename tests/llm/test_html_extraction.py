@@ -76,9 +76,11 @@ def test_sample_pages_give_their_articles(pages, labeller):
         assert (row.text, row.n_chars) == (expected, len(expected))
 
 
-def test_unseen_layouts(labeller):
+def test_a_saved_labeller_reads_unseen_layouts(spark, labeller, tmp_path):
+    labeller.save(spark, str(tmp_path))
+    loaded = BlockLabeller.load(spark, str(tmp_path))
     expected = "\n".join(text.strip() for text in STORY)
-    assert labeller.main_texts(pa.array(LAYOUTS)).to_pylist() == [expected] * len(LAYOUTS)
+    assert loaded.main_texts(pa.array(LAYOUTS)).to_pylist() == [expected] * len(LAYOUTS)
 
 
 def test_odd_rows(spark, labeller):

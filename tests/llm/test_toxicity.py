@@ -6,7 +6,7 @@ import pytest
 from fleetlife.llm.queries import is_held_out, toxicity_model
 from fleetlife.llm.tables import read_corpus_table
 from fleetlife.llm.toxic_features import FEATURES, toxic_features
-from fleetlife.llm.toxicity import ToxicityTrainer
+from fleetlife.llm.toxicity import ToxicityModel, ToxicityTrainer
 from fleetlife.runtime import local_table
 from tests.llm.corpora import CLASHING, bag, documents
 
@@ -40,6 +40,12 @@ def test_held_out_accuracy_and_calibration(tables, model):
     assert sum((row.score - row.toxic) ** 2 for row in rows) <= 0.05 * len(rows)
 
 
+def test_saving_changes_no_score(spark, tables, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded = ToxicityModel.load(spark, str(tmp_path))
+    assert bag(loaded.score(tables[0])) == bag(model.score(tables[0]))
+
+
 def test_odd_rows(spark, model):
     rude = (5, "the idiot and the moron of the stupid scum " + "and the of " * 20)
     clean = [(1, None), (1, None), (None, ""), (3, "and the of " * 200_000)]
