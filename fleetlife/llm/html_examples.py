@@ -15,7 +15,18 @@ _CONTAINERS = ("article", "main")
 _CLUTTER = [role for role in ROLE_WORDS if role not in _CONTAINERS]
 _CLUTTER_BITS = sum(ROLE_BITS[role] for role in _CLUTTER)
 _OWN_HEADLINE = ROLE_BITS["article"] | TAG_BITS["h1"]
-_ARTICLE_TAGS = ["p"] * 8 + ["h2", "h3", "blockquote", "pre", "div", "ul", "table"]
+_PLAIN_TAGS = ["p"] * 12 + ["h2", "h3", "h4", "h5", "h6", "address", "blockquote", "div", "pre"]
+# Elements of an article that hold several blocks, with the elements that these can be.
+_NESTED_TAGS = {
+    "blockquote": ["p"],
+    "details": ["summary", "p"],
+    "dl": ["dt", "dd"],
+    "figure": ["figcaption"],
+    "ol": ["li"],
+    "section": ["h2", "p"],
+    "table": ["caption", "th", "td"],
+    "ul": ["li"],
+}
 
 Example = tuple[list[Block], list[bool]]
 
@@ -64,11 +75,13 @@ class LayoutGenerator:
         if parts and container == "article" and chance.random() < 0.2:
             parts = [f"<header>{parts[0]}{self._block('p', 6, False)}</header>"]
         for _ in range(chance.choice([1, 2, 4, 8, 16])):
-            kind = chance.choice(_ARTICLE_TAGS)
-            if kind in ("ul", "table"):
-                items = (self._block("li" if kind == "ul" else "td", 15, True) for _ in range(3))
+            if chance.random() < 0.25:
+                kind = chance.choice(list(_NESTED_TAGS))
+                tags = chance.choices(_NESTED_TAGS[kind], k=chance.randint(1, 3))
+                items = (self._block(tag, chance.choice([2, 15, 40]), True) for tag in tags)
                 parts.append(f"<{kind}>{''.join(items)}</{kind}>")
             else:
+                kind = chance.choice(_PLAIN_TAGS)
                 is_link = bool(container) and chance.random() < 0.05
                 parts.append(self._block(kind, 10 if kind[0] == "h" else 200, True, is_link))
             if chance.random() < 0.2 * self._marked_share:
