@@ -32,8 +32,7 @@ from fleetlife.runtime import Limit
 # Members of a bucket that one task compares with as many others. Larger buckets are cut in tiles.
 TILE_MEMBERS = Limit("spark.fleetlife.llm.tileMembers", 1000)
 
-# Only documents that may link take part after the first step, so later steps store their results
-# in one file for this much of the corpus.
+# Links are tiny beside texts, so they are stored in one file for this much of the corpus.
 _CORPUS_BYTES_PER_FILE = 64 << 20
 _PROFILES = (
     "doc_id bigint, size bigint, digest binary, "
@@ -112,12 +111,12 @@ class JaccardJoin:
     def _roots(self, profiles: DataFrame, n_files: int) -> DataFrame:
         """(`node`, `root`) for every document that is not the first of its component."""
 
-        def stored(rows: DataFrame) -> DataFrame:
-            return settled(rows.coalesce(n_files))
+        def stored(links: DataFrame) -> DataFrame:
+            return settled(links.coalesce(n_files))
 
         signed = profiles.dropna(subset=["doc_id", "digest"])
         others = (F.first(name).alias(name) for name in ("size", "signatures", "text"))
-        sets = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *others))
+        sets = settled(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *others))
         firsts = sets.select("digest", F.col("doc_id").alias("first"))
         copies = signed.join(firsts.hint("merge"), "digest").select("doc_id", "first")
 
@@ -126,7 +125,7 @@ class JaccardJoin:
         members = sets.select("doc_id", name, "size", F.inline("signatures"))
         links = stored(self._verified(_pairs_with_centres(members), texts)).union(stored(copies))
         roots = connected_components(links, n_files)
-        undecided = stored(_in_mixed_buckets(_labelled(members, roots)))
+        undecided = settled(_in_mixed_buckets(_labelled(members, roots)))
         more = stored(self._verified(_pairs_across(undecided), texts))
         return roots if more.isEmpty() else connected_components(roots.union(more), n_files)
 
