@@ -172,7 +172,7 @@ class RepeatSearch:
         n_windows: np.ndarray,
         homes: np.ndarray,
     ) -> pa.Table:
-        """A row for each distinct passage of a block, and rows without text for its later copies."""
+        """A row for each distinct passage of a block, and rows without text for later copies."""
         ids = documents["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         text, lengths = arrays.owner_at(units.bounds, starts), n_windows + self.window - 1
         _, firsts, kind = np.unique(passages.indices, return_index=True, return_inverse=True)
