@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -93,6 +93,11 @@ def rewritten(rows: DataFrame, text: Column) -> DataFrame:
     return unwrapped(rows.select("doc", text.alias("new_text")), doc)
 
 
+def first_rows(rows: DataFrame, count: int, *order: Column | str) -> list[Row]:
+    """Fetch the first `count` rows in an order. Collecting a limit would fetch as many per task."""
+    return checkpoint(rows.orderBy(*order).limit(count)).collect()
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows, and have Spark release the shuffle files behind them straight away.
 

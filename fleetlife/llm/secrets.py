@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.arrays import struct_of
-from fleetlife.llm.frames import annotated, rewritten, text_of, wrapped
+from fleetlife.llm.frames import annotated, first_rows, rewritten, text_of, wrapped
 
 # The kinds with a known shape, each with its pattern and the least length of the group `secret`.
 SHAPES = {
@@ -138,7 +138,7 @@ def common_identifiers(docs: DataFrame, count: int) -> list[str]:
     """The `count` identifiers that occur in the most documents, the most common first."""
     names = F.array_distinct(F.regexp_extract_all(text_of(), F.lit(_IDENTIFIER), 0))
     counted = docs.select(F.explode(names).alias("name")).groupBy("name").count()
-    return [row.name for row in counted.orderBy(F.desc("count"), "name").limit(count).collect()]
+    return [row.name for row in first_rows(counted, count, F.desc("count"), "name")]
 
 
 def find_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule()) -> DataFrame:

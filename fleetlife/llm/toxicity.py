@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm import arrays
-from fleetlife.llm.frames import annotated, settled, text_of, unwrapped, wrapped
+from fleetlife.llm.frames import annotated, first_rows, settled, text_of, unwrapped, wrapped
 from fleetlife.llm.signatures import ShingleSets
 from fleetlife.llm.text import Texts
 from fleetlife.llm.toxic_features import STEM_LENGTHS, STEM_MARK, TIERS, Spellings, toxic_features
@@ -156,17 +156,15 @@ class ToxicityTrainer:
             return _evidence(toxic, clean, prior)
 
         terms = F.array_distinct(F.concat("words", *map(stems, STEM_LENGTHS)))
-        strongest = (
+        telling = (
             annotated(examples, "text", words_of, "words array<string>", _PIECE_BYTES)
             .select("fold", "label", F.explode(terms).alias("term"))
             .where(F.col("term") != "")
             .groupBy("term")
             .agg(F.array(*map(evidence, [*_FOLDS, -1])).alias("evidence"))
             .where(F.array_max("evidence") >= TIERS[0])
-            .orderBy(F.desc(F.array_max("evidence")), "term")
-            .limit(self.max_terms)
-            .collect()
         )
+        strongest = first_rows(telling, self.max_terms, F.desc(F.array_max("evidence")), "term")
         return [
             {term: values[i] for term, values in strongest if values[i] >= TIERS[0]}
             for i in range(len(_FOLDS) + 1)
