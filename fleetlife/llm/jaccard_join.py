@@ -114,11 +114,12 @@ class JaccardJoin:
         def stored(links: DataFrame) -> DataFrame:
             return settled(links.coalesce(n_files))
 
-        signed = profiles.dropna(subset=["doc_id", "digest"])
-        others = (F.first(name).alias(name) for name in ("size", "signatures", "text"))
-        sets = settled(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *others))
-        firsts = sets.select("digest", F.col("doc_id").alias("first"))
-        copies = signed.join(firsts.hint("merge"), "digest").select("doc_id", "first")
+        keys = ["digest", "doc_id"]
+        signed = profiles.dropna(subset=keys)
+        firsts = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("first"))).hint("merge")
+        copies = signed.join(firsts, "digest").select("doc_id", "first")
+        # With the id in the key, the texts of a large group of copies are spread over all tasks.
+        sets = settled(signed.join(firsts.toDF(*keys), keys, "left_semi").dropDuplicates(keys))
 
         name = F.xxhash64("digest").alias("set")
         texts = sets.select("doc_id", name, "text")
