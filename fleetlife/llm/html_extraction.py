@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm import arrays, bilstm
-from fleetlife.llm.frames import annotated
+from fleetlife.llm.frames import annotated, first_rows
 from fleetlife.llm.html_blocks import PATH_BITS, Block, leaf_blocks
 from fleetlife.llm.html_examples import LayoutGenerator, marked_example
 from fleetlife.llm.text import ALPHANUMERIC, Texts
@@ -39,16 +39,18 @@ class BlockLabeller:
     ) -> "BlockLabeller":
         """Train on a sample of the column `html`, chosen by hash.
 
-        The sample has `max_pages` pages at most, none larger than `max_page_bytes`. These bounds
-        hold for training only.
+        The sample has `max_pages` distinct pages at most, none larger than `max_page_bytes`. These
+        bounds hold for training only.
         """
         fitting = pages.select("html").where(F.octet_length("html") <= max_page_bytes)
-        sample = fitting.orderBy(F.xxhash64(F.lit(seed), "html")).limit(max_pages)
-        return cls.of_pages([row.html for row in sample.collect()], seed=seed)
+        lot = F.xxhash64(F.lit(seed), "html")
+        drawn = first_rows(fitting.select(lot.alias("lot")).distinct(), max_pages, "lot")
+        sample = fitting.where(lot.isin([row.lot for row in drawn])).distinct()
+        return cls.of_pages(sorted(row.html for row in sample.collect()), seed=seed)
 
     @classmethod
     def of_pages(
-        cls, pages: Sequence[str], n_layouts: int = 700, seed: int = 42
+        cls, pages: Sequence[str], n_layouts: int = 1500, seed: int = 42
     ) -> "BlockLabeller":
         """Train on those pages that mark their article, and on generated layouts of their texts."""
         examples = list(filter(None, map(marked_example, pages)))
