@@ -1,60 +1,70 @@
 """Handing each segment of a long history what it needs to know about the segments before it.
 
-Every segment is reduced to a few numbers per sensor, and windows along the engine accumulate
-those. Features computed from a segment and its past equal those of one pass along the history.
+Any stretch of a series is reduced to a small *summary*: its `n_rows` and `n_valid` readings, its
+`tail`, and its `gains`. The tail holds the last `reach` readings, preceded in a longer stretch by
+the latest valid one before them. The gains are the exponential averages of the stretch alone,
+started from 0.
+
+The summaries of two neighbouring stretches give that of both. Where a history has too many segments
+for one task, windows therefore accumulate segments within slices, and then slices along the engine.
+Features computed from a segment and its past equal those of one pass along the history.
 """
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import is_valid, quoted, valid_or_null
-from fleetlife.operators.segments import SEGMENT, SEGMENT_KEY, engine_segments
+from fleetlife.operators.ordering import SLICE
+from fleetlife.operators.segments import SEGMENT, SEGMENT_KEY, annotate, in_slices
 from fleetlife.operators.series import retention
-from fleetlife.schema import CYCLE
+from fleetlife.runtime import SLICE_ROWS
+from fleetlife.schema import CYCLE, DATASET, ENGINE
 
+_SERIES = [ENGINE, DATASET, "sensor_no"]
+_SLICE_KEY = [*_SERIES, SLICE]
+_PAST_TYPES = {"rows_before": "bigint", "last_cycle": "bigint", "past": "array<array<double>>"}
 
-def pasts(
-    segments: DataFrame, sensors: Sequence[str], reach: int, spans: Sequence[int]
+
+def with_pasts(
+    segments: DataFrame, split: DataFrame, sensors: Sequence[str], reach: int, spans: Sequence[int]
 ) -> DataFrame:
-    """For every packed segment: `rows_before` it, the engine's `last_cycle`, and its `past`.
+    """Give packed segments the `rows_before` them, their engine's `last_cycle`, and their `past`.
+
+    `split` has the segment keys of the histories that reach beyond segment 0. All others get nulls.
 
     `past` has one array per sensor. It holds the reading that stands in for missing history (the
     latest valid one more than `reach` rows back, or else the engine's first), the `reach` readings
     before the segment, and then the exponential average of each span up to the segment.
     """
-    series = engine_segments("sensor_no").orderBy(SEGMENT)
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    whole, earlier = series.rowsBetween(start, end), series.rowsBetween(start, -1)
-    # No segment is empty, so `reach` rows never span more than `reach` segments.
-    recent, distant = series.rowsBetween(-reach, -1), series.rowsBetween(start, -reach - 1)
-    carried = _summaries(segments, sensors, reach, spans).withColumns(
-        {
-            "rows_before": F.zeroifnull(F.sum("n_rows").over(earlier)),
-            "valid_so_far": F.zeroifnull(F.sum("n_valid").over(earlier)) + F.col("n_valid"),
-            "last_cycle": F.max("end_cycle").over(whole),
-            "origin": F.first("first_valid", ignorenulls=True).over(whole),
-            "distant_valid": F.last("last_valid", ignorenulls=True).over(distant),
-            "tails": F.flatten(F.collect_list("tail").over(recent)),
-        }
-    )
+    (furthest,) = split.agg(F.max(F.abs(SEGMENT))).first()
+    if furthest is None:
+        nulls = {name: F.lit(None).cast(kind) for name, kind in _PAST_TYPES.items()}
+        return segments.withColumns(nulls)
+    summaries = _summaries(annotate(segments, split), sensors, reach, spans)
+    if furthest < SLICE_ROWS.of(segments.sparkSession):
+        carried = _along_series(summaries, SEGMENT, reach, spans)
+    else:
+        carried = _through_slices(summaries, reach, spans)
+    return annotate(segments, _pasts(carried, reach, spans), "left")
+
+
+def _pasts(carried: DataFrame, reach: int, spans: Sequence[int]) -> DataFrame:
+    """Gather what came before each sensor's segment into one row per segment."""
     # All that is known of the past, oldest first. The nulls pad a past shorter than `reach`.
-    known = f"concat(array(origin, distant_valid), array_repeat(double(null), {reach}), tails)"
-    anchor = f"try_element_at(array_compact(slice({known}, 1, size(tails) + 2)), -1)"
-    past = F.expr(f"concat(array({anchor}), slice({known}, -{reach}, {reach}))")
-    if spans:
-        carried = _with_averages(carried, spans)
-        not_started = F.array_repeat(F.lit(None).cast("double"), len(spans))
-        averages = F.coalesce(F.last("averages", ignorenulls=True).over(earlier), not_started)
-        past = F.concat(past, averages)
+    known = f"concat(array(origin), array_repeat(double(null), {reach}), before.tail)"
+    averages = _doubles(
+        f"origin * pow({kept}D, nullif(before.n_valid, 0)) + before.gains[{place}]"
+        for place, kept in enumerate(map(retention, spans))
+    )
     return (
-        carried.withColumn("numbers", past)
+        carried.withColumn("numbers", F.expr(f"concat({_tail(known, reach)}, {averages})"))
         .groupBy(*SEGMENT_KEY)
         .agg(
-            F.max("rows_before").alias("rows_before"),
+            F.max("before.n_rows").alias("rows_before"),
             F.max("last_cycle").alias("last_cycle"),
             F.sort_array(F.collect_list(F.struct("sensor_no", "numbers")))["numbers"].alias("past"),
         )
@@ -64,58 +74,128 @@ def pasts(
 def _summaries(
     segments: DataFrame, sensors: Sequence[str], reach: int, spans: Sequence[int]
 ) -> DataFrame:
-    """One row per segment and sensor.
-
-    `tail` holds the last `reach` readings, preceded in a longer segment by the latest valid one
-    before them. `gains` are the exponential averages of the segment alone, started from 0.
-    """
+    """One row per segment and sensor: its `own` summary, `end_cycle` and `first_valid` reading."""
     # Without any sensor, a stand-in still carries the row counts and the last cycle.
     columns = ", ".join(f"rows.{quoted(sensor)}" for sensor in sensors) or "array(0D)"
-    gains = ", ".join(
+    gains = _doubles(
         f"aggregate(valid, 0D, (average, x) -> x + {retention(span)}D * (average - x))"
         for span in spans
     )
     last_rows = f"slice(readings, -least(n_rows, {reach}), {reach})"
-    tail = f"transform({last_rows}, x -> {valid_or_null('x')})"
-    before_tail = "get(valid, size(valid) - size(array_compact(tail)) - 1)"
+    recent = f"transform({last_rows}, x -> {valid_or_null('x')})"
+    before_recent = "get(valid, size(valid) - size(array_compact(recent)) - 1)"
+    tail = f"if(n_rows > {reach}, concat(array({before_recent}), recent), recent)"
     return (
         segments.selectExpr(
             "*", "size(rows) AS n_rows", f"element_at(rows, -1).{CYCLE} AS end_cycle"
         )
         .selectExpr("*", f"posexplode(array({columns})) AS (sensor_no, readings)")
-        .selectExpr("*", f"filter(readings, x -> {is_valid('x')}) AS valid", f"{tail} AS tail")
-        .selectExpr(
+        .selectExpr("*", f"filter(readings, x -> {is_valid('x')}) AS valid", f"{recent} AS recent")
+        .select(
             *SEGMENT_KEY,
             "sensor_no",
-            "n_rows",
             "end_cycle",
-            "size(valid) AS n_valid",
-            "try_element_at(valid, 1) AS first_valid",
-            "try_element_at(valid, -1) AS last_valid",
-            f"if(n_rows > {reach}, concat(array({before_tail}), tail), tail) AS tail",
-            f"array({gains}) AS gains",
+            F.expr("try_element_at(valid, 1) AS first_valid"),
+            _summary("n_rows", "size(valid)", tail, gains).alias("own"),
         )
     )
 
 
-def _with_averages(carried: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """Add the exponential `averages` at the end of every segment that has a valid reading.
+def _along_series(stretches: DataFrame, order: str, reach: int, spans: Sequence[int]) -> DataFrame:
+    """Add the summary `before` each stretch, and its series' `last_cycle` and first reading."""
+    series = Window.partitionBy(*_SERIES).orderBy(order)
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _with_before(stretches, _SERIES, order, reach, spans).select(
+        "*",
+        F.max("end_cycle").over(whole).alias("last_cycle"),
+        F.first("first_valid", ignorenulls=True).over(whole).alias("origin"),
+    )
+
+
+def _through_slices(summaries: DataFrame, reach: int, spans: Sequence[int]) -> DataFrame:
+    """Like `_along_series`, but no window holds more than one slice of segments."""
+    within = _with_before(in_slices(summaries), _SLICE_KEY, SEGMENT, reach, spans)
+    valid_segment = F.when(F.isnotnull("first_valid"), F.col(SEGMENT))
+    slices = within.groupBy(*_SLICE_KEY).agg(
+        F.max_by(_joined("before", "own", reach, spans), SEGMENT).alias("own"),
+        F.max("end_cycle").alias("end_cycle"),
+        F.min_by("first_valid", valid_segment).alias("first_valid"),
+    )
+    across = _along_series(slices, SLICE, reach, spans).select(
+        *_SLICE_KEY, F.col("before").alias("before_slice"), "last_cycle", "origin"
+    )
+    before = _joined("before_slice", "before", reach, spans)
+    return within.join(across, _SLICE_KEY).withColumn("before", before)
+
 
-    An average is linear in the readings: it is the sum of the engine's first reading and the
-    gains of all segments so far, each faded by the number of valid readings since.
+def _with_before(
+    stretches: DataFrame, by: Sequence[str], order: str, reach: int, spans: Sequence[int]
+) -> DataFrame:
+    """From each stretch's `own` summary, add that of all stretches `before` it in its group.
+
+    An average is linear in the readings: it is the sum of the gains of all stretches so far, each
+    faded by the number of valid readings since.
     """
+    series, start = Window.partitionBy(*by).orderBy(order), Window.unboundedPreceding
+    earlier = series.rowsBetween(start, -1)
+    # No stretch is empty, so `reach` rows never span more than `reach` stretches.
+    recent, distant = series.rowsBetween(-reach, -1), series.rowsBetween(start, -reach - 1)
+    distant_valid = F.last(F.expr(_last_valid("own.tail")), ignorenulls=True).over(distant)
+    recent_tails = F.flatten(F.collect_list("own.tail").over(recent))
+    counted = stretches.withColumns(
+        {
+            "rows_before": F.zeroifnull(F.sum("own.n_rows").over(earlier)),
+            "valid_so_far": F.zeroifnull(F.sum("own.n_valid").over(earlier)) + F.col("own.n_valid"),
+            "tails": F.concat(F.array_compact(F.array(distant_valid)), recent_tails),
+            # Stretches without a valid reading stand apart, or they would lengthen the frames.
+            "idle": F.when(F.col("own.n_valid") == 0, F.col(order)),
+        }
+    )
+
     # After this many readings, the factor of fading is smaller than a double can hold.
-    memory = math.ceil(-math.log(sys.float_info.min) * (max(spans) + 1) / 2)
-    unforgotten = engine_segments("sensor_no", "idle").orderBy("valid_so_far")
-    source = F.struct(F.col("valid_so_far").alias("since"), "gains")
-    averages = ", ".join(
-        f"aggregate(sources, origin * pow({kept}D, valid_so_far), (total, source) -> "
+    memory = math.ceil(-math.log(sys.float_info.min) * (max(spans, default=1) + 1) / 2)
+    unforgotten = Window.partitionBy(*by, "idle").orderBy("valid_so_far").rangeBetween(-memory, 0)
+    source = F.struct(F.col("valid_so_far").alias("since"), F.col("own.gains").alias("gains"))
+    faded = _doubles(
+        "aggregate(sources, 0D, (total, source) -> "
         f"total + source.gains[{place}] * pow({kept}D, valid_so_far - source.since))"
         for place, kept in enumerate(map(retention, spans))
     )
+    gains_so_far = F.when(F.isnull("idle"), F.expr(faded))
+    gains = _doubles(f"coalesce(gains_before[{place}], 0D)" for place in range(len(spans)))
+    before = _summary("rows_before", "valid_so_far - own.n_valid", _tail("tails", reach), gains)
     return (
-        # Segments without a valid reading stand apart, or they would lengthen the frames.
-        carried.withColumn("idle", F.when(F.col("n_valid") == 0, F.col(SEGMENT)))
-        .withColumn("sources", F.collect_list(source).over(unforgotten.rangeBetween(-memory, 0)))
-        .withColumn("averages", F.expr(f"if(n_valid > 0, array({averages}), null)"))
+        counted.withColumn("sources", F.collect_list(source).over(unforgotten))
+        .withColumn("gains_before", F.last(gains_so_far, ignorenulls=True).over(earlier))
+        .select(*stretches.columns, before.alias("before"))
     )
+
+
+def _joined(first: str, second: str, reach: int, spans: Sequence[int]) -> Column:
+    """The summary of two stretches that follow each other, from the columns with their own."""
+    gains = _doubles(
+        f"{first}.gains[{place}] * pow({kept}D, {second}.n_valid) + {second}.gains[{place}]"
+        for place, kept in enumerate(map(retention, spans))
+    )
+    n_rows, n_valid = (f"{first}.{count} + {second}.{count}" for count in ("n_rows", "n_valid"))
+    return _summary(n_rows, n_valid, _tail(f"concat({first}.tail, {second}.tail)", reach), gains)
+
+
+def _summary(n_rows: str, n_valid: str, tail: str, gains: str) -> Column:
+    counts = f"bigint({n_rows}) AS n_rows, bigint({n_valid}) AS n_valid"
+    return F.expr(f"struct({counts}, {tail} AS tail, {gains} AS gains)")
+
+
+def _tail(readings: str, reach: int) -> str:
+    """The tail of an array of readings in which invalid ones are null."""
+    anchor = _last_valid(f"slice({readings}, 1, size({readings}) - {reach})")
+    shortened = f"concat(array({anchor}), slice({readings}, -{reach}, {reach}))"
+    return f"if(size({readings}) > {reach}, {shortened}, {readings})"
+
+
+def _last_valid(readings: str) -> str:
+    return f"try_element_at(array_compact({readings}), -1)"
+
+
+def _doubles(values: Iterable[str]) -> str:
+    return f"cast(array({', '.join(values)}) AS array<double>)"

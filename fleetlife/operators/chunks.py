@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from fleetlife.functions.readings import quoted
 from fleetlife.operators import carry
-from fleetlife.operators.segments import annotate, pack, split_histories
+from fleetlife.operators.segments import pack, split_histories
 from fleetlife.operators.series import Series
 from fleetlife.schema import CYCLE, DATASET, ENGINE, ENGINE_KEY
 
@@ -35,15 +35,13 @@ class Layout:
 
 
 def segmented(cycles: DataFrame, layout: Layout) -> DataFrame:
-    """The packed segments, with the columns of `carry.pasts`; those are null for whole histories.
+    """The packed segments, with the columns that `carry.with_pasts` adds.
 
     The readings are shuffled once. Summarising and joining both read that same shuffle.
     """
     needed = _typed(cycles, layout)
-    segments = pack(needed)
-    split = annotate(segments, split_histories(needed))
-    pasts = carry.pasts(split, layout.sensors, layout.reach, layout.spans)
-    return annotate(segments, pasts, "left")
+    segments, split = pack(needed), split_histories(needed)
+    return carry.with_pasts(segments, split, layout.sensors, layout.reach, layout.spans)
 
 
 def result_schema(

@@ -1,15 +1,17 @@
 """Facts about whole engines. The input may contain repeated rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.operators.lookup import Lookup
-from fleetlife.operators.ordering import numbered, top_rows
+from fleetlife.operators.ordering import SLICE, numbered, running_sums, top_rows
 from fleetlife.operators.segments import (
     SEGMENT,
     SEGMENT_KEY,
     annotate,
-    engine_segments,
+    in_slices,
     pack,
     segment_sizes,
     with_segment,
@@ -72,10 +74,10 @@ def lifetimes(cycles: DataFrame) -> DataFrame:
 
 def final_cycles(cycles: DataFrame, n_rows: int = 100) -> DataFrame:
     """The last `n_rows` distinct cycles of every engine. `recency` is 1 for the very last."""
-    later = engine_segments().orderBy(F.desc(SEGMENT)).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = in_slices(segment_sizes(cycles))
     last_segments = (
-        segment_sizes(cycles)
-        .select(*SEGMENT_KEY, F.zeroifnull(F.sum("n_cycles").over(later)).alias("rows_after"))
+        running_sums(sizes, ENGINE_KEY, [SEGMENT], {"seen": F.col("n_cycles")})
+        .selectExpr(*SEGMENT_KEY, "seen_total - seen AS rows_after")
         .where(F.col("rows_after") < n_rows)
     )
     return (
@@ -88,27 +90,35 @@ def final_cycles(cycles: DataFrame, n_rows: int = 100) -> DataFrame:
 def audit_sequences(cycles: DataFrame) -> DataFrame:
     """Count each engine's repeated rows and lost cycles, and find its longest run of lost ones."""
     gaps = "transform(seen, (cycle, i) -> if(i = 0, 0, cycle - seen[i - 1] - 1))"
-    previous_end = F.lag("end_cycle").over(engine_segments().orderBy(SEGMENT))
-    return (
+    segments = (
         with_segment(cycles)
         .groupBy(*SEGMENT_KEY)
         .agg(F.sort_array(F.collect_set(CYCLE)).alias("seen"), F.count("*").alias("n_rows"))
         .selectExpr(
             *SEGMENT_KEY,
-            "n_rows",
-            "size(seen) AS n_seen",
-            "element_at(seen, 1) AS start_cycle",
-            "element_at(seen, -1) AS end_cycle",
-            f"array_max({gaps}) AS gap_inside",
+            "element_at(seen, 1) AS first_cycle",
+            "element_at(seen, -1) AS last_cycle",
+            "size(seen) AS n_cycles",
+            "n_rows - size(seen) AS n_repeats",
+            f"array_max({gaps}) AS longest_gap",
         )
-        .withColumn("gap_before", F.col("start_cycle") - previous_end - 1)
-        .groupBy(*ENGINE_KEY)
+    )
+    slices = _joined_audits(in_slices(segments), [*ENGINE_KEY, SLICE], SEGMENT)
+    return _joined_audits(slices, ENGINE_KEY, SLICE)
+
+
+def _joined_audits(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """The audit of each group, from those of its consecutive parts."""
+    previous_end = F.lag("last_cycle").over(Window.partitionBy(*by).orderBy(order))
+    return (
+        parts.withColumn("gap_before", F.col("first_cycle") - previous_end - 1)
+        .groupBy(*by)
         .agg(
-            F.expr("min(start_cycle) AS first_cycle"),
-            F.expr("max(end_cycle) AS last_cycle"),
-            F.expr("sum(n_seen) AS n_cycles"),
-            F.expr("sum(n_rows - n_seen) AS n_repeats"),
-            F.expr("max(end_cycle) - min(start_cycle) - sum(n_seen) + 1 AS n_lost"),
-            F.expr("max(greatest(gap_inside, gap_before)) AS longest_gap"),
+            F.expr("min(first_cycle) AS first_cycle"),
+            F.expr("max(last_cycle) AS last_cycle"),
+            F.expr("sum(n_cycles) AS n_cycles"),
+            F.expr("sum(n_repeats) AS n_repeats"),
+            F.expr("max(last_cycle) - min(first_cycle) - sum(n_cycles) + 1 AS n_lost"),
+            F.expr("max(greatest(longest_gap, gap_before)) AS longest_gap"),
         )
     )

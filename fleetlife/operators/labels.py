@@ -7,7 +7,7 @@ from fleetlife.functions.life import RUL_CAP, clipped
 from fleetlife.operators.engines import engine_ends
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import numbered
-from fleetlife.operators.segments import SEGMENT_KEY, distinct_cycles, engine_segments, with_segment
+from fleetlife.operators.segments import SEGMENT_KEY, distinct_cycles, with_segment
 from fleetlife.schema import CYCLE, DATASET, ENGINE, ENGINE_KEY
 
 
@@ -17,13 +17,10 @@ def label_failed(cycles: DataFrame, engines: DataFrame | None = None) -> DataFra
     One shuffle of the readings serves both to drop copies and to label. `engines` may be a table
     with one row per engine, whose columns the cycles get as well.
     """
-    notes = (
-        with_segment(cycles)
-        .groupBy(*SEGMENT_KEY)
-        .agg(F.max(F.max(CYCLE)).over(engine_segments()).alias("last_cycle"))
-    )
+    ends = engine_ends(cycles)
     if engines is not None:
-        notes = notes.join(engines, ENGINE_KEY)
+        ends = ends.join(engines, ENGINE_KEY)
+    notes = with_segment(cycles).select(*SEGMENT_KEY).distinct().join(ends, ENGINE_KEY)
     rul = F.col("last_cycle") - F.col(CYCLE)
     return distinct_cycles(cycles, notes).withColumn("rul", rul).drop("last_cycle")
 

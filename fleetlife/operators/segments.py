@@ -6,11 +6,12 @@ cycles. Most engines fit in one. Whatever concerns a whole engine is worked out
 with one row per segment, and joined back on the key that the readings are already shuffled by.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import quoted
-from fleetlife.runtime import SEGMENT_CYCLES, shuffle_tasks
+from fleetlife.operators.ordering import SLICE
+from fleetlife.runtime import SEGMENT_CYCLES, SLICE_ROWS, shuffle_tasks
 from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE
 
 SEGMENT = "_segment"
@@ -30,9 +31,14 @@ def with_segment(cycles: DataFrame) -> DataFrame:
     return numbered.where(" AND ".join(f"{key} IS NOT NULL" for key in SEGMENT_KEY))
 
 
-def engine_segments(*more_keys: str) -> WindowSpec:
-    """A window over the segments of one engine, for tables with one row per segment."""
-    return Window.partitionBy(ENGINE, DATASET, *more_keys)
+def in_slices(segments: DataFrame) -> DataFrame:
+    """Number runs of consecutive segments in `SLICE`, for tables with one row per segment.
+
+    A history can have too many segments for one task, so windows run within slices first.
+    """
+    size = SLICE_ROWS.of(segments.sparkSession)
+    # A join on a nullable column would add a filter to its branch, which then shares no shuffle.
+    return segments.withColumn(SLICE, F.expr(f"coalesce({SEGMENT} div {size}, 0)"))
 
 
 def pack(cycles: DataFrame) -> DataFrame:

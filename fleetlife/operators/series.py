@@ -20,7 +20,7 @@ class Series:
 
     Each segment is preceded by an anchor column, from which missing lags are filled, and by
     `reach` lead-in columns, which keep windows away from its neighbour. `pasts` gives their
-    content, as `carry.pasts` describes it, for the segments that are not a whole history.
+    content, as `carry.with_pasts` describes it, for the segments that are not a whole history.
     """
 
     def __init__(

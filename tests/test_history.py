@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from fleetlife.operators import history
 from fleetlife.operators.history import Feature
-from fleetlife.runtime import SEGMENT_CYCLES, local_table
+from fleetlife.runtime import SEGMENT_CYCLES, SLICE_ROWS, local_table
 from tests.brute_force import history_feature
 from tests.comparing import assert_same_rows, rows_of
 from tests.settings import configured
@@ -26,13 +26,20 @@ FEATURES = [
 ]
 READINGS = st.sampled_from([None, nan, inf, -inf]) | st.integers(-999, 999).map(lambda x: x / 8)
 ENGINES = st.lists(st.dictionaries(st.integers(-12, 60), READINGS, min_size=1), min_size=8)
+LONG_GAP = dict(enumerate([7.0, *[None] * 50, 9.0]))
+LATE_START = dict(enumerate([*[nan] * 50, 9.0, None]))
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(engines=ENGINES, segment_cycles=st.sampled_from([1, 2, 5, 16]))
-@example(engines=[dict(enumerate([7.0, *[None] * 50, 9.0]))], segment_cycles=2)
-@example(engines=[dict(enumerate([*[nan] * 50, 9.0, None]))], segment_cycles=5)
-def test_features_do_not_depend_on_segments(spark, engines, segment_cycles):
+@given(
+    engines=ENGINES,
+    segment_cycles=st.sampled_from([1, 2, 5, 16]),
+    slice_rows=st.sampled_from([2, 1, 7, 1000]),
+)
+@example(engines=[LONG_GAP, LATE_START], segment_cycles=2, slice_rows=1000)
+@example(engines=[LONG_GAP, LATE_START], segment_cycles=5, slice_rows=1000)
+@example(engines=[LONG_GAP, LATE_START], segment_cycles=1, slice_rows=5)
+def test_features_do_not_depend_on_segments(spark, engines, segment_cycles, slice_rows):
     rows, expected = [], []
     for engine, readings in enumerate(engines):
         cycles = sorted(readings)
@@ -41,18 +48,20 @@ def test_features_do_not_depend_on_segments(spark, engines, segment_cycles):
         keys = {"dataset": "a", "engine_id": engine, "time_cycles": cycles, "sensor": "sensor_a"}
         features = {f.name: history_feature(series, f.kind, f.size) for f in FEATURES}
         expected.append(pd.DataFrame(keys | features))
-    with configured(spark, {SEGMENT_CYCLES.setting: segment_cycles}):
+    limits = {SEGMENT_CYCLES.setting: segment_cycles, SLICE_ROWS.setting: slice_rows}
+    with configured(spark, limits):
         actual = history.feature_rows(local_table(spark, rows, SCHEMA), ["sensor_a"], FEATURES)
         assert_same_rows(actual, pd.concat(expected))
 
 
-def test_average_of_a_history_longer_than_its_memory(spark):
+@pytest.mark.parametrize("slice_rows", [3, SLICE_ROWS.default])
+def test_average_of_a_history_longer_than_its_memory(spark, slice_rows):
     series = np.random.default_rng(1).normal(9000, 5, 20_000)
     rows = [("a", 1, cycle, x) for cycle, x in enumerate(series)]
     averages = [series[0]]
     for x in series[1:]:
         averages.append(averages[-1] + (x - averages[-1]) / 3)
-    with configured(spark, {SEGMENT_CYCLES.setting: 10}):
+    with configured(spark, {SEGMENT_CYCLES.setting: 10, SLICE_ROWS.setting: slice_rows}):
         table = history.with_features(local_table(spark, rows, SCHEMA), history.smoothed([5]))
         actual = [x for _, x in rows_of(table, "time_cycles", "sensor_a_ewma_5")]
     np.testing.assert_allclose(actual, averages, rtol=1e-13)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators import history, sampling
-from fleetlife.operators.engines import ByDataset
+from fleetlife.operators.engines import ByDataset, audit_sequences, final_cycles
 from fleetlife.operators.featurizer import FeatureRecipe
 from fleetlife.operators.labels import label_failed
 from fleetlife.operators.lookup import Lookup
@@ -17,7 +17,7 @@ from fleetlife.operators.ordering import SLICE, numbered, sliced
 from fleetlife.operators.segments import pack
 from fleetlife.plans.gold import featured
 from fleetlife.queries import features, intake, lives, training
-from fleetlife.runtime import BROADCAST_ROWS, SLICE_ROWS, shared_folder
+from fleetlife.runtime import BROADCAST_ROWS, SEGMENT_CYCLES, SLICE_ROWS, shared_folder
 from fleetlife.schema import CYCLE_KEY
 from fleetlife.sources.layers import Layer
 from fleetlife.sources.tables import failed_engines
@@ -55,8 +55,10 @@ def test_analyses_of_keys_read_no_sensor(spark, fleets, analysis):
 
 
 @pytest.mark.parametrize("analysis", [features.ewma_features, lives.last_cycles])
-def test_readings_are_scanned_once(spark, awkward, analysis):
-    assert n_reading_scans(executed_plan(analysis(spark, awkward))) == 1
+@pytest.mark.parametrize("slice_rows", [2, SLICE_ROWS.default])
+def test_readings_are_scanned_once(spark, awkward, analysis, slice_rows):
+    with configured(spark, {SEGMENT_CYCLES.setting: 8, SLICE_ROWS.setting: slice_rows}):
+        assert n_reading_scans(executed_plan(analysis(spark, awkward))) == 1
 
 
 def test_packed_readings_are_not_shuffled_again(spark, awkward, tmp_path):
@@ -84,6 +86,26 @@ def test_a_long_history_is_spread_over_tasks(spark, rig, job):
     assert sum(sizes) == 200_000 and max(sizes) < 60_000
 
 
+@pytest.mark.parametrize("job", [label_failed, final_cycles, audit_sequences])
+def test_slices_of_segments_change_no_result(spark, rig, job):
+    # The longest run of lost cycles covers whole slices.
+    cycles = rig.where("time_cycles < 300 AND time_cycles NOT BETWEEN 215 AND 260")
+    whole = job(cycles).toPandas()
+    with configured(spark, {SEGMENT_CYCLES.setting: 4, SLICE_ROWS.setting: 3}):
+        assert_same_rows(job(cycles), whole)
+
+
+def test_the_carry_has_as_many_levels_as_the_longest_history_needs(spark, rig):
+    def plan(n_cycles: int) -> str:
+        cycles = rig.where(F.col("time_cycles") < n_cycles)
+        return executed_plan(history.with_features(cycles, history.smoothed()))
+
+    with configured(spark, {SEGMENT_CYCLES.setting: 4, SLICE_ROWS.setting: 3}):
+        one_segment, one_slice, two_slices = map(plan, (4, 12, 13))
+    assert "Window" not in one_segment and "Window" in one_slice
+    assert SLICE not in one_slice and SLICE in two_slices
+
+
 def test_copies_of_a_row_collapse_into_one(rig):
     copies = rig.withColumns({"time_cycles": F.lit(1), "sensor_1": F.lit(float("nan"))})
     assert rows_of(pack(copies).selectExpr("size(rows) AS n"), "n") == [(1,)]
