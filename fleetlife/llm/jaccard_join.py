@@ -4,10 +4,11 @@ Shingles are counted over the corpus, and every document that could have a partn
 signatures of its prefix (see `signatures`). Documents that share a signature form a *bucket*.
 Candidates from the buckets are verified on their whole sets.
 
-A bucket is never expanded into all its pairs. Equal sets are represented by one of them. Then each
+Equal sets are represented by one of them. Grouping never expands a bucket into all its pairs. Each
 bucket's members are compared with its most central one, which links a large group of near copies
 with one comparison per member. Only the pairs that are still in different components remain, and
-all of those are compared, so the components are those of the full join.
+all of those are compared, so the components are those of the full join. `JaccardJoin.links` gives
+that join itself.
 """
 
 import hashlib
@@ -38,6 +39,30 @@ _PROFILES = (
     "doc_id bigint, size bigint, digest binary, "
     "signatures array<struct<bucket: bigint, reach: bigint>>, text binary"
 )
+_SET = "struct<doc_id: bigint, set: bigint>"
+_PAIRS = f"a {_SET}, b {_SET}, similarity double"
+
+
+@dataclass(frozen=True)
+class Links:
+    """The whole similarity join. Documents with equal shingle sets are not expanded into pairs."""
+
+    # One row per document: doc_id, n_shingles, and the name of its `set`, which its copies share.
+    # The name is null where the prefix alone shows that the document links with nothing.
+    members: DataFrame
+    # One row per two different sets that link: `a` and `b`, each a `set` with its least `doc_id`,
+    # the lesser first, and their Jaccard `similarity`.
+    pairs: DataFrame
+
+    def counts(self) -> DataFrame:
+        """The members, each with `n_links`, the number of other documents that it links with."""
+        sizes = self.members.dropna(subset="set").groupBy("set").agg(F.count("*").alias("n"))
+        ends = self.pairs.select(F.col("a.set").alias("near"), "b.set")
+        partners = ends.union(ends.select("set", "near")).join(sizes, "set").select("near", "n")
+        totals = sizes.withColumn("n", F.col("n") - 1).union(partners).groupBy("set").sum("n")
+        # Once stored, the totals leave adaptive execution free to split a large group of copies.
+        counted = self.members.join(settled(totals.toDF("set", "n_links")), "set", "left")
+        return counted.select(*self.members.columns, F.zeroifnull("n_links").alias("n_links"))
 
 
 @dataclass(frozen=True)
@@ -73,18 +98,37 @@ class JaccardJoin:
         later = roots.select(F.col("node").alias("doc_id"))
         return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
+    def links(self, docs: DataFrame) -> Links:
+        """Every link, with its similarity.
+
+        The work grows with the number of links between different sets; `components` avoids that.
+        Repeated rows are one document, and an id with different sets is one document for each. Rows
+        with a null id, and those without words, are members without links.
+        """
+        profiles, n_files = self._profiles(docs)
+        _, sets = _distinct_sets(profiles, n_files)
+        apart = settled(_in_mixed_buckets(_members(sets).withColumn("root", F.col("set"))))
+        pairs = self._verified(_pairs_across(apart), sets)
+        ordered = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+        name = F.when(F.isnotnull("digest") & F.isnotnull("doc_id"), _set_name())
+        members = profiles.select("doc_id", F.col("size").alias("n_shingles"), name.alias("set"))
+        return Links(members.distinct(), settled(ordered))
+
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10_000)
 
     def _join(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        blocks, n_cores = Blocks.of(docs), docs.sparkSession.sparkContext.defaultParallelism
-        n_files = max(math.ceil(blocks.n_bytes / _CORPUS_BYTES_PER_FILE), n_cores)
-        profiles = self._profiles(blocks)
+        profiles, n_files = self._profiles(docs)
         return profiles, self._roots(profiles, n_files)
 
-    def _profiles(self, blocks: Blocks) -> DataFrame:
-        """Every row's set size, and for those that may link, digest, signatures and text."""
+    def _profiles(self, docs: DataFrame) -> tuple[DataFrame, int]:
+        """Every row's set size, and for those that may link, digest, signatures and text.
+
+        Also returns the number of files that suits a table of links for this corpus.
+        """
+        blocks, n_cores = Blocks.of(docs), docs.sparkSession.sparkContext.defaultParallelism
+        n_files = max(math.ceil(blocks.n_bytes / _CORPUS_BYTES_PER_FILE), n_cores)
         n_blocks, scheme = blocks.count, PrefixScheme(self._ratio, self.class_limits)
 
         def count(documents: pa.Table) -> Tally:
@@ -101,7 +145,7 @@ class JaccardJoin:
                 profiles.append(_profiled(rows, sets, scheme.signatures(sets, frequencies)))
             return pa.concat_tables(profiles)
 
-        return settled(blocks.with_messages(blocks.repeated_keys(count), sign, _PROFILES))
+        return settled(blocks.with_messages(blocks.repeated_keys(count), sign, _PROFILES)), n_files
 
     def _shingled(self, documents: pa.Table) -> Iterator[tuple[pa.Table, ShingleSets]]:
         for piece in pieces(byte_lengths(documents["text"]), PIECE_BYTES):
@@ -114,24 +158,19 @@ class JaccardJoin:
         def stored(links: DataFrame) -> DataFrame:
             return settled(links.coalesce(n_files))
 
-        keys = ["digest", "doc_id"]
-        signed = profiles.dropna(subset=keys)
-        firsts = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("first"))).hint("merge")
-        copies = signed.join(firsts, "digest").select("doc_id", "first")
-        # With the id in the key, the texts of a large group of copies are spread over all tasks.
-        sets = settled(signed.join(firsts.toDF(*keys), keys, "left_semi").dropDuplicates(keys))
-
-        name = F.xxhash64("digest").alias("set")
-        texts = sets.select("doc_id", name, "text")
-        members = sets.select("doc_id", name, "size", F.inline("signatures"))
-        links = stored(self._verified(_pairs_with_centres(members), texts)).union(stored(copies))
+        def linked_ids(candidates: DataFrame) -> DataFrame:
+            return stored(self._verified(candidates, sets).selectExpr("a.doc_id a", "b.doc_id b"))
+
+        copies, sets = _distinct_sets(profiles, n_files)
+        members = _members(sets)
+        links = linked_ids(_pairs_with_centres(members)).union(stored(copies))
         roots = connected_components(links, n_files)
-        undecided = settled(_in_mixed_buckets(_labelled(members, roots)))
-        more = stored(self._verified(_pairs_across(undecided), texts))
+        more = linked_ids(_pairs_across(settled(_in_mixed_buckets(_labelled(members, roots)))))
         return roots if more.isEmpty() else connected_components(roots.union(more), n_files)
 
-    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The ids of those pairs of members `a` and `b` that are similar enough."""
+    def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Those pairs of members `a` and `b` that are similar enough, with their `similarity`."""
+        texts = sets.select("doc_id", _set_name().alias("set"), "text")
         share, whole = self._ratio.as_integer_ratio()
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +182,8 @@ class JaccardJoin:
                     a, b = both.indices.to_numpy().reshape(2, -1)
                     overlap = np.fromiter(map(sets.overlap, a, b), np.int64)
                     union = sets.sizes[a] + sets.sizes[b] - overlap
-                    yield rows.select(["a", "b"]).filter(whole * overlap >= share * union)
+                    scored = rows.select(["a", "b"]).append_column("similarity", overlap / union)
+                    yield scored.filter(whole * overlap >= share * union)
 
         def identity(side: str) -> Column:
             return F.struct(f"{side}.doc_id", f"{side}.set").alias(side)
@@ -154,8 +194,7 @@ class JaccardJoin:
 
         distinct = pairs.select(identity("a"), identity("b")).distinct()
         loaded = with_text(with_text(distinct, "a"), "b")
-        ids = F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")
-        return loaded.select(*ids, "text_a", "text_b").mapInArrow(verify, "a bigint, b bigint")
+        return loaded.select("a", "b", "text_a", "text_b").mapInArrow(verify, _PAIRS)
 
 
 def _profiled(rows: pa.Table, sets: ShingleSets, signatures: np.ndarray) -> pa.Table:
@@ -177,6 +216,26 @@ def _profiled(rows: pa.Table, sets: ShingleSets, signatures: np.ndarray) -> pa.T
     )
 
 
+def _distinct_sets(profiles: DataFrame, n_files: int) -> tuple[DataFrame, DataFrame]:
+    """Every `doc_id` that may link with the `first` id of its set, and the profiles of those."""
+    keys = ["digest", "doc_id"]
+    signed = profiles.dropna(subset=keys)
+    least = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    firsts = settled(least.coalesce(n_files)).hint("merge")
+    copies = signed.join(firsts, "digest").select("doc_id", "first")
+    # With the id in the key, the texts of a large group of copies are spread over all tasks.
+    return copies, settled(signed.join(firsts.toDF(*keys), keys, "left_semi").dropDuplicates(keys))
+
+
+def _set_name() -> Column:
+    return F.xxhash64("digest")
+
+
+def _members(sets: DataFrame) -> DataFrame:
+    """One row for every bucket of every set."""
+    return sets.select("doc_id", _set_name().alias("set"), "size", F.inline("signatures"))
+
+
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("root", F.coalesce("root", "doc_id"))

@@ -1,6 +1,7 @@
 """The similarity join against all pairs, and the guarantee of its signatures."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -48,6 +49,26 @@ def test_components_match_all_pairs(spark, join, limits):
         assert bag(join.components(documents(spark, rows))) == bag(all_pairs_components(rows, join))
 
 
+def test_links_and_their_counts_match_all_pairs(spark):
+    rows = tangled_corpus(seed=4)
+    members = {(doc_id, frozenset(shingles(text, 5))) for doc_id, text in rows}
+    linkable = sorted((m for m in members if m[0] is not None and m[1]), key=lambda m: m[0])
+    first = {found: doc_id for doc_id, found in reversed(linkable)}
+    pairs, n_links = set(), Counter()
+    for (a, x), (b, y) in combinations(linkable, 2):
+        union = len(x) + len(y) - (overlap := len(x & y))
+        if 5 * overlap >= 4 * union:
+            n_links.update([(a, x), (b, y)])
+            if x != y:
+                pairs.add((*sorted([first[x], first[y]]), overlap / union))
+
+    with configured(spark, {TILE_MEMBERS.setting: 7}):
+        links = JaccardJoin().links(documents(spark, rows))
+    assert bag(links.pairs.select("a.doc_id", "b.doc_id", "similarity")) == bag(pairs)
+    counts = bag((doc_id, len(found), n_links[doc_id, found]) for doc_id, found in members)
+    assert bag(links.counts().drop("set")) == counts
+
+
 def test_one_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     rows = [(4, "a b c d"), (2, "A b c d e"), (3, "a b c x y"), (7, ""), (8, None)]
     rows += [(None, "a b c d")]
@@ -58,6 +79,7 @@ def test_one_of_each_group_stays_and_the_threshold_is_inclusive(spark):
 def test_empty_table(spark):
     found = JaccardJoin().components(documents(spark, []))
     assert (found.columns, found.count()) == (["doc_id", "n_shingles", "component_id"], 0)
+    assert JaccardJoin().links(documents(spark, [])).counts().count() == 0
 
 
 def test_a_shuffled_path_is_one_component(spark):
