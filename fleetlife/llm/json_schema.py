@@ -50,10 +50,8 @@ def _fields(node: Column) -> Column:
 
 
 def _own_violations(node: Column) -> Column:
-    def check(text: Column) -> Column:
-        types = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair))
-        kind = F.coalesce(F.try_element_at(types, text.substr(1, 1)), F.lit("number"))
-        number = text.try_cast("double")
+    def check(value: Column) -> Column:
+        text, kind, number = value.text, value.kind, value.number
         kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
         one_type = F.array(_keyword(node, "type", "string"))
         allowed = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
@@ -68,13 +66,23 @@ def _own_violations(node: Column) -> Column:
         required = _keyword(node, "required", "array<string>")
         absent = F.array_except(required, F.map_keys(_fields(node)))
         missing = F.transform(absent, lambda key: _named("required", _below(node, key)))
+        is_forbidden = ~F.try_variant_get(node["schema"], "$", "boolean")
         return (
-            F.when(F.to_json(node["schema"]) == "false", F.array(_named("unexpected", node.path)))
+            F.when(is_forbidden, F.array(_named("unexpected", node.path)))
             .when(text.rlike(f"^{REFERENCE}$"), F.array())
             .otherwise(F.concat(F.array_compact(found), F.coalesce(missing, F.array())))
         )
 
-    return let(F.to_json(node["value"]), check)
+    return let(let(F.to_json(node["value"]), _typed), check)
+
+
+def _typed(text: Column) -> Column:
+    """A JSON `text` with its `kind`, and its value as a `number` if it is one."""
+    types = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair))
+    kind = F.coalesce(F.try_element_at(types, text.substr(1, 1)), F.lit("number"))
+    # A cast that fails costs an exception, so only numbers are offered to it.
+    number = F.when(kind == "number", text.try_cast("double"))
+    return F.struct(text.alias("text"), kind.alias("kind"), number.alias("number"))
 
 
 def _children(node: Column) -> Column:
