@@ -1,7 +1,12 @@
 """Checking JSON values against JSON Schemas, as a column expression over variants.
 
-The keywords `type`, `enum`, `minimum`, `maximum`, `required`, `properties`,
-`additionalProperties` and `items` are checked at any depth. Others are ignored.
+These keywords are checked at any depth, and all others are ignored:
+
+- any value: `type`, `enum`, `const`
+- numbers: `minimum`, `maximum`, `exclusiveMinimum`, `exclusiveMaximum`
+- strings: `minLength`, `maxLength`
+- arrays: `items`, `minItems`, `maxItems`, `uniqueItems`
+- objects: `properties`, `additionalProperties`, `required`
 """
 
 from pyspark.sql import Column
@@ -49,18 +54,36 @@ def _fields(node: Column) -> Column:
     return F.try_variant_get(node["value"], "$", "map<string, variant>")
 
 
+def _items(node: Column) -> Column:
+    return F.try_variant_get(node["value"], "$", "array<variant>")
+
+
+def _texts(values: Column) -> Column:
+    return F.transform(values, lambda value: F.to_json(value))
+
+
 def _own_violations(node: Column) -> Column:
     def check(value: Column) -> Column:
         text, kind, number = value.text, value.kind, value.number
         kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
         one_type = F.array(_keyword(node, "type", "string"))
         allowed = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
-        options = F.transform(_keyword(node, "enum", "array<variant>"), lambda v: F.to_json(v))
+        length = F.when(kind == "string", F.length(node["value"].cast("string")))
+        items = F.when(kind == "array", _items(node))
+        has_repeats = F.size(F.array_distinct(_texts(items))) < F.size(items)
         broken = {
             "type": ~F.arrays_overlap(allowed, kinds),
-            "enum": ~F.array_contains(options, text),
+            "enum": ~F.array_contains(_texts(_keyword(node, "enum", "array<variant>")), text),
+            "const": text != F.to_json(_keyword(node, "const", "variant")),
             "minimum": number < _keyword(node, "minimum", "double"),
             "maximum": number > _keyword(node, "maximum", "double"),
+            "exclusiveMinimum": number <= _keyword(node, "exclusiveMinimum", "double"),
+            "exclusiveMaximum": number >= _keyword(node, "exclusiveMaximum", "double"),
+            "minLength": length < _keyword(node, "minLength", "bigint"),
+            "maxLength": length > _keyword(node, "maxLength", "bigint"),
+            "minItems": F.array_size(items) < _keyword(node, "minItems", "bigint"),
+            "maxItems": F.array_size(items) > _keyword(node, "maxItems", "bigint"),
+            "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), has_repeats),
         }
         found = F.array(*(F.when(is_so, _named(rule, node.path)) for rule, is_so in broken.items()))
         required = _keyword(node, "required", "array<string>")
@@ -95,7 +118,7 @@ def _children(node: Column) -> Column:
         return _node(_below(node, index), value, _keyword(node, "items", "variant"))
 
     fields = F.transform(F.map_entries(_fields(node)), field)
-    items = F.transform(F.try_variant_get(node["value"], "$", "array<variant>"), item)
+    items = F.transform(_items(node), item)
     return F.filter(F.coalesce(fields, items, F.array()), lambda child: child["schema"].isNotNull())
 
 

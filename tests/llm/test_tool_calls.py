@@ -40,6 +40,12 @@ def linked(spark, rows):
     return link_tool_calls(messages, local_table(spark, tools, "name string, parameters string"))
 
 
+def violations_of(spark, texts, schema: dict) -> dict[str, str]:
+    values = local_table(spark, [(text,) for text in texts], "text string")
+    found = violations(F.parse_json("text"), F.parse_json(F.lit(json.dumps(schema))))
+    return dict(values.select("text", F.array_join(found, " ")).collect())
+
+
 def test_calls_follow_what_they_need_and_results_follow_calls(spark):
     listed = ("b", "f", {"n": {"$ref": "a"}}), ("a", "f", '{ "n": 2, "mode": "a" }')
     rows = [
@@ -110,6 +116,22 @@ def test_schema_keywords(spark):
         '{"m": 1}': "required:$.n unexpected:$.m",
         "[]": "type:$",
     }
-    values = local_table(spark, [(text,) for text in cases], "text string")
-    found = violations(F.parse_json("text"), F.parse_json(F.lit(json.dumps(SCHEMA))))
-    assert dict(values.select("text", F.array_join(found, " ")).collect()) == cases
+    assert violations_of(spark, cases, SCHEMA) == cases
+
+
+def test_bounds_apply_only_to_their_own_type(spark):
+    bounds = {"exclusiveMinimum": 0, "exclusiveMaximum": 9, "minLength": 1, "maxLength": 2}
+    bounds |= {"minItems": 1, "maxItems": 2, "uniqueItems": True}
+    schema = bounds | {"properties": {"version": {"const": {"a": 1, "b": None}}}}
+    cases = {
+        **dict.fromkeys(["0.5", '"漢\\n"', '[1, "1"]', "null", "true", "{}"], ""),
+        '{"version": {"b": null, "a": 1.0}}': "",
+        '{"version": null}': "const:$.version",
+        "0": "exclusiveMinimum:$",
+        "9": "exclusiveMaximum:$",
+        '""': "minLength:$",
+        '"100"': "maxLength:$",
+        "[]": "minItems:$",
+        '[{"a": 1, "b": 2}, 3, {"b": 2, "a": 1}]': "maxItems:$ uniqueItems:$",
+    }
+    assert violations_of(spark, cases, schema) == cases
