@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.operators.labels import label_failed, label_running
-from fleetlife.runtime import checkpoint, concurrently, local_table
+from fleetlife.runtime import concurrently, local_table, staged
 from fleetlife.schema import CYCLE_KEY, ENGINE, READINGS
 from fleetlife.sources import files, raw_format, text_files
 from fleetlife.sources.layers import Layer
@@ -46,7 +46,7 @@ def load_dataset(
     telemetry file, and ValueError for any other split.
     """
     lines = text_files.read_lines(spark, folder, [text_files.telemetry_file(dataset, split)])
-    parsed = checkpoint(raw_format.parse_cycles(lines, "position").select(*CYCLE_KEY, *READINGS))
+    parsed = staged(raw_format.parse_cycles(lines, "position").select(*CYCLE_KEY, *READINGS))
     if split == "train":
         labelled, n_truth_lines = label_failed(parsed), None
     else:
