@@ -18,6 +18,8 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 # Text that a batch function sees at once. Its arrays then stay small enough for the CPU's caches.
 PIECE_BYTES = 1 << 20
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def columns_except(rows: DataFrame, *names: str) -> list[Column]:
     """The columns of `rows` that have none of the lower-case names, whatever their own case."""
@@ -104,11 +106,12 @@ def settled(rows: DataFrame) -> DataFrame:
     Otherwise those of every step stay on disk until the next garbage collection.
     """
     conf = rows.sparkSession.conf
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(setting)
-    conf.set(setting, "true")
-    try:
-        # A DataFrame reads the setting when it is made, not when it runs.
-        return checkpoint(rows.select("*"))
-    finally:
-        conf.set(setting, before)
+    # A DataFrame reads the setting when it is made, so it is restored before any job runs.
+    with rows.sparkSession.sparkContext._lock:
+        before = conf.get(_CLEANUP)
+        conf.set(_CLEANUP, "true")
+        try:
+            releasing = rows.select("*")
+        finally:
+            conf.set(_CLEANUP, before)
+    return checkpoint(releasing)
