@@ -11,6 +11,8 @@ COLUMNS = {
     "labels": ["doc_id", "toxic"],
     # Raw web pages.
     "pages": ["page_id", "url", "html"],
+    # Vectors from an embedding model, each with the class of its item.
+    "embeddings": ["vec_id", "embedding", "label"],
     # The turns of chats.
     "conversations": ["conv_id", "turn", "role", "text"],
 }
