@@ -89,3 +89,82 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, min(origin) AS component_id
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
 GROUP BY ALL
 """
+
+SPELLING_VARIANTS = r"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n
+    FROM (
+        SELECT unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[a-z\xC0-\xFF]+'
+        )) AS word
+        FROM documents
+    )
+    GROUP BY word
+    HAVING length(word) >= 5 AND count(*) >= 3
+), gaps AS (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), near AS (
+    SELECT a.word, b.word AS other FROM gaps AS a JOIN gaps AS b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM gaps
+    UNION SELECT rest, word FROM gaps
+), best AS (
+    SELECT near.word, count(*) AS n_near, max(n) AS top, first(other ORDER BY n DESC, other) AS other
+    FROM near JOIN words ON words.word = other
+    GROUP BY near.word
+), forms AS (
+    SELECT word, if(top >= 2 * n, other, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(top >= 2 * n, top, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+), chains AS (
+    SELECT word, word AS root, form AS onward FROM forms
+    UNION ALL
+    SELECT chains.word, onward, form FROM chains JOIN forms ON forms.word = onward
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word) WHERE onward IS NULL
+"""
+
+EMBEDDING_GROUPS = r"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        AND len([x FOR x IN embedding IF x <> 0]) > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS partner
+    FROM usable AS a JOIN usable AS b ON a.vec_id <> b.vec_id
+    WHERE if(len(a.vector) = len(b.vector), list_cosine_similarity(a.vector, b.vector), 0) >= 0.95
+), reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION
+    SELECT partner, origin FROM reached JOIN links USING (vec_id) WHERE origin < partner
+)
+SELECT vec_id, coalesce(n, 0) AS n_links, min(origin) AS component_id, min(origin) = vec_id AS kept
+FROM reached LEFT JOIN (SELECT vec_id, count(*) AS n FROM links GROUP BY vec_id) USING (vec_id)
+GROUP BY vec_id, n
+"""
+
+HARD_NEGATIVES = r"""
+WITH usable AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+        list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM usable AS a JOIN usable AS b ON a.vec_id <> b.vec_id AND len(a.vector) = len(b.vector)
+    WHERE a.vec_id % 50 = 0 AND len(a.vector) > 0
+), positives AS (
+    FROM scored
+    WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives AS p JOIN scored AS n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import decontamination, mixing, secrets
+from fleetlife.llm import decontamination, mixing, secrets, spelling
+from fleetlife.llm.embedding_dedup import EmbeddingDedup
+from fleetlife.llm.hard_negatives import HardNegativeMiner
 from fleetlife.llm.html_extraction import BlockLabeller
 from fleetlife.llm.jaccard_join import JaccardJoin
 from fleetlife.llm.substring_dedup import remove_repeated_words
@@ -105,5 +107,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The more common spelling of every word with five letters and three occurrences or more."""
+    occurrences = spelling.word_occurrences(read_corpus_table(spark, folder, "documents"))
+    return spelling.group_variants(spelling.count_words(occurrences))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies to which each vector belongs, and whether it stands for it."""
+    return EmbeddingDedup().components(read_corpus_table(spark, folder, "embeddings"))
+
+
+def is_anchor() -> Column:
+    """Whether a `vec_id` belongs to the fiftieth of all ids for which negatives are mined."""
+    return F.col("vec_id") % 50 == 0
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every anchor, three hard negatives for each of its five best positives."""
+    return HardNegativeMiner().mine(read_corpus_table(spark, folder, "embeddings"), is_anchor())
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("long")

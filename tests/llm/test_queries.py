@@ -27,12 +27,15 @@ def docs(fleets) -> pd.DataFrame:
         (queries.benchmark_contamination, definitions.BENCHMARK_CONTAMINATION),
         (queries.repeated_words, definitions.REPEATED_WORDS),
         (queries.near_duplicate_groups, definitions.NEAR_DUPLICATE_GROUPS),
+        (queries.spelling_variants, definitions.SPELLING_VARIANTS),
+        (queries.embedding_groups, definitions.EMBEDDING_GROUPS),
+        (queries.hard_negatives, definitions.HARD_NEGATIVES),
     ],
-    ids=["contamination", "words", "groups"],
+    ids=["contamination", "words", "groups", "spelling", "embeddings", "negatives"],
 )
 def test_report_matches_its_definition(spark, fleets, report, statement):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             database.read_parquet(f"{fleets}/{name}.parquet").create_view(name)
         assert_same_rows(report(spark, fleets), database.sql(statement).to_arrow_table())
 
