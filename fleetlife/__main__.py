@@ -7,12 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.plans import loading
-from fleetlife.plans.refresh import refresh_layers
+from fleetlife.plans import interchange, loading
+from fleetlife.plans.refresh import describe_layer, refresh_layers
 from fleetlife.queries.catalog import analyses
+from fleetlife.sources.layers import Layer
 from fleetlife.sources.store import StoredTable
 from fleetlife.sources.text_files import FILE_SPLITS
 
+_EXPORTS = {"silver": interchange.export_silver, "gold": interchange.export_gold}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -47,6 +50,12 @@ def _parser() -> argparse.ArgumentParser:
     for layer in ("raw", "silver", "gold"):
         refresh.add_argument(layer, help=f"the folder of the {layer} layer")
     refresh.set_defaults(job=_refresh)
+
+    export = commands.add_parser("export", help="hand a stored layer on as CSV")
+    export.add_argument("layer", choices=_EXPORTS)
+    export.add_argument("stored", help="the folder of the layer")
+    export.add_argument("output", help="where to put one CSV folder per dataset")
+    export.set_defaults(job=_export)
     return parser
 
 
@@ -71,5 +80,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return refresh_layers(spark, options.raw, options.silver, options.gold)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    stored = Layer(spark, options.stored)
+    _EXPORTS[options.layer](stored, options.output)
+    return describe_layer(stored, options.layer)
+
+
 if __name__ == "__main__":
     main()

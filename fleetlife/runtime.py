@@ -41,7 +41,8 @@ SEGMENT_CYCLES = Limit("spark.fleetlife.segmentCycles", 4096)
 SLICE_ROWS = Limit("spark.fleetlife.sliceRows", 1_000_000)
 # Rows of a table of per-group statistics that may be broadcast. Larger ones are shuffled.
 BROADCAST_ROWS = Limit("spark.fleetlife.broadcastRows", 50_000)
-# Buckets of a new table that is updated in parts. An update rewrites whole buckets.
+# An update rewrites whole buckets. These are their intended size, and their least number.
+BUCKET_BYTES = Limit("spark.fleetlife.bucketBytes", 32 << 20)
 TABLE_BUCKETS = Limit("spark.fleetlife.tableBuckets", 8)
 # Independent jobs, usually one per dataset, that are submitted at the same time.
 CONCURRENT_JOBS = Limit("spark.fleetlife.concurrentJobs", 8)

@@ -37,6 +37,12 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     )
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(_read(spark, path))
 
@@ -67,6 +73,15 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a small file or folder to a path that is not yet taken."""
+    if exists(spark, new_path):
+        raise FileExistsError(new_path)
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    ends = *_resolve(spark, path), *_resolve(spark, new_path)
+    tools.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def _read(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)

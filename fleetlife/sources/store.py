@@ -10,14 +10,17 @@ has been written:
 
 `latest` names a recent version, so that finding the current one takes the same time at any age of
 the table. A table can be divided into buckets. An update then writes only the buckets that it
-touches, and its manifest points to the others where they are.
+touches, and its manifest points to the others where they are. Every write is measured, and once
+the buckets have grown to twice their intended size, the table is divided anew. An update therefore
+costs about the same at any size of the table.
 
 Nothing is ever deleted. `StoredTable.superseded` lists the folders that may be expired. A table
 has one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import latest_rows
-from fleetlife.runtime import TABLE_BUCKETS, concurrently, local_table
+from fleetlife.runtime import BUCKET_BYTES, TABLE_BUCKETS, concurrently, local_table
 from fleetlife.sources import files
 
 _VERSION = re.compile(r"v\d+")
@@ -39,8 +42,8 @@ _MERGE_FAN_IN = 8
 class StoredTable:
     """A Parquet table, with JSON `facts` such as fitted state that are committed with its rows.
 
-    `bucket_by` are SQL expressions whose hash is a row's bucket. They and the number of buckets
-    are fixed when the table is written whole; updates and readers take them from the manifest.
+    `bucket_by` are SQL expressions whose hash is a row's bucket. They are fixed when the table is
+    written whole; updates and readers take them, and the number of buckets, from the manifest.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str] = ()):
@@ -55,8 +58,9 @@ class StoredTable:
         return _finished_version(self.spark, self.path)
 
     def overwrite(self, rows: DataFrame, **facts) -> None:
-        """Replace the table."""
-        manifest = self._new_manifest(rows.schema)
+        """Replace the table. Its former size is the first guess at the new one."""
+        former = self._manifest()["parts"] if self.bucket_by and self.exists() else {}
+        manifest = self._new_manifest(rows.schema, sum(former.values()))
         version, parts = self._write(rows, manifest)
         self._commit(version, manifest | {"parts": parts, "facts": facts})
 
@@ -69,14 +73,14 @@ class StoredTable:
         the rows that this update changed. Such columns may be new.
         """
         manifest = self._manifest()
-        kept = [part for part in manifest["parts"] if _bucket_of(part) not in buckets]
+        kept = {p: size for p, size in manifest["parts"].items() if _bucket_of(p) not in buckets}
         version, parts = self._write(rows, manifest)
         manifest |= {"schema": rows.schema.jsonValue(), "elsewhere": dict(elsewhere)}
-        self._commit(version, manifest | {"parts": kept + parts})
+        self._commit(version, manifest | {"parts": kept | parts})
 
     def buckets_of(self, keys: DataFrame) -> set[int]:
         """The buckets that hold, or would hold, rows with these keys. An undivided table is one."""
-        bucket = self._manifest()["bucket"] or "0"
+        bucket = _bucket_rule(self._manifest())
         return {number for (number,) in keys.selectExpr(bucket).distinct().collect()}
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
@@ -97,28 +101,30 @@ class StoredTable:
         earlier = earlier[: earlier.index(manifest["version"])]
         return [f"{self.path}/{name}" for name in earlier if name not in live]
 
-    def _save(self, rows: DataFrame, folder: str, partition_by: list[str]) -> None:
-        rows.write.parquet(folder, partitionBy=partition_by)
+    def _new_manifest(self, schema: StructType, n_bytes: int = 0) -> dict:
+        layout = {"bucket_by": self.bucket_by, "n_buckets": self._buckets_for(n_bytes)}
+        return layout | {"schema": schema.jsonValue(), "parts": {}, "elsewhere": {}, "facts": {}}
 
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _buckets_for(self, n_bytes: int) -> int:
+        return max(math.ceil(n_bytes / BUCKET_BYTES.of(self.spark)), TABLE_BUCKETS.of(self.spark))
 
-    def _new_manifest(self, schema: StructType) -> dict:
-        bucket = f"pmod(xxhash64({', '.join(self.bucket_by)}), {TABLE_BUCKETS.of(self.spark)})"
-        layout = {"schema": schema.jsonValue(), "bucket": bucket if self.bucket_by else None}
-        return layout | {"parts": [], "elsewhere": {}, "facts": {}}
+    def _write(self, rows: DataFrame, manifest: dict) -> tuple[str, dict[str, int]]:
+        """Write a new version, which readers ignore until it is committed.
 
-    def _write(self, rows: DataFrame, manifest: dict) -> tuple[str, list[str]]:
-        """Write a new version, which readers ignore until it is committed, and list its folders."""
+        Returns its name, and its folders with the bytes of those that are buckets.
+        """
         version = _next_version(self.spark, self.path)
         folder = f"{self.path}/{version}/rows"
-        if not manifest["bucket"]:
-            self._save(rows, folder, [])
-            return version, [f"{version}/rows"]
-        bucketed = rows.withColumn(_BUCKET, F.expr(manifest["bucket"])).hint("rebalance", _BUCKET)
-        self._save(bucketed, folder, [_BUCKET])
-        names = (entry.name for entry in files.entries(self.spark, folder))
-        return version, [f"{version}/rows/{name}" for name in names if name.startswith(_BUCKET)]
+        if not manifest["bucket_by"]:
+            rows.write.parquet(folder)
+            return version, {f"{version}/rows": 0}
+        bucketed = rows.withColumn(_BUCKET, F.expr(_bucket_rule(manifest)))
+        bucketed.hint("rebalance", _BUCKET).write.parquet(folder, partitionBy=_BUCKET)
+        return version, {
+            f"{version}/rows/{name}": files.total_size(self.spark, f"{folder}/{name}")
+            for name, *_ in files.entries(self.spark, folder)
+            if name.startswith(_BUCKET)
+        }
 
     def _rows(self, manifest: dict, buckets: Collection[int] | None) -> DataFrame:
         parts = [p for p in manifest["parts"] if buckets is None or _bucket_of(p) in buckets]
@@ -133,25 +139,25 @@ class StoredTable:
         schema = StructType.fromJson(manifest["schema"])
         if not parts:
             return local_table(self.spark, [], schema.toDDL())
-        return self._load([files.literal_path(f"{self.path}/{part}") for part in parts], schema)
+        folders = (files.literal_path(f"{self.path}/{part}") for part in parts)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _commit(self, version: str, manifest: dict) -> None:
+        """Publish a version, and then another with more buckets if it has outgrown its own."""
         _publish(self.spark, self.path, version, manifest | {"version": version})
+        n_buckets = self._buckets_for(sum(manifest["parts"].values()))
+        if manifest["bucket_by"] and n_buckets >= 2 * manifest["n_buckets"]:
+            divided = manifest | {"n_buckets": n_buckets, "elsewhere": {}}
+            version, parts = self._write(self.read(), divided)
+            # Having absorbed all runs of upserts, the new folders outrank them.
+            level = max(manifest.get("levels", {}).values(), default=0) + 1
+            divided |= {"version": version, "parts": parts, "levels": dict.fromkeys(parts, level)}
+            _publish(self.spark, self.path, version, divided)
 
     def _manifest(self) -> dict:
         return load_state(self.spark, self.path)
 
 
-class CsvTable(StoredTable):
-    """A table in CSV with a header. It is read as other tools would: with inferred types."""
-
-    def _save(self, rows: DataFrame, folder: str, partition_by: list[str]) -> None:
-        rows.write.partitionBy(*partition_by).csv(folder, header=True)
-
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.csv(folders, header=True, inferSchema=True)
-
-
 class KeyedTable(StoredTable):
     """A table with one row per key, where the row with the greatest `precedence` wins.
 
@@ -175,17 +181,18 @@ class KeyedTable(StoredTable):
         """Add the rows; those that lose to a stored row of their key have no effect."""
         manifest = self._manifest() if self.exists() else self._new_manifest(rows.schema)
         # The live folders, and how often the rows of each have been merged.
-        levels = manifest["facts"].get("levels") or dict.fromkeys(manifest["parts"], 0)
-        level = 0
+        levels = manifest.get("levels") or dict.fromkeys(manifest["parts"], 0)
+        sizes, level = manifest["parts"], 0
         while True:
             version, parts = self._write(self._winners(rows), manifest)
-            levels |= dict.fromkeys(parts, level)
+            sizes, levels = sizes | parts, levels | dict.fromkeys(parts, level)
             run = [part for part in levels if levels[part] == level]
             if len(set(map(_version_of, run))) < _MERGE_FAN_IN:
                 break
             levels = {part: merges for part, merges in levels.items() if merges != level}
             rows, level = self._read(run, manifest), level + 1
-        self._commit(version, manifest | {"parts": list(levels), "facts": {"levels": levels}})
+        live = {part: sizes[part] for part in levels}
+        self._commit(version, manifest | {"parts": live, "levels": levels})
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The winning rows, of all buckets or some."""
@@ -226,6 +233,15 @@ def load_state(spark: SparkSession, path: str) -> dict:
     return files.read_json(spark, f"{path}/{version}/{_MANIFEST}")
 
 
+def resumed_state(spark: SparkSession, path: str, origin: str, compute: Callable[[], dict]) -> dict:
+    """The state at `path` if it came from the same `origin`. Otherwise it is computed and stored."""
+    stored = load_state(spark, path) if _finished_version(spark, path) else {}
+    if stored.get("origin") != origin:
+        stored = {"origin": origin, "state": compute()}
+        save_state(spark, path, stored)
+    return stored["state"]
+
+
 def _publish(spark: SparkSession, path: str, version: str, manifest: dict) -> None:
     files.write_json(spark, f"{path}/{version}/{_MANIFEST}", manifest)
     files.write_hint(spark, f"{path}/{_HINT}", version)
@@ -235,6 +251,11 @@ def _version_of(part: str) -> str:
     return part.partition("/")[0]
 
 
+def _bucket_rule(manifest: dict) -> str:
+    hashed = ", ".join(manifest["bucket_by"])
+    return f"pmod(xxhash64({hashed}), {manifest['n_buckets']})" if hashed else "0"
+
+
 def _bucket_of(part: str) -> int:
     return int(part.partition("=")[2] or 0)
 

@@ -6,11 +6,12 @@ from pyspark.errors import PySparkException
 from fleetlife.operators.lookup import Lookup
 from fleetlife.plans import updates
 from fleetlife.plans.updates import cycle_table
-from fleetlife.runtime import local_table
+from fleetlife.runtime import BUCKET_BYTES, local_table
 from fleetlife.sources import files
 from fleetlife.sources.store import KeyedTable, StoredTable, load_state, save_state
 from fleetlife.sources.tables import read_table, running_engines
 from tests.comparing import assert_same_rows, rows_of
+from tests.settings import configured
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
@@ -80,6 +81,37 @@ def test_a_feed_for_one_engine_rewrites_one_bucket(spark, fleets, tmp_path):
     assert set(changes.collect()) == {("untouched", None, n_rows - 1), ("updated", one, 1)}
 
 
+def test_a_small_feed_rewrites_as_much_in_a_table_ten_times_larger(spark, tmp_path):
+    def bytes_rewritten(n_engines: int) -> int:
+        cycles = spark.range(50 * n_engines).selectExpr(
+            "'a' AS dataset", "id div 50 AS engine_id", "id % 50 AS time_cycles", "sin(id) sensor_1"
+        )
+        messages = cycles.where("engine_id < 3 AND time_cycles = 0")
+        messages = messages.selectExpr("*", "engine_id AS message_id", "now() AS received_at")
+        table = cycle_table(spark, f"{tmp_path}/{n_engines}")
+        updates.store_cycles(table, cycles)
+        before = table.folders()
+        updates.merge_feed(table, messages, StoredTable(spark, f"{tmp_path}/rejected"))
+        changes = dict(table.read().groupBy("change_kind").count().collect())
+        assert changes == {"updated": 3, "untouched": 50 * n_engines - 3}
+        return sum(files.total_size(spark, new) for new in table.folders() if new not in before)
+
+    with configured(spark, {BUCKET_BYTES.setting: 30_000}):
+        small, large = bytes_rewritten(500), bytes_rewritten(5000)
+    assert large < 2 * small and large < 3 * 2 * 30_000
+
+
+def test_a_growing_table_is_divided_anew_and_keeps_its_winners(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["rank"], bucket_by=["id"])
+    with configured(spark, {BUCKET_BYTES.setting: 10_000}):
+        for n_rows, rank in ((10, 5), (20_000, 1), (20, 3)):
+            table.upsert(spark.range(n_rows).selectExpr("id", f"{rank} AS rank", "sin(id) AS x"))
+    assert dict(table.read().groupBy("rank").count().collect()) == {5: 10, 3: 10, 1: 19_980}
+    assert len(table.buckets_of(spark.range(20_000))) >= 16
+    found = table.matching(Lookup.of(spark.range(15, 16), ["id"]))
+    assert rows_of(found, "id", "rank") == [(15, 3)] and len(found.inputFiles()) == 2
+
+
 def test_looking_keys_up_reads_only_their_buckets(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], ["rank"], bucket_by=["id"])
     for rank in range(9):
