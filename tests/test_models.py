@@ -96,7 +96,7 @@ def test_a_forest_does_not_depend_on_the_input_partitions(spark, awkward):
     assert first.importances() == pytest.approx(second.importances())
     assert sum(first.importances().values()) == pytest.approx(1)
     assert first.importances()["sensor_1"] == first.importances()["operational_setting_3"] == 0
-    assert [grove.getNumTrees for grove in first.groves] == [25, 5]
+    assert [len(grove.weights) for grove in first.groves] == [25, 5]
 
 
 def test_sequence_model(spark, folder, fleets):
