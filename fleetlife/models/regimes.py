@@ -4,12 +4,12 @@ Where engines run under several conditions, those move the sensors far more than
 then shows only among cycles of the same regime.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cache, partial
 
-import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import quoted
@@ -27,18 +27,18 @@ REGIME = "regime_no"
 _SCATTER_RATIO = 8
 # Scatter below this share of the total is measurement noise.
 _NOISE_SHARE = 1e-4
+# Every count up to this one is tried. Beyond it, the count is doubled to see where to look.
+_FIRST_COUNTS = 10
 # No point weighs more than one part in this many of its dataset.
 _PARTS = 10_000
 
 
-def with_regimes(
-    cycles: DataFrame, n_regimes: Mapping[str, int | None], max_regimes: int = 10
-) -> DataFrame:
+def with_regimes(cycles: DataFrame, n_regimes: Mapping[str, int | None]) -> DataFrame:
     """Add the `regime_no` of every row; null if one of its settings is invalid.
 
     Regimes are k-means clusters of the min-max scaled settings of the distinct cycles, and are
-    numbered from 1 in the order of their centres. Where `n_regimes` has no count, it is the one up
-    to `max_regimes` at which the scatter collapses most, or 1 if it only shrinks gradually.
+    numbered from 1 in the order of their centres. Where `n_regimes` has no count, it is the one at
+    which the scatter collapses most, however large, or 1 if the scatter only shrinks gradually.
     """
     spark, settings = cycles.sparkSession, setting_columns(cycles.columns)
     copies = {f"_scaled_{name}": F.col(quoted(name)) for name in settings}
@@ -59,12 +59,11 @@ def with_regimes(
         n_parts = F.ceil(weight * (_PARTS / n_cycles)).cast("int")
         parts = F.explode(F.array_repeat(weight / n_parts, n_parts)).alias("count")
         vectors = own.select(array_to_vector(F.array(*copies)).alias("features"), parts)
-        most = min(given or max_regimes, n_points)
-        counts = [k for k in range(2, most + 1) if k == most or not given]
-        fits = list(concurrently(spark, lambda k: _clustering(vectors, k), counts).values())
-        if not fits or not (model := fits[0] if given else _at_collapse(fits, total)):
+        fit = cache(partial(_clustering, vectors))
+        k = min(given, n_points) if given else _count_at_collapse(spark, fit, total, n_points)
+        if k < 2:
             return [[0.0] * len(settings)]
-        return sorted(centre.tolist() for centre in model.clusterCenters())
+        return sorted(centre.tolist() for centre in fit(k).clusterCenters())
 
     fitted = list(concurrently(spark, centres, sizes).items())
     schema = "dataset string, centres array<array<double>>"
@@ -82,12 +81,33 @@ def _clustering(vectors: DataFrame, k: int) -> KMeansModel:
     return KMeans(k=k, weightCol="count", initSteps=4, seed=SEED).fit(vectors)
 
 
-def _at_collapse(fits: list[KMeansModel], total_scatter: float) -> KMeansModel | None:
-    """Of the fits with 2, 3, ... clusters, the one that gains most on the one before, if enough."""
-    scatters = np.array([total_scatter, *(fit.summary.trainingCost for fit in fits)])
-    scatters += _NOISE_SHARE * total_scatter
-    ratios = scatters[:-1] / scatters[1:]
-    return fits[ratios.argmax()] if ratios.max() >= _SCATTER_RATIO else None
+def _count_at_collapse(
+    spark: SparkSession, fit: Callable[[int], KMeansModel], total_scatter: float, n_points: int
+) -> int:
+    """The number of clusters that gains most on the one before, among those where scatter collapses.
+
+    Doubling the clusters of one continuous cloud divides its scatter by 4 at most. The search ends
+    once a further cluster removes too little for a collapse to stand out from the noise.
+    """
+    noise = _NOISE_SHARE * total_scatter
+
+    def scatter(k: int) -> float:
+        return noise + (fit(k).summary.trainingCost if k > 1 else total_scatter)
+
+    def ratios(low: int, high: int) -> dict[int, float]:
+        scatters = concurrently(spark, scatter, range(low, high + 1))
+        return {k: scatters[k - 1] / scatters[k] for k in range(low + 1, high + 1)}
+
+    low = min(_FIRST_COUNTS, n_points)
+    found = {k: ratio for k, ratio in ratios(1, low).items() if ratio >= _SCATTER_RATIO}
+    while low < n_points and scatter(low) >= _SCATTER_RATIO * noise:
+        high = min(2 * low, n_points)
+        if scatter(low) >= _SCATTER_RATIO * scatter(high):
+            found |= ratios(low, high)
+        if scatter(low) - scatter(high) < (high - low) * (_SCATTER_RATIO - 1) * noise:
+            break
+        low = high
+    return max(found, key=found.get, default=1)
 
 
 def describe_regimes(cycles: DataFrame) -> DataFrame:

@@ -34,6 +34,16 @@ def test_the_number_of_regimes_is_inferred_without_a_catalog(spark, fleets):
     assert dict(placed.collect()) == {"FL01": 1, "FL02": 6}
 
 
+@pytest.mark.parametrize("count", [12, 23])
+def test_any_number_of_clear_conditions_is_found(spark, count):
+    noise = np.random.default_rng(0).normal(0, 0.01, (30 * count, 2))
+    places = enumerate((np.array(divmod(n % count, 5)) + x).tolist() for n, x in enumerate(noise))
+    schema = f"{CYCLE_KEY_SCHEMA}, setting_1 double, setting_2 double"
+    cycles = local_table(spark, [("a", 1, n, *place) for n, place in places], schema)
+    sizes = regimes.with_regimes(cycles, {}).groupBy("regime_no").count()
+    assert rows_of(sizes, "regime_no", "count") == [(n + 1, 30) for n in range(count)]
+
+
 def test_a_setting_weighs_as_much_as_its_distinct_cycles(spark):
     rows = [("a", 1, cycle, float(cycle % 2)) for cycle in range(4000)] + [("a", 2, 1, 3.0)] * 9000
     cycles = local_table(spark, rows, f"{CYCLE_KEY_SCHEMA}, setting_1 double")
