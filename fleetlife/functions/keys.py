@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetlife.functions.readings import valid_or_null
+
 
 def seeded_hash(seed: int, *columns: str) -> Column:
     """The hex MD5 of 'seed:value:...': a shuffled order that no partitioning can change."""
@@ -14,6 +16,11 @@ def hash_fraction(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("long") / float(16**13)
 
 
+def operating_condition(setting: str) -> Column:
+    """The whole number nearest to a setting, with halves rounded up; null if it is invalid."""
+    return F.floor(F.expr(valid_or_null(setting)) + 0.5)
+
+
 def utc_day(timestamp: str) -> Column:
     """The calendar day of a timestamp in UTC, whatever the session's time zone is."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))

@@ -20,6 +20,11 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def number(value: float) -> str:
+    """A float as an SQL literal with exactly its value."""
+    return f"double('{value!r}')"
+
+
 def is_valid(column: str) -> str:
     """True for a finite value, and false otherwise."""
     return f"coalesce({_is_finite(column)}, false)"

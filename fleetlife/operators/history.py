@@ -10,6 +10,7 @@ sliding frames aggregate the whole frame anew for every row, which takes several
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from fleetlife.operators.chunks import Chunk, Layout, as_matrix, chunks, result_schema, segmented
 from fleetlife.operators.moments import Group, Moments, reduce_moments, split_by_group
+from fleetlife.operators.naming import ColumnNames
 from fleetlife.operators.series import Series
 from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, ENGINE_KEY, sensor_columns
 
@@ -95,13 +97,18 @@ def smoothed(spans: Iterable[int] = SPANS) -> list[Feature]:
     return [Feature("ewma", size) for size in spans]
 
 
-def with_features(cycles: DataFrame, features: Sequence[Feature]) -> DataFrame:
+def with_features(
+    cycles: DataFrame, features: Sequence[Feature], names: ColumnNames = ColumnNames()
+) -> DataFrame:
     """The distinct cycles with a new column `{sensor}_{feature}` for every sensor and feature."""
-    sensors = sensor_columns(cycles.columns)
-    wanted = [(sensor, feature) for sensor in sensors for feature in features]
-    replaced = {*CYCLE_KEY, *(feature.column_for(sensor) for sensor, feature in wanted)}
-    passengers = [column for column in cycles.columns if column not in replaced]
-    return feature_table(cycles, wanted, passengers).drop("last_cycle")
+
+    def extended(rows: DataFrame) -> DataFrame:
+        wanted = list(product(sensor_columns(rows.columns), features))
+        replaced = {*CYCLE_KEY, *(feature.column_for(sensor) for sensor, feature in wanted)}
+        passengers = [column for column in rows.columns if column not in replaced]
+        return feature_table(rows, wanted, passengers).drop("last_cycle")
+
+    return names.apply(extended, cycles)
 
 
 def feature_rows(
@@ -155,9 +162,9 @@ class Histories:
         return self.segments.mapInArrow(compute, result_schema(self.cycles, layout, kept, names))
 
     def moments(
-        self, wanted: Sequence[SensorFeature], passengers: Sequence[str] = ()
-    ) -> dict[str, Moments]:
-        """Per dataset, the moments of the passengers and features of `table`.
+        self, wanted: Sequence[SensorFeature], passengers: Sequence[str] = (), by: str = DATASET
+    ) -> dict[str | int, Moments]:
+        """Per dataset, or value of a coarse passenger, the moments of the columns of `table`.
 
         The features are reduced where they are computed, so the wide table never exists.
         """
@@ -167,10 +174,10 @@ class Histories:
         def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, np.ndarray]]:
             for chunk in chunks(batches, layout):
                 values = [as_matrix(chunk.rows, passengers), *_picked(chunk, layout, wanted)]
-                yield from split_by_group(np.vstack(values), [chunk.column(DATASET)])
+                yield from split_by_group(np.vstack(values), [chunk.column(by)])
 
         moments = reduce_moments(self.segments, matrices, names)
-        return {dataset: summary for (dataset,), summary in moments.items()}
+        return {group: summary for (group,), summary in moments.items()}
 
 
 def _by_sensor(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.life import RUL_CAP, clipped
+from fleetlife.functions.readings import quoted
 from fleetlife.operators.engines import engine_ends
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import numbered
@@ -17,10 +18,13 @@ def label_failed(cycles: DataFrame, engines: DataFrame | None = None) -> DataFra
     One shuffle of the readings serves both to drop copies and to label. `engines` may be a table
     with one row per engine, whose columns the cycles get as well.
     """
-    ends = engine_ends(cycles)
+    segments = with_segment(cycles).groupBy(*SEGMENT_KEY).agg(F.max(CYCLE).alias(CYCLE))
+    ends = engine_ends(segments)
     if engines is not None:
         ends = ends.join(engines, ENGINE_KEY)
-    notes = with_segment(cycles).select(*SEGMENT_KEY).distinct().join(ends, ENGINE_KEY)
+    # Using each segment's own end keeps the two sides alike, so that they share one scan.
+    last_cycle = F.greatest(CYCLE, "last_cycle")
+    notes = segments.join(ends, ENGINE_KEY).withColumn("last_cycle", last_cycle).drop(CYCLE)
     rul = F.col("last_cycle") - F.col(CYCLE)
     return distinct_cycles(cycles, notes).withColumn("rul", rul).drop("last_cycle")
 
@@ -62,9 +66,9 @@ def truth_alignment(cycles: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
-def with_clipped_rul(labelled: DataFrame, cap: int = RUL_CAP) -> DataFrame:
-    """Add `rul_clipped`, the training target."""
-    return labelled.withColumn("rul_clipped", clipped(F.col("rul"), cap))
+def with_clipped_rul(labelled: DataFrame, cap: int = RUL_CAP, label: str = "rul") -> DataFrame:
+    """Add `{label}_clipped`, the training target."""
+    return labelled.withColumn(f"{label}_clipped", clipped(F.col(quoted(label)), cap))
 
 
 def with_life_share(labelled: DataFrame) -> DataFrame:

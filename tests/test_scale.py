@@ -61,6 +61,10 @@ def test_readings_are_scanned_once(spark, awkward, analysis, slice_rows):
         assert n_reading_scans(executed_plan(analysis(spark, awkward))) == 1
 
 
+def test_labelling_scans_the_keys_once_and_the_readings_once(spark, awkward):
+    assert executed_plan(label_failed(failed_engines(spark, awkward))).count("FileScan") == 2
+
+
 def test_packed_readings_are_not_shuffled_again(spark, awkward, tmp_path):
     layer = Layer(spark, str(tmp_path))
     layer.overwrite("main", failed_engines(spark, awkward))
