@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.life import horizon
 from fleetlife.functions.readings import nan_as_null, rewrite
-from fleetlife.models import cox, survival
+from fleetlife.models import backtest, cox, fault_modes, survival
 from fleetlife.models.joint_cox import JointCox
 from fleetlife.models.linear import weight_table
 from fleetlife.operators import engines, labels, profiling
@@ -93,6 +93,25 @@ def cox_engine_survival(spark: SparkSession, folder: str, output: str | None = N
     return model.outlook()
 
 
+def survival_backtest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """How well three survival models foresaw the failures. Each engine's outcomes are stored."""
+    running = running_engines(spark, folder)
+    probabilities = backtest.forecasts(failed_engines(spark, folder), running)
+    truth = parse_truth(read_table(spark, folder, "rul_lines"))
+    outcomes = {"outcomes": backtest.with_outcomes(probabilities, running, truth)}
+    tables = store_all(spark, output_folder(spark, output), outcomes)
+    return backtest.forecast_scores(tables["outcomes"].read())
+
+
+def fault_mode_groups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every failed engine's sensor drift and fault mode. The modes' profiles are stored."""
+    n_modes = read_table(spark, folder, "dataset_catalog").select(DATASET, "fault_modes").collect()
+    drifts = fault_modes.sensor_drifts(failed_engines(spark, folder))
+    grouped = fault_modes.group_by_mode(drifts, dict(n_modes))
+    tables = {"engines": grouped, "modes": fault_modes.describe_modes(grouped, SENSORS)}
+    return store_all(spark, output_folder(spark, output), tables)["engines"].read()
+
+
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return labels.label_failed(failed_engines(spark, folder).select(*CYCLE_KEY))
 

@@ -17,6 +17,8 @@ from fleetlife.operators import sampling
 from fleetlife.operators.distributions import value_counts
 from fleetlife.operators.histograms import histogram
 from fleetlife.plans import dashboard, gold, scoring, study, winners
+from fleetlife.plans.cross_validation import cross_validate
+from fleetlife.plans.explaining import explain_engines
 from fleetlife.runtime import checkpoint, output_folder, staged
 from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, SPLIT
 from fleetlife.sources.raw_format import parse_truth
@@ -114,7 +116,7 @@ def gradient_boosting_rul(spark: SparkSession, folder: str, output: str | None =
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 features that matter most to each dataset's random forest."""
     with _design(spark, folder).cached() as design:
-        return trees.top_features(spark, trees.fit(design, trees.RandomForest()))
+        return trees.top_features(spark, trees.fit_importances(design, trees.RandomForest()))
 
 
 def ensemble_prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +141,8 @@ def baseline_model_study(
     """Build gold, compare five regressors on it, and mark the best one of each dataset."""
     output = output_folder(spark, output)
     design = study.gold_design(gold.build_layers(failed_engines(spark, folder), output))
-    return study.run_study(design, f"{output}/study", **parameters)["metrics"].read()
+    tables = study.run_study(design, f"{output}/study", f"{output}/ensembles", **parameters)
+    return tables["metrics"].read()
 
 
 def best_model_holdout(
@@ -148,10 +151,27 @@ def best_model_holdout(
     """Save the study's best regressor of each dataset, reload it, and score the test engines."""
     output = output_folder(spark, output)
     layer = gold.build_layers(failed_engines(spark, folder), output)
-    tables = winners.run_holdout(layer, f"{output}/holdout", **parameters)
+    tables = winners.run_holdout(layer, f"{output}/holdout", f"{output}/ensembles", **parameters)
     return tables["predictions"].read().drop(SPLIT)
 
 
+def cross_validate_by_engine(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Every cycle's estimate from cleaning, features and ridge that were fitted on other engines."""
+    tables = cross_validate(failed_engines(spark, folder), output_folder(spark, output))
+    return tables["predictions"].read()
+
+
+def explain_engine_estimates(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The cycles that each sensor and setting adds to every running engine's estimate."""
+    output = output_folder(spark, output)
+    layer = gold.build_layers(failed_engines(spark, folder), output)
+    return explain_engines(layer, running_engines(spark, folder), output)["contributions"].read()
+
+
 def score_test_engines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn from failed engines, then estimate each running engine and compare with its truth."""
     output = output_folder(spark, output)
@@ -187,7 +207,8 @@ def _search(design: Design, fit: linear.PenalisedFit, output: str) -> DataFrame:
 
 
 def _tree_predictions(design: Design, learner: trees.Learner, output: str | None) -> DataFrame:
+    output = output_folder(design.spark, output)
     with design.cached() as ready:
-        predictions = trees.predict(ready.development_rows(), trees.fit(ready, learner))
-        tables = study.store_predictions(predictions, output_folder(design.spark, output))
-    return tables["predictions"].read()
+        models = trees.fit(ready, learner, folder=f"{output}/ensemble")
+        predictions = trees.predict(ready.development_rows(), models)
+        return study.store_predictions(predictions, output)["predictions"].read()
