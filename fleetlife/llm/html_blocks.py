@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # The elements that start and end a block of text. All others are inline.
@@ -33,12 +34,18 @@ ROLE_BITS = {role: 1 << number for number, role in enumerate(ROLE_WORDS)}
 TAG_BITS = {tag: 1 << number for number, tag in enumerate(BLOCK_TAGS, len(ROLE_BITS))}
 _HASHED_BITS = 16
 PATH_BITS = len(ROLE_BITS) + len(TAG_BITS) + _HASHED_BITS
+# The roles that promise main text, and all others.
+CONTAINER_BITS = ROLE_BITS["article"] | ROLE_BITS["main"]
+CLUTTER_BITS = sum(ROLE_BITS.values()) - CONTAINER_BITS
 
 _ROLE_OF_WORD = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 # Elements that an opening tag ends if they are the innermost open block.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}}
 _ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
+# Elements without content or end tag.
+_VOID = {"area", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _INVISIBLE = "script|style|title|textarea|template|noscript|iframe|svg"
 _MARKUP = re.compile(
@@ -53,7 +60,24 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Words after which a class name describes a layout or a topic, as in `has-sidebar` or `tag-ads`.
-_QUALIFIERS = {"has", "with", "no", "tag", "category"}
+_QUALIFIERS = {"has", "with", "no", "tag", "category", "overflow"}
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
+
+
+@dataclass(slots=True)
+class Mark:
+    """An element with roles, which holds the blocks from `first` up to `end`.
+
+    Its `firm_roles` come from its tag or from a whole name. The others come from a part of a name,
+    which may mean anything: `site-header` is a header, but `sticky-header` can be the whole page.
+    """
+
+    roles: int = 0
+    firm_roles: int = 0
+    depth: int = 0
+    first: int = 0
+    end: int = 0
 
 
 class Block(NamedTuple):
@@ -64,57 +88,109 @@ class Block(NamedTuple):
     # The number of the element around the block's own. Siblings share it.
     parent: int
     link_share: float
+    depth: int
+    # The nearest elements around it that are marked as main text, and as anything else.
+    container: Mark
+    clutter: Mark
+
+
+class _Element(NamedTuple):
+    tag: str
+    number: int
+    path: int
+    mark: Mark | None
+    container: Mark
+    clutter: Mark
 
 
 def leaf_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, without scripts, styles, comments and markup.
 
-    Broken markup is tolerated: stray end tags are ignored, and open elements end with their parent.
+    Hidden inline elements are left out. Broken markup is tolerated: stray end tags are ignored, and
+    open elements end with their parent.
     """
-    blocks, open_elements, n_open = [], [("", 0, 0), ("", 0, 0)], Counter()
     first, *parts = _MARKUP.split(page)
-    pending, link_chars, in_link = [first], 0, False
-
-    def flush() -> None:
-        nonlocal link_chars
-        if text := " ".join("".join(map(_decoded, pending)).split()):
-            share = link_chars / sum(map(len, pending))
-            blocks.append(Block(text, open_elements[-1][1], open_elements[-2][2], share))
-        pending.clear()
-        link_chars = 0
-
-    def close_innermost() -> str:
-        name = open_elements.pop()[0]
-        n_open[name] -= 1
-        return name
-
+    reader = _Reader()
+    reader.add_text(first)
     tags = zip(map(_lower, parts[1::4]), parts[2::4], parts[3::4], strict=True)
     for number, (tag, attributes, text) in enumerate(tags, 1):
         name = tag.removeprefix("/")
-        if name in TAG_BITS:
-            if pending:
-                flush()
-            if tag == name:
-                while (inner := open_elements[-1][0]) == "p" or inner in _ENDED_BY.get(tag, ()):
-                    close_innermost()
-                path = _extended(open_elements[-1][1], tag, attributes)
-                open_elements.append((tag, path, number))
-                n_open[tag] += 1
-            elif n_open[name]:
-                in_link = False
-                while close_innermost() != name:
-                    pass
+        if name not in TAG_BITS:
+            reader.pass_inline(name, tag == name, attributes)
+        elif tag == name:
+            reader.open_block(name, attributes, number)
+        else:
+            reader.close_block(name)
+        if text:
+            reader.add_text(text)
+    reader.close_block("")
+    return reader.blocks
+
+
+class _Reader:
+    """The state of one pass over a page. The page itself is an element without a name."""
+
+    def __init__(self):
+        self.blocks, self._pending, self._link_chars, self._in_link = [], [], 0, False
+        self._open, self._n_open = [_Element("", 0, 0, None, Mark(), Mark())] * 2, Counter([""])
+        # A hidden inline element: its name, how many of that name are open, and its block's depth.
+        self._hiding, self._n_hiding, self._hiding_depth = "", 0, 0
+
+    def add_text(self, text: str) -> None:
+        if not self._n_hiding:
+            self._pending.append(text)
+            self._link_chars += self._in_link * len(text)
+
+    def pass_inline(self, name: str, opens: bool, attributes: str | None) -> None:
+        if self._n_hiding:
+            self._n_hiding += (name == self._hiding) * (1 if opens else -1)
+        elif opens and attributes and _is_hidden(attributes):
+            if name not in _VOID and not attributes.endswith("/"):
+                self._hiding, self._n_hiding, self._hiding_depth = name, 1, len(self._open)
         elif name == "a":
-            in_link = tag == name
+            self._in_link = opens
         elif name == "br":
-            pending.append(" ")
+            self._pending.append(" ")
         elif name == "hr":
-            flush()
-        if text:
-            pending.append(text)
-            link_chars += in_link * len(text)
-    flush()
-    return blocks
+            self._flush()
+
+    def open_block(self, tag: str, attributes: str, number: int) -> None:
+        self._flush()
+        while (inner := self._open[-1].tag) == "p" or inner in _ENDED_BY.get(tag, ()):
+            self._close_innermost()
+        outer, (bits, firm_roles) = self._open[-1], _element_bits(tag, attributes)
+        roles = bits & (CONTAINER_BITS | CLUTTER_BITS)
+        mark = Mark(roles, firm_roles, len(self._open) + 1, len(self.blocks)) if roles else None
+        container = mark if roles & CONTAINER_BITS else outer.container
+        clutter = mark if roles & CLUTTER_BITS else outer.clutter
+        self._open.append(_Element(tag, number, outer.path | bits, mark, container, clutter))
+        self._n_open[tag] += 1
+
+    def close_block(self, tag: str) -> None:
+        self._flush()
+        if self._n_open[tag]:
+            self._in_link = False
+            while self._close_innermost() != tag:
+                pass
+
+    def _close_innermost(self) -> str:
+        element = self._open.pop()
+        self._n_open[element.tag] -= 1
+        if element.mark:
+            element.mark.end = len(self.blocks)
+        if len(self._open) < self._hiding_depth:
+            self._n_hiding = 0
+        return element.tag
+
+    def _flush(self) -> None:
+        if not self._pending:
+            return
+        if text := " ".join("".join(map(_decoded, self._pending)).split()):
+            share = self._link_chars / sum(map(len, self._pending))
+            (parent, own), depth = self._open[-2:], len(self._open)
+            marks = own.container, own.clutter
+            self.blocks.append(Block(text, own.path, parent.number, share, depth, *marks))
+        self._pending, self._link_chars = [], 0
 
 
 def _decoded(text: str) -> str:
@@ -127,27 +203,28 @@ def _lower(tag: str | None) -> str:
     return tag.lower() if tag else ""
 
 
-def _extended(path: int, tag: str, attributes: str) -> int:
-    """The path inside an element. The classes of `html` and `body` say nothing about a part."""
-    words = _attribute_words(attributes) if attributes and tag not in ("html", "body") else ()
-    if tag == "main":
-        path = path >> len(ROLE_BITS) << len(ROLE_BITS)
-    elif tag == "article":
-        path &= ~ROLE_BITS["form"]
-    path |= TAG_BITS[tag] | ROLE_BITS.get(_ROLE_OF_WORD.get(tag), 0)
-    for word in words:
-        hashed = 1 << PATH_BITS - 1 - zlib.crc32(word.encode()) % _HASHED_BITS
-        path |= ROLE_BITS.get(_ROLE_OF_WORD.get(word), hashed)
-    return path
-
-
-def _attribute_words(attributes: str) -> list[str]:
-    words = []
-    for key, value in _ATTRIBUTE.findall(attributes):
-        if key.lower() == "hidden" or "display:none" in value.replace(" ", ""):
-            words.append("hidden")
-        elif key.lower() in ("class", "id", "role", "itemprop"):
-            for name in value.split():
-                parts = [part.lower() for part in _NAME_WORD.findall(name)]
-                words += parts if _QUALIFIERS.isdisjoint(parts) else []
-    return words
+def _element_bits(tag: str, attributes: str) -> tuple[int, int]:
+    """What an element adds to the path, and its firm roles. `html` and `body` have no role."""
+    firm_roles, bits = ROLE_BITS.get(_ROLE_OF_WORD.get(tag), 0), TAG_BITS[tag]
+    for words in _names(attributes) if attributes and tag not in ("html", "body") else ():
+        for word in words:
+            role = ROLE_BITS.get(_ROLE_OF_WORD.get(word), 0)
+            bits |= role or 1 << PATH_BITS - 1 - zlib.crc32(word.encode()) % _HASHED_BITS
+            firm_roles |= role * (len(words) == 1)
+    return bits | firm_roles, firm_roles
+
+
+def _names(attributes: str) -> list[list[str]]:
+    """The words of each of an element's classes, ids and roles."""
+    names = [
+        [part.lower() for part in _NAME_WORD.findall(name)]
+        for key, value in _ATTRIBUTE.findall(attributes)
+        if key.lower() in ("class", "id", "role", "itemprop")
+        for name in value.split()
+    ]
+    return [*filter(_QUALIFIERS.isdisjoint, names), ["hidden"] * _is_hidden(attributes)]
+
+
+def _is_hidden(attributes: str) -> bool:
+    pairs = _ATTRIBUTE.findall(attributes.lower()) if _MAY_HIDE.search(attributes) else ()
+    return any(k == "hidden" or (k == "style" and _HIDING_STYLE.search(v)) for k, v in pairs)

@@ -1,19 +1,25 @@
 """Training examples for the block labeller, made without anyone labelling a page.
 
 Pages that mark their article say by their markup which blocks are main text. Their texts are also
-set into many other layouts, some without any telling markup, so that the labeller learns to read
-lengths, links and neighbours as well.
+set into many other layouts, some without any telling markup and some with misleading marks around
+the article, so that the labeller learns to read extents, lengths, links and neighbours as well.
 """
 
 import html
 import random
 from collections.abc import Sequence
 
-from fleetlife.llm.html_blocks import ROLE_BITS, ROLE_WORDS, TAG_BITS, Block, leaf_blocks
+from fleetlife.llm.html_blocks import (
+    CLUTTER_BITS,
+    ROLE_BITS,
+    ROLE_WORDS,
+    TAG_BITS,
+    Block,
+    leaf_blocks,
+)
 
 _CONTAINERS = ("article", "main")
 _CLUTTER = [role for role in ROLE_WORDS if role not in _CONTAINERS]
-_CLUTTER_BITS = sum(ROLE_BITS[role] for role in _CLUTTER)
 _OWN_HEADLINE = ROLE_BITS["article"] | TAG_BITS["h1"]
 _PLAIN_TAGS = ["p"] * 12 + ["h2", "h3", "h4", "h5", "h6", "address", "blockquote", "div", "pre"]
 # Elements of an article that hold several blocks, with the elements that these can be.
@@ -32,18 +38,18 @@ Example = tuple[list[Block], list[bool]]
 
 
 def marked_example(page: str) -> Example | None:
-    """The blocks of a page with labels from its markup, or None if that marks no article."""
+    """The blocks of a page with labels from its markup, or None if that shows no clear article."""
     blocks = leaf_blocks(page)
     for container in _CONTAINERS:
         labels = [bool(b.path & ROLE_BITS[container]) and not _is_clutter(b) for b in blocks]
-        if any(labels):
+        if any(label and not b.path & CLUTTER_BITS for b, label in zip(blocks, labels, strict=True)):
             return blocks, labels
     return None
 
 
 def _is_clutter(block: Block) -> bool:
     is_headline = block.path & _OWN_HEADLINE == _OWN_HEADLINE
-    return bool(block.path & _CLUTTER_BITS & ~(ROLE_BITS["header"] * is_headline))
+    return bool(block.path & CLUTTER_BITS & ~(ROLE_BITS["header"] * is_headline))
 
 
 class LayoutGenerator:
@@ -60,20 +66,32 @@ class LayoutGenerator:
         is_marked = chance.random() < 0.8 * self._marked_share
         container = chance.choice(_CONTAINERS) if is_marked else None
         before = self._clutter(chance.randint(0, 4), self._marked_share)
-        article = self._article(container) if chance.random() < 0.95 else ""
-        after = self._clutter(chance.randint(0, 2), self._marked_share)
-        middle = article + after
-        if container == "article" and article and chance.random() < 0.5:
-            middle = self._element("main", middle)
-        body = before + middle + self._clutter(chance.randint(not article, 2), self._marked_share)
+        if chance.random() < 0.05:
+            body = before + self._clutter(chance.randint(1, 2), self._marked_share)
+        else:
+            middle = self._wrapped(self._article(container))
+            middle += self._clutter(chance.randint(0, 2), self._marked_share)
+            if container == "article" and chance.random() < 0.5:
+                middle = self._element("main", middle)
+            after = self._clutter(chance.randint(0, 2), self._marked_share)
+            body = self._wrapped(before + self._wrapped(middle) + after)
         page = chance.choice(["<html><body>", "<html><body><div>", "<body>", ""]) + body
         return leaf_blocks(page), self._labels
 
+    def _wrapped(self, inner: str) -> str:
+        """Now and then, put an element around the article that is marked like clutter."""
+        chance = self._random
+        if chance.random() < 0.85:
+            return inner
+        if chance.random() < 0.2:
+            return f"<form>{inner}</form>"
+        return f'<div class="{self._compound(chance.choice(_CLUTTER))}">{inner}</div>'
+
     def _article(self, container: str | None) -> str:
         chance = self._random
         parts = [self._block("h1", 10, True)] if chance.random() < 0.8 else []
         if parts and container == "article" and chance.random() < 0.2:
-            parts = [f"<header>{parts[0]}{self._block('p', 6, False)}</header>"]
+            parts = [self._element("header", parts[0] + self._block("p", 6, False))]
         for _ in range(chance.choice([1, 2, 4, 8, 16])):
             if chance.random() < 0.25:
                 kind = chance.choice(list(_NESTED_TAGS))
@@ -86,7 +104,8 @@ class LayoutGenerator:
                 parts.append(self._block(kind, 10 if kind[0] == "h" else 200, True, is_link))
             if chance.random() < 0.2 * self._marked_share:
                 parts.append(self._clutter(1, marked_share=1.0))
-        return self._element(container, "".join(parts))
+        state = self._compound(chance.choice(_CLUTTER)) if chance.random() < 0.12 else ""
+        return self._element(container, "".join(parts), state)
 
     def _clutter(self, count: int, marked_share: float) -> str:
         chance, parts = self._random, []
@@ -98,6 +117,8 @@ class LayoutGenerator:
             else:
                 tags = chance.choices(["p", "p", "div", "h3", "blockquote"], k=chance.randint(0, 3))
                 n_words = chance.choice([15, 200]) if is_marked else 15
+                if role == "header" and is_marked and not any(self._labels):
+                    tags, n_words = chance.choice([(tags, n_words), (["h1", *tags], 4)])
                 inner = "".join(self._block(tag, n_words, False) for tag in tags or ["span"])
                 if role in ("comments", "sidebar") and is_marked and chance.random() < 0.3:
                     inner = self._element(chance.choice(["article", None]), inner)
@@ -109,11 +130,22 @@ class LayoutGenerator:
         text = html.escape(" ".join(self._random.choice(self._texts).split()[:n_words]))
         return f"<{tag}><a>{text}</a></{tag}>" if is_link else f"<{tag}>{text}</{tag}>"
 
-    def _element(self, role: str | None, inner: str) -> str:
+    def _element(self, role: str | None, inner: str, extra_class: str = "") -> str:
         """Wrap markup in an element that marks the role, or in one with a meaningless class."""
         chance = self._random
-        words = ROLE_WORDS[role].split() if role else ["".join(chance.choices("qxzjkw", k=4))]
-        if words[0] in TAG_BITS and chance.random() < 0.5:
-            return f"<{words[0]}>{inner}</{words[0]}>"
-        tag = chance.choice(["div", "div", "section"])
-        return f'<{tag} class="{chance.choice(words)}">{inner}</{tag}>'
+        tag, name = chance.choice(["div", "div", "section"]), self._word(role)
+        if role and (own_tag := ROLE_WORDS[role].split()[0]) in TAG_BITS and chance.random() < 0.5:
+            tag, name = own_tag, ""
+        elif role and chance.random() < 0.5:
+            name = self._compound(role)
+        return f'<{tag} class="{name} {extra_class}">{inner}</{tag}>'
+
+    def _compound(self, role: str) -> str:
+        """A name such as `cookie-bar`, `sticky-header` or `content-sidebar`."""
+        other = self._random.choice([None, None, None, *_CONTAINERS])
+        return f"{self._word(role)}-{self._word(other)}"
+
+    def _word(self, role: str | None) -> str:
+        if role:
+            return self._random.choice(ROLE_WORDS[role].split())
+        return "".join(self._random.choices("qxzjkw", k=4))

@@ -1,10 +1,13 @@
 """Extracting the main text of web pages with a recurrent block labeller.
 
 A page is a sequence of leaf blocks. Each becomes a vector of its tag path, its hashed words and a
-few measures, and a bidirectional LSTM reads the whole sequence to decide on every block.
+few measures, and a bidirectional LSTM reads the whole sequence to decide on every block. The nearest
+marked elements around a block are described apart from the distant ones, with how much of the page
+they hold. That tells a sidebar from a wrapper that is merely named after one.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -16,13 +19,23 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm import arrays, bilstm
 from fleetlife.llm.frames import annotated, first_rows
-from fleetlife.llm.html_blocks import PATH_BITS, Block, leaf_blocks
+from fleetlife.llm.html_blocks import (
+    CLUTTER_BITS,
+    CONTAINER_BITS,
+    PATH_BITS,
+    ROLE_BITS,
+    TAG_BITS,
+    Block,
+    leaf_blocks,
+)
 from fleetlife.llm.html_examples import LayoutGenerator, marked_example
 from fleetlife.llm.text import ALPHANUMERIC, Texts
 from fleetlife.sources.store import load_state, save_state
 
 _WORD_BUCKETS = 32
 _PATH_BYTES = -(-PATH_BITS // 8)
+# Training reads a longer page in stretches of this many blocks.
+_TRAINING_BLOCKS = 300
 # Stand-ins for the texts of the generated layouts, if the sampled pages have none.
 _FILLER = [" ".join(["text"] * count) for count in (3, 10, 30, 60, 100)]
 
@@ -35,32 +48,44 @@ class BlockLabeller:
 
     @classmethod
     def fit(
-        cls, pages: DataFrame, max_pages: int = 300, max_page_bytes: int = 250_000, seed: int = 42
+        cls, pages: DataFrame, max_pages: int = 300, max_bytes: int = 32 << 20, seed: int = 42
     ) -> "BlockLabeller":
         """Train on a sample of the column `html`, chosen by hash.
 
-        The sample has `max_pages` distinct pages at most, none larger than `max_page_bytes`. These
-        bounds hold for training only.
+        The sample has `max_pages` distinct pages at most, of `max_bytes` together. These bounds hold
+        for training only.
         """
-        fitting = pages.select("html").where(F.octet_length("html") <= max_page_bytes)
-        lot = F.xxhash64(F.lit(seed), "html")
-        drawn = first_rows(fitting.select(lot.alias("lot")).distinct(), max_pages, "lot")
-        sample = fitting.where(lot.isin([row.lot for row in drawn])).distinct()
+        present, lot = pages.select("html").dropna(), F.xxhash64(F.lit(seed), "html")
+        sized = present.select(lot.alias("lot"), F.octet_length("html")).distinct()
+        lots, room = [], max_bytes
+        for drawn, size in first_rows(sized, max_pages, "lot"):
+            if size <= room:
+                lots.append(drawn)
+                room -= size
+        sample = present.where(lot.isin(lots)).distinct()
         return cls.of_pages(sorted(row.html for row in sample.collect()), seed=seed)
 
     @classmethod
     def of_pages(
-        cls, pages: Sequence[str], n_layouts: int = 1500, seed: int = 42
+        cls, pages: Sequence[str], n_layouts: int = 3000, seed: int = 42
     ) -> "BlockLabeller":
-        """Train on those pages that mark their article, and on generated layouts of their texts."""
+        """Train on those pages that mark their article, and on generated layouts of all texts.
+
+        If no page marks its article, a warning says that only generated layouts were learned.
+        """
         examples = list(filter(None, map(marked_example, pages)))
-        texts = [block.text for blocks, _ in examples for block in blocks]
+        if not examples:
+            warning = "None of %d pages marks its article; learning from generated layouts alone"
+            logging.getLogger(__name__).warning(warning, len(pages))
+        texts = [block.text for page in pages for block in leaf_blocks(page)]
         layouts = LayoutGenerator(texts or _FILLER, seed)
         examples += [layouts.example() for _ in range(n_layouts)]
         blocks, labels = zip(*examples, strict=True)
-        _, vectors, lengths = _encoded(blocks)
-        sequences = zip(np.split(vectors, np.cumsum(lengths)[:-1]), map(np.array, labels))
-        return cls(bilstm.train(list(sequences), seed=seed))
+        _, vectors, lengths = encoded(blocks)
+        places = arrays.ranges(np.zeros_like(lengths), lengths)
+        cuts = np.flatnonzero(places % _TRAINING_BLOCKS == 0)[1:]
+        stretches = zip(np.split(vectors, cuts), np.split(np.concatenate(labels), cuts), strict=True)
+        return cls(bilstm.train(list(stretches), seed=seed))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the network as the next version at `path`."""
@@ -73,7 +98,7 @@ class BlockLabeller:
 
     def main_texts(self, pages: pa.Array) -> pa.Array:
         """The main text of each page: its accepted blocks in order, one per line."""
-        texts, vectors, lengths = _encoded([leaf_blocks(page or "") for page in pages.to_pylist()])
+        texts, vectors, lengths = encoded([leaf_blocks(page or "") for page in pages.to_pylist()])
         is_main = self.network.logits(vectors, lengths) > 0
         accepted = arrays.listed(arrays.owners(lengths)[is_main], texts.filter(is_main), len(pages))
         return pc.binary_join(accepted, "\n")
@@ -82,7 +107,8 @@ class BlockLabeller:
         """Add `text`, the main text of the whole `html`, and its length `n_chars`.
 
         Character references are decoded, and white space within a block becomes one space. The
-        text is empty for a null page and for one without main text. No row is shuffled.
+        text is empty for a null page and for one without main text. A page of any length is read
+        whole, columns named like the two are replaced, and no row is shuffled.
         """
         extracted = annotated(
             pages, "html", lambda html: arrays.struct_of(text=self.main_texts(html)), "text string"
@@ -90,7 +116,7 @@ class BlockLabeller:
         return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _encoded(pages: Sequence[Sequence[Block]]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def encoded(pages: Sequence[Sequence[Block]]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The texts and the input vectors of all blocks, and the number of blocks in each page."""
     lengths, blocks = np.array([len(page) for page in pages]), list(chain.from_iterable(pages))
     texts, page = pa.array([block.text for block in blocks], pa.string()), arrays.owners(lengths)
@@ -110,6 +136,36 @@ def _encoded(pages: Sequence[Sequence[Block]]) -> tuple[pa.Array, np.ndarray, np
         link_share,
         arrays.changes(parents),
         np.bincount(family, prose)[family] / (np.bincount(page, prose)[page] + 1),
+        *_mark_measures(blocks, lengths, prose),
     ]
     parts = [paths, hashed / (words.counts[:, None] + _WORD_BUCKETS), np.column_stack(measures)]
     return texts, np.hstack(parts, dtype=np.float32), lengths
+
+
+def _mark_measures(
+    blocks: Sequence[Block], lengths: np.ndarray, prose: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For the nearest container and clutter around each block: roles, distance and extent."""
+    bounds, page = arrays.bounds_of(lengths), arrays.owners(lengths)
+    facts = [
+        (b.depth, b.path & TAG_BITS["h1"], m.roles, m.firm_roles, m.depth, m.first, m.end)
+        for b in blocks
+        for m in (b.container, b.clutter)
+    ]
+    container, clutter = np.array(facts, np.int64).reshape(-1, 2, 7).transpose(1, 2, 0)
+    block_depth, headline, _, _, container_depth, *_ = container
+    clutter_depth = clutter[4]
+    yield from (container_depth > clutter_depth, container_depth < clutter_depth)
+    # What the marked element may hold: prose, headlines, and prose that is marked as main text.
+    contents = np.column_stack([prose, headline > 0, prose * (container_depth > 0)])
+    so_far = np.vstack([np.zeros(3), np.cumsum(contents, axis=0)])
+    in_page = so_far[bounds[page + 1]] - so_far[bounds[page]]
+    for kind, (*_, roles, firm, depth, first, end) in zip(
+        (CONTAINER_BITS, CLUTTER_BITS), (container, clutter), strict=True
+    ):
+        yield from (roles & bit > 0 for bit in ROLE_BITS.values() if bit & kind)
+        yield from (roles & ~kind > 0, firm & kind > 0, (roles > 0) / (1 + block_depth - depth))
+        held = so_far[bounds[page] + end] - so_far[bounds[page] + first]
+        yield from (held / np.maximum(in_page, 1)).T
+        # Whether the page has any prose outside all such marks.
+        yield np.tanh(np.bincount(page, prose * (roles == 0))[page] / 20) * (roles > 0)

@@ -9,24 +9,11 @@ import pytest
 
 from fleetlife.llm.bilstm import BiLstm
 from fleetlife.llm.html_blocks import leaf_blocks
-from fleetlife.llm.html_extraction import BlockLabeller
+from fleetlife.llm.html_examples import LayoutGenerator
+from fleetlife.llm.html_extraction import BlockLabeller, encoded
 from fleetlife.llm.tables import read_corpus_table
 from tests.llm.corpora import bag, documents
-
-# Pages that are made up for the test, in layouts that the sample tables don't have.
-STORY = ["A headline", *(f"Paragraph {n} tells of the matter at some length. " * 6 for n in "123")]
-BODY = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{text}" for text in STORY[1:])
-LINKS = "<ul><li><a href=/>Home</a><li><a href=/about>About us</a><li><a href=/x>Shop</a></ul>"
-LAYOUTS = [
-    f"""<body class="has-sidebar"><header><h1>Site</h1>{LINKS}</header>
-    <div id="cookieBanner">We use cookies.</div><main><article>{BODY}
-    <div class="ad-slot">Buy this now</div><form><label>Your mail</label></form></article>
-    <section id="comments"><article><p>{"I disagree with all of it. " * 20}</article></section>
-    </main><aside><p>More stories</p></aside><footer>Imprint</footer>""",
-    f'<div class="menu">{LINKS}</div><div class="post">{BODY}</div>'
-    '<div class="footer">Imprint</div>',
-    f"<div>{LINKS}</div><div>{BODY}</div><div><p>All rights reserved</p>{LINKS}</div>",
-]
+from tests.llm.layouts import LINKS, MISLEADING, PLAIN, STORY_TEXT, VARIED
 
 
 @pytest.fixture(scope="module")
@@ -47,13 +34,32 @@ def labeller(pages):
         ("<div>a<p>b</p>c</div><style>p{}", ["a", "b", "c"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};<p class='", ["A�"]),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000, ["deep"]),
+        ("<p>a<span hidden>b<span>c</span>d</span>e<i style='DISPLAY: none'>f</i>", ["ae"]),
+        ("<p>a<input hidden>b<b title=hidden>c</b><span hidden>d<p>e", ["abc", "e"]),
     ],
-    ids=range(5),
+    ids=range(7),
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
+def test_logits_equal_a_step_by_step_reading():
+    chance, lengths = np.random.default_rng(0), np.array([2, 5, 0, 3])
+    inputs, network = chance.normal(size=(10, 4)), BiLstm.initial(4, 3, chance)
+    weights, expected = network.weights, inputs @ network.weights["direct"]
+    for rows in np.split(np.arange(10), np.cumsum(lengths)):
+        for direction, order in enumerate([rows, rows[::-1]]):
+            cell = state = np.zeros(3)
+            for row in order:
+                gates = inputs[row] @ weights["input"][direction]
+                gates += state @ weights["recurrent"][direction]
+                forget, emit = np.split(1 / (1 + np.exp(-gates[:6])), 2)
+                cell = forget * cell + (1 - forget) * np.tanh(gates[6:])
+                state = emit * np.tanh(cell)
+                expected[row] += state @ weights["output"][direction, :, 0]
+    assert network.logits(inputs, lengths) == pytest.approx(expected)
+
+
 def test_gradients_match_finite_differences():
     chance, lengths = np.random.default_rng(0), np.array([2, 5, 0, 3])
     inputs, labels = chance.normal(size=(10, 4)), chance.random(10) < 0.5
@@ -79,8 +85,36 @@ def test_sample_pages_give_their_articles(pages, labeller):
 def test_a_saved_labeller_reads_unseen_layouts(spark, labeller, tmp_path):
     labeller.save(spark, str(tmp_path))
     loaded = BlockLabeller.load(spark, str(tmp_path))
-    expected = "\n".join(text.strip() for text in STORY)
-    assert loaded.main_texts(pa.array(LAYOUTS)).to_pylist() == [expected] * len(LAYOUTS)
+    assert loaded.main_texts(pa.array(PLAIN)).to_pylist() == [STORY_TEXT] * len(PLAIN)
+
+
+def test_misleading_marks_cost_no_article_text(labeller):
+    assert labeller.main_texts(pa.array(MISLEADING)).to_pylist() == [STORY_TEXT] * len(MISLEADING)
+
+
+def test_precision_and_recall_on_varied_layouts(labeller):
+    blocks = "\n".join(labeller.main_texts(pa.array(VARIED)).to_pylist()).splitlines()
+    n_right = sum(block in STORY_TEXT.splitlines() for block in blocks)
+    assert n_right >= 0.9 * max(len(blocks), len(VARIED) * len(STORY_TEXT.splitlines()))
+
+
+def test_context_decides_blocks_that_their_own_vectors_cannot(pages, labeller):
+    texts = [block.text for row in pages.head(50) for block in leaf_blocks(row.html)]
+    layouts = LayoutGenerator(texts, seed=7)
+    blocks, labels = zip(*(layouts.example() for _ in range(500)), strict=True)
+    _, vectors, lengths = encoded(blocks)
+    weights = labeller.network.weights
+
+    def errors(network: BiLstm) -> float:
+        return np.mean((network.logits(vectors, lengths) > 0) != np.concatenate(labels))
+
+    assert errors(labeller.network) < 0.015 < errors(BiLstm(weights | {"output": 0 * weights["output"]}))
+
+
+def test_large_pages_reach_training_within_the_total_bound(spark, monkeypatch):
+    monkeypatch.setattr(BlockLabeller, "of_pages", lambda pages, seed: list(map(len, pages)))
+    large = spark.range(5).selectExpr("repeat(string(id), 400000) AS html")
+    assert BlockLabeller.fit(large, max_bytes=1_000_000) == [400_000] * 2
 
 
 def test_odd_rows(spark, labeller):
@@ -92,5 +126,6 @@ def test_odd_rows(spark, labeller):
     assert bag(found) == bag(expected)
 
 
-def test_empty_table(pages):
+def test_empty_table(pages, caplog):
     assert BlockLabeller.fit(pages.limit(0)).extract(pages.limit(0)).count() == 0
+    assert "generated layouts alone" in caplog.text
