@@ -2,14 +2,17 @@
 
 The lexicon behind the features is learned from the labelled rows, so it covers their languages.
 Each training row gets its features from a lexicon that was learned without the row's fold, which
-shows the trees how far terms can be trusted on new text. One fold is kept from the trees, and
-turns their output into probabilities.
+shows the trees how far terms can be trusted on new text. Likewise each row gets a margin from trees
+that were grown without its fold, and the calibration is fitted to those. The final lexicon and
+trees learn from all rows.
 """
 
+import logging
 import math
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +24,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm import arrays
-from fleetlife.llm.frames import annotated, first_rows, settled, text_of, unwrapped, wrapped
+from fleetlife.llm.frames import annotated, settled, text_of, unwrapped, wrapped
 from fleetlife.llm.signatures import ShingleSets
 from fleetlife.llm.text import Texts
 from fleetlife.llm.toxic_features import STEM_LENGTHS, STEM_MARK, TIERS, Spellings, toxic_features
 from fleetlife.operators.lookup import Lookup
-from fleetlife.runtime import local_table, union_all
+from fleetlife.runtime import cached, concurrently, local_table, union_all
 from fleetlife.sources.store import load_state, save_state
 
 THRESHOLD = 0.5
 
 _FOLDS = range(4)
-_CALIBRATION_FOLD = 0
+# In place of the fold that is left out, for what is learned from all rows.
+_NO_FOLD = -1
 _ROWS_PER_TRAINING_TASK = 2500
 # An isotonic fit is flat in places. This much of the trees' own probability still ranks the texts
 # there, and keeps scores off 0 and 1.
@@ -43,9 +47,8 @@ _PIECE_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted scorer. Without trees, every text gets the `prior`."""
+    """A fitted scorer. Without trees it has no evidence against any text, and scores all 0."""
 
-    prior: float
     lexicon: Mapping[str, float] | None = None
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
@@ -53,10 +56,11 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that `text` is toxic, and `predicted`, 1 from 0.5 on.
 
-        Null and empty texts are scored as texts without words. No row is shuffled.
+        Null and empty texts are scored as texts without words, and long ones whole. Columns named
+        like the two are replaced. No row is shuffled.
         """
         if self.trees is None:
-            scored = docs.withColumn("score", F.lit(self.prior))
+            scored = docs.withColumn("score", F.lit(0.0))
         else:
             margins = _margins(self.trees, _featured(wrapped(docs), self.lexicon))
             raw = (1 + F.tanh("margin")) / 2
@@ -75,13 +79,13 @@ class ToxicityModel:
         if self.trees is not None:
             folder = f"{path}/stages-{uuid.uuid4().hex}"
             PipelineModel([self.trees, self.calibration]).save(folder)
-        save_state(spark, path, {"prior": self.prior, "lexicon": self.lexicon, "stages": folder})
+        save_state(spark, path, {"lexicon": self.lexicon, "stages": folder})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         state = load_state(spark, path)
         stages = PipelineModel.load(state["stages"]).stages if state["stages"] else []
-        return cls(state["prior"], state["lexicon"], *stages)
+        return cls(state["lexicon"], *stages)
 
 
 @dataclass(frozen=True)
@@ -90,8 +94,6 @@ class ToxicityTrainer:
 
     # Labelled rows that training uses at most. They are chosen by a hash of their ids.
     max_rows: int = 10_000
-    # Terms that the lexicon keeps at most: those with the most evidence.
-    max_terms: int = 20_000
     n_trees: int = 16
     depth: int = 3
     step_size: float = 0.25
@@ -101,34 +103,40 @@ class ToxicityTrainer:
         """Learn from the documents whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
         Other labels are ignored, and an id with both labels is toxic. Copies and near copies of a
-        text count once. If the trees would not see both classes, the model predicts the share of
-        toxic rows, or 0 without any rows.
+        text count once. The model doesn't depend on how the rows are partitioned. Without examples
+        of both classes nothing can be learned: that is logged, and the model rejects no document.
         """
         examples = self._examples(docs, labels)
         sizes = np.zeros((len(_FOLDS), 2), int)
         for fold, label, count in examples.groupBy("fold", "label").count().collect():
             sizes[fold, label] = count
-        prior = float(sizes[:, 1].sum() / max(sizes.sum(), 1))
-        if not np.delete(sizes, _CALIBRATION_FOLD, axis=0).sum(axis=0).all():
-            return ToxicityModel(prior)
+        totals = sizes.sum(axis=0)
+        if not totals.all():
+            logging.getLogger(__name__).warning("Untrained: %d clean and %d toxic rows", *totals)
+            return ToxicityModel()
 
-        *without_fold, lexicon = self._lexicons(examples, prior)
+        *without_fold, lexicon = self._lexicons(examples, float(totals[1] / totals.sum()))
         folds = (_featured(examples.where(F.col("fold") == f), without_fold[f]) for f in _FOLDS)
-        n_tasks = math.ceil(sizes.sum() / _ROWS_PER_TRAINING_TASK)
-        rows = settled(union_all(folds).select("fold", "label", "features").repartition(n_tasks))
-        is_calibration = F.col("fold") == _CALIBRATION_FOLD
-        trees = GBTClassifier(
+        rows = _in_fixed_layout(union_all(folds).drop("text"), totals.sum())
+        # A fold can be judged only by trees that have seen both classes elsewhere.
+        judged = [fold for fold in _FOLDS if sizes[fold].any() and (totals > sizes[fold]).all()]
+        with cached(rows):
+            trees = concurrently(docs.sparkSession, partial(self._trees, rows), [*judged, _NO_FOLD])
+        margins = [_margins(trees[fold], rows.where(F.col("fold") == fold)) for fold in judged]
+        return ToxicityModel(lexicon, trees[_NO_FOLD], _calibration(docs.sparkSession, margins))
+
+    def _trees(self, rows: DataFrame, left_out: int) -> GBTClassificationModel:
+        return GBTClassifier(
             maxIter=self.n_trees,
             maxDepth=self.depth,
             stepSize=self.step_size,
             maxBins=128,
             minInstancesPerNode=3,
             seed=self.seed,
-        ).fit(rows.where(~is_calibration))
-        return ToxicityModel(prior, lexicon, trees, _calibration(trees, rows.where(is_calibration)))
+        ).fit(rows.where(F.col("fold") != left_out))
 
     def _examples(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        """The training sample: `text`, `label` and `fold`."""
+        """The training sample: `text`, its `family` of copies, `label` and `fold`."""
         known = labels.where(F.col("toxic").cast("int").isin(0, 1))
         known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
         present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -137,8 +145,7 @@ class ToxicityTrainer:
         families = annotated(texts, "text", _families, "family bigint")
         distinct = families.groupBy("family", "label").agg(F.min("text").alias("text"))
         fold = F.pmod(F.xxhash64("family"), F.lit(len(_FOLDS))).alias("fold")
-        n_tasks = math.ceil(self.max_rows / _ROWS_PER_TRAINING_TASK)
-        return settled(distinct.select("text", "label", fold).coalesce(n_tasks))
+        return _in_fixed_layout(distinct.select("*", fold), self.max_rows)
 
     def _lexicons(self, examples: DataFrame, prior: float) -> list[dict[str, float]]:
         """Terms with their evidence: learned without each fold in turn, then from all rows."""
@@ -161,16 +168,22 @@ class ToxicityTrainer:
             .select("fold", "label", F.explode(terms).alias("term"))
             .where(F.col("term") != "")
             .groupBy("term")
-            .agg(F.array(*map(evidence, [*_FOLDS, -1])).alias("evidence"))
+            .agg(F.array(*map(evidence, [*_FOLDS, _NO_FOLD])).alias("evidence"))
             .where(F.array_max("evidence") >= TIERS[0])
         )
-        strongest = first_rows(telling, self.max_terms, F.desc(F.array_max("evidence")), "term")
+        learned = sorted(telling.collect())
         return [
-            {term: values[i] for term, values in strongest if values[i] >= TIERS[0]}
+            {term: values[i] for term, values in learned if values[i] >= TIERS[0]}
             for i in range(len(_FOLDS) + 1)
         ]
 
 
+def _in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Store rows in places that only their content decides. Sums over them then round alike."""
+    n_tasks = math.ceil(n_rows / _ROWS_PER_TRAINING_TASK)
+    return settled(rows.repartition(n_tasks, "family").sortWithinPartitions("family", "label"))
+
+
 def _families(texts: pa.Array) -> pa.StructArray:
     """Each text's least shingle hash, which its near copies most likely share."""
     sets = ShingleSets.of(Texts.of(texts), width=5)
@@ -203,8 +216,8 @@ def _margins(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return trees.transform(rows).select(*rows.columns, margin.alias("margin"))
 
 
-def _calibration(trees: GBTClassificationModel, rows: DataFrame) -> IsotonicRegressionModel:
-    """Fit probabilities to margins. A made-up row at each end defines them for any small fold."""
-    ends = local_table(rows.sparkSession, [(-1.0, 0), (1.0, 1)], "margin double, label int")
-    points = _margins(trees, rows).select("margin", "label").union(ends)
+def _calibration(spark: SparkSession, margins: list[DataFrame]) -> IsotonicRegressionModel:
+    """Fit probabilities to margins. A made-up row at each end defines them for any few rows."""
+    ends = local_table(spark, [(-1.0, 0), (1.0, 1)], "margin double, label int")
+    points = union_all([ends, *(rows.select("margin", "label") for rows in margins)])
     return IsotonicRegression(featuresCol="margin", predictionCol="calibrated").fit(points)

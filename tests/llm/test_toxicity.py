@@ -8,7 +8,9 @@ from fleetlife.llm.tables import read_corpus_table
 from fleetlife.llm.toxic_features import FEATURES, toxic_features
 from fleetlife.llm.toxicity import ToxicityModel, ToxicityTrainer
 from fleetlife.runtime import local_table
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import CLASHING, bag, documents
+from tests.settings import configured
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +42,12 @@ def test_held_out_accuracy_and_calibration(tables, model):
     assert sum((row.score - row.toxic) ** 2 for row in rows) <= 0.05 * len(rows)
 
 
+def test_scores_do_not_depend_on_partitions(spark, tables, model):
+    with configured(spark, {"spark.sql.shuffle.partitions": 3}):
+        other = toxicity_model(*(table.repartition(5) for table in tables))
+    assert_same_rows(*(each.score(tables[0]).select("doc_id", "score") for each in (other, model)))
+
+
 def test_saving_changes_no_score(spark, tables, model, tmp_path):
     model.save(spark, str(tmp_path))
     loaded = ToxicityModel.load(spark, str(tmp_path))
@@ -60,3 +68,9 @@ def test_nothing_is_rejected_without_toxic_examples(spark, labels):
     docs = documents(spark, [(1, "fine"), (2, "idiot")])
     model = ToxicityTrainer().fit(docs, local_table(spark, labels, "doc_id bigint, toxic int"))
     assert bag(model.score(docs).select("score", "predicted")) == bag([(0.0, 0)] * 2)
+
+
+def test_a_model_that_saw_no_clean_example_drops_nothing(spark):
+    docs = documents(spark, [(number, f"harmless text {number}") for number in range(50)])
+    model = ToxicityTrainer().fit(docs, local_table(spark, [(1, 1)], "doc_id bigint, toxic int"))
+    assert model.drop_toxic(docs).count() == 50
