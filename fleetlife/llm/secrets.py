@@ -32,13 +32,21 @@ SHAPES = {
 NOVEL = "novel"
 KINDS = (*SHAPES, NOVEL)
 
+# Where a word, or a part of a name in snake or camel case, begins or ends.
+_PART_EDGE = r"(?:(?<![A-Za-z])|(?![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z]))"
 # What makes a context sensitive: words for credentials, the password field of a URL, and the
 # prefixes that some services give their keys.
 _SENSITIVE = re.compile(
-    r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|key|credential|bearer|auth|signature|cookie)"
+    rf"{_PART_EDGE}(?i:(?:access|api|auth|client|db|private|secret)?"
+    r"(?:pass(?:word|wd|phrase)|pwd|secret|token|key|credential|signature|cookie)s?"
+    rf"|bearer|o?auth(?:ori[sz]ation|entication)?){_PART_EDGE}"
     r"|://[^\s/:@]+:[^\s/:@]+@|\b(?:gh[opsu]_|glpat-|xox[abp]-|[rs]k[-_]|AIza|eyJ)",
     re.ASCII,
 )
+# The forms of prose: a capitalised word, or words and short numbers that are joined as in a double
+# name or the path of a URL. Rare words can't be compressed either, but a random key lacks this form.
+_PROSE_PART = r"(?:[A-Z]?[a-z]{1,20}+|[A-Z]{1,20}+|[0-9]{1,10}+)"
+_PROSE = re.compile(rf"[A-Z][a-z]+|/*+{_PROSE_PART}(?:[-_/+]++{_PROSE_PART})++[-/]*+=?")
 # A name of two or more words, in snake, kebab or camel case. No random key has this form, so a
 # leaked key can't enter the dictionary however often it is copied.
 _IDENTIFIER = (
@@ -128,8 +136,9 @@ class Scanner:
     def _novel_spans(self, text: str) -> Iterator[tuple[int, int]]:
         for match in self._candidate.finditer(text):
             start, end = match.span()
-            cue = text[max(start - self._rule.cue_distance, 0) : start].rpartition("\n")[2]
-            is_sensitive = _SENSITIVE.search(cue + text[start : end + 1])
+            reach = max(start - self._rule.cue_distance, 0)
+            reach = max(reach, text.rfind("\n", reach, start))
+            is_sensitive = not _PROSE.fullmatch(match[0]) and _SENSITIVE.search(text, reach, end + 1)
             if is_sensitive and self.novelty(text, start, end) >= self._rule.min_novelty:
                 yield start, end
 
@@ -145,7 +154,8 @@ def find_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule()) -> DataFram
     """Add `secrets`, the findings in each `text` as (`kind`, `start`, `end`).
 
     Findings of one kind don't overlap, but those of different kinds may. A novel string is not
-    listed again if a pattern found exactly it. Null and empty texts have no findings.
+    listed again if a pattern found exactly it. Null and empty texts have no findings, and long
+    ones are scanned whole. A column named `secrets` is replaced.
     """
     identifiers = common_identifiers(docs, rule.n_identifiers)
 
