@@ -249,15 +249,22 @@ def _within_reach() -> Column:
     return (F.col("a.size") <= F.col("b.reach")) & (F.col("b.size") <= F.col("a.reach"))
 
 
+def _with_summaries(members: DataFrame, summaries: DataFrame, condition: str) -> DataFrame:
+    """Join the summaries of those buckets that meet a condition onto their members.
+
+    Adaptive execution can't split a join with an aggregate on the same key. Once the summaries are
+    stored, it spreads the members of a giant bucket over many tasks.
+    """
+    return members.join(settled(summaries.where(condition)).hint("merge"), "bucket")
+
+
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """Every member with the centre of its bucket: the one with the fewest rarer shingles."""
     centrality = F.struct(F.col("size") - F.col("reach"), "doc_id", "set")
     centres = members.groupBy("bucket").agg(
         F.min_by(_member(), centrality).alias("b"), F.count("*").alias("n_members")
     )
-    pairs = members.select("bucket", _member().alias("a")).join(
-        centres.where(F.col("n_members") > 1), "bucket"
-    )
+    pairs = _with_summaries(members.select("bucket", _member().alias("a")), centres, "n_members > 1")
     return pairs.where((F.col("a.doc_id") != F.col("b.doc_id")) & _within_reach())
 
 
@@ -270,7 +277,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         F.ceil(F.sum("count") / tile).alias("member_tiles"),
         F.ceil((F.sum("count") - F.max("count")) / tile).alias("outsider_tiles"),
     )
-    return members.join(buckets.where(F.col("outsider_tiles") > 0), "bucket")
+    return _with_summaries(members, buckets, "outsider_tiles > 0")
 
 
 def _pairs_across(mixed: DataFrame) -> DataFrame:

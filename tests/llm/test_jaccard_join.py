@@ -7,13 +7,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fleetlife.llm import arrays
+from fleetlife.llm import arrays, jaccard_join
 from fleetlife.llm.blocks import BLOCK_BYTES
 from fleetlife.llm.components import connected_components
 from fleetlife.llm.jaccard_join import TILE_MEMBERS, JaccardJoin
 from fleetlife.llm.signatures import PrefixScheme, ShingleSets
-from fleetlife.runtime import local_table
+from fleetlife.runtime import checkpoint, local_table
 from tests.llm.corpora import CLASHING, bag, documents, edited, prose, tangled_corpus
 from tests.settings import configured
 
@@ -105,3 +106,22 @@ def test_similar_sets_share_a_signature_within_reach(threshold, size):
             shared = reach[a].keys() & reach[b].keys()
             size_a, size_b = sets.sizes[[a, b]]
             assert any(reach[a][s] >= size_b and reach[b][s] >= size_a for s in shared)
+
+
+@pytest.mark.parametrize(
+    ("step", "n_rows"),
+    [(jaccard_join._pairs_with_centres, 99_999), (jaccard_join._in_mixed_buckets, 100_000)],
+)
+def test_a_giant_bucket_is_spread_over_tasks(spark, step, n_rows):
+    members = spark.range(110_000, numPartitions=11).selectExpr(
+        *("id AS doc_id", "xxhash64(id) AS set", "50L AS size", "60L AS reach"),
+        *("if(id < 100000, 0, id) AS bucket", "id % 3 AS root"),
+    )
+    skew = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with configured(spark, skew):
+        loads = checkpoint(step(members)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(load for _, load in loads) == n_rows and max(load for _, load in loads) <= 20_000
