@@ -1,12 +1,16 @@
 """Checking JSON values against JSON Schemas, as a column expression over variants.
 
-These keywords are checked at any depth, and all others are ignored:
+These keywords are checked at any depth:
 
-- any value: `type`, `enum`, `const`
+- any value: `type`, `enum`, `const`, `allOf`, `anyOf`, `oneOf`, `not`, `$ref` within the schema
 - numbers: `minimum`, `maximum`, `exclusiveMinimum`, `exclusiveMaximum`
-- strings: `minLength`, `maxLength`
+- strings: `minLength`, `maxLength`, `pattern`
 - arrays: `items`, `minItems`, `maxItems`, `uniqueItems`
 - objects: `properties`, `additionalProperties`, `required`
+
+An expression can't call itself, so pairs of a value and a schema, the *nodes*, are visited level by
+level. `anyOf`, `oneOf` and `not` are *choices*, and whatever is found below one is booked to its
+branch. Afterwards the choices are decided, the innermost first.
 """
 
 from pyspark.sql import Column
@@ -19,84 +23,215 @@ REFERENCE = r'\{"\$ref":"([^"\\]*)"\}'
 
 # The JSON types by the first character of a value. All others are numbers.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The keywords that are checked, and then those that constrain nothing.
+_KNOWN = """
+    type enum const allOf anyOf oneOf not $ref minimum maximum exclusiveMinimum exclusiveMaximum
+    minLength maxLength pattern items minItems maxItems uniqueItems
+    properties additionalProperties required
+    $comment $defs $id $schema default definitions deprecated description examples format
+    readOnly title writeOnly
+""".split()
+
+# Spark parses no JSON that is nested more deeply.
+_MAX_DEPTH = 1001
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+_BRANCH = "struct<choice: string, option: int>"
+_FOUND = f"array<struct<branch: {_BRANCH}, text: string>>"
+_CHOICES = f"array<struct<id: string, branch: {_BRANCH}, rule: string, path: string, size: int>>"
 
 
 def violations(value: Column, schema: Column) -> Column:
-    """The ways in which a value breaks a schema, as strings such as `type:$.limit`.
+    """The distinct ways in which a value breaks a schema, as strings such as `type:$.limit`.
+
+    Nothing passes unchecked in silence. A keyword that is not listed above gives `unsupported:` with
+    its name. A broken pattern, a part that is no schema, and a `$ref` that leads nowhere or in a
+    circle give `malformed_schema:` with the path of the value.
 
     A reference to another call's result fits any schema. A null value or schema has no violations.
-    The value is walked level by level; a schema has at most as many levels as it has objects.
     """
 
-    def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state.found, F.flatten(F.transform(state.nodes, _own_violations)))
-        return _state(F.flatten(F.transform(state.nodes, _children)), found)
+    def descend(state: Column, level: tuple[Column, ...]) -> Column:
+        def gathered(visits: Column) -> Column:
+            found, choices = (F.concat(state[k], F.flatten(visits[k])) for k in ("found", "choices"))
+            return _state(F.flatten(visits["nodes"]), found, choices)
 
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    start = _state(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))
-    found = F.when(value.isNotNull(), F.aggregate(levels, start, descend).found)
-    return F.coalesce(found, F.array())
+        def visit(node: Column, place: Column) -> Column:
+            return _visit(node, schema, F.concat_ws(".", *level, place))
 
+        nodes = F.filter(state.nodes, lambda n: ~F.to_json(n["value"]).rlike(f"^{REFERENCE}$"))
+        return let(F.transform(nodes, visit), gathered)
 
-def _state(nodes: Column, found: Column) -> Column:
-    return F.struct(nodes.alias("nodes"), found.alias("found"))
+    def repeated(state: Column, loops: list[Column], level: tuple[Column, ...] = ()) -> Column:
+        """A fold can't end early and copies its state at every step, but nested ones skip most."""
 
+        def step(current: Column, digit: Column) -> Column:
+            onward = repeated(current, loops[1:], (*level, digit))
+            return F.when(F.size(current.nodes) > 0, onward).otherwise(current)
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+        return F.aggregate(loops[0], state, step) if loops else descend(state, level)
 
+    def decided(state: Column) -> Column:
+        found = F.aggregate(F.reverse(state.choices), state.found, _decide)
+        return F.array_distinct(F.filter(found, lambda entry: entry.branch == _trunk())["text"])
 
-def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+    # At each depth of the value, no part of the schema is passed more than twice.
+    n_parts, depth = (F.regexp_count(F.to_json(j), F.lit(r"[\[{]")) + 1 for j in (schema, value))
+    n_levels = 2 * n_parts * F.least(depth, F.lit(_MAX_DEPTH))
+    loops = [F.sequence(F.lit(0), F.floor(n_levels / 4**3)), *[F.lit(list(range(4)))] * 3]
+    root = _node(F.lit("$"), value, schema, _trunk(), _no_refs())
+    start = _state(F.array(root), F.array().cast(_FOUND), F.array().cast(_CHOICES))
+    is_given = value.isNotNull() & schema.isNotNull()
+    return F.when(is_given, let(repeated(start, loops), decided)).otherwise(F.array())
+
+
+def _state(nodes: Column, found: Column, choices: Column) -> Column:
+    return F.struct(nodes.alias("nodes"), found.alias("found"), choices.alias("choices"))
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
-def _fields(node: Column) -> Column:
-    return F.try_variant_get(node["value"], "$", "map<string, variant>")
+def _node(path: Column, value: Column, schema: Column, branch: Column, refs: Column) -> Column:
+    """`refs` are the pointers that have been followed since the value was reached."""
+    return _record(path=path, value=value, schema=schema, branch=branch, refs=refs)
+
+
+def _trunk() -> Column:
+    """The branch of all that lies in no choice."""
+    return _record(choice=F.lit(""), option=F.lit(0))
+
+
+def _no_refs() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _keyword(node: Column, name: str, kind: str) -> Column:
+    return F.try_variant_get(node["schema"], f"$['{name}']", kind)
 
 
-def _items(node: Column) -> Column:
-    return F.try_variant_get(node["value"], "$", "array<variant>")
+def _as(variant: Column, kind: str) -> Column:
+    return F.try_variant_get(variant, "$", kind)
 
 
 def _texts(values: Column) -> Column:
     return F.transform(values, lambda value: F.to_json(value))
 
 
-def _own_violations(node: Column) -> Column:
-    def check(value: Column) -> Column:
-        text, kind, number = value.text, value.kind, value.number
-        kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
-        one_type = F.array(_keyword(node, "type", "string"))
-        allowed = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
-        length = F.when(kind == "string", F.length(node["value"].cast("string")))
-        items = F.when(kind == "array", _items(node))
-        has_repeats = F.size(F.array_distinct(_texts(items))) < F.size(items)
-        broken = {
-            "type": ~F.arrays_overlap(allowed, kinds),
-            "enum": ~F.array_contains(_texts(_keyword(node, "enum", "array<variant>")), text),
-            "const": text != F.to_json(_keyword(node, "const", "variant")),
-            "minimum": number < _keyword(node, "minimum", "double"),
-            "maximum": number > _keyword(node, "maximum", "double"),
-            "exclusiveMinimum": number <= _keyword(node, "exclusiveMinimum", "double"),
-            "exclusiveMaximum": number >= _keyword(node, "exclusiveMaximum", "double"),
-            "minLength": length < _keyword(node, "minLength", "bigint"),
-            "maxLength": length > _keyword(node, "maxLength", "bigint"),
-            "minItems": F.array_size(items) < _keyword(node, "minItems", "bigint"),
-            "maxItems": F.array_size(items) > _keyword(node, "maxItems", "bigint"),
-            "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), has_repeats),
-        }
-        found = F.array(*(F.when(is_so, _named(rule, node.path)) for rule, is_so in broken.items()))
-        required = _keyword(node, "required", "array<string>")
-        absent = F.array_except(required, F.map_keys(_fields(node)))
-        missing = F.transform(absent, lambda key: _named("required", _below(node, key)))
-        is_forbidden = ~F.try_variant_get(node["schema"], "$", "boolean")
-        return (
-            F.when(is_forbidden, F.array(_named("unexpected", node.path)))
-            .when(text.rlike(f"^{REFERENCE}$"), F.array())
-            .otherwise(F.concat(F.array_compact(found), F.coalesce(missing, F.array())))
-        )
+def _joined(*lists: Column) -> Column:
+    """Concatenate arrays, of which any may be null."""
+    return F.flatten(F.array_compact(F.array(*lists)))
+
+
+def _visit(node: Column, root: Column, node_id: Column) -> Column:
+    """What is wrong with one node, the choices that it opens, and the nodes below it."""
+
+    def visit(facts: Column) -> Column:
+        def booked(branch: Column, texts: Column) -> Column:
+            return F.transform(texts, lambda text: _record(branch=branch, text=text))
 
-    return let(let(F.to_json(node["value"]), _typed), check)
+        def described(choice: Column) -> Column:
+            rest = {"rule": choice.rule, "path": node.path, "size": F.size(choice.options)}
+            return _record(id=F.concat(node_id, choice.rule), branch=node.branch, **rest)
+
+        def branches(choice: Column) -> Column:
+            def branch(schema: Column, option: Column) -> Column:
+                name = _record(choice=F.concat(node_id, choice.rule), option=option)
+                return _node(node.path, node["value"], schema, name, node.refs)
+
+            return F.transform(choice.options, branch)
+
+        def conjoined(schema: Column, refs: Column) -> Column:
+            return _node(node.path, node["value"], schema, node.branch, refs)
+
+        followed = F.array_append(node.refs, _keyword(node, "$ref", "string"))
+        nodes = _joined(
+            _parts(node, facts["value"].kind),
+            F.transform(_keyword(node, "allOf", _ARRAY), lambda s: conjoined(s, node.refs)),
+            F.when(facts.target.isNotNull(), F.array(conjoined(facts.target, followed))),
+            F.flatten(F.transform(facts.choices, branches)),
+        )
+        own, faults = _own_violations(node, facts), _schema_faults(node, facts)
+        found = F.concat(booked(node.branch, own), booked(_trunk(), faults))
+        return _state(nodes, found, F.transform(facts.choices, described))
+
+    return let(_facts(node, root), visit)
+
+
+def _facts(node: Column, root: Column) -> Column:
+    """What several checks of a node need. `pattern` and `target` are null unless they are sound."""
+    pattern, pointer = (_keyword(node, name, "string") for name in ("pattern", "$ref"))
+    # A broken pattern would fail the job, and only compiling it can tell.
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    negated = _keyword(node, "not", "variant")
+    options = {rule: _keyword(node, rule, _ARRAY) for rule in ("anyOf", "oneOf")}
+    options["not"] = F.when(negated.isNotNull(), F.array(negated))
+    choices = F.array(*(_record(rule=F.lit(rule), options=own) for rule, own in options.items()))
+    is_new = pointer.rlike("^#(/|$)") & ~F.array_contains(node.refs, pointer)
+    return _record(
+        value=let(F.to_json(node["value"]), _typed),
+        keywords=F.map_keys(_as(node["schema"], _OBJECT)),
+        pattern=F.when(pattern.isNotNull(), compiled),
+        target=F.when(is_new, _resolved(root, pointer)),
+        choices=F.filter(choices, lambda choice: choice.options.isNotNull()),
+    )
+
+
+def _resolved(root: Column, pointer: Column) -> Column:
+    """The part of a schema that a pointer such as `#/$defs/name` names, or null."""
+
+    def step(part: Column, escaped: Column) -> Column:
+        key = F.regexp_replace(F.regexp_replace(escaped, "~1", "/"), "~0", "~")
+        item = F.get(_as(part, _ARRAY), key.try_cast("int"))
+        return F.coalesce(F.try_element_at(_as(part, _OBJECT), key), item)
+
+    return F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), root, step)
+
+
+def _schema_faults(node: Column, facts: Column) -> Column:
+    def is_broken(keyword: str, sound: Column) -> Column:
+        return F.array_contains(facts.keywords, keyword) & sound.isNull()
+
+    is_malformed = facts.keywords.isNull() & ~F.to_json(node["schema"]).isin("true", "false")
+    is_malformed |= is_broken("pattern", facts.pattern) | is_broken("$ref", facts.target)
+    for keyword in ("allOf", "anyOf", "oneOf", "enum", "required"):
+        is_malformed |= is_broken(keyword, _keyword(node, keyword, _ARRAY))
+    unknown = F.filter(facts.keywords, lambda keyword: ~keyword.isin(_KNOWN))
+    return _joined(
+        F.when(is_malformed, F.array(_named("malformed_schema", node.path))),
+        F.transform(unknown, lambda keyword: _named("unsupported", keyword)),
+    )
+
+
+def _own_violations(node: Column, facts: Column) -> Column:
+    text, kind, number = (facts["value"][name] for name in ("text", "kind", "number"))
+    kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
+    one_type = F.array(_keyword(node, "type", "string"))
+    allowed = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
+    string = F.when(kind == "string", node["value"].cast("string"))
+    items = F.when(kind == "array", _as(node["value"], _ARRAY))
+    has_repeats = F.size(F.array_distinct(_texts(items))) < F.size(items)
+    broken = {
+        "unexpected": facts.keywords.isNull() & (F.to_json(node["schema"]) == "false"),
+        "type": ~F.arrays_overlap(allowed, kinds),
+        "enum": ~F.array_contains(_texts(_keyword(node, "enum", _ARRAY)), text),
+        "const": text != F.to_json(_keyword(node, "const", "variant")),
+        "minimum": number < _keyword(node, "minimum", "double"),
+        "maximum": number > _keyword(node, "maximum", "double"),
+        "exclusiveMinimum": number <= _keyword(node, "exclusiveMinimum", "double"),
+        "exclusiveMaximum": number >= _keyword(node, "exclusiveMaximum", "double"),
+        "minLength": F.length(string) < _keyword(node, "minLength", "bigint"),
+        "maxLength": F.length(string) > _keyword(node, "maxLength", "bigint"),
+        "pattern": ~F.regexp_like(string, facts.pattern),
+        "minItems": F.array_size(items) < _keyword(node, "minItems", "bigint"),
+        "maxItems": F.array_size(items) > _keyword(node, "maxItems", "bigint"),
+        "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), has_repeats),
+    }
+    found = F.array(*(F.when(is_so, _named(rule, node.path)) for rule, is_so in broken.items()))
+    required = _keyword(node, "required", "array<string>")
+    absent = F.array_except(required, F.map_keys(_as(node["value"], _OBJECT)))
+    missing = F.transform(absent, lambda key: _named("required", _below(node, key)))
+    return _joined(F.array_compact(found), missing)
 
 
 def _typed(text: Column) -> Column:
@@ -104,22 +239,36 @@ def _typed(text: Column) -> Column:
     types = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair))
     kind = F.coalesce(F.try_element_at(types, text.substr(1, 1)), F.lit("number"))
     # A cast that fails costs an exception, so only numbers are offered to it.
-    number = F.when(kind == "number", text.try_cast("double"))
-    return F.struct(text.alias("text"), kind.alias("kind"), number.alias("number"))
+    return _record(text=text, kind=kind, number=F.when(kind == "number", text.try_cast("double")))
+
 
+def _parts(node: Column, kind: Column) -> Column:
+    """The nodes of those fields or items of the value that have a schema."""
+
+    def part(key: Column, value: Column, schema: Column) -> Column:
+        return _node(_below(node, key), value, schema, node.branch, _no_refs())
 
-def _children(node: Column) -> Column:
     def field(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), entry.key)
+        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry.key)
         schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return _node(_below(node, entry.key), entry["value"], schema)
+        return part(entry.key, entry["value"], schema)
 
     def item(value: Column, index: Column) -> Column:
-        return _node(_below(node, index), value, _keyword(node, "items", "variant"))
+        return part(index, value, _keyword(node, "items", "variant"))
+
+    fields = F.transform(F.map_entries(_as(node["value"], _OBJECT)), field)
+    items = F.transform(_as(node["value"], _ARRAY), item)
+    parts = F.when(kind == "object", fields).when(kind == "array", items)
+    return F.filter(parts, lambda child: child["schema"].isNotNull())
+
 
-    fields = F.transform(F.map_entries(_fields(node)), field)
-    items = F.transform(_items(node), item)
-    return F.filter(F.coalesce(fields, items, F.array()), lambda child: child["schema"].isNotNull())
+def _decide(found: Column, choice: Column) -> Column:
+    """Book a choice as broken if the wrong number of its branches is free of findings."""
+    failed = F.filter(found, lambda entry: entry.branch.choice == choice.id)["branch"]["option"]
+    n_valid = choice["size"] - F.size(F.array_distinct(failed))
+    is_met = F.when(choice.rule == "anyOf", n_valid > 0).when(choice.rule == "oneOf", n_valid == 1)
+    entry = _record(branch=choice.branch, text=F.concat_ws(":", choice.rule, choice.path))
+    return F.when(is_met.otherwise(n_valid == 0), found).otherwise(F.array_append(found, entry))
 
 
 def _below(node: Column, key: Column) -> Column:

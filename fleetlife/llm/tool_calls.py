@@ -1,12 +1,13 @@
 """Formatting chats with tool calls for training, with DataFrame operations only.
 
 A message has `conv_id`, `turn`, `role` and `text`. One that calls tools has `tool_calls`, a JSON
-array of `{"id", "name", "arguments"}`, where the arguments are an object or a string holding one.
-An argument `{"$ref": id}` stands for the result of another call. A result has the role `tool` and
-names its call in `tool_call_id`. Results can arrive in any order.
+array of `{"id", "name", "arguments"}`; the last two may also be nested in `"function"`. Arguments
+are an object or a string holding one. An argument `{"$ref": id}` stands for the result of another
+call. A result has the role `tool` and names its call in `tool_call_id`. Results can arrive in any
+order.
 
-Calls and results are joined on conversation and id, and no conversation is ever gathered in one
-task, so one may hold any share of the rows.
+Calls and results are joined on conversation and id. Neither a conversation nor a turn is ever
+gathered in one row, so either may hold any share of the messages.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,13 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm.frames import let, text_of
 from fleetlife.llm.json_schema import REFERENCE, violations
-from fleetlife.runtime import checkpoint
+from fleetlife.operators.ordering import numbered
+from fleetlife.runtime import checkpoint, union_all
 
-_CALLS = "array<struct<id: string, name: string, arguments: string>>"
+# A call's level is the length of the longest chain of calls in its turn that it has to wait for.
+# Texts come before all levels, and calls that would wait forever after them.
+_TEXT_LEVEL = -1
+_CYCLIC_LEVEL = 2**31 - 1
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -25,90 +30,124 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     `tools` has a `name` and, in `parameters`, the JSON Schema of its arguments.
 
     Returns a row per text, call and result: `conv_id`, `turn`, `step`, `kind`, `call_id`, the
-    sorted `problems`, and `message` as canonical JSON, with sorted keys and no white space. In the
-    order of (`conv_id`, `turn`, `step`), a turn's text comes first, every call comes after those
-    it refers to, and every result directly after its call.
+    sorted `problems`, and `message` as canonical JSON, with sorted keys and no white space. Steps
+    number a turn's rows from 0. Its texts come first, every call comes after those it refers to, in
+    whichever message they are, and every result directly after its call. Otherwise calls are ordered
+    by their place in their message, and remaining ties by id and content.
 
-    Nothing is dropped; what is wrong is named in `problems`:
+    No message, role or payload is dropped; what is wrong is named in `problems`:
 
-    - texts: `malformed_calls`, `missing_role`
-    - calls: `missing_id`, `duplicate_id`, `no_result`, `unknown_tool`, `malformed_arguments`,
-      `unresolved_reference` (no such call by that turn), `cycle` (in or behind one; such calls
-      come last), and the violations of the tool's schema
-    - results: `no_call` (it stays in its own turn), `before_call`, `duplicate_result`
+    - texts: `missing_role`, `malformed_calls` (the payload stays, as a string in `tool_calls`)
+    - calls: `missing_id`, `duplicate_id`, `wrong_role` (not the assistant's), `no_result`,
+      `unknown_tool`, `malformed_arguments`, `malformed_schema`, `unresolved_reference` (no such call
+      by that turn), `cycle` (in or behind one; such calls come last), and the schema's violations
+    - results: `no_call` (it stays in its own turn), `before_call`, `duplicate_result`,
+      `malformed_calls` (it has any; they stay as for texts)
 
     Repeated rows stay, and are duplicates if they have an id; results go to the first call with
-    theirs. A null text is empty, and null `conv_id`s form one conversation. Of several schemas for
-    one tool the least counts. Other columns are ignored.
+    theirs. A null text is empty, texts of any length stay whole, and null `conv_id`s form one
+    conversation. Of several schemas for one tool the least counts. An empty table gives an empty
+    result, and other columns are ignored.
     """
     is_result = F.col("role").eqNullSafe("tool")
-    spoken = messages.where(~is_result).select(
-        "conv_id",
-        "turn",
-        "role",
-        text_of().alias("text"),
-        "tool_calls",
-        F.from_json("tool_calls", _CALLS).alias("calls"),
-    )
-    calls = checkpoint(_ordered_calls(spoken))
-    results = messages.where(is_result).select(
-        _key(F.col("tool_call_id")), "turn", text_of().alias("text")
-    )
+    payload = F.when(~F.trim("tool_calls").isin("", "null", "[]"), F.col("tool_calls"))
+    common = "turn", "role", text_of().alias("text"), payload.alias("payload")
+    spoken = messages.where(~is_result).select("conv_id", *common).withColumn("calls", _listed())
+    results = messages.where(is_result).select(_key(F.col("tool_call_id")), *common)
+    calls = _across_messages(checkpoint(_levelled_calls(spoken)))
     links = checkpoint(_links(calls, results)).hint("shuffle_hash")
-    return _texts(spoken).union(_calls(calls, links, tools)).union(_results(results, links))
+    rows = _texts(spoken).union(_calls(calls, links, tools)).union(_results(results, links))
+    return numbered(rows, ["slot"], ["order", "message", "problems"], "step").select(
+        "slot.*", (F.col("step") - 1).alias("step"), "kind", "order.call_id", "problems", "message"
+    )
 
 
 def _key(call_id: Column, conv_id: str = "conv_id") -> Column:
     return F.struct(F.col(conv_id).alias("conv_id"), call_id.alias("call_id")).alias("key")
 
 
-def _ordered_calls(spoken: DataFrame) -> DataFrame:
-    """One row per call, with the `step` that it takes within its turn."""
-
-    def parsed(call: Column) -> Column:
-        canonical = F.to_json(F.try_parse_json(F.coalesce(call.arguments, F.lit("{}"))))
-        needs = F.regexp_extract_all(F.coalesce(canonical, F.lit("")), F.lit(REFERENCE), 1)
-        return F.struct(
-            call.id.alias("id"),
-            call["name"].alias("name"),
-            F.coalesce(canonical, call.arguments).alias("arguments"),
-            F.array_distinct(needs).alias("needs"),
-        )
-
-    ordered = let(F.transform("calls", parsed), _topological)
-    return spoken.select("conv_id", "turn", F.posexplode(ordered).alias("rank", "call")).select(
-        _key(F.col("call.id")), "turn", (2 * F.col("rank") + 1).alias("step"), "call.*"
-    )
-
+def _slot() -> Column:
+    """A row's turn in a form that can be joined on even if parts of it are null."""
+    return F.struct("key.conv_id", "turn").alias("slot")
 
-def _topological(calls: Column) -> Column:
-    """Order a turn's calls by Kahn's method, ties as listed, and mark the rest `is_cyclic`."""
-    indices = F.transform(calls, lambda _, index: index)
 
-    def extended(order: Column) -> Column:
-        waiting = F.array_except(indices, order)
+def _listed() -> Column:
+    """The calls in `payload`; null unless it is one JSON object or an array of them."""
 
-        def ready(blocked: Column) -> Column:
-            return F.filter(waiting, lambda i: ~F.arrays_overlap(calls[i].needs, blocked))
+    def objects(parsed: Column) -> Column:
+        entries = F.coalesce(F.try_variant_get(parsed, "$", "array<variant>"), F.array(parsed))
+        return F.when(F.forall(entries, lambda e: F.to_json(e).startswith("{")), entries)
 
-        ids = F.array_compact(F.transform(waiting, lambda i: calls[i].id))
-        return F.concat(order, let(ids, ready))
+    return let(F.try_parse_json("payload"), objects)
 
-    def advance(order: Column, _: Column) -> Column:
-        return F.when(F.size(order) < F.size(calls), extended(order)).otherwise(order)
 
-    def arranged(order: Column) -> Column:
-        return F.transform(
-            F.array_union(order, indices),
-            lambda i, rank: calls[i].withField("is_cyclic", rank >= F.size(order)),
-        )
+def _levelled_calls(spoken: DataFrame) -> DataFrame:
+    """One row per call, with its `position` in its message and its `level` among the calls there."""
 
-    return F.aggregate(indices, F.array().cast("array<int>"), advance, arranged)
+    def parsed(call: Column) -> Column:
+        def field(*paths: str) -> Column:
+            return F.coalesce(*(F.try_variant_get(call, f"$.{path}", "string") for path in paths))
+
+        def described(canonical: Column) -> Column:
+            needs = F.regexp_extract_all(F.coalesce(canonical, F.lit("")), F.lit(REFERENCE), 1)
+            return F.struct(
+                field("id").alias("id"),
+                field("name", "function.name").alias("name"),
+                F.coalesce(canonical, arguments).alias("arguments"),
+                F.array_distinct(needs).alias("needs"),
+            )
+
+        arguments = F.coalesce(field("arguments", "function.arguments", "input"), F.lit("{}"))
+        return let(F.to_json(F.try_parse_json(arguments)), described)
+
+    levelled = F.posexplode(let(F.transform("calls", parsed), _with_levels)).alias("position", "call")
+    calls = spoken.select("conv_id", "turn", "role", levelled)
+    call_no = F.monotonically_increasing_id().alias("call_no")
+    return calls.select(_key(F.col("call.id")), "turn", "role", "position", "call.*", call_no)
+
+
+def _with_levels(calls: Column) -> Column:
+    """Give each call of an array its `level`, the round of Kahn's method in which it is free."""
+
+    def advance(levels: Column, round_no: Column) -> Column:
+        def freed(waiting: Column) -> Column:
+            def level(call: Column, known: Column) -> Column:
+                is_free = (known == _CYCLIC_LEVEL) & ~F.arrays_overlap(call.needs, waiting)
+                return F.when(is_free, round_no).otherwise(known)
+
+            return F.zip_with(calls, levels, level)
+
+        ids = F.zip_with(calls, levels, lambda call, known: F.when(known == _CYCLIC_LEVEL, call.id))
+        is_open = F.array_contains(levels, _CYCLIC_LEVEL)
+        return F.when(is_open, let(F.array_compact(ids), freed)).otherwise(levels)
+
+    unknown = F.array_repeat(F.lit(_CYCLIC_LEVEL), F.size(calls))
+    levels = F.aggregate(F.transform(calls, lambda _, index: index), unknown, advance)
+    return F.zip_with(calls, levels, lambda call, level: call.withField("level", level))
+
+
+def _across_messages(calls: DataFrame) -> DataFrame:
+    """Work the levels out anew in turns with several calling messages, one round of joins each."""
+    placed = calls.withColumn("slot", _slot())
+    shared = checkpoint(placed.where("position = 0").groupBy("slot").count().where("count > 1"))
+    if shared.count() == 0:
+        return calls
+    done, waiting = [], placed.join(shared, "slot", "left_semi")
+    while True:
+        needs = waiting.select("call_no", "slot", F.explode("needs").alias("id"))
+        blocked = needs.join(waiting, ["slot", "id"], "left_semi").groupBy("call_no").count()
+        marked = checkpoint(waiting.join(blocked, "call_no", "left"))
+        free, waiting = (marked.where(f"count IS {n} NULL").drop("count") for n in ("", "NOT"))
+        if free.count() == 0:
+            break
+        done.append(free.withColumn("level", F.lit(len(done))))
+    cyclic = waiting.withColumn("level", F.lit(_CYCLIC_LEVEL))
+    return checkpoint(union_all([placed.join(shared, "slot", "left_anti"), *done, cyclic]).drop("slot"))
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """For every id in use: the place of its first call, and its numbers of calls and results."""
-    uses = calls.select("key", F.struct("turn", "step").alias("place")).unionByName(
+    uses = calls.select("key", F.struct("turn", "level", "position").alias("place")).unionByName(
         results.select("key"), allowMissingColumns=True
     )
     return (
@@ -123,24 +162,26 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _texts(spoken: DataFrame) -> DataFrame:
-    has_calls = F.coalesce(F.size("calls") > 0, F.lit(False))
-    problems = _problems(
-        malformed_calls=F.col("calls").isNull() & ~F.trim("tool_calls").isin("", "null"),
-        missing_role=F.col("role").isNull(),
+    rows = spoken.where((F.col("text") != "") | (F.zeroifnull(F.array_size("calls")) == 0))
+    rows = rows.withColumns(
+        {
+            "key": _key(F.lit(None).cast("string")),
+            "payload": F.when(F.isnull("calls"), F.col("payload")),
+            "level": F.lit(_TEXT_LEVEL),
+            "position": F.lit(0),
+        }
     )
-    rows = spoken.where(~has_calls | (F.col("text") != ""))
-    rows = rows.select("*", _key(F.lit(None).cast("string")), F.lit(0).alias("step"))
-    return _formatted(rows, "text", problems, F.struct(F.col("text").alias("content"), "role"))
+    problems = _problems(malformed_calls=F.isnotnull("payload"), missing_role=F.isnull("role"))
+    return _formatted(rows, "text", problems, _with_payload(F.col("text").alias("content"), "role"))
 
 
 def _calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    caller = F.struct("key", "turn", "step", "needs").alias("caller")
     unresolved = (
-        calls.select(caller, F.explode("needs").alias("needed"))
-        .select("caller", _key(F.col("needed"), "caller.key.conv_id"))
+        calls.select("call_no", "turn", "key.conv_id", F.explode("needs").alias("needed"))
+        .select("call_no", "turn", _key(F.col("needed")))
         .join(links, "key", "left")
-        .where(F.col("first_call").isNull() | (F.col("first_call.turn") > F.col("caller.turn")))
-        .select("caller", F.lit(True).alias("is_unresolved"))
+        .where(F.col("first_call").isNull() | (F.col("first_call.turn") > F.col("turn")))
+        .select("call_no", F.lit(True).alias("is_unresolved"))
         .distinct()
     )
     schemas = tools.groupBy("name").agg(
@@ -148,25 +189,26 @@ def _calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     )
     is_object = F.col("arguments").startswith("{")
     rows = (
-        calls.select("*", caller)
-        .join(links, "key", "left")
-        .join(unresolved, "caller", "left")
+        calls.join(links, "key", "left")
+        .join(unresolved, "call_no", "left")
         .join(schemas.withColumn("schema", F.try_parse_json("parameters")), "name", "left")
         .withColumn("value", F.when(is_object, F.try_parse_json("arguments")))
     )
     problems = _problems(
         missing_id=F.col("id").isNull(),
         duplicate_id=F.col("n_calls") > 1,
+        wrong_role=~F.col("role").eqNullSafe("assistant"),
         no_result=F.zeroifnull("n_results") == 0,
         unknown_tool=F.col("parameters").isNull(),
         malformed_arguments=F.col("value").isNull(),
+        malformed_schema=F.col("parameters").isNotNull() & F.col("schema").isNull(),
         unresolved_reference=F.col("is_unresolved"),
-        cycle=F.col("is_cyclic"),
+        cycle=F.col("level") == _CYCLIC_LEVEL,
     )
     arguments = F.coalesce("value", F.col("arguments").cast("variant")).alias("arguments")
     call = F.array(F.struct(arguments, "id", "name")).alias("tool_calls")
     problems = F.concat(problems, violations(F.col("value"), F.col("schema")))
-    return _formatted(rows, "call", problems, F.struct(F.lit("assistant").alias("role"), call))
+    return _formatted(rows, "call", problems, _canonical("role", call))
 
 
 def _results(results: DataFrame, links: DataFrame) -> DataFrame:
@@ -174,30 +216,34 @@ def _results(results: DataFrame, links: DataFrame) -> DataFrame:
         no_call=F.col("first_call").isNull(),
         before_call=F.col("own_turn") < F.col("first_call.turn"),
         duplicate_result=F.col("n_results") > 1,
+        malformed_calls=F.isnotnull("payload"),
     )
-    is_linked = F.col("first_call").isNotNull()
+    alone = F.expr(f"struct(own_turn AS turn, {_TEXT_LEVEL} AS level, 1 AS position)")
     rows = results.withColumnRenamed("turn", "own_turn").join(links, "key", "left")
-    rows = rows.select(
-        "*",
-        F.when(is_linked, F.col("first_call.turn")).otherwise(F.col("own_turn")).alias("turn"),
-        F.coalesce(F.col("first_call.step") + 1, F.lit(0)).alias("step"),
-    )
+    rows = rows.withColumn("place", F.coalesce("first_call", alone)).select("*", "place.*")
     content, call_id = F.col("text").alias("content"), F.col("key.call_id").alias("tool_call_id")
-    message = F.struct(content, F.lit("tool").alias("role"), call_id)
-    return _formatted(rows, "result", problems, message)
+    return _formatted(rows, "result", problems, _with_payload(content, "role", call_id))
 
 
 def _problems(**conditions: Column) -> Column:
     return F.array_compact(F.array(*(F.when(is_so, name) for name, is_so in conditions.items())))
 
 
+def _canonical(*fields: Column | str) -> Column:
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _with_payload(*fields: Column | str) -> Column:
+    extended = _canonical(*fields, F.col("payload").alias("tool_calls"))
+    return F.when(F.isnull("payload"), _canonical(*fields)).otherwise(extended)
+
+
 def _formatted(rows: DataFrame, kind: str, problems: Column, message: Column) -> DataFrame:
+    is_result = F.lit(kind == "result").alias("is_result")
     return rows.select(
-        "key.conv_id",
-        "turn",
-        "step",
+        _slot(),
+        F.struct("level", "position", "key.call_id", is_result).alias("order"),
         F.lit(kind).alias("kind"),
-        "key.call_id",
         F.sort_array(problems).alias("problems"),
-        F.to_json(message, {"ignoreNullFields": "false"}).alias("message"),
+        message.alias("message"),
     )

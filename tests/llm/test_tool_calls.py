@@ -1,13 +1,16 @@
 """Linking, ordering and validating tool calls. The chats are made up for the test."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
 from fleetlife.llm.json_schema import violations
 from fleetlife.llm.tool_calls import link_tool_calls
-from fleetlife.runtime import local_table
+from fleetlife.runtime import SLICE_ROWS, local_table
+from tests.llm import plain_chats
 from tests.llm.corpora import bag
+from tests.settings import configured
 
 MESSAGES = (
     "conv_id bigint, turn bigint, role string, text string, tool_calls string, "
@@ -34,8 +37,8 @@ def result(conv_id, turn, call_id, text="ok") -> tuple:
     return conv_id, turn, "tool", text, None, call_id
 
 
-def linked(spark, rows):
-    tools = [("f", json.dumps(SCHEMA)), ("any", None), ("any", None), (None, "{}")]
+def linked(spark, rows, *more_tools):
+    tools = [("f", json.dumps(SCHEMA)), ("any", None), ("any", None), (None, "{}"), *more_tools]
     messages = local_table(spark, [(*row, "x", "x") for row in rows], MESSAGES)
     return link_tool_calls(messages, local_table(spark, tools, "name string, parameters string"))
 
@@ -87,19 +90,40 @@ def test_every_fault_is_named_and_no_row_is_lost(spark):
         *[calls(3, 1, ("a", "any"))] * 2,
         (3, 2, "assistant", "long " * 300_000, "[{", None),
         (3, 3, None, None, None, None),
+        (4, 0, "user", None, '{"id": "a", "function": {"name": "bad", "arguments": "{}"}}', None),
+        (4, 0, "tool", None, "[1]", "a"),
     ]
-    found = linked(spark, rows).select("conv_id", "turn", "step", F.array_join("problems", " "))
-    assert bag(found) == bag(
+    found = linked(spark, rows, ("bad", '{"type":'))
+    assert bag(found.select("conv_id", "turn", "step", F.array_join("problems", " "))) == bag(
         [
-            *((1, 1, 1, "no_result"), (1, 1, 3, "cycle")),
-            *((1, 1, 4, "before_call"), (1, 1, 5, "cycle")),
-            *[(1, 1, 6, "duplicate_result"), (3, 1, 1, "duplicate_id no_result")] * 2,
-            *((2, 2, 0, "no_call"), (None, 1, 0, "no_call"), (None, None, 2, "")),
-            (None, None, 1, "malformed_arguments unknown_tool"),
-            (None, None, 3, "missing_id no_result unexpected:$.m unresolved_reference"),
+            *((1, 1, 0, "no_result"), (1, 1, 1, "cycle")),
+            *((1, 1, 2, "before_call"), (1, 1, 3, "cycle")),
+            *((1, 1, step, "duplicate_result") for step in (4, 5)),
+            *((3, 1, step, "duplicate_id no_result") for step in (0, 1)),
+            *((2, 2, 0, "no_call"), (None, 1, 0, "no_call"), (None, None, 1, "")),
+            (None, None, 0, "malformed_arguments unknown_tool"),
+            (None, None, 2, "missing_id no_result unexpected:$.m unresolved_reference"),
             *((3, 2, 0, "malformed_calls"), (3, 3, 0, "missing_role")),
+            *((4, 0, 0, "malformed_schema wrong_role"), (4, 0, 1, "malformed_calls")),
         ]
     )
+    messages = {row[:3]: json.loads(row.message) for row in found.collect()}
+    assert (messages[3, 2, 0]["tool_calls"], messages[4, 0, 1]["tool_calls"]) == ("[{", "[1]")
+    nested = {"arguments": {}, "id": "a", "name": "bad"}
+    assert messages[4, 0, 0] == {"role": "user", "tool_calls": [nested]}
+
+
+def test_random_chats_equal_a_plain_linker_and_validator(spark):
+    chance = random.Random(0)
+    schemas = {
+        f"tool{number}": plain_chats.random_schema(chance, 3)
+        | {"$defs": {"part": plain_chats.random_schema(chance, 2, may_refer=False)}}
+        for number in range(40)
+    }
+    rows = plain_chats.random_messages(chance, [*schemas, "unknown"], 400)
+    with configured(spark, {SLICE_ROWS.setting: 100}):
+        found = linked(spark, rows, *((name, json.dumps(own)) for name, own in schemas.items()))
+    assert sorted(map(tuple, found.collect())) == plain_chats.linked(rows, schemas)
 
 
 def test_empty_table(spark):
@@ -135,3 +159,24 @@ def test_bounds_apply_only_to_their_own_type(spark):
         '[{"a": 1, "b": 2}, 3, {"b": 2, "a": 1}]': "maxItems:$ uniqueItems:$",
     }
     assert violations_of(spark, cases, schema) == cases
+
+
+def test_what_cannot_be_checked_is_reported(spark):
+    fields = {
+        "tree": {"anyOf": [{"type": "null"}, {"$ref": "#", "required": ["tree"]}]},
+        "pointer": {"$ref": "#/properties/tree/anyOf/0"},
+        "circle": {"$ref": "#/properties/circle"},
+        "remote": {"$ref": "other.json"},
+        "regex": {"not": {"pattern": "(["}},
+        "list": [],
+        "step": {"multipleOf": 2, "description": "even"},
+    }
+    cases = {
+        '{"tree": {"tree": {"tree": null}}}': "",
+        '{"tree": {"tree": {}}}': "anyOf:$.tree",
+        '{"pointer": 1}': "type:$.pointer",
+        '{"regex": "a"}': "malformed_schema:$.regex not:$.regex",
+        '{"step": 3}': "unsupported:multipleOf",
+        **{f'{{"{key}": 1}}': f"malformed_schema:$.{key}" for key in ("circle", "remote", "list")},
+    }
+    assert violations_of(spark, cases, {"properties": fields}) == cases
