@@ -1,9 +1,9 @@
 """Estimating cosines from one bit per dimension (RaBitQ; Gao and Long, SIGMOD 2024).
 
 A unit vector is turned by a random rotation and reduced to its signs. Its *correction factor* is
-its cosine with that corner of the cube. The corner's inner product with any other vector, divided by
-the factor, is an unbiased estimate of the two vectors' cosine. The other vector is itself known to
-four bits per dimension only, which adds no bias because it is rounded at random.
+its cosine with that corner of the cube. The corner's inner product with any other vector, divided
+by the factor, is an unbiased estimate of the two vectors' cosine. The other vector is itself known
+to four bits per dimension only, which adds no bias because it is rounded at random.
 """
 
 import math

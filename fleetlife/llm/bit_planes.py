@@ -2,8 +2,8 @@
 
 A vector is stored as its *bit planes*: plane `p` holds bit `p` of every component, in two's
 complement and eight components to a byte. A byte thus names a subset of eight dimensions. With the
-sums of all 256 subsets of an anchor's components at hand, one lookup replaces eight multiplications,
-and shifting and adding the planes gives the whole product.
+sums of all 256 subsets of an anchor's components at hand, one lookup replaces eight
+multiplications, and shifting and adding the planes gives the whole product.
 """
 
 import math

@@ -1,9 +1,9 @@
 """Grouping embeddings whose cosine reaches a threshold.
 
-Vectors meet in buckets: in each of several *tables*, a bucket holds those that lie on the same sides
-of some random hyperplanes. Only their binary codes travel there (see `binary_codes`). A pair is
-*doubtful* if its estimate plus the error bound reaches the threshold. Whole vectors are fetched for
-the members of doubtful pairs alone, and their exact cosine decides.
+Vectors meet in buckets: in each of several *tables*, a bucket holds those that lie on the same
+sides of some random hyperplanes. Only their binary codes travel there (see `binary_codes`). A pair
+is *doubtful* if its estimate plus the error bound reaches the threshold. Whole vectors are fetched
+for the members of doubtful pairs alone, and their exact cosine decides.
 
 Pairs never become rows. A pair counts in the first table in which it meets, and a task reports a
 count and one partner for each vector. Large buckets are cut into tiles. Vectors within half the
@@ -160,7 +160,7 @@ class EmbeddingDedup:
         return rows.mapInArrow(encode, schema)
 
     def _compared(self, members: DataFrame, coded: DataFrame, record: np.dtype) -> DataFrame:
-        """The findings of all tiles: first on codes alone, then on the doubtful members' vectors."""
+        """The findings of all tiles: first on codes alone, then on the doubtful vectors."""
         places = [*_TILE, "part", "vec_id"]
 
         def doubtful_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -132,7 +132,8 @@ class _Search:
     def best(self, anchors: DataFrame, n_bands: int, count: int, alike: bool) -> DataFrame:
         """For each anchor and `band` of scores, its first `count` rows with `score` and `rank`.
 
-        Band `i` runs from `lows[i]` to `highs[i]`. `alike` asks for the anchor's label, else others.
+        Band `i` runs from `lows[i]` to `highs[i]`. `alike` asks for the anchor's label, else
+        others.
         """
         spark, layout = self.rows.sparkSession, self.layout
         limit, row_bytes = SHARE_BYTES.of(spark), layout.record.itemsize + _BYTES_PER_ROW

@@ -8,6 +8,7 @@ the article, so that the labeller learns to read extents, lengths, links and nei
 import html
 import random
 from collections.abc import Sequence
+from itertools import compress
 
 from fleetlife.llm.html_blocks import (
     CLUTTER_BITS,
@@ -42,7 +43,7 @@ def marked_example(page: str) -> Example | None:
     blocks = leaf_blocks(page)
     for container in _CONTAINERS:
         labels = [bool(b.path & ROLE_BITS[container]) and not _is_clutter(b) for b in blocks]
-        if any(label and not b.path & CLUTTER_BITS for b, label in zip(blocks, labels, strict=True)):
+        if any(not block.path & CLUTTER_BITS for block in compress(blocks, labels)):
             return blocks, labels
     return None
 

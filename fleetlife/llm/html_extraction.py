@@ -1,9 +1,9 @@
 """Extracting the main text of web pages with a recurrent block labeller.
 
 A page is a sequence of leaf blocks. Each becomes a vector of its tag path, its hashed words and a
-few measures, and a bidirectional LSTM reads the whole sequence to decide on every block. The nearest
-marked elements around a block are described apart from the distant ones, with how much of the page
-they hold. That tells a sidebar from a wrapper that is merely named after one.
+few measures, and a bidirectional LSTM reads the whole sequence to decide on every block. The
+nearest marked elements around a block are described apart from the distant ones, with how much of
+the page they hold. That tells a sidebar from a wrapper that is merely named after one.
 """
 
 import logging
@@ -52,8 +52,8 @@ class BlockLabeller:
     ) -> "BlockLabeller":
         """Train on a sample of the column `html`, chosen by hash.
 
-        The sample has `max_pages` distinct pages at most, of `max_bytes` together. These bounds hold
-        for training only.
+        The sample has `max_pages` distinct pages at most, of `max_bytes` together. These bounds
+        hold for training only.
         """
         present, lot = pages.select("html").dropna(), F.xxhash64(F.lit(seed), "html")
         sized = present.select(lot.alias("lot"), F.octet_length("html")).distinct()
@@ -84,8 +84,8 @@ class BlockLabeller:
         _, vectors, lengths = encoded(blocks)
         places = arrays.ranges(np.zeros_like(lengths), lengths)
         cuts = np.flatnonzero(places % _TRAINING_BLOCKS == 0)[1:]
-        stretches = zip(np.split(vectors, cuts), np.split(np.concatenate(labels), cuts), strict=True)
-        return cls(bilstm.train(list(stretches), seed=seed))
+        stretches = np.split(vectors, cuts), np.split(np.concatenate(labels), cuts)
+        return cls(bilstm.train(list(zip(*stretches, strict=True)), seed=seed))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the network as the next version at `path`."""

@@ -264,7 +264,8 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     centres = members.groupBy("bucket").agg(
         F.min_by(_member(), centrality).alias("b"), F.count("*").alias("n_members")
     )
-    pairs = _with_summaries(members.select("bucket", _member().alias("a")), centres, "n_members > 1")
+    named = members.select("bucket", _member().alias("a"))
+    pairs = _with_summaries(named, centres, "n_members > 1")
     return pairs.where((F.col("a.doc_id") != F.col("b.doc_id")) & _within_reach())
 
 

@@ -43,17 +43,17 @@ _CHOICES = f"array<struct<id: string, branch: {_BRANCH}, rule: string, path: str
 def violations(value: Column, schema: Column) -> Column:
     """The distinct ways in which a value breaks a schema, as strings such as `type:$.limit`.
 
-    Nothing passes unchecked in silence. A keyword that is not listed above gives `unsupported:` with
-    its name. A broken pattern, a part that is no schema, and a `$ref` that leads nowhere or in a
-    circle give `malformed_schema:` with the path of the value.
+    Nothing passes unchecked in silence. A keyword that is not listed above gives `unsupported:`
+    with its name. A broken pattern, a part that is no schema, and a `$ref` that leads nowhere or in
+    a circle give `malformed_schema:` with the path of the value.
 
     A reference to another call's result fits any schema. A null value or schema has no violations.
     """
 
     def descend(state: Column, level: tuple[Column, ...]) -> Column:
         def gathered(visits: Column) -> Column:
-            found, choices = (F.concat(state[k], F.flatten(visits[k])) for k in ("found", "choices"))
-            return _state(F.flatten(visits["nodes"]), found, choices)
+            so_far = (F.concat(state[k], F.flatten(visits[k])) for k in ("found", "choices"))
+            return _state(F.flatten(visits["nodes"]), *so_far)
 
         def visit(node: Column, place: Column) -> Column:
             return _visit(node, schema, F.concat_ws(".", *level, place))

@@ -44,7 +44,7 @@ _SENSITIVE = re.compile(
     re.ASCII,
 )
 # The forms of prose: a capitalised word, or words and short numbers that are joined as in a double
-# name or the path of a URL. Rare words can't be compressed either, but a random key lacks this form.
+# name or the path of a URL. Rare words don't compress either, but no random key has this form.
 _PROSE_PART = r"(?:[A-Z]?[a-z]{1,20}+|[A-Z]{1,20}+|[0-9]{1,10}+)"
 _PROSE = re.compile(rf"[A-Z][a-z]+|/*+{_PROSE_PART}(?:[-_/+]++{_PROSE_PART})++[-/]*+=?")
 # A name of two or more words, in snake, kebab or camel case. No random key has this form, so a
@@ -138,8 +138,9 @@ class Scanner:
             start, end = match.span()
             reach = max(start - self._rule.cue_distance, 0)
             reach = max(reach, text.rfind("\n", reach, start))
-            is_sensitive = not _PROSE.fullmatch(match[0]) and _SENSITIVE.search(text, reach, end + 1)
-            if is_sensitive and self.novelty(text, start, end) >= self._rule.min_novelty:
+            if _PROSE.fullmatch(match[0]) or not _SENSITIVE.search(text, reach, end + 1):
+                continue
+            if self.novelty(text, start, end) >= self._rule.min_novelty:
                 yield start, end
 
 

@@ -46,8 +46,8 @@ def group_variants(vocabulary: DataFrame, min_ratio: float = 2) -> DataFrame:
     """Give every `word`, which occurs `n` times, the more common spelling that it varies.
 
     Returns `word`, `form`, `root`, `n`, `n_near` and `form_n`. The form is the most frequent of the
-    `n_near` near words, on a tie the first in code-point order. It is null unless it occurs at least
-    `min_ratio` times as often as the word. The root is where following forms ends.
+    `n_near` near words, on a tie the first in code-point order. It is null unless it occurs at
+    least `min_ratio` times as often as the word. The root is where following forms ends.
 
     The counts of a repeated word add up, and rows without a word or a positive count are left out.
     The work is linear in the length of a word. An empty table gives an empty result, and other

@@ -32,15 +32,15 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Returns a row per text, call and result: `conv_id`, `turn`, `step`, `kind`, `call_id`, the
     sorted `problems`, and `message` as canonical JSON, with sorted keys and no white space. Steps
     number a turn's rows from 0. Its texts come first, every call comes after those it refers to, in
-    whichever message they are, and every result directly after its call. Otherwise calls are ordered
-    by their place in their message, and remaining ties by id and content.
+    whichever message they are, and every result directly after its call. Otherwise calls are
+    ordered by their place in their message, and remaining ties by id and content.
 
     No message, role or payload is dropped; what is wrong is named in `problems`:
 
     - texts: `missing_role`, `malformed_calls` (the payload stays, as a string in `tool_calls`)
     - calls: `missing_id`, `duplicate_id`, `wrong_role` (not the assistant's), `no_result`,
-      `unknown_tool`, `malformed_arguments`, `malformed_schema`, `unresolved_reference` (no such call
-      by that turn), `cycle` (in or behind one; such calls come last), and the schema's violations
+      `unknown_tool`, `malformed_arguments`, `malformed_schema`, `unresolved_reference` (no such
+      call by that turn), `cycle` (in or behind one; these come last), and the schema's violations
     - results: `no_call` (it stays in its own turn), `before_call`, `duplicate_result`,
       `malformed_calls` (it has any; they stay as for texts)
 
@@ -82,7 +82,7 @@ def _listed() -> Column:
 
 
 def _levelled_calls(spoken: DataFrame) -> DataFrame:
-    """One row per call, with its `position` in its message and its `level` among the calls there."""
+    """One row per call, with its `position` and its `level` among those of its message."""
 
     def parsed(call: Column) -> Column:
         def field(*paths: str) -> Column:
@@ -97,11 +97,11 @@ def _levelled_calls(spoken: DataFrame) -> DataFrame:
                 F.array_distinct(needs).alias("needs"),
             )
 
-        arguments = F.coalesce(field("arguments", "function.arguments", "input"), F.lit("{}"))
+        arguments = F.coalesce(field("arguments", "function.arguments"), F.lit("{}"))
         return let(F.to_json(F.try_parse_json(arguments)), described)
 
-    levelled = F.posexplode(let(F.transform("calls", parsed), _with_levels)).alias("position", "call")
-    calls = spoken.select("conv_id", "turn", "role", levelled)
+    levelled = F.posexplode(let(F.transform("calls", parsed), _with_levels))
+    calls = spoken.select("conv_id", "turn", "role", levelled.alias("position", "call"))
     call_no = F.monotonically_increasing_id().alias("call_no")
     return calls.select(_key(F.col("call.id")), "turn", "role", "position", "call.*", call_no)
 
@@ -142,7 +142,8 @@ def _across_messages(calls: DataFrame) -> DataFrame:
             break
         done.append(free.withColumn("level", F.lit(len(done))))
     cyclic = waiting.withColumn("level", F.lit(_CYCLIC_LEVEL))
-    return checkpoint(union_all([placed.join(shared, "slot", "left_anti"), *done, cyclic]).drop("slot"))
+    others = placed.join(shared, "slot", "left_anti")
+    return checkpoint(union_all([others, *done, cyclic]).drop("slot"))
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ VARIED = [
     <tr><td class="footer">Printed in small type</td></tr></table>""",
     f"""{TOP}<div role="main"><div class="story share-enabled">{BODY}
     <div class="share-tools">{LINKS}</div></div></div>
-    <div class="related-stories"><article><h2>Another story</h2><p>Its first line</article></div>""",
+    <div class="related-stories"><article><h2>Another story</h2><p>Its first line</article>
+    </div>""",
     f"""<div id="app" class="modal-closed"><div role="dialog"><p>Sign up today</p></div>{TOP}
     <div><div><section>{BODY}</section></div></div>{BOTTOM}</div>""",
     f"""{TOP}<article>{BODY}<section class="comments"><h2>Three replies</h2>{OPINION * 3}</section>

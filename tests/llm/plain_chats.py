@@ -30,7 +30,7 @@ def violations(value, schema, root, path: str = "$") -> set[str]:
         return sum(not violations(value, option, root, path) for option in options)
 
     holds = {
-        "type": lambda name: name == kind or (name, kind) == ("integer", "number") and value % 1 == 0,
+        "type": lambda name: name in (kind, kind == "number" and value % 1 == 0 and "integer"),
         "enum": lambda options: canonical(value) in map(canonical, options),
         "anyOf": lambda options: n_valid(options) > 0,
         "oneOf": lambda options: n_valid(options) == 1,
@@ -46,7 +46,7 @@ def violations(value, schema, root, path: str = "$") -> set[str]:
     if kind == "array":
         below += [(item, schema.get("items", True), f"{path}.{i}") for i, item in enumerate(value)]
     if kind == "object":
-        found |= {f"required:{path}.{key}" for key in schema.get("required", []) if key not in value}
+        found |= {f"required:{path}.{key}" for key in schema.get("required", []) - value.keys()}
         declared, other = schema.get("properties", {}), schema.get("additionalProperties", True)
         below += [(value[key], declared.get(key, other), f"{path}.{key}") for key in value]
     return found.union(*(violations(part, own, root, place) for part, own, place in below))
@@ -64,7 +64,7 @@ def linked(messages: list[tuple], schemas: dict[str, dict]) -> list[tuple]:
         for position, call in enumerate(json.loads(payload or "[]")):
             call = {"id": call["id"]} | call.get("function", call)
             needs = set(re.findall(r'\{"\$ref":"(\w*)"\}', canonical(call["arguments"])))
-            calls[conv, turn].append({"role": role, "position": position, "needs": needs, "call": call})
+            calls[conv, turn].append(dict(role=role, position=position, needs=needs, call=call))
 
     places = defaultdict(list)
     for (conv, turn), waiting in calls.items():
@@ -114,7 +114,8 @@ def linked(messages: list[tuple], schemas: dict[str, dict]) -> list[tuple]:
 
 def random_value(chance: random.Random, depth: int):
     if depth == 0 or chance.random() < 0.5:
-        return chance.choice([0, 3, 2.5, "", "ab", "b1", True, None, {"$ref": chance.choice("pqrstuvw")}])
+        reference = {"$ref": chance.choice("pqrstuvw")}
+        return chance.choice([0, 3, 2.5, "", "ab", "b1", True, None, reference])
     parts = [random_value(chance, depth - 1) for _ in range(chance.randint(0, 3))]
     return chance.choice([parts, dict(zip(chance.sample("abc", 3), parts))])
 
@@ -150,7 +151,8 @@ def random_messages(chance: random.Random, tools: list[str], count: int) -> list
     def message() -> tuple:
         role = chance.choice(["user", "assistant", "assistant", "tool", "tool"])
         calls = [call() for _ in range(chance.randint(0, 3) * (role != "tool"))]
-        place, text = (chance.randrange(count // 10), chance.randrange(3)), chance.choice(["", "é", "x"])
+        place = chance.randrange(count // 10), chance.randrange(3)
+        text = chance.choice(["", "é", "x"])
         return *place, role, text, json.dumps(calls) if calls else None, chance.choice("pqrstuvw")
 
     messages = [message() for _ in range(count)]

@@ -86,8 +86,8 @@ def test_crowds_chains_and_copies_in_small_tiles(spark):
     crowd = at_cosine(random, np.tile(centre, (300, 1)), spread)
     matrix = random.permutation(np.vstack([loners, crowd, np.tile(copied, (100, 1)), chain]))
     with configured(spark, {TILE_VECTORS.setting: 30}):
-        found = EmbeddingDedup(miss_chance=1e-6).components(table(spark, enumerate(matrix.tolist())))
-        assert bag(found) == bag(all_pairs(matrix))
+        rows = table(spark, enumerate(matrix.tolist()))
+        assert bag(EmbeddingDedup(miss_chance=1e-6).components(rows)) == bag(all_pairs(matrix))
 
 
 def test_odd_rows(spark):

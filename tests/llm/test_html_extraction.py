@@ -108,7 +108,8 @@ def test_context_decides_blocks_that_their_own_vectors_cannot(pages, labeller):
     def errors(network: BiLstm) -> float:
         return np.mean((network.logits(vectors, lengths) > 0) != np.concatenate(labels))
 
-    assert errors(labeller.network) < 0.015 < errors(BiLstm(weights | {"output": 0 * weights["output"]}))
+    without_lstm = BiLstm(weights | {"output": 0 * weights["output"]})
+    assert errors(labeller.network) < 0.015 < errors(without_lstm)
 
 
 def test_large_pages_reach_training_within_the_total_bound(spark, monkeypatch):

@@ -37,13 +37,15 @@ def variants(counts: dict[str, int]) -> list[tuple]:
 
 def dense_words(count: int) -> list[str]:
     chance = random.Random(0)
-    return sorted({"".join(chance.choices("aabé😀￮", k=chance.randint(0, 7))) for _ in range(count)})
+    drawn = (chance.choices("aabé😀￮", k=chance.randint(0, 7)) for _ in range(count))
+    return sorted(set(map("".join, drawn)))
 
 
 def test_prefixes_have_the_same_node_exactly_if_they_are_equal(spark):
     words = dense_words(400)
     with configured(spark, {RANGE_STRINGS.setting: 20}):
-        rows = with_trie_nodes(local_table(spark, zip(words), "w string"), "w", len(words)).collect()
+        table = local_table(spark, zip(words), "w string")
+        rows = with_trie_nodes(table, "w", len(words)).collect()
     assert [row.w for row in sorted(rows, key=lambda row: row.place)] == words
     named = {(row.w[:depth], node) for row in rows for depth, node in enumerate(row.nodes)}
     assert len(named) == len(dict(named)) == len({node for _, node in named})
