@@ -33,7 +33,8 @@ def forecasts(
     ages = checkpoint(fleets.join(survival.engine_ages(failed, running)))
 
     def kaplan_meier() -> DataFrame:
-        return survival.failure_chances(ages, horizons).withColumnRenamed("p_failure", "probability")
+        chances = survival.failure_chances(ages, horizons)
+        return chances.withColumnRenamed("p_failure", "probability")
 
     def weibull() -> DataFrame:
         fits = Lookup.of(survival.weibull_fit(ages).dropna(subset="weibull_shape"), [DATASET])
@@ -57,9 +58,9 @@ def forecasts(
 
 
 def with_outcomes(probabilities: DataFrame, running: DataFrame, truth: DataFrame) -> DataFrame:
-    """The forecasts for engines with a known truth and an age above 0, and whether they `failed`."""
-    known = with_truth(engine_ends(running), truth).where("truth_rul IS NOT NULL AND last_cycle > 0")
-    engines = known.selectExpr(*ENGINE_KEY, "last_cycle AS age", "truth_rul")
+    """The forecasts for engines with a truth and an age above 0, and whether they `failed`."""
+    known = with_truth(engine_ends(running), truth).dropna(subset="truth_rul")
+    engines = known.selectExpr(*ENGINE_KEY, "last_cycle AS age", "truth_rul").where("age > 0")
     has_failed = F.col("truth_rul") <= F.col(_HORIZON)
     return probabilities.join(engines, ENGINE_KEY).withColumn("failed", has_failed)
 

@@ -26,6 +26,7 @@ _RUNS = 40
 # Where the number of clusters is open, a further one must divide the scatter by this much.
 _SCATTER_RATIO = 2
 _TOLERANCE = 1e-6
+_CENTRES = "dataset string, centres array<array<double>>"
 
 Centres = dict[str, np.ndarray]
 
@@ -34,7 +35,8 @@ def with_clusters(rows: DataFrame, point: str, counts: Mapping[str, int | None])
     """Add the `cluster` of each stored row, from 0, by the array of doubles in column `point`.
 
     No cluster is empty. A dataset gets its number of them from `counts`, or one per distinct point
-    if that is less. Without a positive count, clusters are added as long as each halves the scatter.
+    if that is less. Without a positive count, clusters are added as long as each halves the
+    scatter.
     """
     centres, moving = {}, _first_centres(rows, point, counts)
     while moving:
@@ -71,10 +73,10 @@ def best_centres(points: np.ndarray, weights: np.ndarray, k: int) -> tuple[float
 
 def _assigned(rows: DataFrame, point: str, centres: Centres) -> DataFrame:
     listed = [(dataset, own.tolist()) for dataset, own in centres.items()]
-    schema = "dataset string, centres array<array<double>>"
-    joined = Lookup.of_rows(rows.sparkSession, listed, schema, [DATASET]).join(rows)
-    options = F.transform("centres", lambda c, i: F.struct(squared_distance(point, c), i.alias("i")))
-    return joined.select(*rows.columns, F.array_min(options)["i"].alias(CLUSTER))
+    joined = Lookup.of_rows(rows.sparkSession, listed, _CENTRES, [DATASET]).join(rows)
+    options = F.transform("centres", lambda centre, i: F.struct(squared_distance(point, centre), i))
+    nearest = F.array_min(options).cast("struct<distance: double, number: int>")
+    return joined.select(*rows.columns, nearest["number"].alias(CLUSTER))
 
 
 def _first_centres(rows: DataFrame, point: str, counts: Mapping[str, int | None]) -> Centres:
@@ -88,7 +90,7 @@ def _first_centres(rows: DataFrame, point: str, counts: Mapping[str, int | None]
     distinct = rows.groupBy(DATASET, point).count()
     lot = F.abs(F.xxhash64(point).cast("double")) / F.col("count")
     sample = top_rows(distinct, [DATASET], [lot, point], _SAMPLE_POINTS, "draw")
-    found = sample.groupBy(DATASET).applyInArrow(seek, "dataset string, centres array<array<double>>")
+    found = sample.groupBy(DATASET).applyInArrow(seek, _CENTRES)
     return {dataset: np.array(centres) for dataset, centres in found.collect()}
 
 
@@ -116,18 +118,19 @@ def _drawn(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Ge
 
 
 def _improved(points: np.ndarray, weights: np.ndarray, labels: np.ndarray):
-    """Take Lloyd's steps, and Hartigan's single moves when those stall. Gives scatter and centres."""
+    """The scatter and centres after Lloyd's steps, and Hartigan's moves when those stall."""
     everyone, k = np.arange(len(points)), labels.max() + 1
     while True:
         members = (labels == np.arange(k)[:, None]) * weights
         sizes = members.sum(axis=1)
         centres = members @ points / sizes[:, None]
         squares = _squares(points, centres)
-        own, nearest, rest = squares[everyone, labels], squares.argmin(axis=1), sizes[labels] - weights
+        own, nearest = squares[everyone, labels], squares.argmin(axis=1)
         worthwhile = 1e-12 * (1 + weights @ own)
         if weights @ (own - squares.min(axis=1)) > worthwhile and len(set(nearest)) == k:
             labels = nearest
             continue
+        rest = sizes[labels] - weights
         relief = np.where(rest > 0, own * sizes[labels] / np.maximum(rest, 1), 0)
         gains = weights[:, None] * (relief[:, None] - squares * sizes / (sizes + weights[:, None]))
         gains[everyone, labels] = 0

@@ -41,8 +41,8 @@ def sensor_drifts(
             F.expr(f"{for_each_sensor(spread)} AS spread"),
         )
         first, last = (
-            top_rows(rows, ENGINE_KEY, [order(CYCLE)], n_rows, "_row").withColumn("late", F.lit(late))
-            for order, late in ((F.asc, False), (F.desc, True))
+            top_rows(rows, ENGINE_KEY, [order], n_rows, "_row").withColumn("late", F.lit(late))
+            for order, late in ((F.asc(CYCLE), False), (F.desc(CYCLE), True))
         )
         z = F.expr("transform(x, (value, i) -> try_divide(value - mean[i], spread[i]))")
         ends = Lookup.of(scales, group).join(first.union(last)).withColumn("z", z)

@@ -84,7 +84,7 @@ def _clustering(vectors: DataFrame, k: int) -> KMeansModel:
 def _count_at_collapse(
     spark: SparkSession, fit: Callable[[int], KMeansModel], total_scatter: float, n_points: int
 ) -> int:
-    """The number of clusters that gains most on the one before, among those where scatter collapses.
+    """The number of clusters that gains most on the one before, where the scatter collapses.
 
     Doubling the clusters of one continuous cloud divides its scatter by 4 at most. The search ends
     once a further cluster removes too little for a collapse to stand out from the noise.

@@ -158,7 +158,7 @@ def best_model_holdout(
 def cross_validate_by_engine(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Every cycle's estimate from cleaning, features and ridge that were fitted on other engines."""
+    """Every cycle's estimate from cleaning, features and ridge fitted on other engines."""
     tables = cross_validate(failed_engines(spark, folder), output_folder(spark, output))
     return tables["predictions"].read()
 

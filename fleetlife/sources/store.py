@@ -234,7 +234,7 @@ def load_state(spark: SparkSession, path: str) -> dict:
 
 
 def resumed_state(spark: SparkSession, path: str, origin: str, compute: Callable[[], dict]) -> dict:
-    """The state at `path` if it came from the same `origin`. Otherwise it is computed and stored."""
+    """The state at `path` if it came from the same `origin`. Else it is computed and stored."""
     stored = load_state(spark, path) if _finished_version(spark, path) else {}
     if stored.get("origin") != origin:
         stored = {"origin": origin, "state": compute()}

@@ -36,7 +36,8 @@ def test_forecasts_are_scored_against_the_truth(spark, folder, tmp_path):
     )
     known = f"""
         SELECT dataset, engine_id, truth_rul FROM ({definition("align_truth")})
-        WHERE truth_rul IS NOT NULL AND last_cycle > 0 AND dataset IN (FROM train_cycles SELECT dataset)
+        WHERE truth_rul IS NOT NULL AND last_cycle > 0
+            AND dataset IN (SELECT dataset FROM train_cycles)
     """
     scored = forecasts.merge(run_sql(known, folder).to_pandas(), on=ENGINE_KEY)
     expected = [(*key, *scores(rows)) for key, rows in scored.groupby(FORECAST)]

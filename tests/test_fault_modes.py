@@ -22,8 +22,8 @@ def drifts_of(folder: str) -> pd.DataFrame:
     alike = rows.groupby([rows.dataset, np.floor(rows.operational_setting_1 + 0.5)])[SENSORS]
     spread = alike.transform("std").where(alike.transform("nunique") > 1, np.inf)
     rows[SENSORS] = (rows[SENSORS] - alike.transform("mean")) / spread
-    engines = rows.groupby(ENGINE_KEY)
-    first, last = (end(20).groupby(ENGINE_KEY)[SENSORS].mean() for end in (engines.head, engines.tail))
+    ends = rows.groupby(ENGINE_KEY).head(20), rows.groupby(ENGINE_KEY).tail(20)
+    first, last = (end.groupby(ENGINE_KEY)[SENSORS].mean() for end in ends)
     return (last - first).fillna(0).apply(list, axis=1).reset_index(name="drift")
 
 

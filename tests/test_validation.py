@@ -78,10 +78,10 @@ def test_contributions_add_up_to_the_estimate(spark, folder, tmp_path):
         _, baseline, parts = refitted(train, running[running.dataset == dataset])
         for index, row in running.loc[parts.index].groupby("engine_id").tail(1).iterrows():
             own = parts.loc[index]
+            figures = row.time_cycles, baseline, baseline + own.sum()
             for name in READINGS:
-                part = sum(own[feature] for feature in parts if f"{feature}_".startswith(f"{name}_"))
-                estimate = baseline + own.sum()
-                expected.append((dataset, row.engine_id, name, row.time_cycles, baseline, estimate, part))
+                part = sum(own[column] for column in parts if f"{column}_".startswith(f"{name}_"))
+                expected.append((dataset, row.engine_id, name, *figures, part))
     actual = training.explain_engine_estimates(spark, folder, str(tmp_path))
     expected = pd.DataFrame(expected, columns=actual.columns)
     assert_same_rows(actual, expected, 1e-5)
@@ -95,11 +95,12 @@ def test_contributions_add_up_to_the_estimate(spark, folder, tmp_path):
 
 def test_features_under_the_callers_names(spark):
     rows = [(7, 2, 5.0, 200, "b"), (7, 1, 3.0, 1, "a")]
-    table = local_table(spark, rows, "Unit int, t int, sensor_1 double, sensor_life int, rul string")
+    schema = "Unit int, t int, sensor_1 double, sensor_life int, rul string"
+    table = local_table(spark, rows, schema)
     names = ColumnNames("unit", "t", "sensor_life")
     lagged = history.with_features(table, history.lagged([1]), names)
     found = with_clipped_rul(lagged, label=names.label)
-    assert found.columns == ["unit", "t", *table.columns[2:], "sensor_1_lag_1", "sensor_life_clipped"]
+    assert found.columns == ["unit", *table.columns[1:], "sensor_1_lag_1", "sensor_life_clipped"]
     assert rows_of(found, *found.columns) == [(7, 1, 3, 1, "a", 3, 1), (7, 2, 5, 200, "b", 3, 125)]
     assert rows_of(names.apply(label_failed, table), "sensor_life", "rul") == [(0, "b"), (1, "a")]
 
