@@ -56,9 +56,10 @@ def violations(value: Column, schema: Column) -> Column:
             return _state(F.flatten(visits["nodes"]), *so_far)
 
         def visit(node: Column, place: Column) -> Column:
-            return _visit(node, schema, F.concat_ws(".", *level, place))
+            unpacked = node.withField("keywords", _as(node["schema"], _OBJECT))
+            return let(unpacked, lambda own: _visit(own, schema, F.concat_ws(".", *level, place)))
 
-        nodes = F.filter(state.nodes, lambda n: ~F.to_json(n["value"]).rlike(f"^{REFERENCE}$"))
+        nodes = F.filter(state.nodes, lambda node: ~_is_reference(node["value"]))
         return let(F.transform(nodes, visit), gathered)
 
     def repeated(state: Column, loops: list[Column], level: tuple[Column, ...] = ()) -> Column:
@@ -106,8 +107,14 @@ def _no_refs() -> Column:
     return F.array().cast("array<string>")
 
 
+def _is_reference(value: Column) -> Column:
+    has_key = F.try_variant_get(value, "$['$ref']", "string").isNotNull()
+    return has_key & F.to_json(value).rlike(f"^{REFERENCE}$")
+
+
 def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$['{name}']", kind)
+    entry = node.keywords[name]
+    return entry if kind == "variant" else _as(entry, kind)
 
 
 def _as(variant: Column, kind: str) -> Column:
@@ -146,7 +153,7 @@ def _visit(node: Column, root: Column, node_id: Column) -> Column:
 
         followed = F.array_append(node.refs, _keyword(node, "$ref", "string"))
         nodes = _joined(
-            _parts(node, facts["value"].kind),
+            _parts(node, facts),
             F.transform(_keyword(node, "allOf", _ARRAY), lambda s: conjoined(s, node.refs)),
             F.when(facts.target.isNotNull(), F.array(conjoined(facts.target, followed))),
             F.flatten(F.transform(facts.choices, branches)),
@@ -170,7 +177,8 @@ def _facts(node: Column, root: Column) -> Column:
     is_new = pointer.rlike("^#(/|$)") & ~F.array_contains(node.refs, pointer)
     return _record(
         value=let(F.to_json(node["value"]), _typed),
-        keywords=F.map_keys(_as(node["schema"], _OBJECT)),
+        keywords=F.map_keys(node.keywords),
+        properties=_keyword(node, "properties", _OBJECT),
         pattern=F.when(pattern.isNotNull(), compiled),
         target=F.when(is_new, _resolved(root, pointer)),
         choices=F.filter(choices, lambda choice: choice.options.isNotNull()),
@@ -242,14 +250,14 @@ def _typed(text: Column) -> Column:
     return _record(text=text, kind=kind, number=F.when(kind == "number", text.try_cast("double")))
 
 
-def _parts(node: Column, kind: Column) -> Column:
+def _parts(node: Column, facts: Column) -> Column:
     """The nodes of those fields or items of the value that have a schema."""
 
     def part(key: Column, value: Column, schema: Column) -> Column:
         return _node(_below(node, key), value, schema, node.branch, _no_refs())
 
     def field(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry.key)
+        declared = F.try_element_at(facts.properties, entry.key)
         schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
         return part(entry.key, entry["value"], schema)
 
@@ -258,6 +266,7 @@ def _parts(node: Column, kind: Column) -> Column:
 
     fields = F.transform(F.map_entries(_as(node["value"], _OBJECT)), field)
     items = F.transform(_as(node["value"], _ARRAY), item)
+    kind = facts["value"].kind
     parts = F.when(kind == "object", fields).when(kind == "array", items)
     return F.filter(parts, lambda child: child["schema"].isNotNull())
 
