@@ -181,7 +181,8 @@ class ToxicityTrainer:
 def _in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
     """Store rows in places that only their content decides. Sums over them then round alike."""
     n_tasks = math.ceil(n_rows / _ROWS_PER_TRAINING_TASK)
-    return settled(rows.repartition(n_tasks, "family").sortWithinPartitions("family", "label"))
+    dealt = rows.repartitionById(n_tasks, F.pmod("family", F.lit(n_tasks)).cast("int"))
+    return settled(dealt.sortWithinPartitions("family", "label"))
 
 
 def _families(texts: pa.Array) -> pa.StructArray:
