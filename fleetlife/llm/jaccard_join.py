@@ -255,7 +255,7 @@ def _with_summaries(members: DataFrame, summaries: DataFrame, condition: str) ->
     Adaptive execution can't split a join with an aggregate on the same key. Once the summaries are
     stored, it spreads the members of a giant bucket over many tasks.
     """
-    return members.join(settled(summaries.where(condition)).hint("merge"), "bucket")
+    return members.join(settled(summaries.where(condition)), "bucket")
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
