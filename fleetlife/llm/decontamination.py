@@ -38,7 +38,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
     Adds `n_words`, the longest marked runs as `spans` in bytes and words, the sorted `item_ids`
     of the windows found, the number of marked words `n_hit`, and `contaminated`. Null and empty
     texts have no words: such a document is clean, and such an item matches nothing. Repeated
-    items count once. An item with a null id marks words but is not listed.
+    items count once. An item with a null id marks words but is not listed. Texts of any length are
+    scanned whole, a column named like an output is replaced, and an empty benchmark marks nothing.
     """
     *others, last = _shares(benchmark_windows(benchmark, width))
     found = _scan(docs, last)

@@ -111,7 +111,8 @@ WITH RECURSIVE words AS (
     UNION SELECT word, rest FROM gaps
     UNION SELECT rest, word FROM gaps
 ), best AS (
-    SELECT near.word, count(*) AS n_near, max(n) AS top, first(other ORDER BY n DESC, other) AS other
+    SELECT near.word, count(*) AS n_near, max(n) AS top,
+        first(other ORDER BY n DESC, other) AS other
     FROM near JOIN words ON words.word = other
     GROUP BY near.word
 ), forms AS (
@@ -162,7 +163,8 @@ WITH usable AS (
     QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
 )
 SELECT anchor_id, p.vec_id AS positive_id,
-    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT
+        AS rank,
     n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
 FROM positives AS p JOIN scored AS n USING (anchor_id)
 WHERE NOT n.is_alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score

@@ -39,7 +39,8 @@ class OrderMinHash:
         """`n_slots` groups of hexadecimal digits. Equal texts have equal fingerprints.
 
         A text with fewer than `k` tokens is one k-mer, and one with fewer than `tuple_size` k-mers
-        has all of them in every tuple. Null, empty and blank texts share one fingerprint.
+        has all of them in every tuple. Null, empty and blank texts share one fingerprint. Every
+        token of a long text takes part.
         """
         tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
         return let(let(tokens, self._kmers), self._slots)

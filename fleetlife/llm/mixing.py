@@ -67,7 +67,8 @@ def mix_sources(
     Targets are proportional to the weights, but stop at `max_epochs` times a source's size; the
     excess goes to the other sources by weight. A null source is a source like any other. Sources
     without a positive weight and documents of size 0 are not used. Only the last document of the
-    mix can be taken in part. The order depends on `seed`, never on the partitioning.
+    mix can be taken in part. The order depends on `seed`, never on the partitioning, even if
+    finish times are equal. A document of any length is one item, and no documents give no mix.
     """
     n_documents, n_tokens = documents.agg(F.count("*"), F.sum("size")).first()
     budget = budget_share * (n_tokens or 0)
@@ -101,7 +102,11 @@ def source_targets(
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The documents of the mix, once per use, with their `position`, `epoch` and tokens `taken`."""
+    """The documents of the mix, once per use, with their `position`, `epoch` and tokens `taken`.
+
+    Columns with those names are replaced. The last document keeps its whole text even if only its
+    first `taken` tokens are within the budget.
+    """
     key = F.struct("doc_id", "source", "size").alias("key")
     whole = _measured(docs, F.struct("*").alias("doc")).select(key, "doc").dropDuplicates(["key"])
     doc = F.col("doc")

@@ -53,3 +53,17 @@ def test_tables_without_words(spark):
     assert training_mix(corpus(spark, {})).usage().count() == 0
     blank = training_mix(local_table(spark, [(1, None, "a", "x", "x")], SCHEMA)).usage()
     assert bag(blank.select("doc_id", "size", "target", "taken")) == bag([(1, 0, 0.0, 0)])
+
+
+def test_equal_finish_times_alternate_and_a_very_long_text_is_one_item(spark):
+    rows = [(n, "w " * 4, "ab"[n % 2], "x", "x") for n in range(20)]
+    rows += [(20 + n, "w " * 200_000, "ab"[n], "x", "x") for n in range(2)]
+    for docs, total in ((rows[:20], 80), (rows, 400_080)):
+        documents = mixing.measure_documents(local_table(spark, docs, SCHEMA))
+        mix = mixing.mix_sources(documents, mixing.cyclic_weights(documents, [1]))
+        schedule, served, finishes = sorted(mix.schedule.collect()), Counter(), []
+        for row in schedule:
+            served[row.source] += row.taken
+            finishes.append(served[row.source])
+        assert [row.position for row in schedule] == list(range(1, len(docs) + 1))
+        assert finishes == sorted(finishes) and served.total() == total
