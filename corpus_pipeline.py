@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, de-duplicate, decontaminate, mask and mix.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
-input tables. All stages but the last return the columns that they were given.
+input tables. All stages but the last return the columns that they were given, extra ones of any name
+included. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +14,39 @@ from fleetlife.runtime import output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop the documents that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop the documents that the model rejects.
+
+    Null and empty texts are scored as texts without words, and repeated rows share their fate.
+    Without labels of both kinds, nothing is dropped.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels")
     return queries.toxicity_model(docs, labels).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Texts without words and rows without an id always stay, and so do all rows with the kept id.
+    """
     return JaccardJoin().drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none."""
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. All documents stay."""
+    """Replace every secret by a placeholder. All rows stay, and a null text stays null."""
     return secrets.mask_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per use of a document in the mix, with its `position`, `epoch` and words `taken`."""
+    """One row per use of a document in the mix, with its `position`, `epoch` and words `taken`.
+
+    Columns with those names are replaced. Repeated rows are one document, a null source is a source
+    of its own, and texts without words are not used.
+    """
     return mixing.mixed_documents(docs, queries.training_mix(docs))
 
 
