@@ -7,6 +7,8 @@ import pandas as pd
 
 import corpus_pipeline
 from fleetlife.llm.tables import COLUMNS
+from fleetlife.runtime import staged
+from tests.llm.corpora import CLASHING, bag, documents
 
 
 def run_on(spark, docs: pd.DataFrame, fleets: str, folder) -> dict[str, pd.DataFrame]:
@@ -48,6 +50,14 @@ def test_every_stage_takes_effect(spark, fleets, tmp_path):
     assert 0 <= mix.taken.sum() - 1.5 * stages["secrets"].text.str.split().str.len().sum() < 1
 
 
+def test_extra_columns_pass_through_every_stage(spark, fleets):
+    rows = [(-1, "one short text"), (-2, "ONE short text"), (-3, None)]
+    docs = documents(spark, rows).selectExpr("*", "string(null) AS source")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = staged(stage(spark, docs, fleets))
+    assert bag(docs.drop("position", "epoch", "taken")) == bag([(*rows[1], *CLASHING, None)] * 2)
+
+
 def test_empty_corpus(spark, fleets, tmp_path):
     nothing = pd.read_parquet(f"{fleets}/documents.parquet").convert_dtypes()[:0]
     assert all(stage.empty for stage in run_on(spark, nothing, fleets, tmp_path).values())
