@@ -13,15 +13,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm import arrays
 from fleetlife.llm.frames import annotated, let, rewritten, splice, text_of, unwrapped, wrapped
 from fleetlife.llm.text import ALPHANUMERIC, Texts, Words
-from fleetlife.runtime import Limit, checkpoint, union_all
+from fleetlife.runtime import Limit, checkpoint, staged, union_all
 
-# Bytes of benchmark windows in one broadcast. A larger benchmark takes one scan per share.
+# Bytes of benchmark windows that are broadcast at a time. More take one scan per share.
 INDEX_BYTES = Limit("spark.fleetlife.llm.benchmarkBytes", 64 << 20)
 
 _FINDINGS = (
@@ -29,6 +30,7 @@ _FINDINGS = (
     "spans array<struct<start: bigint, end: bigint, start_word: bigint, end_word: bigint>>, "
     "item_ids array<string>"
 )
+_LISTS = ("spans", "item_ids")
 _BYTES_PER_ENTRY = 32
 
 
@@ -42,9 +44,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
     scanned whole, a column named like an output is replaced, and an empty benchmark marks nothing.
     """
     *others, last = _shares(benchmark_windows(benchmark, width))
-    found = _scan(docs, last)
-    if others:
-        found = _with_hits_of(found, [_scan(docs.select("text"), share) for share in others])
+    hits = [_stored_hits(docs, share) for share in others]
+    found = _scan(docs, _shipped(last))
+    if hits:
+        found = _with_hits(found, union_all(hits))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.start_word)
     return found.withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
 
@@ -160,20 +163,35 @@ def _shares(windows: DataFrame) -> list[DataFrame]:
     return [windows.where(share == number) for number in range(count)]
 
 
-def _scan(docs: DataFrame, share: DataFrame) -> DataFrame:
-    fields = docs.sparkSession.sparkContext.broadcast(vars(_WindowSet.of(share.toArrow())))
+def _shipped(share: DataFrame) -> Broadcast:
+    return share.sparkSession.sparkContext.broadcast(vars(_WindowSet.of(share.toArrow())))
+
+
+def _scan(docs: DataFrame, fields: Broadcast) -> DataFrame:
     return annotated(
         docs, "text", lambda texts: _WindowSet(**fields.value).findings(texts), _FINDINGS
     )
 
 
-def _with_hits_of(found: DataFrame, scans: list[DataFrame]) -> DataFrame:
+def _digest() -> Column:
+    return F.sha2(text_of(), 256).alias("digest")
+
+
+def _stored_hits(docs: DataFrame, share: DataFrame) -> DataFrame:
+    """Write down what one share finds, so that it can be released before the next is sent."""
+    fields = _shipped(share)
+    try:
+        found = _scan(docs.select("text"), fields).where(F.size("spans") > 0)
+        return staged(found.select(_digest(), *_LISTS))
+    finally:
+        fields.destroy()
+
+
+def _with_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
     """Add to `found` what the scans with other shares of the benchmark found in the same texts."""
-    digest, lists = F.sha2(text_of(), 256).alias("digest"), ("spans", "item_ids")
-    hits = union_all(scan.where(F.size("spans") > 0).select(digest, *lists) for scan in scans)
-    more = hits.groupBy("digest").agg(*(F.flatten(F.collect_set(c)).alias(c) for c in lists))
-    joined = wrapped(found).select("doc", digest).join(more, "digest", "left")
-    spans, items = (F.array_union(f"doc.{c}", F.coalesce(c, f"doc.{c}")) for c in lists)
+    more = hits.groupBy("digest").agg(*(F.flatten(F.collect_set(c)).alias(c) for c in _LISTS))
+    joined = wrapped(found).select("doc", _digest()).join(more, "digest", "left")
+    spans, items = (F.array_union(f"doc.{c}", F.coalesce(c, f"doc.{c}")) for c in _LISTS)
     doc = F.col("doc").withField("spans", _united(spans)).withField("item_ids", F.sort_array(items))
     return unwrapped(joined, doc)
 

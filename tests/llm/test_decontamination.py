@@ -46,6 +46,23 @@ def test_findings_match_brute_force(spark, limits):
     assert actual == bag((doc_id, *brute_force(text, items)) for doc_id, text in rows)
 
 
+def test_a_large_benchmark_is_broadcast_one_share_at_a_time(spark, monkeypatch):
+    sent, alive, usual = [], [], spark.sparkContext.broadcast
+
+    def counting(value):
+        alive.append(sum(share._jbroadcast.isValid() for share in sent))
+        sent.append(usual(value))
+        return sent[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", counting)
+    items = [(number, f"question {number}") for number in range(9)]
+    docs = documents(spark, [*items, (9, "no question")])
+    with configured(spark, {decontamination.INDEX_BYTES.setting: 150}):
+        kept = decontamination.drop_contaminated(docs, local_table(spark, items, ITEMS))
+    assert bag(kept) == bag([(9, "no question", *CLASHING)])
+    assert alive == [0, 0, 0]
+
+
 def test_hits_are_verified_when_all_hashes_collide(monkeypatch):
     monkeypatch.setattr(arrays, "scrambled", lambda values: values * 0)
     windows = pa.table({"window": [b"a b", b"c d"], "item_id": ["1", "2"]})
