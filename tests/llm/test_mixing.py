@@ -1,9 +1,12 @@
 """Weighted fair queueing: targets, fairness along the mix, and repeatability."""
 
+import heapq
 import random
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 
 from fleetlife.llm import mixing
 from fleetlife.llm.queries import training_mix
@@ -25,6 +28,40 @@ def corpus(spark, sizes: dict):
     return local_table(spark, rows + odd, SCHEMA)
 
 
+def lot(epoch: int, doc_id: int | None) -> int:
+    """A document's place in the shuffle: the seed 42, the epoch and the id, hashed in turn."""
+    state, numbers = 42, [("<i", 42), ("<i", epoch), ("<q", doc_id)]
+    for layout, number in numbers:
+        if number is not None:
+            state = xxhash.xxh64_intdigest(struct.pack(layout, number), state)
+    return state
+
+
+def served_one_by_one(rows, targets: dict, budget: int, n_epochs: int):
+    """The schedule of a server that always takes the queue whose head finishes first."""
+    sizes = {(row.source, row.doc_id): len((row.text or "").split()) for row in rows}
+
+    def queue(source):
+        own, queued = [doc_id for (s, doc_id), size in sizes.items() if s == source and size], 0
+        for epoch in range(1, n_epochs + 1):
+            for _, doc_id in sorted((lot(epoch, doc_id), doc_id) for doc_id in own):
+                queued += sizes[source, doc_id]
+                yield queued / targets[source], source or "", (doc_id, source, epoch)
+
+    for position, (*_, (doc_id, source, epoch)) in enumerate(heapq.merge(*map(queue, targets)), 1):
+        if budget > 0:
+            size = sizes[source, doc_id]
+            yield position, doc_id, source, epoch, size, min(size, budget)
+            budget -= size
+
+
+def test_the_schedule_equals_serving_the_queues_one_by_one(spark):
+    docs = corpus(spark, {"B": 90, "a": 1100, "b": 500, "é": 270, None: 40})
+    mix = training_mix(docs)
+    targets = dict(mix.targets.select("source", "target").collect())
+    assert bag(mix.schedule) == bag(served_one_by_one(docs.collect(), targets, 3000, n_epochs=2))
+
+
 def test_every_stretch_of_the_mix_follows_the_targets(spark):
     # In the order of code points, the weights are 3, 1, 2, 3 and 1, and the budget is 9,000.
     docs = corpus(spark, {"B": 200, "a": 2000, "b": 3000, "é": 700, None: 100})
