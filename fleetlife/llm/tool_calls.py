@@ -10,13 +10,14 @@ Calls and results are joined on conversation and id. Neither a conversation nor
 gathered in one row, so either may hold any share of the messages.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.llm.frames import let, text_of
 from fleetlife.llm.json_schema import REFERENCE, violations
+from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import numbered
-from fleetlife.runtime import checkpoint, union_all
+from fleetlife.runtime import SLICE_ROWS, checkpoint, union_all
 
 # A call's level is the length of the longest chain of calls in its turn that it has to wait for.
 # Texts come before all levels, and calls that would wait forever after them.
@@ -55,9 +56,10 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     spoken = messages.where(~is_result).select("conv_id", *common).withColumn("calls", _listed())
     results = messages.where(is_result).select(_key(F.col("tool_call_id")), *common)
     calls = _across_messages(checkpoint(_levelled_calls(spoken)))
-    links = checkpoint(_links(calls, results)).hint("shuffle_hash")
-    rows = _texts(spoken).union(_calls(calls, links, tools)).union(_results(results, links))
-    return numbered(rows, ["slot"], ["order", "message", "problems"], "step").select(
+    links = checkpoint(_links(calls, results))
+    hashed = links.hint("shuffle_hash")
+    rows = _texts(spoken).union(_calls(calls, hashed, tools)).union(_results(results, hashed))
+    return _with_steps(rows, _crowded_turns(messages, calls, links)).select(
         "slot.*", (F.col("step") - 1).alias("step"), "kind", "order.call_id", "problems", "message"
     )
 
@@ -162,6 +164,26 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def _crowded_turns(messages: DataFrame, calls: DataFrame, links: DataFrame) -> Lookup:
+    """The turns that may get too many rows for one task. They are counted from keys alone."""
+    own = messages.select(_key(F.lit(None).cast("string")), "turn", F.lit(1).alias("n_rows"))
+    answers = links.where("n_calls > 0").select("key", "first_call.turn", "n_results")
+    parts = own.union(calls.select("key", "turn", F.lit(1))).union(answers)
+    sizes = parts.groupBy(_slot()).agg(F.sum("n_rows").alias("n_rows"))
+    crowded = sizes.where(F.col("n_rows") > SLICE_ROWS.of(messages.sparkSession))
+    return Lookup.of(crowded.select("slot"), ["slot"])
+
+
+def _with_steps(rows: DataFrame, crowded: Lookup) -> DataFrame:
+    """Number each turn's rows from 1. Only those of crowded turns are stored and sliced."""
+    order = ["order", "message", "problems"]
+    step = F.row_number().over(Window.partitionBy("slot").orderBy(*order)).cast("long")
+    if crowded.table.isEmpty():
+        return rows.withColumn("step", step)
+    ordinary = crowded.join(rows, "left_anti").withColumn("step", step)
+    return ordinary.unionByName(numbered(crowded.join(rows, "left_semi"), ["slot"], order, "step"))
+
+
 def _texts(spoken: DataFrame) -> DataFrame:
     rows = spoken.where((F.col("text") != "") | (F.zeroifnull(F.array_size("calls")) == 0))
     rows = rows.withColumns(

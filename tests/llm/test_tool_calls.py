@@ -3,8 +3,10 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from fleetlife.llm import tool_calls
 from fleetlife.llm.json_schema import violations
 from fleetlife.llm.tool_calls import link_tool_calls
 from fleetlife.runtime import SLICE_ROWS, local_table
@@ -113,7 +115,8 @@ def test_every_fault_is_named_and_no_row_is_lost(spark):
     assert messages[4, 0, 0] == {"role": "user", "tool_calls": [nested]}
 
 
-def test_random_chats_equal_a_plain_linker_and_validator(spark):
+@pytest.mark.parametrize("slice_rows", [100, 10])
+def test_random_chats_equal_a_plain_linker_and_validator(spark, slice_rows):
     chance = random.Random(0)
     schemas = {
         f"tool{number}": plain_chats.random_schema(chance, 3)
@@ -121,11 +124,27 @@ def test_random_chats_equal_a_plain_linker_and_validator(spark):
         for number in range(40)
     }
     rows = plain_chats.random_messages(chance, [*schemas, "unknown"], 400)
-    with configured(spark, {SLICE_ROWS.setting: 100}):
+    with configured(spark, {SLICE_ROWS.setting: slice_rows}):
         found = linked(spark, rows, *((name, json.dumps(own)) for name, own in schemas.items()))
     assert sorted(map(tuple, found.collect())) == plain_chats.linked(rows, schemas)
 
 
+def test_only_a_crowded_turn_is_cut_into_slices(spark, monkeypatch):
+    sizes, usual = [], tool_calls.numbered
+
+    def counting(rows, *arguments):
+        sizes.append(rows.count())
+        return usual(rows, *arguments)
+
+    monkeypatch.setattr(tool_calls, "numbered", counting)
+    answers = [result(None, turn, "a", f"{turn:02}") for turn in range(30)]
+    rows = [calls(None, None, ("a", "any")), *answers, (1, 0, "user", "Hi", None, None)]
+    with configured(spark, {SLICE_ROWS.setting: 10}):
+        found = linked(spark, rows).select("conv_id", "turn", "step")
+    assert bag(found) == bag([(1, 0, 0), *((None, None, step) for step in range(31))])
+    assert sizes == [31]
+
+
 def test_empty_table(spark):
     assert linked(spark, []).count() == 0
 
