@@ -6,9 +6,9 @@ is *doubtful* if its estimate plus the error bound reaches the threshold. Whole
 for the members of doubtful pairs alone, and their exact cosine decides.
 
 Pairs never become rows. A pair counts in the first table in which it meets, and a task reports a
-count and one partner for each vector. Large buckets are cut into tiles. Vectors within half the
-threshold's angle of one centre must all link, so such a *crowd* is not compared with itself, and
-costs no more than its size even if it is a third of the table.
+count and one partner for each vector. Large buckets are cut into tiles. A large group whose vectors
+must all link (see `crowds`) is not compared with itself, and costs no more than its size even if it
+is a third of the table.
 """
 
 import math
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fleetlife.llm import vectors
 from fleetlife.llm.binary_codes import BinaryCoder, error_bounds, estimates
 from fleetlife.llm.components import connected_components
+from fleetlife.llm.crowds import BUCKET, CrowdFinder, bucket_keys
 from fleetlife.llm.frames import settled
 from fleetlife.operators.lookup import Lookup
 from fleetlife.runtime import Limit, local_table, union_all
@@ -35,10 +36,7 @@ _TABLES_AT_ONCE = 8
 _VECTORS_PER_FILE = 1_000_000
 # The share of the chance of missing a link that the error bounds may use. The tables get the rest.
 _BOUND_SHARE = 0.1
-# Sampled vectors that make a crowd at least, however many rows each of them stands for.
-_MIN_WITNESSES = 4
-_BUCKET = ["table", "key"]
-_TILE = [*_BUCKET, "first_part", "second_part"]
+_TILE = [*BUCKET, "first_part", "second_part"]
 _FINDINGS = "vec_id bigint, n_links bigint, partner bigint"
 
 
@@ -58,7 +56,7 @@ class EmbeddingDedup:
     miss_chance: float = 0.01
     # Vectors in an average bucket, at most. Smaller buckets need more tables.
     bucket_rows: int = 512
-    # The expected size of the sample in which crowds are sought. All rows are then assigned.
+    # Vectors of a bucket, at most, among which crowds are sought. All rows are then assigned.
     sample_rows: int = 2000
     seed: int = 42
 
@@ -112,53 +110,15 @@ class EmbeddingDedup:
         coder = BinaryCoder.random(space.dimension, random)
         n_tables, n_planes = self.tables_for(space.n_rows)
         planes = random.normal(size=(space.dimension, n_tables, n_planes))
-        coded = settled(self._coded(space.rows, coder, planes, self._crowd_centres(space)))
+        tile_rows = TILE_VECTORS.of(space.rows.sparkSession)
+        finder = CrowdFinder(planes, self.threshold, tile_rows, self.sample_rows, self.seed)
+        coded = finder.with_crowds(settled(_coded(space.rows, coder, planes)))
         yield _crowd_findings(coded.dropna(subset="crowd"))
         for first in range(0, n_tables, _TABLES_AT_ONCE):
-            members = coded.select("*", F.posexplode("keys").alias(*_BUCKET))
+            members = coded.select("*", F.posexplode("keys").alias(*BUCKET))
             members = members.where(F.col("table").between(first, first + _TABLES_AT_ONCE - 1))
             yield settled(self._compared(_in_tiles(members), coded, coder.record))
 
-    def _crowd_centres(self, space: vectors.Space) -> np.ndarray:
-        """The mean directions of the groups of near copies that seem too large for one tile."""
-        lot = F.pmod(F.xxhash64(F.lit(self.seed), "vec_id"), F.lit(space.n_rows))
-        sample = space.rows.where(lot < self.sample_rows).toArrow().sort_by("vec_id")
-        tile_share = TILE_VECTORS.of(space.rows.sparkSession) / space.n_rows
-        enough, centres = max(tile_share * len(sample), _MIN_WITNESSES), []
-        if len(sample) >= enough:
-            units = vectors.unit_vectors(sample["embedding"])
-            links = units @ units.T >= self.threshold
-            is_free, n_free = np.ones(len(units), bool), links.sum(axis=0)
-            while n_free.max() >= enough:
-                group = is_free & links[n_free.argmax()]
-                total = units[group].sum(axis=0)
-                centres.append(total / np.linalg.norm(total))
-                is_free &= ~group
-                n_free -= links[group].sum(axis=0)
-        return np.reshape(centres, (-1, space.dimension))
-
-    def _coded(
-        self, rows: DataFrame, coder: BinaryCoder, planes: np.ndarray, centres: np.ndarray
-    ) -> DataFrame:
-        """Add every vector's `code`, its `keys` in all tables, and its `crowd` if it has one."""
-        half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-12
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                units = vectors.unit_vectors(batch["embedding"])
-                keys = (np.tensordot(units, planes, 1) > 0) @ (1 << np.arange(planes.shape[2]))
-                limit = np.full(len(units), half_angle_cosine)
-                crowd = np.column_stack([limit, units @ centres.T]).argmax(axis=1)
-                added = {
-                    "code": vectors.to_binary(coder.encode(units, batch["vec_id"].to_numpy())),
-                    "keys": pa.array(list(keys.astype(np.int32))),
-                    "crowd": pa.array(crowd, mask=crowd == 0),
-                }
-                yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
-
-        schema = f"{rows.schema.toDDL()}, code binary, keys array<int>, crowd bigint"
-        return rows.mapInArrow(encode, schema)
-
     def _compared(self, members: DataFrame, coded: DataFrame, record: np.dtype) -> DataFrame:
         """The findings of all tiles: first on codes alone, then on the doubtful vectors."""
         places = [*_TILE, "part", "vec_id"]
@@ -185,6 +145,19 @@ class EmbeddingDedup:
         return loaded.groupBy(*_TILE).applyInArrow(verify, _FINDINGS)
 
 
+def _coded(rows: DataFrame, coder: BinaryCoder, planes: np.ndarray) -> DataFrame:
+    """Add every vector's `code`, and its `keys` in all tables."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = vectors.unit_vectors(batch["embedding"])
+            codes = vectors.to_binary(coder.encode(units, batch["vec_id"].to_numpy()))
+            keys = bucket_keys(units, planes)
+            yield batch.append_column("code", codes).append_column("keys", keys)
+
+    return rows.mapInArrow(encode, f"{rows.schema.toDDL()}, code binary, keys array<int>")
+
+
 def _crowd_findings(members: DataFrame) -> DataFrame:
     crowds = members.groupBy("crowd").agg(
         (F.count("*") - 1).alias("n_links"), F.min("vec_id").alias("partner")
@@ -200,14 +173,14 @@ def _in_tiles(members: DataFrame) -> DataFrame:
     limit = TILE_VECTORS.of(members.sparkSession)
     largest = F.max(F.when(F.isnotnull("crowd"), F.struct("count", "crowd")))
     n_members, n_crowded = F.sum("count"), F.coalesce(largest["count"], F.lit(0))
-    groups = members.groupBy(*_BUCKET, "crowd").count()
-    buckets = groups.groupBy(*_BUCKET).agg(
+    groups = members.groupBy(*BUCKET, "crowd").count()
+    buckets = groups.groupBy(*BUCKET).agg(
         n_members.alias("n_members"),
         largest["crowd"].alias("largest"),
         F.ceil((n_members - n_crowded) / limit).alias("loose_parts"),
         F.ceil(n_crowded / limit).alias("crowded_parts"),
     )
-    large = Lookup.of(buckets.where(F.col("n_members") > limit), _BUCKET)
+    large = Lookup.of(buckets.where(F.col("n_members") > limit), BUCKET)
     loose, crowded, lot = F.col("loose_parts"), F.col("crowded_parts"), F.xxhash64("vec_id")
     is_crowded = F.col("crowd") == F.col("largest")
     part = F.when(is_crowded, loose + F.pmod(lot, crowded)).otherwise(F.pmod(lot, loose))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from fleetlife.llm.binary_codes import BinaryCoder, error_bounds, estimates
+from fleetlife.llm.crowds import CrowdFinder, bucket_keys
 from fleetlife.llm.embedding_dedup import TILE_VECTORS, EmbeddingDedup
 from fleetlife.runtime import local_table
 from tests.llm.corpora import bag
@@ -90,6 +91,23 @@ def test_crowds_chains_and_copies_in_small_tiles(spark):
         assert bag(EmbeddingDedup(miss_chance=1e-6).components(rows)) == bag(all_pairs(matrix))
 
 
+def test_every_large_group_becomes_one_crowd_however_small_its_share(spark):
+    random, n_groups, size = np.random.default_rng(3), 40, 150
+    originals = np.repeat(units(random, n_groups), size, axis=0)
+    matrix = np.vstack([at_cosine(random, originals, 0.999), units(random, 1000)])
+    planes = random.normal(size=(64, 10, 9))
+    keys = bucket_keys(matrix, planes).to_pylist()
+    assert len({(i // size, own[0]) for i, own in enumerate(keys[: len(originals)])}) > n_groups
+    schema = "vec_id bigint, embedding array<double>, keys array<int>"
+    rows = local_table(spark, zip(range(len(matrix)), matrix.tolist(), keys), schema)
+    finder = CrowdFinder(planes, threshold=0.95, tile_rows=30, sample_rows=50, seed=0)
+    found = finder.with_crowds(rows).select("vec_id", "crowd").collect()
+    crowds = [crowd for _, crowd in sorted(found)]
+    firsts = crowds[: len(originals) : size]
+    assert len(set(firsts) - {None}) == n_groups
+    assert crowds == [crowd for crowd in firsts for _ in range(size)] + [None] * 1000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, math.inf]]
     alone = [*enumerate(unusable * 2), (None, [1, 1]), (20, [-1, -1]), (21, [1] * 100_000)]
