@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.operators.labels import label_failed, label_running
-from fleetlife.runtime import concurrently, local_table, staged
+from fleetlife.runtime import concurrently, local_table, scratch, staged
 from fleetlife.schema import CYCLE_KEY, ENGINE, READINGS
 from fleetlife.sources import files, raw_format, text_files
 from fleetlife.sources.layers import Layer
@@ -86,9 +86,10 @@ def load_folder(
     layer, quarantine = Layer(spark, f"{output}/cycles"), Layer(spark, f"{output}/rejected")
 
     def store(dataset: str) -> None:
-        loaded = load_dataset(spark, folder, dataset, split)
-        quarantine.table(dataset).overwrite(loaded.rejected)
-        layer.overwrite(dataset, loaded.cycles, report=loaded.report._asdict())
+        with scratch(spark):
+            loaded = load_dataset(spark, folder, dataset, split)
+            quarantine.table(dataset).overwrite(loaded.rejected)
+            layer.overwrite(dataset, loaded.cycles, report=loaded.report._asdict())
 
     if datasets is None:
         datasets = text_files.delivered_datasets(spark, folder, split)

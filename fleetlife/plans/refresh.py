@@ -12,7 +12,7 @@ from fleetlife.operators.featurizer import FeatureRecipe
 from fleetlife.plans.gold import build_gold_table
 from fleetlife.plans.loading import load_dataset
 from fleetlife.plans.silver import build_silver
-from fleetlife.runtime import concurrently, local_table, union_all
+from fleetlife.runtime import concurrently, local_table, scratch, union_all
 from fleetlife.schema import DATASET, ENGINE, feature_columns
 from fleetlife.sources import files, text_files
 from fleetlife.sources.layers import Layer
@@ -42,12 +42,13 @@ def refresh_layers(
         delivery = files.entries(spark, f"{raw_path}/{text_files.telemetry_file(dataset, 'train')}")
         origin = json.dumps([delivery, asdict(rules)])
         if not _is_built_from(silver.table(dataset), origin):
-            loaded = load_dataset(spark, raw_path, dataset, "train")
-            quarantine.table(dataset).overwrite(loaded.rejected)
-            if loaded.report.n_records == 0:
-                _log.warning("%s has no usable line; its tables stay as they are", dataset)
-                return False
-            build_silver(loaded.cycles, silver_path, rules, origin=origin)
+            with scratch(spark):
+                loaded = load_dataset(spark, raw_path, dataset, "train")
+                quarantine.table(dataset).overwrite(loaded.rejected)
+                if loaded.report.n_records == 0:
+                    _log.warning("%s has no usable line; its tables stay as they are", dataset)
+                    return False
+                build_silver(loaded.cycles, silver_path, rules, origin=origin)
 
         origin = json.dumps([origin, silver.table(dataset).version(), asdict(recipe)])
         if not _is_built_from(gold.table(dataset), origin):

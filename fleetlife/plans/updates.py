@@ -10,7 +10,7 @@ from fleetlife.functions.readings import nan_as_null, rewrite
 from fleetlife.operators import feed, history
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.segments import distinct_cycles
-from fleetlife.runtime import SEGMENT_CYCLES, checkpoint
+from fleetlife.runtime import SEGMENT_CYCLES, checkpoint, scratch
 from fleetlife.schema import CYCLE, ENGINE_KEY, reading_columns, sensor_columns
 from fleetlife.sources.store import StoredTable
 
@@ -55,12 +55,14 @@ def refresh_features(
     corrected cycle changes every later row of its engine, so whole engines are replaced; those
     are marked `refreshed`. Running the refresh again gives the same table.
     """
-    changed = Lookup.of(feed.addressed(messages).select(*ENGINE_KEY).distinct(), ENGINE_KEY)
-    histories = checkpoint(feed.apply_messages(distinct_cycles(changed.join(cycles)), messages))
-    fresh = _feature_columns(histories, features).withColumn("refreshed", F.lit(True))
-    buckets = table.buckets_of(histories)
-    unchanged = changed.join(table.read(buckets), "left_anti").withColumn("refreshed", F.lit(False))
-    table.replace_buckets(buckets, unchanged.unionByName(fresh), {"refreshed": False})
+    with scratch(table.spark):
+        changed = Lookup.of(feed.addressed(messages).select(*ENGINE_KEY).distinct(), ENGINE_KEY)
+        histories = checkpoint(feed.apply_messages(distinct_cycles(changed.join(cycles)), messages))
+        fresh = _feature_columns(histories, features).withColumn("refreshed", F.lit(True))
+        buckets = table.buckets_of(histories)
+        others = changed.join(table.read(buckets), "left_anti")
+        unchanged = others.withColumn("refreshed", F.lit(False))
+        table.replace_buckets(buckets, unchanged.unionByName(fresh), {"refreshed": False})
 
 
 def _feature_columns(cycles: DataFrame, features: Sequence[history.Feature]) -> DataFrame:

@@ -19,7 +19,7 @@ from fleetlife.operators.histograms import histogram
 from fleetlife.plans import dashboard, gold, scoring, study, winners
 from fleetlife.plans.cross_validation import cross_validate
 from fleetlife.plans.explaining import explain_engines
-from fleetlife.runtime import checkpoint, output_folder, staged
+from fleetlife.runtime import checkpoint, output_folder, scratch, staged
 from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, SPLIT
 from fleetlife.sources.raw_format import parse_truth
 from fleetlife.sources.store import save_state
@@ -208,7 +208,7 @@ def _search(design: Design, fit: linear.PenalisedFit, output: str) -> DataFrame:
 
 def _tree_predictions(design: Design, learner: trees.Learner, output: str | None) -> DataFrame:
     output = output_folder(design.spark, output)
-    with design.cached() as ready:
+    with scratch(design.spark), design.cached() as ready:
         models = trees.fit(ready, learner, folder=f"{output}/ensemble")
         predictions = trees.predict(ready.development_rows(), models)
         return study.store_predictions(predictions, output)["predictions"].read()

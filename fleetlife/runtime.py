@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetlife.sources import files
+
 _log = logging.getLogger(__name__)
 
+# The property that names a thread's innermost `scratch` block. `concurrently` hands it on.
+_SCRATCH_BLOCK = "spark.fleetlife.scratchBlock"
+# The folders that `checkpoint` and `staged` have made in each open block.
+_scratch_folders: dict[str, list[str]] = {}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -77,16 +84,45 @@ def output_folder(spark: SparkSession, output: str | None = None) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _open_scratch(rows.sparkSession)) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `checkpoint`, but in Parquet, so that readers can skip what they don't need."""
     folder = f"{shared_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
+    if (made := _open_scratch(rows.sparkSession)) is not None:
+        made.append(folder)
     rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what `checkpoint` and `staged` store within a block when it ends, even by an error.
+
+    Whatever is to outlive the block must be written elsewhere or fetched. Blocks may be nested,
+    and cover the jobs that they run `concurrently`, but not those of other threads.
+    """
+    context, block = spark.sparkContext, uuid.uuid4().hex
+    outer = context.getLocalProperty(_SCRATCH_BLOCK)
+    _scratch_folders[block] = []
+    context.setLocalProperty(_SCRATCH_BLOCK, block)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_BLOCK, outer)
+        for folder in _scratch_folders.pop(block):
+            file_system, location = files.resolve(spark, folder)
+            file_system.delete(location, True)
+
+
+def _open_scratch(spark: SparkSession) -> list[str] | None:
+    return _scratch_folders.get(spark.sparkContext.getLocalProperty(_SCRATCH_BLOCK))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost partitions are recomputed from lineage."""

@@ -22,13 +22,13 @@ def literal_path(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def entries(spark: SparkSession, path: str) -> list[Entry]:
     """What a folder holds, sorted by name. A file lists itself, and an absent path nothing."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(
@@ -39,7 +39,7 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
 
 def total_size(spark: SparkSession, path: str) -> int:
     """The bytes of all files below a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
@@ -68,8 +68,8 @@ def write_hint(spark: SparkSession, path: str, text: str) -> None:
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not yet taken."""
-    file_system, location = _resolve(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+    file_system, location = resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, resolve(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
@@ -78,12 +78,12 @@ def copy(spark: SparkSession, path: str, new_path: str) -> None:
     if exists(spark, new_path):
         raise FileExistsError(new_path)
     tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    ends = *_resolve(spark, path), *_resolve(spark, new_path)
+    ends = *resolve(spark, path), *resolve(spark, new_path)
     tools.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
 def _read(spark: SparkSession, path: str) -> str:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -92,7 +92,7 @@ def _read(spark: SparkSession, path: str) -> str:
 
 
 def _write(spark: SparkSession, path: str, text: str, replace: bool) -> None:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, replace)
     try:
         stream.write(text.encode())
@@ -100,6 +100,7 @@ def _write(spark: SparkSession, path: str, text: str, replace: bool) -> None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's handles for the file system of a path, and for the path itself."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlife.runtime import scratch
 from fleetlife.sources.store import KeyedTable
 
 BATCH = "batch_id"
@@ -36,9 +37,14 @@ def start(
     """Pass each batch to `handle`, keeping the stream's progress in `{output}/checkpoint`.
 
     `every` is an interval such as '1 minute'. Without one, the stream works through what has
-    arrived and then ends.
+    arrived and then ends. A batch's intermediate results are removed when it is done.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_tidily)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
