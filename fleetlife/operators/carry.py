@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import is_valid, quoted, valid_or_null
 from fleetlife.operators.ordering import SLICE
-from fleetlife.operators.segments import SEGMENT, SEGMENT_KEY, annotate, in_slices
+from fleetlife.operators.segments import (
+    SEGMENT,
+    SEGMENT_KEY,
+    annotate,
+    furthest_segment,
+    in_slices,
+    split_histories,
+)
 from fleetlife.operators.series import retention
 from fleetlife.runtime import SLICE_ROWS
 from fleetlife.schema import CYCLE, DATASET, ENGINE
@@ -30,21 +37,21 @@ _PAST_TYPES = {"rows_before": "bigint", "last_cycle": "bigint", "past": "array<a
 
 
 def with_pasts(
-    segments: DataFrame, split: DataFrame, sensors: Sequence[str], reach: int, spans: Sequence[int]
+    segments: DataFrame, cycles: DataFrame, sensors: Sequence[str], reach: int, spans: Sequence[int]
 ) -> DataFrame:
     """Give packed segments the `rows_before` them, their engine's `last_cycle`, and their `past`.
 
-    `split` has the segment keys of the histories that reach beyond segment 0. All others get nulls.
+    `cycles` are the rows that were packed. Histories that stay within segment 0 get nulls.
 
     `past` has one array per sensor. It holds the reading that stands in for missing history (the
     latest valid one more than `reach` rows back, or else the engine's first), the `reach` readings
     before the segment, and then the exponential average of each span up to the segment.
     """
-    (furthest,) = split.agg(F.max(F.abs(SEGMENT))).first()
-    if furthest is None:
+    furthest = furthest_segment(cycles)
+    if furthest == 0:
         nulls = {name: F.lit(None).cast(kind) for name, kind in _PAST_TYPES.items()}
         return segments.withColumns(nulls)
-    summaries = _summaries(annotate(segments, split), sensors, reach, spans)
+    summaries = _summaries(annotate(segments, split_histories(cycles)), sensors, reach, spans)
     if furthest < SLICE_ROWS.of(segments.sparkSession):
         carried = _along_series(summaries, SEGMENT, reach, spans)
     else:

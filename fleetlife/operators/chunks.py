@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from fleetlife.functions.readings import quoted
 from fleetlife.operators import carry
-from fleetlife.operators.segments import pack, split_histories
+from fleetlife.operators.segments import pack
 from fleetlife.operators.series import Series
 from fleetlife.schema import CYCLE, DATASET, ENGINE, ENGINE_KEY
 
@@ -40,8 +40,7 @@ def segmented(cycles: DataFrame, layout: Layout) -> DataFrame:
     The readings are shuffled once. Summarising and joining both read that same shuffle.
     """
     needed = _typed(cycles, layout)
-    segments, split = pack(needed), split_histories(needed)
-    return carry.with_pasts(segments, split, layout.sensors, layout.reach, layout.spans)
+    return carry.with_pasts(pack(needed), needed, layout.sensors, layout.reach, layout.spans)
 
 
 def result_schema(

@@ -92,12 +92,23 @@ def split_histories(cycles: DataFrame) -> DataFrame:
 
     The filter reaches the scan, so this reads next to nothing if no engine does.
     """
-    size = SEGMENT_CYCLES.of(cycles.sparkSession)
-    beyond = with_segment(cycles.where(~F.col(CYCLE).between(1 - size, size - 1)))
+    beyond = _beyond_segment_zero(cycles)
     with_first = beyond.selectExpr(ENGINE, DATASET, f"explode(array(0, {SEGMENT})) AS {SEGMENT}")
     return with_first.distinct()
 
 
+def furthest_segment(cycles: DataFrame) -> int:
+    """How far from segment 0 any history reaches. This takes one job, without a shuffle."""
+    distances = _beyond_segment_zero(cycles).select(F.abs(SEGMENT).alias(SEGMENT))
+    furthest = distances.orderBy(F.desc(SEGMENT)).first()
+    return furthest[SEGMENT] if furthest else 0
+
+
+def _beyond_segment_zero(cycles: DataFrame) -> DataFrame:
+    size = SEGMENT_CYCLES.of(cycles.sparkSession)
+    return with_segment(cycles.where(~F.col(CYCLE).between(1 - size, size - 1)))
+
+
 def _unpack_rows(segments: DataFrame) -> DataFrame:
     # No segment is empty. Plain `inline` would build every array again just to check that.
     return segments.selectExpr("*", "inline_outer(rows)")

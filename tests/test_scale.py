@@ -14,7 +14,7 @@ from fleetlife.operators.featurizer import FeatureRecipe
 from fleetlife.operators.labels import label_failed
 from fleetlife.operators.lookup import Lookup
 from fleetlife.operators.ordering import SLICE, numbered, sliced
-from fleetlife.operators.segments import pack
+from fleetlife.operators.segments import furthest_segment, pack
 from fleetlife.plans.gold import featured
 from fleetlife.queries import features, intake, lives, training
 from fleetlife.runtime import BROADCAST_ROWS, SEGMENT_CYCLES, SLICE_ROWS, shared_folder
@@ -61,6 +61,23 @@ def test_readings_are_scanned_once(spark, awkward, analysis, slice_rows):
         assert n_reading_scans(executed_plan(analysis(spark, awkward))) == 1
 
 
+def test_planning_history_features_takes_one_job_of_one_stage(spark, rig):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "planning")
+    try:
+        history.with_features(rig, history.smoothed())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (job,) = tracker.getJobIdsForGroup("planning")
+    assert len(tracker.getJobInfo(job).stageIds) == 1
+
+
+def test_the_furthest_segment_is_sought_on_both_sides_of_zero(rig):
+    mirrored, short = rig.withColumn("time_cycles", -F.col("time_cycles")), "time_cycles < 4096"
+    assert list(map(furthest_segment, [rig, mirrored, rig.where(short)])) == [48, 48, 0]
+
+
 def test_labelling_scans_the_keys_once_and_the_readings_once(spark, awkward):
     assert executed_plan(label_failed(failed_engines(spark, awkward))).count("FileScan") == 2
 
