@@ -121,15 +121,19 @@ class Scanner:
         alone = _added_bytes(self._with_spelling, _PREAMBLE, spelling)
         return min(in_place, alone) / len(candidate)
 
-    def scan(self, text: str) -> list[Secret]:
-        """All findings, by start and then by the order of `KINDS`."""
-        found = [
-            Secret(kind, *match.span("secret"))
+    def scan(self, text: str, with_names: bool = False) -> list[Secret]:
+        """All findings, by start and then by the order of `KINDS`.
+
+        An assignment's span is its value, or `with_names` its whole match from the name on.
+        """
+        matches = [
+            (kind, match)
             for kind, pattern, min_length in self._shapes
             for match in pattern.finditer(text)
             if len(match["secret"]) >= min_length
         ]
-        known = {(secret.start, secret.end) for secret in found}
+        found = [Secret(kind, *m.span(0 if with_names else "secret")) for kind, m in matches]
+        known = {match.span("secret") for _, match in matches}
         found += [Secret(NOVEL, *span) for span in self._novel_spans(text) if span not in known]
         return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
@@ -151,18 +155,21 @@ def common_identifiers(docs: DataFrame, count: int) -> list[str]:
     return [row.name for row in first_rows(counted, count, F.desc("count"), "name")]
 
 
-def find_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule()) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rule: NoveltyRule = NoveltyRule(), with_names: bool = False
+) -> DataFrame:
     """Add `secrets`, the findings in each `text` as (`kind`, `start`, `end`).
 
     Findings of one kind don't overlap, but those of different kinds may. A novel string is not
     listed again if a pattern found exactly it. Null and empty texts have no findings, and long
-    ones are scanned whole. A column named `secrets` is replaced.
+    ones are scanned whole. A column named `secrets` is replaced. An assignment's span is its value,
+    or `with_names` its whole match from the name on.
     """
     identifiers = common_identifiers(docs, rule.n_identifiers)
 
     def scan(texts: pa.Array) -> pa.StructArray:
         scanner = Scanner(identifiers, rule)
-        found = [scanner.scan(text or "") for text in texts.to_pylist()]
+        found = [scanner.scan(text or "", with_names) for text in texts.to_pylist()]
         return struct_of(secrets=pa.array(found, pa.list_(_SPAN)))
 
     return annotated(docs, "text", scan, _SECRETS, piece_bytes=8 << 20)

@@ -56,7 +56,7 @@ def test_secret_findings(spark, fleets, docs):
     rows = queries.secret_findings(spark, fleets).collect()
     for row in rows:
         found = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, length) in enumerate(shapes)
             for match in re.finditer(pattern, docs.text[row.doc_id])
             if len(match[1]) >= length
