@@ -8,7 +8,7 @@ Spark groups the cycles into bounded segments and links those of long histories
 sliding frames aggregate the whole frame anew for every row, which takes several times as long.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -179,6 +179,38 @@ class Histories:
         moments = reduce_moments(self.segments, matrices, names)
         return {group: summary for (group,), summary in moments.items()}
 
+    def weighted_sums(
+        self,
+        wanted: Sequence[SensorFeature],
+        passengers: Sequence[str],
+        by: str,
+        terms: Mapping[str | int, tuple[float, Mapping[str, float]]],
+    ) -> DataFrame:
+        """One row per cycle: its key, the passengers and a `weighted_sum` of columns of `table`.
+
+        `terms` has a constant and the weights for each value of the passenger `by`. Nulls count as
+        0. The features are summed where they are computed, so the wide table never exists.
+        """
+        layout, kept = self.layout, [*CYCLE_KEY, *passengers]
+        names = [*passengers, *(feature.column_for(sensor) for sensor, feature in wanted)]
+        schema = result_schema(self.cycles, layout, kept, ["weighted_sum"])
+
+        def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            places = {name: place for place, name in enumerate(names)}
+            for chunk in chunks(batches, layout):
+                parts = [as_matrix(chunk.rows, passengers), *_picked(chunk, layout, wanted)]
+                values, groups = np.vstack(parts), np.asarray(chunk.column(by))
+                values[np.isnan(values)] = 0
+                sums = np.empty(len(groups))
+                for group in np.unique(groups):
+                    (constant, weights), own = terms[group], groups == group
+                    used = values.compress(own, axis=1)[[places[name] for name in weights]]
+                    used *= np.array(list(weights.values()))[:, None]
+                    sums[own] = used.sum(axis=0, initial=constant)
+                yield pa.record_batch([*map(chunk.column, kept), sums], names=schema.names)
+
+        return self.segments.mapInArrow(compute, schema)
+
 
 def _by_sensor(
     cycles: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.life import clipped
-from fleetlife.functions.readings import quoted
+from fleetlife.functions.readings import quoted, valid_or_null
 from fleetlife.models import linear
 from fleetlife.models.design import TARGET
 from fleetlife.operators import evaluation, history
@@ -144,12 +144,16 @@ def _predict(rows: DataFrame, models: Mapping[int, FoldModel]) -> DataFrame:
     wanted = list(dict.fromkeys(pair for state in states.values() for pair in state.derivations))
     usable = by_fold({fold: state.usable() for fold, state in states.items()})
     passengers = [FOLD, TARGET, *setting_columns(features)]
-    values = ", ".join(f"zeroifnull({quoted(name)})" for name in features)
-    vectors = history.feature_table(rows.where(usable), wanted, passengers).selectExpr(
-        *CYCLE_KEY, FOLD, TARGET, f"string({FOLD}) AS model", f"array({values}) AS features"
+    regressors = {fold: model.on_unscaled(features) for fold, model in models.items()}
+    terms = {
+        fold: (regressor.intercept, dict(zip(features, regressor.weights, strict=True)))
+        for fold, regressor in regressors.items()
+    }
+    scored = (
+        history.Histories.of(rows.where(usable), wanted, passengers)
+        .weighted_sums(wanted, passengers, FOLD, terms)
+        .selectExpr(*CYCLE_KEY, FOLD, TARGET, f"{valid_or_null('weighted_sum')} AS predicted")
     )
-    regressors = {(str(fold),): model.on_unscaled(features) for fold, model in models.items()}
-    scored = linear.predict_by(vectors, ["model"], regressors)
     set_aside = rows.where(f"NOT ({usable})").select(*CYCLE_KEY, FOLD, TARGET)
     n_features = by_fold({fold: len(state.features) for fold, state in states.items()})
     return scored.unionByName(set_aside, allowMissingColumns=True).selectExpr(

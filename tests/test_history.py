@@ -93,3 +93,14 @@ def test_a_flat_frame_is_exact_even_after_a_spike(spark):
 def test_impossible_features_are_refused(kind, size):
     with pytest.raises(ValueError):
         Feature(kind, size)
+
+
+def test_weighted_sums_equal_those_of_the_feature_table(spark):
+    rows = [("a", n % 2, n, n * n % 5 / 3 if n else None, 1 + n % 2, n / 7) for n in range(20)]
+    cycles = local_table(spark, rows, f"{SCHEMA}, part int, load double")
+    wanted, passengers = [("sensor_a", Feature("ewma", 3))], ["part", "load"]
+    packed = history.Histories.of(cycles, wanted, passengers)
+    terms = {1: (0.5, {"load": 2.0, "sensor_a_ewma_3": -3.0}), 2: (7.0, {})}
+    formula = "if(part = 1, 0.5 + 2 * load - 3 * zeroifnull(sensor_a_ewma_3), 7) AS weighted_sum"
+    sums = packed.weighted_sums(wanted, passengers, "part", terms)
+    assert_same_rows(sums, packed.table(wanted, passengers).selectExpr(*sums.columns[:-1], formula))
