@@ -40,7 +40,9 @@ def store_features(
     table: StoredTable, cycles: DataFrame, features: Sequence[history.Feature] = TRACKED_FEATURES
 ) -> None:
     """Start a feature table with one row per cycle, and a column per sensor and feature."""
-    table.overwrite(_feature_columns(cycles, features).withColumn("refreshed", F.lit(False)))
+    rows = _feature_columns(cycles, features).withColumn("refreshed", F.lit(False))
+    # Averages hardly compress. With too few buckets, the table would be written a second time.
+    table.overwrite(rows, expected_bytes=8 * len(rows.columns) * cycles.count())
 
 
 def refresh_features(

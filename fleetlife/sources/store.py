@@ -57,10 +57,10 @@ class StoredTable:
         """The folder of the last completed write."""
         return _finished_version(self.spark, self.path)
 
-    def overwrite(self, rows: DataFrame, **facts) -> None:
-        """Replace the table. Its former size is the first guess at the new one."""
+    def overwrite(self, rows: DataFrame, expected_bytes: int = 0, **facts) -> None:
+        """Replace the table. Buckets are first laid out for `expected_bytes` or its former size."""
         former = self._manifest()["parts"] if self.bucket_by and self.exists() else {}
-        manifest = self._new_manifest(rows.schema, sum(former.values()))
+        manifest = self._new_manifest(rows.schema, expected_bytes or sum(former.values()))
         version, parts = self._write(rows, manifest)
         self._commit(version, manifest | {"parts": parts, "facts": facts})
 

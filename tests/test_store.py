@@ -131,3 +131,14 @@ def test_old_versions_are_listed_only_if_the_hint_is_damaged(spark, tmp_path, mo
         table.upsert(spark.range(2))
     (tmp_path / "latest").write_text("v00")
     assert (table.version(), table.read().count()) == ("v001002", 2)
+
+
+def test_a_large_feature_table_is_written_once(spark, tmp_path):
+    cycles = spark.range(20_000).selectExpr(
+        "'a' AS dataset", "id div 50 AS engine_id", "id % 50 AS time_cycles", "sin(id) sensor_1"
+    )
+    table = cycle_table(spark, str(tmp_path))
+    with configured(spark, {BUCKET_BYTES.setting: 20_000}):
+        updates.store_features(table, cycles)
+    assert (table.version(), table.read().count()) == ("v000001", 20_000)
+    assert len(table.folders()) >= 16
