@@ -31,7 +31,7 @@ from fleetlife.operators.moments import (
     reduce_moments,
     split_by_group,
 )
-from fleetlife.runtime import cached, checkpoint
+from fleetlife.runtime import cached, staged
 from fleetlife.schema import CYCLE, CYCLE_KEY, DATASET, reading_columns, require_columns
 
 _AVERAGES = [("health", feature) for feature in history.smoothed((5, 20, 60, 200))]
@@ -189,5 +189,6 @@ def _terms(cycles: DataFrame, indices: Mapping[str, HealthIndex]) -> DataFrame:
         return pa.array(result)
 
     fused = cycles.select(*CYCLE_KEY, health(F.struct(DATASET, *readings)).alias("health"))
-    averages = history.feature_table(checkpoint(fused), _AVERAGES).fillna(1.0, _LINEAR_TERMS)
+    # In Parquet, the probes for long histories skip the rows of all other engines.
+    averages = history.feature_table(staged(fused), _AVERAGES).fillna(1.0, _LINEAR_TERMS)
     return averages.selectExpr(*CYCLE_KEY, "last_cycle", *(f"{t} AS `{t}`" for t in _TERMS))
