@@ -12,7 +12,6 @@ import math
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from fleetlife.llm.signatures import ShingleSets
 from fleetlife.llm.text import Texts
 from fleetlife.llm.toxic_features import STEM_LENGTHS, STEM_MARK, TIERS, Spellings, toxic_features
 from fleetlife.operators.lookup import Lookup
-from fleetlife.runtime import cached, concurrently, local_table, union_all
+from fleetlife.runtime import cached, local_table, union_all
 from fleetlife.sources.store import load_state, save_state
 
 THRESHOLD = 0.5
@@ -120,8 +119,9 @@ class ToxicityTrainer:
         rows = _in_fixed_layout(union_all(folds).drop("text"), totals.sum())
         # A fold can be judged only by trees that have seen both classes elsewhere.
         judged = [fold for fold in _FOLDS if sizes[fold].any() and (totals > sizes[fold]).all()]
+        # One at a time, as every running fit takes memory in the submitting process.
         with cached(rows):
-            trees = concurrently(docs.sparkSession, partial(self._trees, rows), [*judged, _NO_FOLD])
+            trees = {fold: self._trees(rows, fold) for fold in [*judged, _NO_FOLD]}
         margins = [_margins(trees[fold], rows.where(F.col("fold") == fold)) for fold in judged]
         return ToxicityModel(lexicon, trees[_NO_FOLD], _calibration(docs.sparkSession, margins))
 

@@ -1,5 +1,7 @@
 """Toxicity features and held-out accuracy. The insults are made up for the test."""
 
+import threading
+
 import pyarrow as pa
 import pytest
 
@@ -74,3 +76,15 @@ def test_a_model_that_saw_no_clean_example_drops_nothing(spark):
     docs = documents(spark, [(number, f"harmless text {number}") for number in range(50)])
     model = ToxicityTrainer().fit(docs, local_table(spark, [(1, 1)], "doc_id bigint, toxic int"))
     assert model.drop_toxic(docs).count() == 50
+
+
+def test_trees_are_fitted_one_at_a_time(tables, monkeypatch):
+    threads, usual = [], ToxicityTrainer._trees
+
+    def recording(*arguments):
+        threads.append(threading.current_thread())
+        return usual(*arguments)
+
+    monkeypatch.setattr(ToxicityTrainer, "_trees", recording)
+    ToxicityTrainer(n_trees=1).fit(*tables)
+    assert threads == [threading.current_thread()] * 5
