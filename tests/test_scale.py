@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.operators import history, sampling
+from fleetlife.operators import history, moments, sampling
 from fleetlife.operators.engines import ByDataset, audit_sequences, final_cycles
 from fleetlife.operators.featurizer import FeatureRecipe
 from fleetlife.operators.labels import label_failed
@@ -184,6 +184,22 @@ def test_a_sample_is_complete_even_if_the_first_cut_is_too_narrow(spark, awkward
     assert narrow.where("dataset = 'main'").count() == 20
 
 
+def test_moments_take_wide_rows_to_python_as_one_array(spark, monkeypatch):
+    widths, usual = [], moments.reduce_moments
+
+    def recording(rows, *arguments):
+        widths.append(len(rows.columns))
+        return usual(rows, *arguments)
+
+    monkeypatch.setattr(moments, "reduce_moments", recording)
+    multiples = (f"id * {k} AS `times.{k}`" for k in range(150))
+    rows = spark.range(5).selectExpr("'a' AS dataset", "nullif(id, 2) AS gaps", *multiples)
+    (summary,) = moments.column_moments(rows, ["dataset"], rows.columns[1:]).values()
+    assert widths == [2] and summary.n_missing.tolist() == [1] + [0] * 150
+    assert summary.mean[1:] == pytest.approx([2 * k for k in range(150)])
+    assert moments.column_moments(rows, ["dataset"], [])["a",].n == 5
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
