@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import is_valid, quoted, valid_or_null
 from fleetlife.operators.ordering import SLICE
+from fleetlife.operators.pieces import expanded
 from fleetlife.operators.segments import (
     SEGMENT,
     SEGMENT_KEY,
@@ -51,7 +52,8 @@ def with_pasts(
     if furthest == 0:
         nulls = {name: F.lit(None).cast(kind) for name, kind in _PAST_TYPES.items()}
         return segments.withColumns(nulls)
-    summaries = _summaries(annotate(segments, split_histories(cycles)), sensors, reach, spans)
+    linked = expanded(annotate(segments, split_histories(cycles)))
+    summaries = _summaries(linked, sensors, reach, spans)
     if furthest < SLICE_ROWS.of(segments.sparkSession):
         carried = _along_series(summaries, SEGMENT, reach, spans)
     else:

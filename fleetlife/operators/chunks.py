@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from fleetlife.functions.readings import quoted
 from fleetlife.operators import carry
-from fleetlife.operators.segments import pack
+from fleetlife.operators.pieces import batches_of, pack_compressed
 from fleetlife.operators.series import Series
 from fleetlife.schema import CYCLE, DATASET, ENGINE, ENGINE_KEY
 
@@ -37,10 +36,11 @@ class Layout:
 def segmented(cycles: DataFrame, layout: Layout) -> DataFrame:
     """The packed segments, with the columns that `carry.with_pasts` adds.
 
-    The readings are shuffled once. Summarising and joining both read that same shuffle.
+    The readings are shuffled once, compressed. Summarising and joining both read that same shuffle.
     """
     needed = _typed(cycles, layout)
-    return carry.with_pasts(pack(needed), needed, layout.sensors, layout.reach, layout.spans)
+    segments = pack_compressed(needed)
+    return carry.with_pasts(segments, needed, layout.sensors, layout.reach, layout.spans)
 
 
 def result_schema(
@@ -86,11 +86,8 @@ class Chunk:
 def chunks(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[Chunk]:
     """Unpack the batches that `mapInArrow` delivers from `segmented`."""
     for batch in batches:
-        sizes = batch["rows"].value_lengths().to_numpy() + layout.reach
-        chunk_numbers = np.cumsum(sizes) // _CHUNK_ROWS
-        starts = np.flatnonzero(np.diff(chunk_numbers, prepend=-1))
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield Chunk(batch.slice(start, end - start), layout)
+        for segments in batches_of(batch, _CHUNK_ROWS, layout.reach):
+            yield Chunk(segments, layout)
 
 
 def as_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
