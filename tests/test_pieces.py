@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fleetlife.operators import history
+from fleetlife.operators.labels import label_failed
 from fleetlife.operators.pieces import expanded, pack_compressed
 from fleetlife.operators.segments import SEGMENT_KEY, pack
 from fleetlife.runtime import SEGMENT_CYCLES, local_table
 from fleetlife.schema import SENSORS
 from fleetlife.sources.tables import CYCLE_KEY_SCHEMA
+from tests.comparing import assert_same_rows
 from tests.settings import configured
 
 
@@ -53,3 +55,9 @@ def test_every_value_comes_back_exactly(spark, n_partitions):
 def test_averages_shuffle_a_third_of_the_bytes_at_most(cycles):
     averages = history.feature_rows(cycles, SENSORS, history.smoothed())
     assert 0 < shuffled_bytes(averages) < shuffled_bytes(pack(cycles)) / 3
+
+
+def test_compressed_labelling_gives_the_same_rows_for_fewer_bytes(cycles):
+    compressed, plain = label_failed(cycles, compress=True), label_failed(cycles)
+    assert_same_rows(compressed, plain, tolerance=0)
+    assert 0 < shuffled_bytes(compressed) < shuffled_bytes(plain) / 3
