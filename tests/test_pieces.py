@@ -61,3 +61,11 @@ def test_compressed_labelling_gives_the_same_rows_for_fewer_bytes(cycles):
     compressed, plain = label_failed(cycles, compress=True), label_failed(cycles)
     assert_same_rows(compressed, plain, tolerance=0)
     assert 0 < shuffled_bytes(compressed) < shuffled_bytes(plain) / 3
+
+
+def test_rolling_statistics_of_long_histories_share_one_compressed_shuffle(spark, cycles, tmp_path):
+    cycles.where("engine_id = 0 OR time_cycles < 190").write.parquet(f"{tmp_path}/cycles")
+    mixed = spark.read.parquet(f"{tmp_path}/cycles")
+    with configured(spark, {SEGMENT_CYCLES.setting: 190}):
+        statistics = history.feature_rows(mixed, SENSORS, history.rolling())
+        assert 0 < shuffled_bytes(statistics) < shuffled_bytes(pack(mixed)) / 2
