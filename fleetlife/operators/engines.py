@@ -53,14 +53,14 @@ def engine_sizes(cycles: DataFrame) -> DataFrame:
     )
 
 
-def first_engines(cycles: DataFrame, n_engines: int) -> DataFrame:
+def first_engines(cycles: DataFrame, n_engines: int, engines: DataFrame | None = None) -> DataFrame:
     """The rows of the engines with the smallest numbers in each dataset.
 
     The engines are found from the key columns, and a bound on their numbers lets the second scan
-    skip the row groups of all others.
+    skip the row groups of all others. `engines`, a table with one row per engine, saves the first.
     """
-    engines = cycles.select(*ENGINE_KEY).distinct()
-    chosen = Lookup.of(top_rows(engines, [DATASET], [ENGINE], n_engines, "_rank"), ENGINE_KEY)
+    keys = cycles.select(*ENGINE_KEY).distinct() if engines is None else engines.select(*ENGINE_KEY)
+    chosen = Lookup.of(top_rows(keys, [DATASET], [ENGINE], n_engines, "_rank"), ENGINE_KEY)
     (largest,) = chosen.table.agg(F.max(ENGINE)).first()
     return chosen.join(cycles.where(F.col(ENGINE) <= largest), "left_semi")
 

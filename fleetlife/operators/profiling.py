@@ -221,25 +221,32 @@ def degradation(cycles: DataFrame, window: int = history.TREND_WINDOW) -> DataFr
     )
 
 
-def trajectory(cycles: DataFrame, engine_id: int | None = None) -> DataFrame:
+def trajectory(
+    cycles: DataFrame, engine_id: int | None = None, failures: DataFrame | None = None
+) -> DataFrame:
     """One failed engine's labelled history in each dataset: the given one, or the smallest.
 
-    The input may contain repeated rows.
+    The input may contain repeated rows. `failures`, the key of every engine's last cycle, saves a
+    scan.
     """
     if engine_id is None:
-        chosen = first_engines(cycles, 1)
+        chosen = first_engines(cycles, 1, failures)
     else:
         chosen = cycles.where(F.col(ENGINE) == engine_id)
     labelled = with_clipped_rul(label_failed(chosen))
     return rewrite(labelled, reading_columns(cycles.columns), nan_as_null)
 
 
-def readings_against_life(cycles: DataFrame, size: int = 2000, seed: int = SEED) -> DataFrame:
+def readings_against_life(
+    cycles: DataFrame, size: int = 2000, seed: int = SEED, failures: DataFrame | None = None
+) -> DataFrame:
     """A sample of failed engines' cycles, as pairs of remaining life and reading per sensor.
 
-    The input may contain repeated rows.
+    The input may contain repeated rows. `failures`, the key of every engine's last cycle, saves a
+    scan.
     """
-    sample = sample_cycles(cycles, size, seed).join(engine_ends(cycles), ENGINE_KEY)
+    ends = engine_ends(cycles if failures is None else failures)
+    sample = sample_cycles(cycles, size, seed).join(ends, ENGINE_KEY)
     return sensor_values(sample, [*CYCLE_KEY, "last_cycle"]).selectExpr(
         *CYCLE_KEY, "sensor", f"last_cycle - {CYCLE} AS rul", "value AS reading"
     )

@@ -1,6 +1,6 @@
 """What a telemetry table holds and what it lacks. The input may contain repeated rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import is_valid, nan_as_null, one_row_each, quoted, rewrite
@@ -33,29 +33,42 @@ def first_rows(cycles: DataFrame, n_rows: int = 5) -> DataFrame:
     return rewrite(first.select(DATASET, "row_no", ENGINE, CYCLE, *readings), readings, nan_as_null)
 
 
-def dataset_shapes(cycles: DataFrame) -> DataFrame:
-    """Per dataset: delivered and distinct rows, engines, and the columns that hold any value."""
+def delivery_counts(cycles: DataFrame) -> list[Column]:
+    """Aggregates that count the delivered rows, and the settings and sensors with any value."""
 
     def n_filled(columns: list[str]) -> str:
         return " + ".join(["0", *(f"int(count({nan_as_null(c)}) > 0)" for c in columns)])
 
-    widths = cycles.groupBy(DATASET).agg(
+    return [
         F.count("*").alias("n_delivered"),
         F.expr(n_filled(setting_columns(cycles.columns))).alias("n_settings"),
         F.expr(n_filled(sensor_columns(cycles.columns))).alias("n_sensors"),
-    )
+    ]
+
+
+def dataset_shapes(
+    cycles: DataFrame, engines: DataFrame | None = None, delivered: DataFrame | None = None
+) -> DataFrame:
+    """Per dataset: delivered and distinct rows, engines, and the columns that hold any value.
+
+    `engines` may be the cycles' `engine_sizes`, and `delivered` their `delivery_counts` per
+    dataset. Each saves a scan.
+    """
+    if delivered is None:
+        delivered = cycles.groupBy(DATASET).agg(*delivery_counts(cycles))
     return (
-        _sizes(cycles)
-        .join(widths, DATASET)
+        _sizes(cycles, engines)
+        .join(delivered, DATASET)
         .select(DATASET, "n_delivered", "n_rows", "n_engines", "n_settings", "n_sensors")
         .withColumn("n_columns", 2 + F.col("n_settings") + F.col("n_sensors"))
     )
 
 
-def invalid_readings(cycles: DataFrame) -> DataFrame:
+def invalid_readings(cycles: DataFrame, engines: DataFrame | None = None) -> DataFrame:
     """Per dataset and reading: missing values, infinite values and the engines that have either.
 
-    Only invalid cells and the key columns are shuffled.
+    Only invalid cells and the key columns are shuffled. `engines` may be the cycles'
+    `engine_sizes`, which saves a scan.
     """
     readings = reading_columns(cycles.columns)
     invalid = (
@@ -71,7 +84,7 @@ def invalid_readings(cycles: DataFrame) -> DataFrame:
         )
     )
     return (
-        _sizes(cycles)
+        _sizes(cycles, engines)
         .select(DATASET, F.explode(F.lit(readings)).alias("column_name"), "n_rows")
         .join(invalid, [DATASET, "column_name"], "left")
         .fillna(0)
@@ -125,6 +138,7 @@ def frozen_sensors(cycles: DataFrame, n_rows: int = 10, steady_share: float = 0.
     return found.select(*ENGINE_KEY, "sensor", *figures, "frozen_share", "steady_by_nature")
 
 
-def _sizes(cycles: DataFrame) -> DataFrame:
+def _sizes(cycles: DataFrame, engines: DataFrame | None) -> DataFrame:
+    engines = engine_sizes(cycles) if engines is None else engines
     sizes = [F.sum("n_cycles").alias("n_rows"), F.count("*").alias("n_engines")]
-    return engine_sizes(cycles).groupBy(DATASET).agg(*sizes)
+    return engines.groupBy(DATASET).agg(*sizes)

@@ -6,7 +6,7 @@ they can be stored and joined like any other table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.readings import (
@@ -23,13 +23,17 @@ from fleetlife.schema import DATASET, require_columns
 _SUFFIX = "_range"
 
 
-def fit_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The smallest and largest valid value of every column. Repeated rows don't matter."""
-    bounds = [
-        F.expr(f"struct(min({quoted(c)}) AS lo, max({quoted(c)}) AS hi) AS {range_of(c)}")
-        for c in columns
-    ]
-    return rewrite(rows, columns, valid_or_null).groupBy(DATASET).agg(*bounds)
+def fit_ranges(rows: DataFrame, columns: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+    """The smallest and largest valid value of every column. Repeated rows don't matter.
+
+    `also` are further aggregates of each dataset's rows, which are computed in the same scan.
+    """
+
+    def bounds(column: str) -> Column:
+        valid = valid_or_null(column)
+        return F.expr(f"struct(min({valid}) AS lo, max({valid}) AS hi) AS {range_of(column)}")
+
+    return rows.groupBy(DATASET).agg(*map(bounds, columns), *also)
 
 
 def range_of(column: str) -> str:

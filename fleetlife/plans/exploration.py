@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from fleetlife.operators import profiling, quality
+from fleetlife.operators.engines import engine_sizes
 from fleetlife.operators.histograms import column_histograms
 from fleetlife.operators.labels import label_failed
 from fleetlife.operators.scaling import fit_ranges
-from fleetlife.runtime import cached, concurrently
-from fleetlife.schema import reading_columns
+from fleetlife.runtime import cached, checkpoint, concurrently
+from fleetlife.schema import CYCLE, ENGINE_KEY, reading_columns
 from fleetlife.sources.store import StoredTable
 
 
@@ -16,22 +17,27 @@ def explore(cycles: DataFrame, output: str, engine_id: int | None = None) -> dic
 
     `engine_id` picks the engine whose trajectory is written; by default each dataset's smallest.
     """
-    spark = cycles.sparkSession
+    spark, readings = cycles.sparkSession, reading_columns(cycles.columns)
     with cached(label_failed(cycles)) as labelled:
         distribution = profiling.sensor_distribution(labelled)
-        ranges = fit_ranges(cycles, reading_columns(cycles.columns))
+        engines = checkpoint(engine_sizes(labelled))
+        failures = engines.selectExpr(*ENGINE_KEY, f"lifetime AS {CYCLE}")
+        # These figures and the invalid readings cover repeated rows too, so they read the input.
+        delivered = checkpoint(fit_ranges(cycles, readings, also=quality.delivery_counts(cycles)))
         charts = {
-            "readings_against_life": lambda: profiling.readings_against_life(cycles),
-            "reading_histograms": lambda: column_histograms(labelled, ranges),
+            "readings_against_life": lambda: profiling.readings_against_life(
+                labelled, failures=failures
+            ),
+            "reading_histograms": lambda: column_histograms(labelled, delivered),
             "label_histograms": lambda: profiling.label_histograms(labelled),
-            "lifetime_histogram": lambda: profiling.lifetime_histogram(cycles),
+            "lifetime_histogram": lambda: profiling.lifetime_histogram(failures),
             "response_to_settings": lambda: profiling.response_to_settings(labelled),
             "lifecycle_means": lambda: profiling.lifecycle_means(labelled),
             "sensor_correlations": lambda: profiling.sensor_correlations(labelled),
             "wear_trends": lambda: profiling.wear_trends(labelled),
-            "trajectory": lambda: profiling.trajectory(cycles, engine_id),
-            "shapes": lambda: quality.dataset_shapes(cycles),
-            "invalid_readings": lambda: quality.invalid_readings(cycles),
+            "trajectory": lambda: profiling.trajectory(labelled, engine_id, failures),
+            "shapes": lambda: quality.dataset_shapes(cycles, engines, delivered),
+            "invalid_readings": lambda: quality.invalid_readings(cycles, engines),
             "sensor_statistics": distribution.describe,
             "sensor_box_plots": distribution.box_plot,
         }

@@ -1,9 +1,23 @@
 """The exploration job writes the same tables as the single analyses."""
 
+from math import inf, nan
+
+import pytest
+from pyspark.errors import PySparkException
+
+from fleetlife.operators import profiling, quality
+from fleetlife.operators.histograms import column_histograms
+from fleetlife.operators.scaling import fit_ranges
+from fleetlife.operators.segments import distinct_cycles
 from fleetlife.plans.exploration import explore
 from fleetlife.queries.definitions import definition
-from fleetlife.sources.tables import failed_engines
-from tests.comparing import assert_same_rows, run_sql
+from fleetlife.runtime import local_table
+from fleetlife.schema import reading_columns
+from fleetlife.sources.tables import CYCLE_KEY_SCHEMA, failed_engines
+from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.counting import counted
+
+SCHEMA = f"{CYCLE_KEY_SCHEMA}, setting_1 double, sensor_1 double, sensor_2 double"
 
 ANALYSIS_OF_TABLE = {
     "readings_against_life": "sensor_rul_sample",
@@ -30,3 +44,48 @@ def test_every_table_matches_its_definition(spark, awkward, tmp_path):
         if name in ("shapes", "invalid_readings"):
             statement += " WHERE split_name = 'train'"
         assert_same_rows(stored, run_sql(statement, awkward).select(stored.columns))
+
+
+def test_all_tables_share_four_scans_of_the_input(spark, awkward, tmp_path):
+    cycles, rows_read = failed_engines(spark, awkward), spark.sparkContext.accumulator(0)
+    explore(counted(cycles, rows_read), str(tmp_path))
+    assert rows_read.value == 4 * cycles.count()
+
+
+@pytest.mark.parametrize("engine_id", [None, 2])
+def test_repeats_that_disagree_count_as_in_the_single_analyses(spark, tmp_path, engine_id):
+    # Made up for the test: the extremes and most invalid readings are in copies that are dropped.
+    rows = [
+        ("a", 1, 1, 0.5, 1.0, None),
+        ("a", 1, 1, 0.5, 90.0, inf),
+        ("a", 1, 2, 0.5, 2.0, nan),
+        ("a", 2, 7, 0.5, 3.0, None),
+        ("a", 2, 7, 0.7, nan, None),
+        ("b", 2, 0, None, None, None),
+    ]
+    cycles = local_table(spark, rows, SCHEMA)
+    ranges = fit_ranges(cycles, reading_columns(cycles.columns))
+    expected = {
+        "readings_against_life": profiling.readings_against_life(cycles),
+        "reading_histograms": column_histograms(distinct_cycles(cycles), ranges),
+        "lifetime_histogram": profiling.lifetime_histogram(cycles),
+        "trajectory": profiling.trajectory(cycles, engine_id),
+        "shapes": quality.dataset_shapes(cycles),
+        "invalid_readings": quality.invalid_readings(cycles),
+    }
+    tables = explore(cycles, str(tmp_path), engine_id)
+    for name, table in expected.items():
+        assert_same_rows(tables[name].read(), table, tolerance=0)
+    shapes = rows_of(tables["shapes"].read(), "dataset", "n_delivered", "n_rows", "n_sensors")
+    assert shapes == [("a", 5, 3, 2), ("b", 1, 1, 0)]
+
+
+def test_no_cycles_give_empty_tables(spark, tmp_path):
+    tables = explore(local_table(spark, [], SCHEMA), str(tmp_path))
+    assert [name for name in ANALYSIS_OF_TABLE if not tables[name].read().isEmpty()] == []
+
+
+def test_a_null_key_fails_the_exploration(spark, tmp_path):
+    cycles = local_table(spark, [("a", None, 1, 0.5, 1.0, 2.0)], SCHEMA)
+    with pytest.raises(PySparkException, match="null engine_id"):
+        explore(cycles, str(tmp_path))
