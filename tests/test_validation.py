@@ -5,16 +5,18 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from fleetlife.operators import history
 from fleetlife.operators.labels import label_failed, with_clipped_rul
 from fleetlife.operators.naming import ColumnNames
 from fleetlife.plans.cross_validation import cross_validate
 from fleetlife.queries import training
-from fleetlife.runtime import local_table
+from fleetlife.runtime import local_table, shared_folder
 from fleetlife.schema import CYCLE_KEY, READINGS, SENSORS
+from fleetlife.sources import files
 from fleetlife.sources.store import StoredTable
-from fleetlife.sources.tables import failed_engines
+from fleetlife.sources.tables import CYCLE_KEY_SCHEMA, failed_engines
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
@@ -72,6 +74,39 @@ def test_a_fleet_with_its_own_names_and_a_gap_in_one_engine(spark, fleets, tmp_p
     assert_same_rows(actual, expected, 1e-5)
 
 
+def test_histories_are_packed_again_only_if_rows_are_set_aside(spark, tmp_path, monkeypatch):
+    packed, usual = [], history.segmented
+
+    def recording(cycles, layout):
+        packed.append(cycles.first().dataset)
+        return usual(cycles, layout)
+
+    monkeypatch.setattr(history, "segmented", recording)
+    # Made up for the test. A sensor with gaps in two folds is dropped by all of them.
+    gaps = {"complete": [], "one gap": [(1, 3)], "two gaps": [(1, 3), (2, 3)]}
+    rows = [
+        (dataset, engine, n, n + engine / 3, None if (engine, n) in lost else n * engine % 5 / 2)
+        for dataset, lost in gaps.items()
+        for engine in (1, 2, 3)
+        for n in range(1, 8 + engine)
+    ]
+    schema = f"{CYCLE_KEY_SCHEMA}, sensor_1 double, sensor_2 double"
+    before = files.entries(spark, shared_folder(spark))
+    found = cross_validate(local_table(spark, rows * 2, schema), str(tmp_path))["predictions"]
+    assert sorted(packed) == ["complete", "one gap", "one gap", "two gaps"]
+    assert rows_of(found.read(), *CYCLE_KEY) == [row[:3] for row in rows]
+    assert rows_of(found.read().where("predicted IS NULL"), *CYCLE_KEY) == [("one gap", 1, 3)]
+    assert files.entries(spark, shared_folder(spark)) == before
+
+
+def test_no_cycles_give_no_folds_and_a_null_key_is_an_error(spark, tmp_path):
+    schema = f"{CYCLE_KEY_SCHEMA}, sensor_1 double"
+    tables = cross_validate(local_table(spark, [], schema), str(tmp_path))
+    assert all(table.read().isEmpty() for table in tables.values())
+    with pytest.raises(PySparkException, match="null time_cycles"):
+        cross_validate(local_table(spark, [("a", 1, None, 0.5)], schema), str(tmp_path))
+
+
 def test_contributions_add_up_to_the_estimate(spark, folder, tmp_path):
     expected, running = [], brute_force.cycles_of(folder, "test_cycles")
     for dataset, train in brute_force.cycles_of(folder).groupby("dataset"):
