layer_csv_round_trip: write all datasets in one pass

Symptom: The export ran a write job per dataset, each over the cached rows of all datasets, so its reads and tasks grew with datasets times rows.
Evidence: On 2.4 million cycles in four datasets, five stages each read the whole 463 MB cache.
Fix: Prepare every dataset's CSV in one partitioned write, then move each draft into place with the same safeguards as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1553 -> 1494 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 29.52 -> 18.03 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 71 -> 75 MB; at 6 GB of input CPU 6332 -> 6211 s, shuffle 14.15 -> 14.15 GB, spill 10.81 -> 10.67 GB, read 170.88 -> 89.81 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1456 -> 1470 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 29.44 -> 18.03 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -66,6 +66,12 @@ def write_hint(spark: SparkSession, path: str, text: str) -> None:
     _write(spark, path, text, replace=True)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     file_system, location = resolve(spark, path)
